@@ -27,3 +27,9 @@ def is_known(keyword: str = KEYWORD) -> Column:
 def words(keyword: Column | str = KEYWORD) -> Column:
     """The pieces of a keyword between runs of white space."""
     return F.split(keyword, f"[{_WHITE_SPACE}]+")
+
+
+def adjacent_pairs(pieces: Column) -> Column:
+    """Each two neighbours in an array of words, joined by a space."""
+    followers = F.slice(pieces, 2, F.array_size(pieces))
+    return F.array_compact(F.zip_with(pieces, followers, lambda word, follower: F.concat(word, F.lit(" "), follower)))

@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keytrail.operators.sequences import salted, with_group_totals
@@ -36,19 +36,14 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """
     links = stage(links, "links")
     found = sources.selectExpr("node", "struct(0 AS depth, node AS source) AS path")
+    row_bytes = F.octet_length("node") + F.octet_length("path.source") + _ROW_OVERHEAD_BYTES
     for depth in count():
-        is_new = F.col("path.depth") == depth
-        row_bytes = F.octet_length("node") + F.octet_length("path.source") + _ROW_OVERHEAD_BYTES
-        frontier_size = Observation()
-        reached = materialize(
-            found.groupBy("node")
-            .agg(F.min("path").alias("path"))
-            .observe(frontier_size, F.sum(F.when(is_new, row_bytes)).alias("bytes"))
-        )
-        if frontier_size.get["bytes"] is None:
+        reached = materialize(found.groupBy("node").agg(F.min("path").alias("path")))
+        frontier = reached.where(F.col("path.depth") == depth)
+        (frontier_bytes,) = frontier.agg(F.sum(row_bytes)).first()
+        if frontier_bytes is None:
             break
-        frontier = reached.where(is_new)
-        if frontier_size.get["bytes"] <= _BROADCAST_BYTES:
+        if frontier_bytes <= _BROADCAST_BYTES:
             frontier = F.broadcast(frontier)
         step = links.join(frontier, "node").selectExpr("target AS node", f"struct({depth + 1} AS depth, path.source) AS path")
         found = reached.unionByName(step)

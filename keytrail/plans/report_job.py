@@ -4,7 +4,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytrail.functions import products
@@ -63,17 +63,13 @@ def run_report(
     """
     hits = (read_exported_hits if multiline else read_hit_log)(spark, input_path)
     faulty_order = F.when(products.has_malformed("purchase_product_list"), F.struct("ip", "purchase_time", "purchase_product_list"))
-    faults = Observation()
-    searches = materialize(
-        credit_searches(hits, parser)
-        .select(ENGINE, KEYWORD, "revenue", faulty_order.alias("faulty_order"))
-        .observe(faults, F.count("faulty_order").alias("orders"))
-    )
+    searches = materialize(credit_searches(hits, parser).select(ENGINE, KEYWORD, "revenue", faulty_order.alias("faulty")))
+    faulty_orders = searches.where(F.isnotnull("faulty")).select("faulty.*")
 
     quarantine = None
-    if faults.get["orders"]:
+    if not faulty_orders.isEmpty():
         quarantine = f"{output_folder}/quarantine/run_date={run_date.isoformat()}/run={uuid.uuid4().hex}"
-        rejected = order_lines(searches.select("faulty_order.*"), "purchase_product_list").where(F.isnotnull("reason"))
+        rejected = order_lines(faulty_orders, "purchase_product_list").where(F.isnotnull("reason"))
         rejected.select("ip", "purchase_time", "product_no", "product", "reason").write.parquet(quarantine)
         if strict:
             raise MalformedProductError(f"Credited purchases have malformed products. They are listed in {quarantine}.")

@@ -119,13 +119,12 @@ def weekly_movers(searches: DataFrame, count: int = 20) -> DataFrame:
 def term_revenue(searches: DataFrame) -> DataFrame:
     """Traffic and revenue of each word, and each two adjacent words, inside known keywords."""
     words = F.col("words")
-    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda word, after: F.concat(word, F.lit(" "), after))
     return (
         searches.where(keywords.is_known())
         .groupBy(KEYWORD)
         .agg(_search_count(), *outcomes())
         .withColumn("words", keywords.words())
-        .withColumn("term", F.explode(F.array_union(words, F.array_compact(pairs))))
+        .withColumn("term", F.explode(F.array_union(words, keywords.adjacent_pairs(words))))
         .groupBy("term", F.when(F.col("term").contains(" "), 2).otherwise(1).alias("words"))
         .agg(F.count("*").alias("keywords"), *_sums("searches", "orders", "revenue"))
     )

@@ -1,6 +1,6 @@
 """Streams about orders: their credit, their repeats, and carts that never become one."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keytrail.functions import events, products, times
@@ -82,15 +82,15 @@ class AbandonedCartsStream(SearchStream):
         return moments.dropna(subset=["ip", "second"])
 
     def apply(self, batch: DataFrame, store: Store) -> None:
-        span = Observation()
-        observed = batch.observe(span, F.min("second").alias("first"), F.max("second").alias("last"))
-        store.append(self.MOMENTS, materialize(observed.where("carts OR buys OR search IS NOT NULL")))
-        if span.get["first"] is None:
+        batch = materialize(batch)
+        first, last = batch.agg(F.min("second"), F.max("second")).first()
+        if first is None:
             return
-        old_clock = store.notes.get("clock", span.get["last"])
-        store.notes["clock"] = max(old_clock, span.get["last"])
+        store.append(self.MOMENTS, batch.where("carts OR buys OR search IS NOT NULL"))
+        old_clock = store.notes.get("clock", last)
+        store.notes["clock"] = max(old_clock, last)
 
-        since = times.date_of(min(span.get["first"], old_clock) - CART_PATIENCE).isoformat()
+        since = times.date_of(min(first, old_clock) - CART_PATIENCE).isoformat()
         recent = store.partitions(self.MOMENTS, since)
         earlier = store.read(self.MOMENTS, set(store.partitions(self.MOMENTS)) - set(recent)).where("search IS NOT NULL")
         last_searches = earlier.groupBy("ip").agg(F.max("second").alias("second"), F.max("search").alias("search"))
