@@ -13,10 +13,12 @@ WEEK = 7 * DAY
 _EPOCH = date(1970, 1, 1)
 
 
-def seconds(hit_time: Column | str = "hit_time_gmt") -> Column:
+def seconds(hit_time: str = "hit_time_gmt") -> Column:
     """Epoch seconds of a timed hit, one whose time is exactly ten digits; null for any other."""
-    text = F.col(hit_time) if isinstance(hit_time, str) else hit_time
-    return F.when(text.rlike(r"\A[0-9]{10}\z"), text.try_cast("bigint"))
+    number = f"try_cast({hit_time} AS bigint)"
+    # Ten bytes that read as a number of ten digits need no pattern, which is the slow part.
+    all_digits = f"{number} >= 1000000000 OR {hit_time} RLIKE '[0-9]{{10}}'"
+    return F.expr(f"if(octet_length({hit_time}) = 10 AND ({all_digits}), {number}, NULL)")
 
 
 def day_of(epoch_seconds: Column) -> Column:
@@ -24,7 +26,7 @@ def day_of(epoch_seconds: Column) -> Column:
     return F.date_from_unix_date(F.floor(epoch_seconds / DAY).cast("int"))
 
 
-def hit_day(hit_time: Column | str = "hit_time_gmt") -> Column:
+def hit_day(hit_time: str = "hit_time_gmt") -> Column:
     """The UTC date of a timed hit; null for any other."""
     return day_of(seconds(hit_time))
 

@@ -8,6 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _BEFORE_AUTHORITY = r"\A(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//"
+
+# Matched without backtracking for an ordinary name, and in linear time for any other.
+_HOST = r"(?:[^/?#]*@)??([^/?#@:]*+(?<!\.)|[^/?#@]*?(?<!\.))\.*+(?::[0-9]*+)?+(?![^/?#])"
+
 _STRAY_PERCENT = "%(?![0-9A-Fa-f]{2})"
 _SURROGATE_LEAD = "%[Ee][Dd](?=%[ABab])"
 
@@ -19,8 +23,12 @@ def authority(url: Column | str) -> Column:
 
 def host(url: Column | str) -> Column:
     """The authority without user, port and trailing dots."""
-    with_port = F.substring_index(authority(url), "@", -1)
-    return F.rtrim(F.regexp_replace(with_port, r":[0-9]*\z", ""), F.lit("."))
+    return F.regexp_extract(url, _BEFORE_AUTHORITY + _HOST, 1)
+
+
+def starts_alike(url: str, other: str) -> Column:
+    """A cheap test that is true for most links within a site, and never if ``other`` has another authority."""
+    return F.startswith(url, F.concat(F.substring_index(other, "/", 3), F.lit("/")))
 
 
 def query(url: Column | str) -> Column:
@@ -32,7 +40,8 @@ def form_decode(text: Column | str) -> Column:
     """Decode ``+`` and percent escapes. A stray ``%`` stays, and invalid bytes become U+FFFD."""
     escaped = F.regexp_replace(text, _STRAY_PERCENT, "%25")
     # Java folds the three bytes of an encoded surrogate into one U+FFFD; Unicode advises three.
-    return F.url_decode(F.regexp_replace(escaped, _SURROGATE_LEAD, "%FF"))
+    decoded = F.url_decode(F.regexp_replace(escaped, _SURROGATE_LEAD, "%FF"))
+    return F.when(F.contains(text, F.lit("%")), decoded).otherwise(F.replace(text, F.lit("+"), F.lit(" ")))
 
 
 def percent_decode(text: Column | str) -> Column:
@@ -40,10 +49,10 @@ def percent_decode(text: Column | str) -> Column:
     return form_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def raw_param(query_text: Column | str, name: str) -> Column:
-    """The last non-blank value of one parameter, still encoded; empty if there is none."""
+def raw_param(url: Column | str, name: str) -> Column:
+    """The last non-blank value of one query parameter, still encoded; empty if there is none."""
     spellings = "".join(_spellings(character) for character in name)
-    return F.regexp_extract(query_text, rf"(?s)\A(?:.*&)?{spellings}=([^&]+)", 1)
+    return F.regexp_extract(url, rf"\A[^?#]*+\?(?:[^#]*&)?{spellings}=([^&#]+)", 1)
 
 
 def params(query_text: Column | str) -> Column:
@@ -61,7 +70,7 @@ def params(query_text: Column | str) -> Column:
 def _spellings(character: str) -> str:
     """A pattern for every way in which a query string can spell one character of a name."""
     escaped = "(?i:" + "".join(f"%{byte:02X}" for byte in character.encode()) + ")"
-    if character in "+&=":
+    if character in "+&=#":
         return escaped
     plain = {" ": "[ +]", "%": _STRAY_PERCENT}.get(character, rf"\x{{{ord(character):X}}}")
     return f"(?:{plain}|{escaped})"

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytrail.operators.engines import ReferrerParser
-from keytrail.operators.timeline import HIT_ORDER, mark_hits, timeline
+from keytrail.operators.sequences import Sequences
+from keytrail.operators.timeline import mark_hits, timeline
 from keytrail.schema import ENGINE, KEYWORD
-from keytrail.session import materialize
 from keytrail.sources.tables import Tables
 
 
@@ -39,19 +39,28 @@ def credit_touches(
         from_purchase: further columns of the earned purchase to add, as ``purchase_<name>``.
         from_previous: columns of the touch or purchase before to add, as ``previous_<name>``.
     """
-    is_touch, is_purchase = F.col(touch), F.col("is_purchase")
-    copied = {"purchase_time": "hit_time_gmt"} | {f"purchase_{name}": name for name in ("product_list", *from_purchase)}
-    following = (touch, "order_value", *copied.values())
-    rows = timeline(marked, is_touch | is_purchase, visitor, ties).with_neighbours(from_previous, following)
+    events = timeline(marked, F.expr(f"{touch} OR is_purchase"), visitor, ties)
+    return credit_along(events, touch, from_purchase=from_purchase, from_previous=from_previous)
 
-    credited = F.isnotnull("ip") & (is_purchase | F.col(f"next_{touch}").eqNullSafe(False))
 
-    def earned(name: str) -> Column:
-        return F.when(credited, F.when(is_purchase, F.col(name)).otherwise(F.col(f"next_{name}")))
+def credit_along(
+    events: Sequences, touch: str = "is_search", *, from_purchase: Sequence[str] = (), from_previous: Sequence[str] = ()
+) -> DataFrame:
+    """``credit_touches`` for a timeline that holds nothing but touches and purchases."""
+    copied = {f"purchase_{name}": name for name in ("product_list", *from_purchase)} | {"purchase_time": "hit_time_gmt"}
+    following = (touch, "order_value", *copied.values())
+    credited = f"ip IS NOT NULL AND (is_purchase OR next_{touch} IS FALSE)"
 
-    outcome = {"credited": credited, "revenue": earned("order_value").otherwise(0.0)}
-    outcome |= {name: earned(source) for name, source in copied.items()}
-    return rows.where(is_touch).withColumns(outcome).drop(*(f"next_{name}" for name in following))
+    def earned(name: str, otherwise: str = "NULL") -> Column:
+        return F.expr(f"if({credited}, if(is_purchase, {name}, next_{name}), {otherwise})")
+
+    outcome = {"credited": F.expr(credited), "revenue": earned("order_value", "0D")}
+    return (
+        events.with_neighbours(from_previous, following)
+        .where(touch)
+        .withColumns(outcome | {name: earned(source) for name, source in copied.items()})
+        .drop(*(f"next_{name}" for name in following))
+    )
 
 
 def credit_searches(hits: DataFrame, parser: ReferrerParser, **options: Sequence[str]) -> DataFrame:
@@ -59,10 +68,10 @@ def credit_searches(hits: DataFrame, parser: ReferrerParser, **options: Sequence
     return parser.with_keyword(credit_touches(mark_hits(hits, parser), **options))
 
 
-def parsed_events(hits: DataFrame, parser: ReferrerParser) -> DataFrame:
-    """Marked searches and purchases with a ``search_keyword``, for work that compares neighbours."""
-    events = parser.with_keyword(mark_hits(hits, parser).where("ip IS NOT NULL AND (is_search OR is_purchase)"))
-    return materialize(events.select("ip", *HIT_ORDER, "is_search", "order_value", KEYWORD))
+def parsed_events(hits: DataFrame, parser: ReferrerParser) -> Sequences:
+    """The timeline of searches and purchases with a ``search_keyword``, for work that compares neighbours."""
+    events = timeline(mark_hits(hits.where(F.isnotnull("ip")), parser), F.expr("is_search OR is_purchase"))
+    return events.with_rows(parser.with_keyword(events.rows))
 
 
 def credit_purchases(marked: DataFrame, visitor: Sequence[str] = ("ip",)) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +31,13 @@ class SearchEngines:
         The match is loose on purpose: a dot stands for any character. ``search_match_audit`` shows
         what that lets in.
         """
-        patterns = (".".join(map(re.escape, domain.split("."))) for domain in self.domains)
-        return F.rlike(text, F.lit("|".join(patterns) if self.domains else "(?!)"))
+        if not self.domains:
+            return F.when(F.isnotnull(text), False)
+        labels = [domain.split(".") for domain in self.domains]
+        pattern = "|".join(".".join(map(re.escape, domain)) for domain in labels)
+        # Looking for the first labels is several times quicker than the pattern, and rules out most hits.
+        may_match = F.greatest(F.lit(False), *(F.contains(text, F.lit(domain[0])) for domain in labels))
+        return (may_match | F.isnull(text)) & F.rlike(text, F.lit(pattern))
 
     def lists(self, domain: str, ignore_case: bool = False) -> Column:
         """Whether the ``domain`` column holds one of the listed domains."""
@@ -46,10 +51,9 @@ class SearchEngines:
 
     def raw_keyword(self) -> Column:
         """That parameter's encoded value in the row's referrer; empty if there is none."""
-        query = urls.query("referrer")
-        return self._by_param(lambda name: urls.raw_param(query, name))
+        return self._by_param(lambda name: urls.raw_param("referrer", name))
 
-    def _by_param(self, value_for) -> Column:
+    def _by_param(self, value_for: Callable[[str], Column]) -> Column:
         others = defaultdict(list)
         for domain in self.domains:
             if self.params[domain] != DEFAULT_PARAM:

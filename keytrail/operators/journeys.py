@@ -4,17 +4,17 @@ The stages here (number, rank, join, summarize) lead to the same report as ``cre
 more, and they show each step of the way, which is what an audit of a figure needs.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keytrail.functions import events
 from keytrail.operators.credit import credit_searches
 from keytrail.operators.engines import ReferrerParser, SearchEngines
 from keytrail.operators.order_lines import order_lines
-from keytrail.operators.sequences import SLICE
+from keytrail.operators.sequences import SLICE, Sequences
 from keytrail.operators.timeline import HIT_ORDER, mark_hits, mark_purchases, timeline
 from keytrail.schema import ENGINE, KEYWORD
+from keytrail.session import materialize
 from keytrail.sources.tables import Tables
 
 JOURNEY = ("ip", "journey_num")
@@ -23,15 +23,28 @@ JOURNEY = ("ip", "journey_num")
 OVERTAKEN = -1
 
 
-def number_journeys(marked: DataFrame, keep: Column | None = None, visitor: Sequence[str] = ("ip",)) -> DataFrame:
-    """Add ``journey_num``, the number of the visitor's earlier purchases, to the hits that pass ``keep``."""
-    rows = timeline(marked, keep, visitor).with_preceding(journey_num=(F.sum, F.when(F.col("is_purchase"), 1)))
-    return rows.fillna({"journey_num": 0})
+def number_journeys(marked: DataFrame, keep: Column | None = None, **counted: str) -> Sequences:
+    """Add ``journey_num``, the number of the visitor's earlier purchases, to the hits that pass ``keep``.
+
+    Each of ``counted`` adds a column that counts the earlier hits with another flag.
+    """
+    flags = {"journey_num": "is_purchase", **counted}
+    hits = timeline(marked, keep)
+    numbered = hits.with_preceding(**{name: (F.sum, F.col(flag).cast("int")) for name, flag in flags.items()})
+    return hits.with_rows(numbered.fillna(0, list(flags)))
 
 
-def journey_events(hits: DataFrame, engines: SearchEngines) -> DataFrame:
-    """The searches and purchases of all journeys, numbered. Hits without an ip are in no journey."""
-    return number_journeys(mark_hits(hits.where(F.isnotnull("ip")), engines), F.col("is_search") | F.col("is_purchase"))
+def journey_events(hits: DataFrame, engines: SearchEngines) -> Sequences:
+    """Searches and purchases by journey, in the few columns that it takes to share out credit.
+
+    ``search_no`` counts a visitor's searches from 0. Like ``referrer``, it is null on other hits. Searches
+    without an ip form one journey that never converts, so they earn nothing but are still reported.
+    """
+    marked = mark_hits(hits, engines, events.is_purchase("event_list") & F.isnotnull("ip"))
+    numbered = number_journeys(marked, F.expr("is_search OR is_purchase"), search_no="is_search")
+    of_searches = (f"if(is_search, {name}, NULL) AS {name}" for name in ("search_no", "referrer"))
+    columns = (*JOURNEY, SLICE, "hit_time_gmt", "is_search", "is_purchase", "order_value", *of_searches)
+    return numbered.with_rows(numbered.rows.selectExpr(*columns))
 
 
 def journey_outcome() -> list[Column]:
@@ -46,7 +59,7 @@ def latest_of_each_kind(hits: DataFrame, engines: SearchEngines) -> DataFrame:
     """
     kind = (*JOURNEY, "is_search")
     is_search, is_last = F.col("is_search"), F.col("_is_last")
-    numbered = number_journeys(mark_purchases(hits)).withColumn("is_search", engines.matches("referrer"))
+    numbered = number_journeys(mark_purchases(hits)).rows.withColumn("is_search", engines.matches("referrer"))
 
     # Only the winners of the slices meet to find the winner of the journey.
     heat = Window.partitionBy(*kind, SLICE).orderBy(*map(F.desc, HIT_ORDER))
@@ -91,7 +104,7 @@ def itemize_searches(hits: DataFrame, parser: ReferrerParser) -> DataFrame:
 
 def journey_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored hit with its journey number. Hits without an ip are numbered as one visitor."""
-    numbered = number_journeys(mark_purchases(Tables(spark, data_dir).hits))
+    numbered = number_journeys(mark_purchases(Tables(spark, data_dir).hits)).rows
     return numbered.select("ip", "hit_time_gmt", "referrer", "product_list", "is_purchase", "journey_num")
 
 
@@ -108,12 +121,12 @@ def search_touches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored purchase with the journey that it ends."""
-    return ranked_purchases(number_journeys(mark_purchases(Tables(spark, data_dir).hits), F.col("is_purchase")))
+    return ranked_purchases(number_journeys(mark_purchases(Tables(spark, data_dir).hits), F.col("is_purchase")).rows)
 
 
 def journey_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored search beside the product list of its journey's purchase."""
-    return join_purchases(_ranked_events(Tables(spark, data_dir)))
+    return join_purchases(materialize(_ranked_events(Tables(spark, data_dir))))
 
 
 def summarize_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,5 +136,5 @@ def summarize_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ranked_events(tables: Tables) -> DataFrame:
-    events = mark_hits(tables.hits, tables.engines).where("is_search OR is_purchase")
-    return latest_of_each_kind(events, tables.engines)
+    marked = mark_hits(tables.hits, tables.engines)
+    return latest_of_each_kind(marked.where("is_search OR is_purchase"), tables.engines)

@@ -1,19 +1,18 @@
 """Window functions over sequences that may be too long for one task.
 
-A window partitioned by a key sends all of the key's rows to one task. Here each sequence is cut
+A window partitioned by a key sends all of the key's rows to one task. Here a long sequence is cut
 into slices that follow one another. Windows run within a slice, and only a row or two per slice
 meet to carry values from one slice to the next. The results are those of the plain window.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import reduce
-from operator import or_
+from dataclasses import dataclass, replace
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from keytrail.session import stage
+from keytrail.session import materialize, stage
 
 SLICE = "_slice"
 
@@ -25,35 +24,40 @@ Measure = tuple[Callable[[Column | str], Column], Column]
 class Sequences:
     """Rows that form one sequence per ``key``, sorted by ``order``.
 
-    ``rows`` has a non-null ``SLICE`` column that never falls along a sequence.
+    ``rows`` has a non-null ``SLICE`` column that never falls along a sequence. ``is_cut`` selects the
+    sequences that may have several slices. It is None if there are none, which saves all carrying.
     """
 
     rows: DataFrame
     key: Sequence[str]
     order: Sequence[Column | str]
+    is_cut: Column | None
 
     @classmethod
-    def by_ranges(cls, rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> "Sequences":
+    def by_ranges(cls, rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> Self:
         """Slice at sampled range bounds. This suits any distribution, at the cost of a shuffle.
 
         Even exact copies are spread, by the input partition they come from. The bounds differ from
         one run to the next, so the sliced rows are written once and then read.
         """
         ranged = rows.withColumn(SLICE, F.spark_partition_id()).repartitionByRange(*key, *order, SLICE)
-        return cls(stage(ranged.withColumn(SLICE, F.spark_partition_id()), "slices"), key, order)
+        return cls(stage(ranged.withColumn(SLICE, F.spark_partition_id()), "slices"), key, order, F.lit(True))
+
+    def with_rows(self, rows: DataFrame) -> Self:
+        """The same sequences and slices, for ``rows`` that were derived from the present ones."""
+        return replace(self, rows=rows)
 
     def with_neighbours(self, previous: Sequence[str] = (), following: Sequence[str] = ()) -> DataFrame:
         """Add ``previous_<name>`` and ``next_<name>`` columns, which are null at a sequence's ends."""
         wanted = {f"previous_{name}": F.lag(name) for name in previous}
         wanted |= {f"next_{name}": F.lead(name) for name in following}
-        within = Window.partitionBy(*self.key, SLICE).orderBy(*self.order)
-        rows = self.rows.withColumns(
-            {
-                "_opens": F.lag(F.lit(False), default=True).over(within),
-                "_closes": F.lead(F.lit(False), default=True).over(within),
-                **{name: neighbour.over(within) for name, neighbour in wanted.items()},
-            }
-        )
+        within = self._slices().orderBy(*self.order)
+        inside = {name: neighbour.over(within) for name, neighbour in wanted.items()}
+        if self.is_cut is None:
+            return self.rows.withColumns(inside)
+
+        inside["_opens"] = F.lag(F.lit(False), default=True).over(within)
+        inside["_closes"] = F.lead(F.lit(False), default=True).over(within)
 
         # The first and last rows of a key's slices meet. Inner rows stay apart, slice by slice.
         opens, closes = F.col("_opens"), F.col("_closes")
@@ -62,45 +66,63 @@ class Sequences:
             name: F.when(closes if name.startswith("next_") else opens, neighbour.over(ends)).otherwise(F.col(name))
             for name, neighbour in wanted.items()
         }
-        return rows.withColumns(stitched).drop("_opens", "_closes")
+        return self.rows.withColumns(inside).withColumns(stitched).drop("_opens", "_closes")
 
     def with_preceding(self, **measures: Measure) -> DataFrame:
         """Add each measure over the rows strictly before the current one; null if there are none."""
         rows = self.rows.withColumns({name: value for name, (_, value) in measures.items()})
 
-        def over_preceding(window) -> dict[str, Column]:
+        def over_preceding(window: WindowSpec) -> dict[str, Column]:
             frame = window.rowsBetween(Window.unboundedPreceding, -1)
             return {name: aggregate(name).over(frame) for name, (aggregate, _) in measures.items()}
 
-        # Each slice is headed by one extra row that stands for all the slices before it.
+        if self.is_cut is None:
+            return rows.withColumns(over_preceding(self._slices().orderBy(*self.order)))
+
+        # Each slice of a cut sequence is headed by one extra row that stands for all the slices before it.
         carried = (
-            rows.groupBy(*self.key, SLICE)
+            rows.where(self.is_cut)
+            .groupBy(*self.key, SLICE)
             .agg(*(aggregate(name).alias(name) for name, (aggregate, _) in measures.items()))
             .withColumns({**over_preceding(Window.partitionBy(*self.key).orderBy(SLICE)), "_carried": F.lit(True)})
-            .where(reduce(or_, (F.isnotnull(name) for name in measures)))
         )
-        within = Window.partitionBy(*self.key, SLICE).orderBy(F.desc("_carried"), *self.order)
         return (
             rows.unionByName(carried, allowMissingColumns=True)
-            .withColumns(over_preceding(within))
+            .withColumns(over_preceding(self._slices().orderBy(F.desc("_carried"), *self.order)))
             .where(F.isnull("_carried"))
             .drop("_carried")
         )
 
+    def with_totals(self, group: Sequence[str], **measures: Measure) -> DataFrame:
+        """Add each measure over the row's whole ``group``, which lies within one sequence.
+
+        If sequences are cut, the rows are stored on the way, so they should have no idle columns.
+        """
+        if self.is_cut is not None:
+            return with_group_totals(materialize(self.rows), group, **measures)
+        whole_group = Window.partitionBy(*group)
+        totals = {name: aggregate(value).over(whole_group) for name, (aggregate, value) in measures.items()}
+        return self.rows.withColumns(totals)
+
+    def _slices(self) -> WindowSpec:
+        return Window.partitionBy(*self.key) if self.is_cut is None else Window.partitionBy(*self.key, SLICE)
+
 
 def with_group_totals(rows: DataFrame, group: Sequence[str], **measures: Measure) -> DataFrame:
     """Add each measure over the row's whole group, without bringing a group into one task.
 
-    The ``SLICE`` column spreads large groups; here any salt will do. Neither it nor the group's
-    columns may be null.
+    The ``SLICE`` column spreads large groups; here any salt will do. ``rows`` are read twice.
     """
     whole_group = Window.partitionBy(*group)
+    twins = {name: f"_same_{name}" for name in (*group, SLICE)}
     totals = (
-        rows.groupBy(*group, SLICE)
+        rows.groupBy(*twins)
         .agg(*(aggregate(value).alias(name) for name, (aggregate, value) in measures.items()))
         .withColumns({name: aggregate(name).over(whole_group) for name, (aggregate, _) in measures.items()})
+        .withColumnsRenamed(twins)
     )
-    return rows.join(totals, [*group, SLICE])
+    in_same_slice = F.expr(" AND ".join(f"{name} <=> {twin}" for name, twin in twins.items()))
+    return rows.join(totals, in_same_slice).drop(*twins.values())
 
 
 def salted(rows: DataFrame, *by: str, slices: int = 1024) -> DataFrame:

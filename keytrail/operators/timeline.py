@@ -1,5 +1,12 @@
-"""Each visitor's hits in hit order, sliced so that a gateway or robot is spread over many tasks."""
+"""Each visitor's hits in hit order, with those of a gateway or robot spread over many tasks.
 
+A thin sample shows which addresses are too busy for one task. Their hits are cut into spans of time,
+the busier the shorter. If hits pile up even within one second, as they do with a stuck clock or an
+endlessly replayed line, slices are cut at range bounds instead. The sample only decides how the work
+is divided: results are exact whatever it shows.
+"""
+
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,19 +15,15 @@ from pyspark.sql import functions as F
 from keytrail.functions import events, products
 from keytrail.operators.engines import SearchEngines
 from keytrail.operators.sequences import SLICE, Sequences
-from keytrail.session import estimated_bytes
+from keytrail.session import fits_one_task, shuffle_tasks, task_rows
 
 # Times sort as text, valid or not. Within one time, purchases come last.
 HIT_ORDER = ("hit_time_gmt", "is_purchase", "referrer", "product_list")
 
-# The session setting for the most rows that one visitor's slice should hold, and its default.
-SLICE_ROWS_SETTING = "spark.keytrail.sliceRows"
-_DEFAULT_SLICE_ROWS = 200_000
+# Times that agree in this many characters share a span: of 10,000 seconds, of 100, or of one.
+_SPAN_DIGITS = (6, 8, 10)
 
-# Times that agree in their first seven characters, a span of 1000 seconds, share a slice.
-_SLICE_DIGITS = 7
-_SAMPLES_PER_FULL_SLICE = 20
-_STORED_BYTES_PER_HIT = 100
+_SAMPLES_PER_FULL_TASK = 20
 
 
 def mark_purchases(hits: DataFrame, is_purchase: Column | None = None) -> DataFrame:
@@ -39,17 +42,18 @@ def mark_hits(hits: DataFrame, engines: SearchEngines, is_purchase: Column | Non
 def timeline(
     marked: DataFrame, keep: Column | None = None, visitor: Sequence[str] = ("ip",), ties: Sequence[str] = ()
 ) -> Sequences:
-    """Arrange the hits that pass ``keep`` by visitor, in hit order and then by ``ties``.
-
-    Slices are spans of time, which cost nothing to find. If hits pile up within one span, as they
-    do with a stuck clock or an endlessly replayed line, slices are cut at range bounds instead.
-    """
-    order = (*HIT_ORDER, *ties)
-    sliced = marked.withColumn(SLICE, F.coalesce(F.substring("hit_time_gmt", 1, _SLICE_DIGITS), F.lit("")))
-    kept = sliced if keep is None else sliced.where(keep)
-    if _has_crowded_slice(sliced, visitor):
+    """Arrange the hits that pass ``keep`` by ``visitor``, which includes the ip, in hit order and then by ``ties``."""
+    kept, order = marked if keep is None else marked.where(keep), (*HIT_ORDER, *ties)
+    busy = {} if fits_one_task(marked) else _busy_addresses(marked)
+    if not busy:
+        return Sequences(kept.withColumn(SLICE, F.lit("")), visitor, order, is_cut=None)
+    if None in busy:
         return Sequences.by_ranges(kept, visitor, order)
-    return Sequences(kept, visitor, order)
+
+    address = F.xxhash64("ip")
+    spans = (F.when(address.isin(busy[digits]), F.substring("hit_time_gmt", 1, digits)) for digits in busy)
+    is_cut = address.isin([each for addresses in busy.values() for each in addresses])
+    return Sequences(kept.withColumn(SLICE, F.coalesce(*spans, F.lit(""))), visitor, order, is_cut)
 
 
 def search_place() -> Column:
@@ -57,11 +61,33 @@ def search_place() -> Column:
     return F.when(F.col("is_search"), F.struct("hit_time_gmt", "is_purchase", "referrer"))
 
 
-def _has_crowded_slice(sliced: DataFrame, visitor: Sequence[str]) -> bool:
-    """Estimate slice sizes from a thin sample. The answer affects the layout, never the result."""
-    limit = int(sliced.sparkSession.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
-    if estimated_bytes(sliced) <= limit * _STORED_BYTES_PER_HIT:
-        return False
-    fraction = min(1.0, _SAMPLES_PER_FULL_SLICE / limit)
-    sizes = sliced.select(*visitor, SLICE).sample(fraction, seed=0).groupBy(*visitor, SLICE).count()
-    return not sizes.where(F.col("count") > limit * fraction).isEmpty()
+def _busy_addresses(hits: DataFrame) -> dict[int | None, list[int]]:
+    """Hashes of the busy addresses, by the digits of the longest span that spreads them; None if no span does.
+
+    There are at most as many as a shuffle has tasks, so any other address has no more than an even share.
+    """
+    limit, tasks = task_rows(hits.sparkSession), shuffle_tasks(hits.sparkSession)
+    fraction = min(1.0, _SAMPLES_PER_FULL_TASK / limit)
+    full_task = limit * fraction
+    busiest = (
+        hits.select("ip", "hit_time_gmt")
+        .sample(fraction, seed=0)
+        .selectExpr("xxhash64(ip) AS address", "hit_time_gmt", f"explode(array{_SPAN_DIGITS}) AS digits")
+        .groupBy("address", "digits", F.left("hit_time_gmt", "digits"))
+        .count()
+        .groupBy("address")
+        .agg(
+            F.expr(f"sum(count) / {len(_SPAN_DIGITS)} AS hits"),
+            *(F.expr(f"max(count) FILTER (WHERE digits = {digits}) AS peak_{digits}") for digits in _SPAN_DIGITS),
+        )
+        .where(F.col("hits") > full_task)
+        .orderBy(F.desc("hits"))
+        .take(tasks)
+    )
+
+    largest_slice = max(full_task, sum(row.hits for row in busiest) / tasks)
+    addresses = defaultdict(list)
+    for row in busiest:
+        fitting = (digits for digits in _SPAN_DIGITS if row[f"peak_{digits}"] <= largest_slice)
+        addresses[next(fitting, None)].append(row.address)
+    return addresses

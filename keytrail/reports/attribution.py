@@ -6,15 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytrail.functions import events, keywords, times, urls
-from keytrail.operators.columns import with_column_once
 from keytrail.operators.credit import credit_touches, last_touch_attribution, outcomes
 from keytrail.operators.domains import SuffixRules
-from keytrail.operators.engines import ReferrerParser
-from keytrail.operators.journeys import JOURNEY, journey_events
-from keytrail.operators.sequences import SLICE, Measure, with_group_totals
-from keytrail.operators.timeline import HIT_ORDER, mark_hits, mark_purchases, search_place, timeline
+from keytrail.operators.engines import ReferrerParser, SearchEngines
+from keytrail.operators.journeys import JOURNEY, journey_events, journey_outcome
+from keytrail.operators.sequences import SLICE
+from keytrail.operators.timeline import mark_hits, mark_purchases, timeline
 from keytrail.schema import ENGINE, KEYWORD
-from keytrail.session import materialize
 from keytrail.sources.tables import Tables
 
 LOOKBACK_HOURS = (1, 24, 168, 720)
@@ -29,46 +27,26 @@ SITE_SEARCH_PARAM = "k"
 
 def first_and_last_touch(hits: DataFrame, parser: ReferrerParser) -> DataFrame:
     """Keyword revenue when a purchase goes to the first search of its journey, and to the last."""
-    journeys = (
-        journey_events(hits, parser)
-        .groupBy(*JOURNEY)
-        .agg(F.min(search_place()).alias("first"), F.max(search_place()).alias("last"), F.sum("order_value").alias("value"))
-        .where("first IS NOT NULL AND value != 0")
+    credits = _searches_with_journey(hits, parser).selectExpr(
+        "referrer",
+        "if(search_no = first_no, value, 0) AS first_touch_revenue",
+        "if(search_no = last_no, value, 0) AS last_touch_revenue",
     )
-    credits = journeys.selectExpr(
-        "stack(2, first.referrer, value, 0D, last.referrer, 0D, value)"
-        " AS (referrer, first_touch_revenue, last_touch_revenue)"
-    )
-    return _side_by_side(parser, hits.where(parser.matches("referrer")).select("referrer"), credits)
+    return _side_by_side(parser, credits)
 
 
 def shared_credit(hits: DataFrame, parser: ReferrerParser) -> DataFrame:
-    """Keyword revenue when a journey's searches share its purchase evenly, and by position.
-
-    By position, every search first gets the share of a middle one. The two ends are then topped up,
-    so no search needs to know its own position.
-    """
-    rows = materialize(_narrow(journey_events(hits, parser)))
-    figures = {"value": (F.sum, F.col("order_value")), "searches": (F.sum, F.col("is_search").cast("int"))}
-    value, searches = F.col("value"), F.col("searches")
-    middle_share = F.when(searches > 2, (1 - 2 * END_SHARE) / (searches - 2)).otherwise(0.0)
-    end_share = F.when(searches > 2, END_SHARE).otherwise(0.5)
-
-    everyone = (
-        with_group_totals(rows, JOURNEY, **figures)
-        .where("is_search")
-        .select("referrer", (value / searches).alias("linear_revenue"), (value * middle_share).alias("position_revenue"))
+    """Keyword revenue when a journey's searches share its purchase evenly, and by position."""
+    value, searches = F.col("value"), F.expr("last_no - first_no + 1")
+    by_position = (
+        F.when(searches <= 2, value / searches)
+        .when(F.expr("search_no IN (first_no, last_no)"), value * END_SHARE)
+        .otherwise(value * (1 - 2 * END_SHARE) / (searches - 2))
     )
-    ends = (
-        rows.groupBy(*JOURNEY)
-        .agg(
-            F.array(F.min(search_place()), F.max(search_place())).alias("ends"),
-            *(aggregate(column).alias(name) for name, (aggregate, column) in figures.items()),
-        )
-        .where((searches > 0) & (value != 0))
-        .select(F.explode("ends.referrer").alias("referrer"), (value * (end_share - middle_share)).alias("position_revenue"))
+    credits = _searches_with_journey(hits, parser).select(
+        "referrer", (value / searches).alias("linear_revenue"), by_position.alias("position_revenue")
     )
-    return _side_by_side(parser, everyone, ends, _searches_without_ip(hits, parser))
+    return _side_by_side(parser, credits)
 
 
 def decayed_credit(hits: DataFrame, parser: ReferrerParser, half_life: int = HALF_LIFE) -> DataFrame:
@@ -77,17 +55,16 @@ def decayed_credit(hits: DataFrame, parser: ReferrerParser, half_life: int = HAL
     Ages count from the journey's last search. That gives the same shares as counting from the
     purchase, and the weights cannot all underflow to zero.
     """
-    timed = hits.where(times.seconds().isNotNull())
-    rows = materialize(_narrow(journey_events(timed, parser)))
+    journeys = journey_events(hits.where(times.seconds().isNotNull()), parser)
     searched_at = F.when(F.col("is_search"), times.seconds())
     weighted = (
-        with_group_totals(rows, JOURNEY, value=(F.sum, F.col("order_value")), latest=(F.max, searched_at))
+        journeys.with_totals(JOURNEY, value=(F.sum, F.col("order_value")), latest=(F.max, searched_at))
         .where("is_search")
         .withColumn("weight", F.pow(0.5, (F.col("latest") - searched_at) / half_life))
+        .select(*JOURNEY, SLICE, "referrer", "value", "weight")
     )
-    shares = with_group_totals(weighted, JOURNEY, weights=(F.sum, F.col("weight")))
-    earned = shares.selectExpr("referrer", "value * weight / weights AS revenue")
-    return _side_by_side(parser, earned, _searches_without_ip(timed, parser))
+    shares = journeys.with_rows(weighted).with_totals(JOURNEY, weights=(F.sum, F.col("weight")))
+    return _side_by_side(parser, shares.selectExpr("referrer", "value * weight / weights AS revenue"))
 
 
 def credit_within_windows(searches: DataFrame, hours: Sequence[int] = LOOKBACK_HOURS) -> DataFrame:
@@ -134,14 +111,17 @@ def compare_visitor_rules(hits: DataFrame, parser: ReferrerParser) -> DataFrame:
 
 def closes_and_assists(hits: DataFrame, parser: ReferrerParser) -> DataFrame:
     """Per keyword, the converted journeys that it closes and those in which it only takes part."""
-    members = _journey_members(parser.with_keyword(_narrow(journey_events(hits, parser))), ENGINE, KEYWORD)
-    rows = _in_converted_journeys(members, closer=(F.max, F.col("latest")))
-    closes = F.col("latest") == F.col("closer")
-    return rows.groupBy(ENGINE, KEYWORD).agg(
-        F.count_if(closes).alias("closed_orders"),
-        F.count_if(~closes).alias("assisted_orders"),
-        F.sum(F.when(closes, F.col("value")).otherwise(0.0)).alias("closed_revenue"),
-        F.sum(F.when(closes, 0.0).otherwise(F.col("value"))).alias("assisted_revenue"),
+    return (
+        parser.with_keyword(_searches_with_journey(hits, parser).where("converted"))
+        .groupBy(*JOURNEY, ENGINE, KEYWORD)
+        .agg(F.expr("any(search_no = last_no) AS closes"), F.max("value").alias("value"))
+        .groupBy(ENGINE, KEYWORD)
+        .agg(
+            F.expr("count_if(closes) AS closed_orders"),
+            F.expr("count_if(NOT closes) AS assisted_orders"),
+            F.expr("sum(if(closes, value, 0)) AS closed_revenue"),
+            F.expr("sum(if(closes, 0, value)) AS assisted_revenue"),
+        )
     )
 
 
@@ -151,29 +131,40 @@ def shapley_values(hits: DataFrame, parser: ReferrerParser) -> DataFrame:
     That game is a sum of unanimity games, one per journey, and the Shapley value of a unanimity game
     is an even split among its members. So no coalition is ever listed.
     """
-    members = _journey_members(parser.with_engine(_narrow(journey_events(hits, parser))), ENGINE)
-    credits = _in_converted_journeys(members, engines=(F.sum, F.col("is_search").cast("int")))
+    journeys = journey_events(hits, parser)
+    by_engine = parser.with_engine(journeys.rows).groupBy(*JOURNEY, "is_search", ENGINE)
+    members = journeys.with_rows(by_engine.agg(*journey_outcome(), F.max(SLICE).alias(SLICE))).with_totals(
+        JOURNEY,
+        won=(F.max, F.col("converted")),
+        value=(F.sum, F.col("revenue")),
+        engines=(F.sum, F.col("is_search").cast("int")),
+    )
     return (
-        credits.selectExpr(ENGINE, "1 AS orders", "value / engines AS share")
-        .unionByName(members.where("is_search").selectExpr(ENGINE, "0 AS orders", "0D AS share"))
+        members.where("is_search")
         .groupBy(ENGINE)
-        .agg(F.sum("orders").alias("orders"), F.sum("share").alias("shapley_revenue"))
+        .agg(F.count_if("won").alias("orders"), F.expr("sum(value / engines) AS shapley_revenue"))
     )
 
 
 def with_channel(hits: DataFrame, suffixes: SuffixRules) -> DataFrame:
     """Add ``channel``: the referrer's domain, in lower case, if the hit comes from another site."""
-    rows = suffixes.with_domain(hits, F.lower(urls.host("referrer")), "_from")
-    rows = suffixes.with_domain(rows, F.lower(urls.host("page_url")), "_to")
+    rows = hits
+    for url, name in (("referrer", "_from"), ("page_url", "_to")):
+        rows = suffixes.with_domain(rows, F.when(may_come_from_outside(), F.lower(urls.host(url))), name)
     return rows.selectExpr(*hits.columns, "if(_from != '' AND _to != '' AND _from != _to, _from, NULL) AS channel")
 
 
+def may_come_from_outside() -> Column:
+    """A cheap filter that every hit with a channel passes, and few others."""
+    return ~urls.starts_alike("referrer", "page_url")
+
+
 def credit_channels(hits: DataFrame, suffixes: SuffixRules) -> DataFrame:
     """All revenue by the last outside site before each purchase, or '(direct)' if there is none."""
     is_entry, is_purchase = F.isnotnull("channel"), F.col("is_purchase")
-    marked = with_channel(mark_purchases(hits), suffixes).where(is_entry | is_purchase)
-    touches = materialize(marked.select("ip", *HIT_ORDER, "page_url", "channel", "order_value"))
-    rows = timeline(touches, ties=("page_url",)).with_neighbours(previous=("channel", "is_purchase"))
+    candidates = timeline(mark_purchases(hits), may_come_from_outside() | is_purchase, ties=("page_url",))
+    touches = with_channel(candidates.rows, suffixes).where(is_entry | is_purchase)
+    rows = candidates.with_rows(touches).with_neighbours(previous=("channel", "is_purchase"))
 
     last_entry = F.coalesce("channel", F.when(~F.col("previous_is_purchase"), F.col("previous_channel")))
     earner = F.when(is_purchase, F.coalesce(F.when(F.isnotnull("ip"), last_entry), F.lit("(direct)")))
@@ -188,7 +179,7 @@ def credit_channels(hits: DataFrame, suffixes: SuffixRules) -> DataFrame:
 
 def credit_site_searches(hits: DataFrame, param: str = SITE_SEARCH_PARAM) -> DataFrame:
     """Last-touch credit for the terms that visitors type into the shop's own search box."""
-    typed = mark_purchases(hits).withColumn("typed", urls.raw_param(urls.query("page_url"), param))
+    typed = mark_purchases(hits).withColumn("typed", urls.raw_param("page_url", param))
     marked = typed.withColumn("is_site_search", F.coalesce(F.col("typed") != "", F.lit(False)))
     return (
         credit_touches(marked, "is_site_search", ties=("page_url",))
@@ -197,15 +188,16 @@ def credit_site_searches(hits: DataFrame, param: str = SITE_SEARCH_PARAM) -> Dat
     )
 
 
-def _narrow(numbered: DataFrame) -> DataFrame:
-    """Only the columns that sharing out credit needs, with a referrer on searches alone."""
-    referrer = F.when(F.col("is_search"), F.col("referrer")).alias("referrer")
-    return numbered.select(*JOURNEY, SLICE, "hit_time_gmt", "is_search", "is_purchase", "order_value", referrer)
-
-
-def _searches_without_ip(hits: DataFrame, parser: ReferrerParser) -> DataFrame:
-    """The searches that are in no journey. They earn nothing, but their keywords are reported."""
-    return hits.where(F.isnull("ip") & parser.matches("referrer")).select("referrer")
+def _searches_with_journey(hits: DataFrame, engines: SearchEngines) -> DataFrame:
+    """Each search with its journey's ``converted`` and ``value``, and the ``first_no`` and ``last_no`` in it."""
+    rows = journey_events(hits, engines).with_totals(
+        JOURNEY,
+        converted=(F.max, F.col("is_purchase")),
+        value=(F.sum, F.col("order_value")),
+        first_no=(F.min, F.col("search_no")),
+        last_no=(F.max, F.col("search_no")),
+    )
+    return rows.where("is_search")
 
 
 def _side_by_side(parser: ReferrerParser, first: DataFrame, *others: DataFrame) -> DataFrame:
@@ -217,23 +209,6 @@ def _side_by_side(parser: ReferrerParser, first: DataFrame, *others: DataFrame)
     return parser.with_keyword(first).groupBy(ENGINE, KEYWORD).agg(*sums)
 
 
-def _journey_members(parsed: DataFrame, *member: str) -> DataFrame:
-    """One row per journey and distinct searched ``member``, and one for a purchase that is no search."""
-    members = parsed.groupBy(*JOURNEY, "is_search", *member).agg(
-        F.max(search_place()).alias("latest"),
-        F.max("is_purchase").alias("is_purchase"),
-        F.sum("order_value").alias("order_value"),
-        F.max(SLICE).alias(SLICE),
-    )
-    return materialize(members)
-
-
-def _in_converted_journeys(members: DataFrame, **measures: Measure) -> DataFrame:
-    """The searched members of converted journeys, with the journey's ``value`` and the ``measures``."""
-    outcome = {"converted": (F.max, F.col("is_purchase")), "value": (F.sum, F.col("order_value"))}
-    return with_group_totals(members, JOURNEY, **outcome, **measures).where("converted AND is_search")
-
-
 def first_touch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-touch beside last-touch revenue for the stored log."""
     tables = Tables(spark, data_dir)

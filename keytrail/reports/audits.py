@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from keytrail.functions import events, keywords, money, products, times, urls
 from keytrail.functions.digests import fingerprint
-from keytrail.operators.credit import credit_purchases, credit_searches, credit_touches, outcomes
+from keytrail.operators.credit import credit_purchases, credit_searches, credit_touches
 from keytrail.operators.engines import DEFAULT_PARAM, ReferrerParser, SearchEngines
 from keytrail.operators.order_lines import order_lines
 from keytrail.operators.referrers import explode_params
 from keytrail.operators.timeline import mark_hits, mark_purchases, timeline
-from keytrail.reports.attribution import with_channel
+from keytrail.reports.attribution import may_come_from_outside, with_channel
 from keytrail.schema import ENGINE, KEYWORD, LOG_FIELDS
 from keytrail.session import scratch_folder, stage, write_table
 from keytrail.sources.tables import Tables
@@ -117,7 +117,7 @@ def suggest_engines(hits: DataFrame, parser: ReferrerParser, least: int = FAMILI
     known = parser.searches(hits).where(parser.lists(ENGINE) & keywords.is_known())
     vocabulary = stage(known.select(F.col(KEYWORD).alias("value")).distinct(), "vocabulary")
 
-    may_qualify = F.col("referrer").contains("?") & (urls.authority("referrer") != urls.authority("page_url"))
+    may_qualify = F.col("referrer").contains("?") & may_come_from_outside()
     entries = with_channel(hits.where(may_qualify), parser.suffixes).where(~parser.lists("channel", ignore_case=True))
     values = (
         explode_params(entries.where(F.isnotnull("channel")), "referrer")
@@ -134,14 +134,13 @@ def suggest_engines(hits: DataFrame, parser: ReferrerParser, least: int = FAMILI
 
 def explain_missing_keywords(hits: DataFrame, parser: ReferrerParser) -> DataFrame:
     """Per engine and week, why searches have no keyword, what they earn and how common they are."""
-    query = urls.query("referrer")
     usual_params = sorted({DEFAULT_PARAM, *parser.params.values()})
     reason = (
         F.when(keywords.is_known(), None)
         .when(F.col(KEYWORD) == "", "blank")
-        .when(query == "", "no_query")
+        .when(urls.query("referrer") == "", "no_query")
         .when(parser.raw_keyword() != "", "typed")
-        .when(F.concat(*(urls.raw_param(query, name) for name in usual_params)) != "", "other_param")
+        .when(F.concat(*(urls.raw_param("referrer", name) for name in usual_params)) != "", "other_param")
         .otherwise("no_value")
     )
     return (

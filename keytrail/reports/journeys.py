@@ -8,7 +8,7 @@ from keytrail.operators.credit import last_touch_attribution
 from keytrail.operators.engines import ReferrerParser
 from keytrail.operators.journeys import JOURNEY, journey_events, journey_outcome, number_journeys
 from keytrail.operators.sequences import SLICE, Sequences, salted, with_group_totals
-from keytrail.operators.timeline import HIT_ORDER, mark_hits, search_place
+from keytrail.operators.timeline import mark_hits, search_place
 from keytrail.schema import ENGINE, KEYWORD
 from keytrail.session import materialize, scratch_folder, write_table
 from keytrail.sources.tables import Tables
@@ -18,7 +18,7 @@ PATH_SEPARATOR = " > "
 
 def describe_journeys(hits: DataFrame, parser: ReferrerParser) -> DataFrame:
     """One row per journey: its span, its first and last search, and its outcome."""
-    numbered = number_journeys(mark_hits(hits.where(F.isnotnull("ip")), parser))
+    numbered = number_journeys(mark_hits(hits.where(F.isnotnull("ip")), parser)).rows
     journeys = (
         numbered.withColumns({"second": times.seconds(), "search": search_place()})
         .groupBy(*JOURNEY)
@@ -54,12 +54,13 @@ def funnel(hits: DataFrame, parser: ReferrerParser) -> DataFrame:
         {stage: F.when(events.lists_event("event_list", code), second) for stage, code in stages.items()}
     )
     numbered = number_journeys(marked, F.col("is_search") | F.col("is_purchase") | F.coalesce(*stages).isNotNull())
-    steps = materialize(numbered.select(*JOURNEY, SLICE, *stages, "is_purchase", search_place().alias("search")))
+    steps = numbered.rows.select(*JOURNEY, SLICE, *stages, "is_purchase", search_place().alias("search"))
 
     view, cart = F.col("view"), F.col("cart")
     searched = (F.min, F.col("search.hit_time_gmt").cast("bigint"))
     journeys = (
-        with_group_totals(steps, JOURNEY, searched=searched, last_checkout=(F.max, F.col("checkout")))
+        numbered.with_rows(steps)
+        .with_totals(JOURNEY, searched=searched, last_checkout=(F.max, F.col("checkout")))
         .where(F.isnotnull("searched"))
         .groupBy(*JOURNEY)
         .agg(
@@ -98,7 +99,7 @@ def purchase_delays(searches: DataFrame) -> DataFrame:
         .withColumn(SLICE, F.floor(delay / times.DAY))
     )
     counted = with_group_totals(histogram, (ENGINE,), all_orders=(F.sum, orders))
-    ranked = Sequences(counted, key=(ENGINE,), order=("delay",)).with_preceding(quicker=(F.sum, orders))
+    ranked = Sequences(counted, (ENGINE,), ("delay",), is_cut=F.lit(True)).with_preceding(quicker=(F.sum, orders))
 
     def percentile(percent: int) -> Column:
         return F.min(F.when((F.col("quicker") + orders) * 100 >= F.col("all_orders") * percent, delay))
@@ -121,13 +122,12 @@ def paths_through_engines(hits: DataFrame, parser: ReferrerParser) -> DataFrame:
 
     Runs are collapsed within each slice first, so a journey gathers little more than its path.
     """
-    in_slice = Window.partitionBy(*JOURNEY, SLICE).orderBy(*HIT_ORDER)
+    in_slice = Window.partitionBy(*JOURNEY, SLICE).orderBy("search_no")
     changes_engine = F.col("is_search") & ~F.col(ENGINE).eqNullSafe(F.lag(ENGINE).over(in_slice))
-    step = F.struct(SLICE, F.row_number().over(in_slice).alias("position"), ENGINE)
     engines = F.col("engines")
     journeys = (
-        parser.with_engine(journey_events(hits, parser))
-        .withColumn("step", F.when(changes_engine, step))
+        parser.with_engine(journey_events(hits, parser).rows)
+        .withColumn("step", F.when(changes_engine, F.struct("search_no", ENGINE)))
         .groupBy(*JOURNEY)
         .agg(F.sort_array(F.collect_list("step"))[ENGINE].alias("engines"), *journey_outcome())
         .where(F.size(engines) > 0)

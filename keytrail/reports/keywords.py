@@ -7,7 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keytrail.functions import keywords, money, times
-from keytrail.operators.credit import credit_searches, credit_touches, last_touch_attribution, outcomes, parsed_events
+from keytrail.operators.credit import (
+    credit_along,
+    credit_searches,
+    credit_touches,
+    last_touch_attribution,
+    outcomes,
+    parsed_events,
+)
 from keytrail.operators.engines import ReferrerParser, SearchEngines
 from keytrail.operators.ranking import leaders, total
 from keytrail.operators.sequences import Sequences
@@ -154,8 +161,7 @@ def roll_up_places(hits: DataFrame, engines: SearchEngines) -> DataFrame:
 
 def reformulations(hits: DataFrame, parser: ReferrerParser, within: int = REWORDING_SECONDS) -> DataFrame:
     """How often one known keyword directly follows another in a journey, and what it then earns."""
-    parsed = parsed_events(hits, parser)
-    searches = credit_touches(parsed, from_previous=(KEYWORD, "hit_time_gmt", "is_purchase"))
+    searches = credit_along(parsed_events(hits, parser), from_previous=(KEYWORD, "hit_time_gmt", "is_purchase"))
     reworded = (
         ~F.col("previous_is_purchase")
         & keywords.is_known(f"previous_{KEYWORD}")

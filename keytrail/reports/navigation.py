@@ -28,7 +28,7 @@ def removal_effects(
     leading keywords alone, in which each removal is a small linear system.
     """
     is_purchase, next_is_search = F.col("is_purchase"), F.col("next_is_search")
-    neighbours = timeline(parsed_events(hits, parser)).with_neighbours(("is_purchase",), (KEYWORD, "is_search", "order_value"))
+    neighbours = parsed_events(hits, parser).with_neighbours(("is_purchase",), (KEYWORD, "is_search", "order_value"))
     searches = materialize(
         neighbours.where("is_search").select(
             F.col(KEYWORD).alias("state"),

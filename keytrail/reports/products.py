@@ -33,7 +33,7 @@ def views_to_purchases(hits: DataFrame) -> DataFrame:
     """Per product, the journeys that view it, that buy it, and that do both."""
     is_purchase = F.col("is_purchase")
     relevant = is_purchase | (events.lists_event("event_list", events.PRODUCT_VIEW) & F.isnotnull("product_list"))
-    lines = order_lines(number_journeys(mark_purchases(hits.where(F.isnotnull("ip"))), relevant))
+    lines = order_lines(number_journeys(mark_purchases(hits.where(F.isnotnull("ip"))), relevant).rows)
     return (
         lines.where(F.isnotnull("product_name") & (~is_purchase | (F.col("status") == "ok")))
         .groupBy(*JOURNEY, "product_name")

@@ -11,8 +11,14 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs the following step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Noting the Python call site of every column takes longer than the rest of building a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+TASK_ROWS_SETTING = "spark.keytrail.taskRows"
+_DEFAULT_TASK_ROWS = 200_000
+_STORED_BYTES_PER_ROW = 100
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the choice is left to ``spark-submit``."""
@@ -44,9 +50,21 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession, purpose))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the size of ``rows``, as ``explain("cost")`` shows it. It runs no job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks over which a shuffle spreads its rows."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def task_rows(spark: SparkSession) -> int:
+    """The most rows of one key that are left to a single task."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
+
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether all that ``rows`` are computed from is so small that skew cannot matter. This runs no job."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
+    return size <= task_rows(rows.sparkSession) * _STORED_BYTES_PER_ROW
 
 
 def _shared_root(spark: SparkSession) -> str:

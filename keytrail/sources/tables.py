@@ -9,7 +9,7 @@ from keytrail.operators.domains import SuffixRules
 from keytrail.operators.engines import ReferrerParser, SearchEngines
 
 # The engine list is configuration: it becomes one pattern that every hit is tested against.
-MAX_ENGINES = 10_000
+MAX_ENGINES = 1_000
 
 
 class Tables:

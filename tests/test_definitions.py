@@ -4,7 +4,7 @@ import pytest
 
 from keytrail.catalog import stored_table_queries
 from keytrail.definitions import definition_names
-from keytrail.operators.timeline import SLICE_ROWS_SETTING
+from keytrail.session import TASK_ROWS_SETTING
 from tests import samples
 from tests.support import assert_same_rows, defined
 
@@ -30,6 +30,6 @@ def test_stuck_clock_and_replayed_lines(spark, setting, tmp_path, name):
     stuck = [row | {"ip": "gateway", "hit_time_gmt": str(samples.START)} for row in samples.odd_hits(200, seed=3)]
     copies = [samples.search(5, "echo")] * 150 + [samples.purchase(5, 3)] * 150
     folder = samples.write_tables(tmp_path, samples.odd_hits(200) + stuck + copies)
-    setting(SLICE_ROWS_SETTING, "20")
+    setting(TASK_ROWS_SETTING, "20")
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     assert_same_rows(QUERIES[name](spark, folder), defined(name, folder))

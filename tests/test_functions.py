@@ -1,6 +1,7 @@
 """Column expressions, against known values and against Python's own parsers."""
 
 import random
+import re
 from urllib.parse import parse_qsl
 
 import pytest
@@ -37,6 +38,7 @@ def test_codes_among_others(check):
 
 def test_only_ten_digits_are_a_time(check):
     check(times.seconds(TEXT), {"0000000001": 1, "1709251200": 1709251200, "1709251200\n": None, "170925120": None})
+    check(times.seconds(TEXT), dict.fromkeys(("+170925120", " 170925120", "-170925120", "17092512.0", "1709251e03")))
 
 
 def test_order_value(check):
@@ -61,8 +63,17 @@ def test_host(check):
     check(urls.host(TEXT), cases)
 
 
+def test_hosts_agree_with_stepwise_cutting(check):
+    rng = random.Random(0)
+    authorities = {"".join(rng.choices("a1.:@\n", k=rng.randrange(9))) for _ in range(5000)}
+    authorities |= {piece * 50_000 + "x" for piece in (".", ":1", "@", "a.")}
+    cases = {f"//{text}/@:1": re.sub(r":[0-9]*\Z", "", text.split("@")[-1]).rstrip(".") for text in authorities}
+    check(urls.host(TEXT), cases)
+
+
 def test_query_ends_at_the_fragment(check):
     check(urls.query(TEXT), {"a?b?c#d": "b?c", "a#b?c": "", "a": "", "?a\nb": "a\nb"})
+    check(urls.raw_param(TEXT, "q"), {"a?q=b#&q=c": "b", "a#?q=b": "", "a&q=b": "", "a?x?q=b": "", None: None})
 
 
 def test_parameters_agree_with_python(spark):
@@ -74,7 +85,7 @@ def test_parameters_agree_with_python(spark):
 
     assert_same_rows(explode_params(rows, "url").drop("url"), expected)
     for name in ("q", "a b", "é", "+", "%", ""):
-        found = rows.select("query", F.lit(name), urls.form_decode(urls.raw_param("query", name)).alias("value"))
+        found = rows.select("query", F.lit(name), urls.form_decode(urls.raw_param("url", name)).alias("value"))
         assert_same_rows(found.where("value != ''"), [row for row in expected if row[1] == name])
 
 
@@ -84,7 +95,7 @@ def test_keywords_are_lowered_and_stripped(check):
 
 def test_long_texts_are_read_whole(check):
     padding = "x=y&" * 50_000
-    check(urls.raw_param(urls.query(TEXT), "q"), {f"?q=first&{padding}": "first", f"?{padding}q=last": "last"})
+    check(urls.raw_param(TEXT, "q"), {f"?q=first&{padding}": "first", f"?{padding}q=last": "last"})
     check(F.length(tsv.value(tsv.fields(F.col(TEXT))[0])), {'"' + 'a""\t' * 50_000 + '"\tb': 150_000})
 
 

@@ -16,13 +16,19 @@ def rows(spark):
     )
 
 
-@pytest.fixture(params=["single rows", "spans", "whole", "ranges"])
+@pytest.fixture(params=["single rows", "spans", "whole", "ranges", "one key cut", "uncut"])
 def sequences(request, rows, setting):
     if request.param == "ranges":
         setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
         return Sequences.by_ranges(rows, ("key",), ("id",))
-    width = {"single rows": 1, "spans": 25, "whole": 1000}[request.param]
-    return Sequences(rows.withColumn(SLICE, F.floor(F.col("id") / width)), ("key",), ("id",))
+    slices, is_cut = {
+        "single rows": ("id", F.lit(True)),
+        "spans": ("id DIV 25", F.lit(True)),
+        "whole": ("id DIV 1000", F.lit(True)),
+        "one key cut": ("if(key = 0, id DIV 25, 0)", F.col("key") == 0),
+        "uncut": ("0", None),
+    }[request.param]
+    return Sequences(rows.withColumn(SLICE, F.expr(slices)), ("key",), ("id",), is_cut)
 
 
 def test_neighbours(sequences, rows):
@@ -38,10 +44,14 @@ def test_preceding(sequences, rows):
     assert_same_rows(actual.drop(SLICE), expected)
 
 
-def test_group_totals(rows):
-    keyed = rows.dropna(subset=["key"])
-    actual = with_group_totals(salted(keyed, "id", slices=7), ("key",), total=(F.sum, F.col("value")))
-    assert_same_rows(actual.select("id", "total"), keyed.select("id", F.sum("value").over(Window.partitionBy("key"))))
+def test_totals(sequences, rows):
+    actual = sequences.with_totals(("key",), total=(F.sum, F.col("value")))
+    assert_same_rows(actual.drop(SLICE), rows.select("*", F.sum("value").over(Window.partitionBy("key"))))
+
+
+def test_salted_group_totals(rows):
+    actual = with_group_totals(salted(rows, "id", slices=7), ("key",), total=(F.sum, F.col("value")))
+    assert_same_rows(actual.select("id", "total"), rows.select("id", F.sum("value").over(Window.partitionBy("key"))))
 
 
 def test_ranges_spread_exact_copies(spark, setting):
