@@ -126,7 +126,7 @@ def paths_through_engines(hits: DataFrame, parser: ReferrerParser) -> DataFrame:
     changes_engine = F.col("is_search") & ~F.col(ENGINE).eqNullSafe(F.lag(ENGINE).over(in_slice))
     engines = F.col("engines")
     journeys = (
-        parser.with_engine(journey_events(hits, parser).rows)
+        parser.with_engine(journey_events(hits.where(F.isnotnull("ip")), parser).rows)
         .withColumn("step", F.when(changes_engine, F.struct("search_no", ENGINE)))
         .groupBy(*JOURNEY)
         .agg(F.sort_array(F.collect_list("step"))[ENGINE].alias("engines"), *journey_outcome())

@@ -2,9 +2,12 @@
 
 import re
 
+import pytest
+
 from keytrail.operators.credit import credit_searches, keyword_revenue, sum_by_keyword
 from keytrail.operators.journeys import join_purchases, latest_of_each_kind
 from keytrail.operators.order_lines import order_lines
+from keytrail.session import TASK_ROWS_SETTING
 from tests.samples import hit, purchase, search
 from tests.support import assert_same_rows, frame
 
@@ -39,11 +42,26 @@ def test_stage_by_stage_gives_the_same_report(spark, odd, odd_dir):
     assert_same_rows(sum_by_keyword(odd.parser.with_keyword(lines)), keyword_revenue(spark, odd_dir))
 
 
-def test_report_plan_is_one_pruned_scan_without_joins_or_python(spark, odd_dir, capsys):
-    keyword_revenue(spark, odd_dir).explain("formatted")
-    plan = capsys.readouterr().out
+@pytest.fixture
+def report_plan(spark, odd_dir, capsys):
+    def explain():
+        keyword_revenue(spark, odd_dir).explain("formatted")
+        return capsys.readouterr().out
+
+    return explain
+
+
+def test_report_plan_is_one_pruned_scan_without_joins_or_python(report_plan):
+    plan = report_plan()
     (columns,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
     assert set(re.findall(r"(\w+):", columns)) == {"hit_time_gmt", "ip", "event_list", "product_list", "referrer"}
     assert not re.search("Join|Python|SinglePartition", plan)
+    assert len(re.findall("hashpartitioning", plan)) == 2
+
+
+def test_a_busy_address_is_never_sent_to_one_task(report_plan, setting):
+    setting(TASK_ROWS_SETTING, "200")
+    plan = report_plan()
+    assert not re.search("Join|Python|SinglePartition", plan)
     assert len(re.findall("hashpartitioning", plan)) == 3
     assert not re.search(r"hashpartitioning\(ip#\d+, \d+\)", plan)
