@@ -5,15 +5,16 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from keytrail.catalog import stored_table_queries
 from keytrail.operators.domains import SuffixRules
 from keytrail.operators.engines import DEFAULT_ENGINES, ReferrerParser
+from keytrail.operators.repairs import REPAIRS
 from keytrail.plans import backfill, hit_history, keyword_totals, notified_runs, restatement
 from keytrail.plans.intake import DropFolder, load_drop_folder
 from keytrail.plans.report_job import MalformedProductError, run_report
-from keytrail.session import build_session
+from keytrail.session import build_session, many_files
 from keytrail.sinks.tab_files import REPORT_NAME
 from keytrail.sources.hit_files import BadHeaderError
 from keytrail.sources.suffix_list import read_suffix_list
@@ -54,6 +55,7 @@ def _report(spark: SparkSession, options: Namespace) -> None:
         options.run_date,
         strict=options.strict,
         multiline=options.multiline,
+        repairs=options.repair or (),
         name=options.name,
     )
     print(f"Report: {run.path}")
@@ -64,9 +66,10 @@ def _report(spark: SparkSession, options: Namespace) -> None:
 def _watch(spark: SparkSession, options: Namespace) -> None:
     """Publish one report for each new hit file in a drop folder."""
     parser, drop = _referrer_parser(spark, options), DropFolder(spark, options.drop)
-    watch_drop_folder(
-        spark, parser, drop, options.output, options.progress, every=options.every, strict=options.strict
-    ).awaitTermination()
+    with many_files(spark):
+        watch_drop_folder(
+            spark, parser, drop, options.output, options.progress, every=options.every, strict=options.strict
+        ).awaitTermination()
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:
@@ -85,8 +88,8 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 
 def _notified(spark: SparkSession, options: Namespace) -> None:
     """Run the strict report on each announced bucket object, and keep a ledger."""
-    tables = Tables(spark, options.tables)
-    ledger = notified_runs.run_notified_files(tables.arrival_notices, tables.hit_files, tables.parser, options.output)
+    tables, objects = Tables(spark, options.tables), _objects(spark, options)
+    ledger = notified_runs.run_notified_files(tables.arrival_notices, objects, tables.parser, options.output)
     ledger.groupBy("status").count().show()
 
 
@@ -99,21 +102,21 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
 def _totals(spark: SparkSession, options: Namespace) -> None:
     """Add the bucket objects to the running keyword totals."""
     tables = Tables(spark, options.tables)
-    print("Days applied:", *keyword_totals.apply_files(tables.hit_files, tables.parser, options.output))
+    print("Days applied:", *keyword_totals.apply_files(_objects(spark, options), tables.parser, options.output))
 
 
 def _merge(spark: SparkSession, options: Namespace) -> None:
     """Merge the bucket objects into the hit history, which starts from the loaded hits."""
     tables = Tables(spark, options.tables)
     hit_history.start_history(tables.hits, options.output)
-    hit_history.merge_files(tables.hit_files, options.output).orderBy("hit_date", ascending=False).show()
+    hit_history.merge_files(_objects(spark, options), options.output).orderBy("hit_date", ascending=False).show()
 
 
 def _restate(spark: SparkSession, options: Namespace) -> None:
     """Bring the all-history report, which starts from the loaded hits, up to date with the bucket objects."""
     tables = Tables(spark, options.tables)
     restatement.start_report(tables.hits, tables.parser, options.output)
-    restatement.restate(tables.hit_files, tables.parser, options.output).groupBy("movement").count().show()
+    restatement.restate(_objects(spark, options), tables.parser, options.output).groupBy("movement").count().show()
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
@@ -125,6 +128,10 @@ def _query(spark: SparkSession, options: Namespace) -> None:
         rows.show(truncate=60)
 
 
+def _objects(spark: SparkSession, options: Namespace) -> DataFrame:
+    return DropFolder(spark, options.files).objects() if options.files else Tables(spark, options.tables).hit_files
+
+
 def _referrer_parser(spark: SparkSession, options: Namespace) -> ReferrerParser:
     rules = SuffixRules(read_suffix_list(spark, options.suffix_list))
     return ReferrerParser(dict(options.engine or DEFAULT_ENGINES), rules)
@@ -143,11 +150,13 @@ def _argument_parser() -> ArgumentParser:
         "--drop": {"required": True, "help": "the folder under whose input/ the .tsv files arrive"},
         "--source": {"required": True, "help": "the folder that receives Parquet files of hits"},
         "--tables": {"required": True, "help": "the folder of the stored tables"},
+        "--files": {"metavar": "DROP", "help": "take the objects from this drop folder, not from the hit_files table"},
         "--output": {"required": True, "help": "the folder for the results"},
         "--progress": {"required": True, "help": "the folder in which the job notes how far it has come"},
         "--run-date": {"type": date.fromisoformat, "default": datetime.now(UTC).date(), "help": "default: today, UTC"},
         "--name": {"default": REPORT_NAME, "help": "what follows the date in the report's file name"},
         "--multiline": {"action": "store_true", "help": "quoted fields may hold line breaks"},
+        "--repair": {"choices": REPAIRS, "action": "append", "help": "repair this in the log first; repeatable"},
         "--strict": {"action": "store_true", "help": "publish no report in which a credited product is malformed"},
         "--every": {"metavar": "INTERVAL", "help": "keep running, such as '1 minute'; default: stop when caught up"},
         "--engine": {"type": _engine, "action": "append", "metavar": "DOMAIN=PARAM", "help": "one engine; repeatable"},
@@ -164,15 +173,16 @@ def _argument_parser() -> ArgumentParser:
             subparser.add_argument(flag, **options[flag])
         return subparser
 
-    add("report", _report, "--input", "--output", "--run-date", "--name", "--multiline", "--strict", *lookups)
+    log = ("--input", "--multiline", "--repair")
+    add("report", _report, *log, "--output", "--run-date", "--name", "--strict", *lookups)
     add("watch", _watch, "--drop", "--output", "--progress", "--every", "--strict", *lookups)
     add("load", _load, "--drop", "--output")
     add("stream", _stream, "--source", "--output", "--every", *lookups).add_argument("job", choices=STREAMS)
-    add("notified", _notified, "--tables", "--output")
+    add("notified", _notified, "--tables", "--files", "--output")
     add("backfill", _backfill, "--tables", "--output")
-    add("totals", _totals, "--tables", "--output")
-    add("merge", _merge, "--tables", "--output")
-    add("restate", _restate, "--tables", "--output")
+    add("totals", _totals, "--tables", "--files", "--output")
+    add("merge", _merge, "--tables", "--files", "--output")
+    add("restate", _restate, "--tables", "--files", "--output")
     query = add("query", _query, "--tables")
     query.add_argument("name", choices=stored_table_queries(), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--output", help="write the result here instead of showing its first rows")

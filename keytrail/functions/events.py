@@ -3,22 +3,23 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+PURCHASE = "1"
 PRODUCT_VIEW = "2"
 CHECKOUT = "11"
 CART_ADD = "12"
 
-# The purchase code, 1, as collectors spell it: padded, signed or with decimals.
-_PURCHASE = r"\s*\+?0*1(?:\.[0-9]*)?\s*"
+# The purchase code as collectors spell it: padded, signed or with decimals.
+_PURCHASE_SPELLINGS = r"\s*\+?0*1(?:\.[0-9]*)?\s*"
 
 
 def is_purchase(event_list: Column | str) -> Column:
     """Whether the whole list is the purchase code. Never null."""
-    return _matches(event_list, rf"\A{_PURCHASE}\z")
+    return _matches(event_list, rf"\A{_PURCHASE_SPELLINGS}\z")
 
 
 def lists_purchase(event_list: Column | str) -> Column:
     """Whether the purchase code is among the list's codes. Never null."""
-    return _matches(event_list, rf"(?:\A|,){_PURCHASE}(?:,|\z)")
+    return _matches(event_list, rf"(?:\A|,){_PURCHASE_SPELLINGS}(?:,|\z)")
 
 
 def lists_event(event_list: Column | str, code: str) -> Column:

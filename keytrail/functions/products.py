@@ -68,5 +68,10 @@ def basket(product_list: Column | str) -> Column:
     return F.sort_array(F.array_distinct(F.array_compact(names)))
 
 
+def categories(product_list: Column | str) -> Column:
+    """The categories that the list's products name, in lower case."""
+    return F.array_compact(F.transform(_lines(product_list), lambda line: F.lower(text(line, CATEGORY))))
+
+
 def _lines(product_list: Column | str) -> Column:
     return F.transform(split_list(product_list), split_fields)

@@ -4,6 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^\t]*+)\t'
+_TAB_IN_QUOTES = r'"(?<![^\t]")[^"\t]*+(?:""[^"\t]*+)*+\t'
+_FIRST_LINE = r"\A\x{FEFF}?+(?:[ \t\r\n]*[\r\n])?+([ \t]*+[^\r\n]+)"
+_LINE = r"(?:\A\x{FEFF}?+|[\r\n])([ \t]*+[^\r\n]+)"
 
 
 def has_text(line: Column) -> Column:
@@ -13,23 +16,22 @@ def has_text(line: Column) -> Column:
 
 def first_line(content: Column | str) -> Column:
     """A file's first line with text, without a byte order mark; null if there is none."""
-    return F.nullif(F.regexp_extract(content, r"\A\x{FEFF}?+(?:[ \t\r\n]*[\r\n])?+([ \t]*+[^\r\n]+)", 1), F.lit(""))
+    return F.nullif(F.regexp_extract(content, _FIRST_LINE, 1), F.lit(""))
 
 
 def later_lines(content: Column | str) -> Column:
     """A file's lines with text, except the first. Lines end at CRLF, LF or CR."""
-    lines = F.regexp_extract_all(content, F.lit(r"(?:\A\x{FEFF}?+|[\r\n])([ \t]*+[^\r\n]+)"), 1)
-    return F.filter(lines, lambda _, index: index > 0)
+    return F.filter(F.regexp_extract_all(content, F.lit(_LINE), 1), lambda _, index: index > 0)
 
 
 def fields(line: Column) -> Column:
-    """A line's fields, still in their quotes. A quoted field may hold tabs."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit("\t")), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, "\t"))
+    """A line's fields, still in their quotes. A quoted field may hold tabs, though few do."""
+    minding_quotes = F.regexp_extract_all(F.concat(line, F.lit("\t")), F.lit(_FIELD), 1)
+    return F.when(line.rlike(_TAB_IN_QUOTES), minding_quotes).otherwise(F.split(line, "\t"))
 
 
 def value(field: Column) -> Column:
     """A field without its quotes, a doubled quote inside standing for one; null if it is empty."""
     is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
-    inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.isin("", '""'), None).when(is_quoted, inside).otherwise(field)

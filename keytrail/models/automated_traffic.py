@@ -16,11 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytrail.functions import events, times
+from keytrail.functions.aggregates import count_as, sums
 from keytrail.models.training import standardized
 from keytrail.operators.credit import credit_searches, sum_by_keyword
 from keytrail.operators.engines import ReferrerParser, SearchEngines
 from keytrail.operators.timeline import mark_hits
-from keytrail.session import materialize, stage
+from keytrail.session import materialize
 from keytrail.sources.tables import Tables
 
 # Words with which robots commonly name themselves.
@@ -40,7 +41,7 @@ def visitor_behaviour(hits: DataFrame, engines: SearchEngines) -> DataFrame:
         mark_hits(hits.where(F.isnotnull("ip")), engines)
         .groupBy("ip", "user_agent", F.floor(times.seconds() / times.MINUTE).alias("minute"))
         .agg(
-            F.count("*").alias("hits"),
+            count_as("hits"),
             F.count_if("is_search").alias("searches"),
             F.count_if("is_purchase").alias("orders"),
             F.count_if(F.col("is_purchase") | events.lists_event("event_list", events.CART_ADD)).alias("deeds"),
@@ -48,11 +49,11 @@ def visitor_behaviour(hits: DataFrame, engines: SearchEngines) -> DataFrame:
         .withColumn("timed", F.when(F.isnotnull("minute"), F.col("hits")))
     )
     browsers = minutes.groupBy("ip", "user_agent").agg(
-        *(F.sum(name).alias(name) for name in (*counts, "timed")), F.count("minute").alias("minutes"), F.max("timed").alias("peak")
+        *sums(*counts, "timed"), F.count("minute").alias("minutes"), F.max("timed").alias("peak")
     )
     declared = F.sum(F.when(F.col("user_agent").rlike(DECLARED_ROBOT), F.col("hits")).otherwise(0))
     return browsers.groupBy("ip").agg(
-        *(F.sum(name).alias(name) for name in ("hits", "searches", "orders")),
+        *sums("hits", "searches", "orders"),
         F.avg("hits").alias("hits_per_browser"),
         F.zeroifnull(F.sum("timed") / (F.sum("minutes") + 1)).alias("hits_per_minute"),
         F.zeroifnull(F.avg("peak")).alias("peak_minute"),
@@ -63,7 +64,7 @@ def visitor_behaviour(hits: DataFrame, engines: SearchEngines) -> DataFrame:
 
 def score_visitors(behaviour: DataFrame) -> DataFrame:
     """Add ``robot_score``, ``outlier_score``, their maximum as ``score``, all from 0 to 1, and ``is_automated``."""
-    behaviour = materialize(behaviour)
+    behaviour = materialize(behaviour, "behaviour")
     signs = standardized(behaviour, [F.log1p(name) for name in SIGNS])
     outlier_score = _logistic(F.greatest(*signs) - _OUTLIER_DEVIATIONS)
     return (
@@ -75,7 +76,7 @@ def score_visitors(behaviour: DataFrame) -> DataFrame:
 
 def report_without_robots(hits: DataFrame, parser: ReferrerParser) -> DataFrame:
     """The keyword report without the searches of visitors that score as automated."""
-    robots = stage(score_visitors(visitor_behaviour(hits, parser)).where("is_automated").select("ip"), "robots")
+    robots = materialize(score_visitors(visitor_behaviour(hits, parser)).where("is_automated").select("ip"), "robots")
     return sum_by_keyword(credit_searches(hits, parser).join(robots, "ip", "left_anti"))
 
 

@@ -37,7 +37,8 @@ def train_conversion(examples: DataFrame, path: str) -> None:
 
 def score_conversion(examples: DataFrame, path: str) -> DataFrame:
     """Give each example its ``probability`` by the model saved at ``path``."""
-    chance = F.least(F.greatest(vector_to_array("probability")[1], F.lit(_LEAST_PROBABILITY)), F.lit(1 - _LEAST_PROBABILITY))
+    chance = vector_to_array("probability")[1]
+    chance = F.least(F.greatest(chance, F.lit(_LEAST_PROBABILITY)), F.lit(1 - _LEAST_PROBABILITY))
     scored = PipelineModel.load(path).transform(examples)
     return scored.select("ip", "hit_time_gmt", ENGINE, KEYWORD, "credited", chance.alias("probability"))
 
@@ -45,7 +46,7 @@ def score_conversion(examples: DataFrame, path: str) -> DataFrame:
 def search_conversion_model(spark: SparkSession, data_dir: str, cutoff: date = STORED_LOG_CUTOFF) -> DataFrame:
     """Learn from the stored log before ``cutoff``, and score the later searches beside their true outcome."""
     tables = Tables(spark, data_dir)
-    examples = materialize(conversion_examples(tables.hits, tables.parser, cutoff))
+    examples = materialize(conversion_examples(tables.hits, tables.parser, cutoff), "examples")
     path = scratch_folder(spark, "conversion-model")
     train_conversion(examples, path)
     return score_conversion(examples.where("NOT is_past"), path)

@@ -35,10 +35,11 @@ def forecast_revenue(hits: DataFrame, parser: ReferrerParser, start: date, days:
         .groupBy(ENGINE, times.hit_day("purchase_time").alias("day"))
         .agg(*outcomes())
     )
+    first_day, last_day = start - timedelta(HISTORY_DAYS), start + timedelta(days - 1)
     calendar = (
         hits.sparkSession.range(1)
         .select(F.explode(F.lit(parser.domains).cast("array<string>")).alias(ENGINE))
-        .withColumn("day", F.explode(F.sequence(F.lit(start - timedelta(HISTORY_DAYS)), F.lit(start + timedelta(days - 1)))))
+        .withColumn("day", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
     )
 
     # From here on there is one row per listed engine and day. Days before an engine's first order do not count.
@@ -46,6 +47,7 @@ def forecast_revenue(hits: DataFrame, parser: ReferrerParser, start: date, days:
     is_history = (day < start) & (day >= F.min(F.when(F.col("orders") > 0, day)).over(engine))
     past, effect = F.col("past_orders"), F.col("weekday_effect")
     weight = F.when(past.isNotNull(), F.pow(0.5, F.datediff(F.lit(start), day) / _HALF_LIFE_DAYS))
+    on_weekday, usual_for_weekday = (F.sum(name).over(weekday) + _ASSUMED_ORDERS for name in ("past_orders", "usual"))
     level = F.sum(weight * past).over(engine) / F.sum(weight * effect).over(engine)
     order_value = F.percentile(F.try_divide("revenue", past), 0.5).over(engine)
     return (
@@ -53,7 +55,7 @@ def forecast_revenue(hits: DataFrame, parser: ReferrerParser, start: date, days:
         .fillna(0)
         .withColumn("past_orders", F.when(is_history, F.col("orders")))
         .withColumn("usual", F.when(past.isNotNull(), F.avg(past).over(engine)))
-        .withColumn("weekday_effect", (F.sum(past).over(weekday) + _ASSUMED_ORDERS) / (F.sum("usual").over(weekday) + _ASSUMED_ORDERS))
+        .withColumn("weekday_effect", on_weekday / usual_for_weekday)
         .withColumn("forecast_revenue", F.greatest(level * effect * order_value, F.lit(0.0)))
         .where(day >= start)
         .selectExpr(ENGINE, "day AS forecast_date", "revenue AS actual_revenue", "forecast_revenue")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from keytrail.functions import keywords, times
 from keytrail.models.training import STORED_LOG_CUTOFF, letter_runs, tagged
 from keytrail.schema import KEYWORD
-from keytrail.session import materialize, scratch_folder, stage
+from keytrail.session import materialize, scratch_folder
 from keytrail.sources.tables import Tables
 
 _MODEL_SCHEMA = "clue string, guessed_keyword string, confidence double"
@@ -26,12 +26,13 @@ def train_hidden_keywords(searches: DataFrame, path: str) -> None:
     """Learn from the ``searches`` with a known keyword, and save the model at ``path``."""
     seen = searches.where(keywords.is_known()).groupBy("pagename", KEYWORD).count()
     commonest = F.min(F.struct((-F.col("count")).alias("rarity"), KEYWORD))[KEYWORD]
+    confidence = F.max("count") / (F.sum("count") + _ASSUMED_MISSES)
     (
         seen.withColumn("clue", F.explode(_clues()))
         .groupBy("clue", KEYWORD)
         .agg(F.sum("count").alias("count"))
         .groupBy("clue")
-        .agg(commonest.alias("guessed_keyword"), (F.max("count") / (F.sum("count") + _ASSUMED_MISSES)).alias("confidence"))
+        .agg(commonest.alias("guessed_keyword"), confidence.alias("confidence"))
         .write.parquet(path)
     )
 
@@ -40,7 +41,7 @@ def guess_keywords(searches: DataFrame, path: str) -> DataFrame:
     """Add a ``guessed_keyword`` by the model saved at ``path``. Only ``pagename`` is looked at."""
     model = searches.sparkSession.read.schema(_MODEL_SCHEMA).parquet(path)
     surest = F.max(F.struct((F.col("clue") != "").alias("is_specific"), "confidence", "guessed_keyword"))
-    guesses = stage(
+    guesses = materialize(
         searches.select("pagename")
         .distinct()
         .withColumn("clue", F.explode(_clues()))
@@ -55,7 +56,8 @@ def guess_keywords(searches: DataFrame, path: str) -> DataFrame:
 def hidden_keyword_model(spark: SparkSession, data_dir: str, cutoff: date = STORED_LOG_CUTOFF) -> DataFrame:
     """Learn from the stored log before ``cutoff``, and guess each later search's keyword beside the real one."""
     tables = Tables(spark, data_dir)
-    searches = materialize(tables.parser.searches(tables.hits).select("ip", "hit_time_gmt", "pagename", KEYWORD))
+    searches = tables.parser.searches(tables.hits).select("ip", "hit_time_gmt", "pagename", KEYWORD)
+    searches = materialize(searches, "searches")
     is_past = times.seconds() < times.midnight(cutoff)
     path = scratch_folder(spark, "hidden-keyword-model")
     train_hidden_keywords(searches.where(is_past), path)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytrail.functions import keywords
+from keytrail.functions.aggregates import count_as
 from keytrail.models.training import STORED_LOG_CUTOFF, fit_on_tokens, tagged, timed_searches
 from keytrail.schema import ENGINE, KEYWORD
 from keytrail.session import materialize, scratch_folder
@@ -31,7 +32,8 @@ def train_keyword_value(searches: DataFrame, path: str) -> None:
     size = F.when(earned > 0, F.log1p(earned))
     log_limit, total = searches.agg(F.avg(size) + _OUTLIER_DEVIATIONS * F.stddev_pop(size), F.sum("revenue")).first()
     capped = F.least(earned, F.lit(expm1(log_limit or 0.0)))
-    by_keyword = materialize(searches.groupBy(ENGINE, KEYWORD).agg(F.sum(capped).alias("capped"), F.count("*").alias("weight")))
+    by_keyword = searches.groupBy(ENGINE, KEYWORD).agg(F.sum(capped).alias("capped"), count_as("weight"))
+    by_keyword = materialize(by_keyword, "keywords")
     (capped_total,) = by_keyword.agg(F.sum("capped")).first()
     label = F.col("capped") / F.col("weight") * (max(total, 0.0) / capped_total if capped_total else 0.0)
     examples = by_keyword.select(_tokens().alias("tokens"), label.alias("label"), "weight")
@@ -48,11 +50,11 @@ def keyword_value_model(spark: SparkSession, data_dir: str, cutoff: date = STORE
     """Learn from the stored log before ``cutoff``, and value the later keywords beside what they earned."""
     tables = Tables(spark, data_dir)
     searches = timed_searches(tables.hits, tables.parser, cutoff)
-    searches = materialize(searches.select(ENGINE, KEYWORD, "is_past", "past_revenue", "revenue"))
+    searches = materialize(searches.select(ENGINE, KEYWORD, "is_past", "past_revenue", "revenue"), "searches")
     path = scratch_folder(spark, "value-model")
     train_keyword_value(searches.where("is_past").withColumn("revenue", F.col("past_revenue")), path)
     later = searches.where("NOT is_past").groupBy(ENGINE, KEYWORD)
-    return score_keyword_value(later.agg(F.count("*").alias("searches"), F.sum("revenue").alias("revenue")), path)
+    return score_keyword_value(later.agg(count_as("searches"), F.sum("revenue").alias("revenue")), path)
 
 
 def _tokens() -> Column:

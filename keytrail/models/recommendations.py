@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytrail.functions import keywords, products
+from keytrail.functions.aggregates import count_as
 from keytrail.models.training import STORED_LOG_CUTOFF, tagged, timed_searches
 from keytrail.operators.ranking import leaders
 from keytrail.schema import KEYWORD
-from keytrail.session import materialize, scratch_folder, stage, write_table
+from keytrail.session import materialize, scratch_folder, write_table
 from keytrail.sources.tables import Tables
 
 _BESTSELLERS = 20
@@ -25,13 +26,14 @@ _ASSUMED_ORDERS = 10
 
 def recommend_products(credited_searches: DataFrame, count: int = 5) -> DataFrame:
     """The ``count`` best products for each known keyword that has sold something in ``credit_searches``."""
-    cases = credited_searches.where(keywords.is_known()).select(KEYWORD, products.basket("purchase_product_list").alias("basket"))
-    members = materialize(cases).where(F.size("basket") > 0).withColumn("audience", F.explode(_audiences()))
+    basket = products.basket("purchase_product_list").alias("basket")
+    cases = materialize(credited_searches.where(keywords.is_known()).select(KEYWORD, basket), "baskets")
+    members = cases.where(F.size("basket") > 0).withColumn("audience", F.explode(_audiences()))
 
-    sales = members.select("audience", F.explode("basket").alias("product_name")).groupBy("audience", "product_name").count()
-    bestsellers = stage(
+    sales = members.withColumn("product_name", F.explode("basket")).groupBy("audience", "product_name").count()
+    bestsellers = materialize(
         leaders(sales, max(count, _BESTSELLERS), (F.desc("count"), "product_name"), per=("audience",))
-        .join(members.groupBy("audience").agg(F.count("*").alias("orders")), "audience")
+        .join(members.groupBy("audience").agg(count_as("orders")), "audience")
         .select("audience", "product_name", (F.col("count") / (F.col("orders") + _ASSUMED_ORDERS)).alias("share")),
         "bestsellers",
     )

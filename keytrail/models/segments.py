@@ -4,6 +4,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keytrail.functions.aggregates import count_as
 from keytrail.models.training import standardized, with_clusters
 from keytrail.operators.engines import SearchEngines
 from keytrail.operators.timeline import mark_hits
@@ -19,11 +20,12 @@ def segment_visitors(hits: DataFrame, engines: SearchEngines, segments: int = 5,
         mark_hits(hits.where(F.isnotnull("ip")), engines)
         .groupBy("ip")
         .agg(
-            F.count("*").alias("hits"),
+            count_as("hits"),
             F.count_if("is_search").alias("searches"),
             F.count_if("is_purchase").alias("orders"),
             F.sum("order_value").alias("revenue"),
-        )
+        ),
+        "visitors",
     )
     point = standardized(visitors, [F.log1p(F.greatest(name, F.lit(0))) for name in FIGURES])
     points = visitors.withColumn("features", array_to_vector(F.array(*point)))

@@ -6,10 +6,11 @@ so a misspelling joins the topic of the word that was meant.
 """
 
 from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytrail.functions import keywords, money, products
+from keytrail.functions.aggregates import count_as, sums
 from keytrail.models.training import letter_runs, with_clusters
 from keytrail.operators.credit import credit_searches, outcomes
 from keytrail.operators.ranking import leaders, total
@@ -27,21 +28,24 @@ _NAMES_SHOWN = 3
 
 def assign_topics(searches: DataFrame, topics: int = TOPICS, seed: int = 0) -> DataFrame:
     """Each known keyword of ``credit_searches`` with its totals, describing ``terms`` and ``topic``."""
-    sources = (keywords.words(), letter_runs("pagename"), _categories("product_list"), _categories("purchase_product_list"))
+    seen, bought = products.categories("product_list"), products.categories("purchase_product_list")
+    sources = (keywords.words(), letter_runs("pagename"), seen, bought)
     terms = F.concat(*(F.coalesce(F.array_distinct(source), F.array()) for source in sources))
-    known = materialize(searches.where(keywords.is_known()).select(KEYWORD, "credited", "revenue", terms.alias("terms")))
+    known = searches.where(keywords.is_known()).select(KEYWORD, "credited", "revenue", terms.alias("terms"))
+    known = materialize(known, "searches")
 
-    totals = known.groupBy(KEYWORD).agg(F.count("*").alias("searches"), *outcomes())
+    totals = known.groupBy(KEYWORD).agg(count_as("searches"), *outcomes())
     strength = F.round(_STRENGTH * F.col("count") / F.col("searches")).cast("int")
     described = materialize(
         known.select(KEYWORD, F.explode("terms").alias("term"))
         .groupBy(KEYWORD, "term")
         .count()
-        .join(materialize(totals), KEYWORD)
+        .join(totals, KEYWORD)
         .where(strength > 0)
         .groupBy(*totals.columns)
-        .agg(F.flatten(F.collect_list(F.array_repeat("term", strength))).alias("terms"))
-        .sortWithinPartitions(KEYWORD)
+        .agg(F.sort_array(F.flatten(F.collect_list(F.array_repeat("term", strength)))).alias("terms"))
+        .sortWithinPartitions(KEYWORD),
+        "keywords",
     )
     counted = HashingTF(inputCol="terms", outputCol="counts", numFeatures=_HASHED_FEATURES).transform(described)
     points = Normalizer(inputCol="counts", outputCol="features").transform(counted)
@@ -50,15 +54,16 @@ def assign_topics(searches: DataFrame, topics: int = TOPICS, seed: int = 0) -> D
 
 def revenue_by_topic(assigned: DataFrame) -> DataFrame:
     """One row per topic of ``assign_topics``, with its commonest terms and most searched keywords."""
-    assigned = materialize(assigned)
+    assigned = materialize(assigned, "topics")
 
     def names(rows: DataFrame, name: str, weight: str, title: str) -> DataFrame:
         first = leaders(rows, _NAMES_SHOWN, (F.desc(weight), name), per=("topic",))
-        return first.groupBy("topic").agg(F.concat_ws(", ", F.sort_array(F.collect_list(F.struct("place", name)))[name]).alias(title))
+        in_order = F.sort_array(F.collect_list(F.struct("place", name)))[name]
+        return first.groupBy("topic").agg(F.concat_ws(", ", in_order).alias(title))
 
     terms = assigned.select("topic", F.explode("terms").alias("term")).groupBy("topic", "term").count()
     figures = assigned.groupBy("topic").agg(
-        F.count("*").alias("keywords"), *(F.sum(name).alias(name) for name in ("searches", "orders", "revenue"))
+        count_as("keywords"), *sums("searches", "orders", "revenue")
     )
     return (
         names(terms, "term", "count", "label")
@@ -71,11 +76,4 @@ def revenue_by_topic(assigned: DataFrame) -> DataFrame:
 def keyword_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored log's search traffic and revenue by learned topic."""
     tables = Tables(spark, data_dir)
-    return revenue_by_topic(assign_topics(credit_searches(tables.hits, tables.parser)))
-
-
-def _categories(product_list: str) -> Column:
-    categories = F.transform(
-        products.split_list(product_list), lambda product: products.text(products.split_fields(product), products.CATEGORY)
-    )
-    return F.transform(F.array_compact(categories), F.lower)
+    return revenue_by_topic(assign_topics(credit_searches(tables.hits, tables.parser, ties=("pagename",))))

@@ -8,10 +8,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keytrail.functions.aggregates import count_as
 from keytrail.operators.sequences import SLICE, salted, with_group_totals
-from keytrail.session import materialize, stage
+from keytrail.session import checkpoint, materialize
 
-MOVES_PER_BLOCK = 250_000
+MOVES_PER_BLOCK = 1_000_000
 
 # Walks are followed until no more than this share of them is still under way.
 _TOLERANCE = 1e-12
@@ -20,9 +21,9 @@ _STEPS_PER_CHECKPOINT = 4
 
 def estimate_moves(observed: DataFrame) -> DataFrame:
     """Count equal rows of ``observed`` as ``moves``; add the state's ``visits`` and the move's ``chance``."""
-    counted = materialize(observed.groupBy(*observed.columns).agg(F.count("*").alias("moves")))
+    counted = materialize(observed.groupBy(*observed.columns).agg(count_as("moves")), "counts")
     with_visits = with_group_totals(salted(counted, "next_state"), ("state",), visits=(F.sum, F.col("moves")))
-    return stage(with_visits.withColumn("chance", F.col("moves") / F.col("visits")).drop(SLICE), "moves")
+    return materialize(with_visits.withColumn("chance", F.col("moves") / F.col("visits")).drop(SLICE), "moves")
 
 
 def chance_within(moves: DataFrame, wins: Column, steps: int) -> DataFrame:
@@ -36,7 +37,7 @@ def chance_within(moves: DataFrame, wins: Column, steps: int) -> DataFrame:
         later = moves.join(chances.toDF("next_state", "onward"), "next_state").selectExpr("state", "chance * onward")
         chances = at_once.union(later).groupBy("state").agg(F.least(F.sum("chance"), F.lit(1.0)).alias("chance"))
         if step % _STEPS_PER_CHECKPOINT == 0:
-            chances = materialize(chances)
+            chances = checkpoint(chances)
     return chances
 
 
@@ -58,46 +59,48 @@ def first_arrivals(
     inner = moves.where(stays).select("state", "next_state", "chance")
     has_arrived = F.col("state").isin(*stops)
 
-    origin = (F.array_position(F.lit(list(origins)), F.col("state")) - 1).alias("origin")
-    walks = moves.where(F.col("state").isin(*origins)).select(origin, "next_state", "chance").toDF("origin", "state", "mass")
+    # The walks from all origins travel together: a state has one row, with a column for each origin.
+    masses = {f"mass_{index}": (F.col("state") == origin).cast("double") for index, origin in enumerate(origins)}
+    steps = moves.where(F.col("state").isin(*origins)).withColumns(masses)
     arrivals = np.zeros((len(origins), len(stops)))
     while True:
+        carried = (F.expr(f"sum({mass} * chance) AS {mass}") for mass in masses)
+        walks = materialize(steps.groupBy(F.col("next_state").alias("state")).agg(*carried), "walks")
         under_way = 0.0
-        for row, stop, mass in walks.groupBy("origin", F.when(has_arrived, F.col("state"))).sum("mass").collect():
+        for stop, *shares in walks.groupBy(F.when(has_arrived, F.col("state"))).sum(*masses).collect():
             if stop is None:
-                under_way = max(under_way, mass)
+                under_way = max(shares)
             else:
-                arrivals[row, stops.index(stop)] += mass
+                arrivals[:, stops.index(stop)] += shares
         if under_way <= _TOLERANCE:
             return arrivals
-        visits = _walk_within_blocks(walks.where(~has_arrived), inner, block("state"), len(origins))
-        walks = materialize(
-            moves.where(~stays)
-            .join(visits, "state")
-            .groupBy("origin", F.col("next_state").alias("state"))
-            .agg(F.sum(F.col("mass") * F.col("chance")).alias("mass"))
-        )
+        visits = _walk_within_blocks(walks.where(~has_arrived), inner, block("state"))
+        steps = moves.where(~stays).join(visits, "state")
 
 
-def _walk_within_blocks(walks: DataFrame, inner: DataFrame, block: Column, origins: int) -> DataFrame:
+def _walk_within_blocks(walks: DataFrame, inner: DataFrame, block: Column) -> DataFrame:
     """The expected visits that the ``walks`` pay to each state before they leave their block."""
 
     def walk(starts: pd.DataFrame, moves: pd.DataFrame) -> pd.DataFrame:
-        states = pd.Index(pd.concat([starts["state"], moves["state"], moves["next_state"]]).unique())
-        moves = moves.assign(target=states.get_indexer(moves["next_state"])).sort_values("target")
-        sources, chances = states.get_indexer(moves["state"]), moves["chance"].to_numpy()[:, None]
-        targets, first_moves = np.unique(moves["target"].to_numpy(), return_index=True)
-
-        visits = np.zeros((len(states), origins))
-        visits[states.get_indexer(starts["state"]), starts["origin"].to_numpy()] = starts["mass"].to_numpy()
-        mass = visits.copy()
-        while len(moves) and mass.sum() > _TOLERANCE / 100:
-            moved = np.add.reduceat(mass[sources] * chances, first_moves)
-            mass[:] = 0
-            mass[targets] = moved
-            visits += mass
-        rows, columns = visits.nonzero()
-        return pd.DataFrame({"origin": columns, "state": states[rows], "mass": visits[rows, columns]})
-
-    by_block = walks.withColumn("block", block).groupBy("block").cogroup(inner.withColumn("block", block).groupBy("block"))
-    return by_block.applyInPandas(walk, "origin bigint, state string, mass double")
+        states = pd.Index(pd.concat([starts["state"], moves["state"], moves["next_state"]]).unique(), name="state")
+        sources, targets = states.get_indexer(moves["state"]), states.get_indexer(moves["next_state"])
+        chances = moves["chance"].to_numpy()
+
+        # Moves from a state to itself are summed as a geometric series, since a replayed line makes very many.
+        repeats = 1 / (1 - np.bincount(sources, chances * (sources == targets), len(states)))
+        onward = chances * (sources != targets)
+
+        def visits_from(start: pd.Series) -> np.ndarray:
+            mass = start.to_numpy() * repeats
+            visits = mass.copy()
+            while mass.sum() > _TOLERANCE / 100:
+                mass = np.bincount(targets, mass[sources] * onward, len(states)) * repeats
+                visits += mass
+            return visits
+
+        return starts.set_index("state").reindex(states, fill_value=0.0).apply(visits_from).reset_index()
+
+    walks_by_block, moves_by_block = (rows.withColumn("block", block).groupBy("block") for rows in (walks, inner))
+    return walks_by_block.cogroup(moves_by_block).applyInPandas(
+        lambda starts, moves: walk(starts.drop(columns="block"), moves), walks.schema
+    )

@@ -13,9 +13,10 @@ Three steps keep the work near the size of the answer, and none loses a pair:
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keytrail.functions.aggregates import count_as
 from keytrail.operators.ranking import total
 from keytrail.operators.sequences import salted, with_group_totals
-from keytrail.session import stage
+from keytrail.session import materialize, shuffle_tasks
 
 _BLOCK = 64
 
@@ -28,14 +29,14 @@ def repeated_pairs(baskets: DataFrame) -> DataFrame:
     """
     members = (
         baskets.groupBy("items")
-        .agg(F.count("*").alias("copies"))
+        .agg(count_as("copies"))
         .withColumn("basket", F.expr("struct(size(items) AS size, unhex(sha2(to_json(items), 256)) AS digest, copies)"))
         .select("basket", F.posexplode("items").alias("position", "item"))
     )
     members = with_group_totals(
         salted(members, "basket"), ("item",), count=(F.sum, F.col("basket.copies")), largest=(F.max, F.col("basket"))
     )
-    members = stage(members.withColumn("held_from", F.expr("if(largest.copies = 1, largest, NULL)")), "baskets")
+    members = materialize(members.withColumn("held_from", F.expr("if(largest.copies = 1, largest, NULL)")), "baskets")
 
     pairs = _count_pairs(members.where("NOT basket <=> held_from"))
     items = members.where("basket = largest").select("item", "count", "held_from")
@@ -63,9 +64,8 @@ def _count_pairs(members: DataFrame) -> DataFrame:
         .selectExpr("basket", "items", f"explode(sequence(1, size(items) - 1, {_BLOCK})) AS start")
         .selectExpr("basket", "start", "slice(items, start, size(items)) AS rest")
     )
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        blocks.repartition(tasks, "basket", "start")
+        blocks.repartition(shuffle_tasks(members.sparkSession), "basket", "start")
         .selectExpr("basket.copies", "rest", f"posexplode(slice(rest, 1, {_BLOCK})) AS (position, a)")
         .selectExpr("copies", "a", "explode(slice(rest, position + 2, size(rest))) AS b")
         .groupBy("a", "b")

@@ -10,13 +10,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytrail.operators.engines import ReferrerParser
+from keytrail.operators.engines import ReferrerParser, SearchEngines
 from keytrail.operators.sequences import Sequences
 from keytrail.operators.timeline import mark_hits, timeline
-from keytrail.schema import ENGINE, KEYWORD
+from keytrail.schema import ENGINE, KEYWORD, NEEDED_FIELDS
+from keytrail.session import materialize
 from keytrail.sources.tables import Tables
 
 
+def extract_touches(hits: DataFrame, engines: SearchEngines, *keep: str) -> DataFrame:
+    """Store the searches and purchases among ``hits``, with the needed fields and those in ``keep``.
+
+    Crediting samples its input before reading it. Parquet bears that well, but text would be parsed twice.
+    """
+    touches = mark_hits(hits, engines).where("is_search OR is_purchase")
+    return materialize(touches.select(*keep, *NEEDED_FIELDS), "touches")
+
+
 def credit_touches(
     marked: DataFrame,
     touch: str = "is_search",

@@ -37,7 +37,8 @@ class SuffixRules:
             kinds = list(self._inline)
         else:
             shape = F.transform(F.split("rule", r"\."), lambda label: label == "*")
-            kinds = [(flag, tuple(mask)) for flag, mask in self._public.select("is_exception", shape).distinct().collect()]
+            shapes = self._public.select("is_exception", shape).distinct().collect()
+            kinds = [(is_exception, tuple(wildcards)) for is_exception, wildcards in shapes]
         # Exceptions prevail, and then longer rules.
         self._kinds = sorted(kinds, key=lambda kind: (kind[0], len(kind[1]), kind[1]), reverse=True)
 

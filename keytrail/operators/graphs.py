@@ -5,8 +5,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keytrail.functions.aggregates import count_as
 from keytrail.operators.sequences import salted, with_group_totals
-from keytrail.session import materialize, stage
+from keytrail.session import checkpoint, materialize
 
 # A frontier up to this size is broadcast. A larger one is joined by shuffle.
 _BROADCAST_BYTES = 32 << 20
@@ -20,12 +21,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), shorten a chain
     by half in each pass.
     """
-    links = materialize(edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other").distinct())
+    links = checkpoint(edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other").distinct())
     while not _is_star_forest(links):
-        neighbours = _with_smallest(_both_ways(links))
-        large = neighbours.where("other > node").selectExpr("other AS node", "least(node, smallest) AS other").distinct()
+        larger_neighbours = _with_smallest(_both_ways(links)).where("other > node")
+        large = larger_neighbours.selectExpr("other AS node", "least(node, smallest) AS other").distinct()
         small = _with_smallest(large).selectExpr("if(other = smallest, node, other) AS node", "smallest AS other")
-        links = materialize(small.distinct())
+        links = checkpoint(small.distinct())
     return links.toDF("node", "component")
 
 
@@ -34,19 +35,19 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
 
     Returns each reachable ``node`` with its ``depth`` and the smallest ``source`` at that distance.
     """
-    links = stage(links, "links")
+    links = materialize(links, "links")
     found = sources.selectExpr("node", "struct(0 AS depth, node AS source) AS path")
     row_bytes = F.octet_length("node") + F.octet_length("path.source") + _ROW_OVERHEAD_BYTES
     for depth in count():
-        reached = materialize(found.groupBy("node").agg(F.min("path").alias("path")))
+        reached = checkpoint(found.groupBy("node").agg(F.min("path").alias("path")))
         frontier = reached.where(F.col("path.depth") == depth)
         (frontier_bytes,) = frontier.agg(F.sum(row_bytes)).first()
         if frontier_bytes is None:
             break
         if frontier_bytes <= _BROADCAST_BYTES:
             frontier = F.broadcast(frontier)
-        step = links.join(frontier, "node").selectExpr("target AS node", f"struct({depth + 1} AS depth, path.source) AS path")
-        found = reached.unionByName(step)
+        onward = f"struct({depth + 1} AS depth, path.source) AS path"
+        found = reached.unionByName(links.join(frontier, "node").selectExpr("target AS node", onward))
     return reached.select("node", "path.depth", "path.source")
 
 
@@ -60,5 +61,5 @@ def _with_smallest(links: DataFrame) -> DataFrame:
 
 def _is_star_forest(links: DataFrame) -> bool:
     """Whether every node with a smaller neighbour has no neighbour besides."""
-    nodes = _both_ways(links).groupBy("node").agg(F.min("other").alias("smallest"), F.count("*").alias("degree"))
+    nodes = _both_ways(links).groupBy("node").agg(F.min("other").alias("smallest"), count_as("degree"))
     return nodes.where("smallest < node AND degree > 1").isEmpty()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keytrail.functions import events
-from keytrail.operators.credit import credit_searches
+from keytrail.operators.credit import credit_searches, sum_by_keyword
 from keytrail.operators.engines import ReferrerParser, SearchEngines
 from keytrail.operators.order_lines import order_lines
 from keytrail.operators.sequences import SLICE, Sequences
@@ -126,7 +126,7 @@ def purchase_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def journey_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored search beside the product list of its journey's purchase."""
-    return join_purchases(materialize(_ranked_events(Tables(spark, data_dir))))
+    return join_purchases(materialize(_ranked_events(Tables(spark, data_dir)), "ranked"))
 
 
 def summarize_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,6 +135,17 @@ def summarize_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return itemize_searches(tables.hits, tables.parser)
 
 
+def parse_referrer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of ``journey_join``, product by product, as engine, keyword and revenue."""
+    searches = Tables(spark, data_dir).parser.with_keyword(journey_join(spark, data_dir))
+    return order_lines(searches).select(ENGINE, KEYWORD, "revenue")
+
+
+def stepwise_keyword_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyword report by way of all the stages: a check on the direct one, which it must equal."""
+    return sum_by_keyword(parse_referrer_revenue(spark, data_dir))
+
+
 def _ranked_events(tables: Tables) -> DataFrame:
     marked = mark_hits(tables.hits, tables.engines)
     return latest_of_each_kind(marked.where("is_search OR is_purchase"), tables.engines)

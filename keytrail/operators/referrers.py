@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytrail.functions import urls
+from keytrail.functions.aggregates import count_as
 from keytrail.operators.columns import with_column_once
 from keytrail.schema import ENGINE, KEYWORD
 from keytrail.sources.tables import Tables
@@ -11,15 +12,13 @@ from keytrail.sources.tables import Tables
 
 def explode_params(rows: DataFrame, url: str) -> DataFrame:
     """One row per parameter name in the ``url`` column, with the last non-blank value of that name."""
-    latest_first = with_column_once(rows, "_params", F.reverse(urls.params(urls.query(url))))
-    names, values = F.col("_params.param_name"), F.col("_params.param_value")
-    final = F.transform(
-        F.array_distinct(names),
-        lambda name: F.struct(
-            name.alias("param_name"), F.get(values, (F.array_position(names, name) - 1).cast("int")).alias("param_value")
-        ),
+    numbered = F.transform(
+        urls.params(urls.query(url)),
+        lambda param, index: F.struct(param["param_name"].alias("name"), index, param.alias("param")),
     )
-    return latest_first.select(*rows.columns, F.inline(final))
+    by_name = F.col("_by_name")
+    final = F.filter(by_name, lambda entry, index: ~entry["name"].eqNullSafe(F.get(by_name, index + 1)["name"]))
+    return with_column_once(rows, "_by_name", F.sort_array(numbered)).select(*rows.columns, F.inline(final["param"]))
 
 
 def url_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +35,7 @@ def registered_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every referring host with its registered domain and its number of hits."""
     tables = Tables(spark, data_dir)
     referred = tables.hits.where(F.isnotnull("referrer"))
-    hosts = referred.groupBy(urls.host("referrer").alias("host")).agg(F.count("*").alias("hits"))
+    hosts = referred.groupBy(urls.host("referrer").alias("host")).agg(count_as("hits"))
     resolved = tables.suffixes.with_domain(hosts, F.col("host"), "registered_domain")
     return resolved.select("host", "registered_domain", "hits")
 
@@ -52,7 +51,8 @@ def parse_referrer(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     parser = tables.parser
     referrers = tables.hits.select("referrer").where(parser.matches("referrer")).distinct()
-    return parser.with_keyword(referrers).select("referrer", ENGINE, parser.keyword_param().alias("keyword_param"), KEYWORD)
+    parsed = parser.with_keyword(referrers).withColumn("keyword_param", parser.keyword_param())
+    return parsed.select("referrer", ENGINE, "keyword_param", KEYWORD)
 
 
 def engine_param(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +62,6 @@ def engine_param(spark: SparkSession, data_dir: str) -> DataFrame:
     searches = parser.with_engine(tables.hits.where(parser.matches("referrer")))
     return (
         searches.groupBy(ENGINE)
-        .agg(F.count("*").alias("searches"))
+        .agg(count_as("searches"))
         .select(ENGINE, parser.lists(ENGINE).alias("listed"), parser.keyword_param().alias("keyword_param"), "searches")
     )

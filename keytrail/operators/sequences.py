@@ -12,7 +12,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from keytrail.session import materialize, stage
+from keytrail.session import materialize
 
 SLICE = "_slice"
 
@@ -41,7 +41,8 @@ class Sequences:
         one run to the next, so the sliced rows are written once and then read.
         """
         ranged = rows.withColumn(SLICE, F.spark_partition_id()).repartitionByRange(*key, *order, SLICE)
-        return cls(stage(ranged.withColumn(SLICE, F.spark_partition_id()), "slices"), key, order, F.lit(True))
+        sliced = materialize(ranged.withColumn(SLICE, F.spark_partition_id()), "slices")
+        return cls(sliced, key, order, is_cut=F.lit(True))
 
     def with_rows(self, rows: DataFrame) -> Self:
         """The same sequences and slices, for ``rows`` that were derived from the present ones."""
@@ -99,7 +100,7 @@ class Sequences:
         If sequences are cut, the rows are stored on the way, so they should have no idle columns.
         """
         if self.is_cut is not None:
-            return with_group_totals(materialize(self.rows), group, **measures)
+            return with_group_totals(materialize(self.rows, "sequences"), group, **measures)
         whole_group = Window.partitionBy(*group)
         totals = {name: aggregate(value).over(whole_group) for name, (aggregate, value) in measures.items()}
         return self.rows.withColumns(totals)

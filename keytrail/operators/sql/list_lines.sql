@@ -11,6 +11,7 @@ WITH pieces AS (
 SELECT product_list, product_no::INT AS product_no, product, len(fields) AS field_count,
     nullif(fields[1], '') AS category, nullif(fields[2], '') AS product_name,
     numbers[3] AS quantity, numbers[4] AS price, string_split(nullif(fields[5], ''), '|') AS event_codes,
-    CASE WHEN coalesce(product, '') = '' THEN 'empty' WHEN quantity * price IS NULL THEN 'malformed' ELSE 'ok' END AS status,
+    CASE WHEN coalesce(product, '') = '' THEN 'empty'
+        WHEN quantity * price IS NULL THEN 'malformed' ELSE 'ok' END AS status,
     coalesce(quantity * price, 0) AS revenue
 FROM parsed

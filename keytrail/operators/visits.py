@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keytrail.functions import times
+from keytrail.functions.aggregates import sums
 from keytrail.operators.engines import SearchEngines
 from keytrail.operators.timeline import mark_hits, search_place
 from keytrail.sources.tables import Tables
@@ -62,6 +63,6 @@ def _merged() -> list[Column]:
     return [
         F.min("started").alias("started"),
         F.max("ended").alias("ended"),
-        *(F.sum(name).alias(name) for name in ("hits", "searches", "orders", "revenue")),
+        *sums("hits", "searches", "orders", "revenue"),
         F.min("first_search").alias("first_search"),
     ]

@@ -87,7 +87,8 @@ class Location:
         rename = self._hadoop("fs.Options$Rename")
         options = self._spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
-        self._hadoop("fs.FileContext").getFileContext(self._fs.getUri(), self._conf).rename(self._path, target._path, options)
+        context = self._hadoop("fs.FileContext").getFileContext(self._fs.getUri(), self._conf)
+        context.rename(self._path, target._path, options)
 
     def _hadoop(self, name: str):
         return getattr(self._spark.sparkContext._jvm, f"org.apache.hadoop.{name}")

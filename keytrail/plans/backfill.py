@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from keytrail.operators.credit import report_per_file
 from keytrail.operators.engines import ReferrerParser
 from keytrail.schema import REPORT
-from keytrail.session import scratch_folder, stage
+from keytrail.session import materialize, scratch_folder
 from keytrail.sinks.store import Store, Table
 from keytrail.sources.tables import Tables
 
@@ -22,7 +22,8 @@ def backfill_reports(hits: DataFrame, parser: ReferrerParser, folder: str) -> Da
     store = Store(hits.sparkSession, folder)
     reports = report_per_file(hits, parser, "source_file")
     if store.partitions(FILE_REPORTS):
-        store.upsert(FILE_REPORTS, reports, ("source_file",), stage(hits.select("source_file").distinct(), "files"))
+        files = materialize(hits.select("source_file").distinct(), "files")
+        store.upsert(FILE_REPORTS, reports, ("source_file",), files)
     else:
         store.append(FILE_REPORTS, reports)
     store.commit()

@@ -14,7 +14,7 @@ from keytrail.operators.credit import credit_purchases
 from keytrail.operators.engines import ReferrerParser
 from keytrail.operators.timeline import HIT_ORDER
 from keytrail.schema import ENGINE, KEYWORD
-from keytrail.session import stage
+from keytrail.session import materialize
 from keytrail.sinks.store import Store, Table
 
 
@@ -54,7 +54,7 @@ def add_touches(store: Store, touches: DataFrame, parser: ReferrerParser) -> Dat
         store.append(CREDIT, _net_credit(added, parser))
         return store.last_written(CREDIT)
 
-    theirs = history.join(stage(added.select("ip").distinct(), "visitors"), "ip", "left_semi")
+    theirs = history.join(materialize(added.select("ip").distinct(), "visitors"), "ip", "left_semi")
     is_near = TOUCHES.partition().isin(new_periods)
     surroundings = theirs.where(is_near).select("ip", *_TOUCH)
     if set(old_periods) - set(new_periods):
@@ -63,7 +63,7 @@ def add_touches(store: Store, touches: DataFrame, parser: ReferrerParser) -> Dat
         surroundings = surroundings.unionByName(far.select("ip", F.inline("ends")))
 
     without_and_with = surroundings.withColumn("copies", F.explode(F.lit([-1, 1]))).unionByName(added)
-    corrections = stage(_net_credit(without_and_with, parser), "corrections")
+    corrections = materialize(_net_credit(without_and_with, parser), "corrections")
     periods = CREDIT.partitions_of(corrections)
     store.replace(CREDIT, _net(store.read(CREDIT, periods).unionByName(corrections), *_CREDITED), periods)
     return corrections

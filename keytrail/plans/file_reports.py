@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytrail.functions import object_keys, products
-from keytrail.operators.credit import credit_searches
+from keytrail.functions.aggregates import count_as
+from keytrail.operators.credit import credit_searches, extract_touches, report_order
 from keytrail.operators.engines import ReferrerParser
 from keytrail.paths import Location
 from keytrail.schema import ENGINE, KEYWORD
-from keytrail.session import materialize, write_table
+from keytrail.session import materialize, shuffle_tasks, write_table
 from keytrail.sinks.tab_files import REPORT_WRITE_OPTIONS, report_fields, scan_reports
 from keytrail.sources.hit_files import ACCEPTED, parse_files
 
@@ -42,44 +43,28 @@ class FileReports:
         A file's status is 'bad_file' if it is not accepted, 'bad_product' if the run is ``strict`` and
         a credited purchase has a malformed product, and else 'done'. Only done files get a report.
         """
-        hits = parse_files(lines, files, keep=("object_key",))
+        hits = extract_touches(parse_files(lines, files, keep=("object_key",)), parser, "object_key")
+        is_faulty = products.has_malformed("purchase_product_list")
         reports = materialize(
             credit_searches(hits, parser, visitor=("ip", "object_key"))
             .groupBy("object_key", ENGINE, KEYWORD)
-            .agg(F.sum("revenue").alias("revenue"), F.max(products.has_malformed("purchase_product_list")).alias("faulty"))
+            .agg(F.sum("revenue").alias("revenue"), F.max(is_faulty).alias("faulty")),
+            "file-reports",
         )
-        totals = reports.groupBy("object_key").agg(
-            F.count("*").alias("report_rows"), F.sum("revenue").alias("revenue"), F.max("faulty").alias("faulty")
-        )
-        reason = F.when(F.col("status") != ACCEPTED, F.col("status"))
-        status = F.when(reason.isNotNull(), "bad_file").when(F.col("faulty") & strict, "bad_product").otherwise("done")
-        outcomes = files.join(totals, "object_key", "left").select(
-            *("object_key", "report_date", status.alias("status"), reason.alias("reason"), "missing_columns"),
-            *(F.when(status == "done", F.zeroifnull(name)).alias(name) for name in ("report_rows", "revenue")),
-        )
-
         draft = self._output.draft()
-        done = write_table(outcomes, f"{draft}/outcomes").where("status = 'done'")
-        (
-            reports.join(_named(done), "object_key")
-            .hint("rebalance", "file")
-            .sortWithinPartitions("report_date", "file", F.desc("revenue"), ENGINE, KEYWORD)
-            .select("report_date", "file", *report_fields())
-            .write.partitionBy("report_date", "file")
-            .options(**REPORT_WRITE_OPTIONS, extension="tab")
-            .csv(f"{draft}/reports")
-        )
+        done = write_table(_judge(files, reports, strict), f"{draft}/outcomes").where("status = 'done'")
+        _write_reports(reports.join(_named(done), "object_key"), f"{draft}/reports")
         draft.rename(self._folder(run))
 
     def outcomes(self) -> DataFrame:
         """What became of each file. Those with a ``reason`` were set aside."""
-        return self._spark.read.schema(OUTCOME_SCHEMA).parquet(*(f"{self._folder(run)}/outcomes" for run in self.runs()))
+        return self._spark.read.schema(OUTCOME_SCHEMA).parquet(*self._in_all_runs("outcomes"))
 
     def read(self) -> DataFrame:
         """The rows of all published reports, each with its file's object key and report date."""
-        rows = scan_reports(self._spark, [f"{self._folder(run)}/reports" for run in self.runs()])
         return (
-            rows.withColumn("file", F.regexp_extract("path", r"/file=([^/]+)/[^/]+\z", 1))
+            scan_reports(self._spark, self._in_all_runs("reports"))
+            .withColumn("file", F.regexp_extract("path", r"/file=([^/]+)/[^/]+\z", 1))
             .join(_named(self.outcomes()), "file")
             .select("object_key", ENGINE, KEYWORD, "report_date", "revenue")
         )
@@ -87,6 +72,38 @@ class FileReports:
     def _folder(self, run: int) -> Location:
         return self._output / f"run={run:08d}"
 
+    def _in_all_runs(self, name: str) -> list[str]:
+        return [f"{self._folder(run)}/{name}" for run in self.runs()]
+
+
+def _judge(files: DataFrame, reports: DataFrame, strict: bool) -> DataFrame:
+    totals = reports.groupBy("object_key").agg(
+        count_as("report_rows"), F.sum("revenue").alias("revenue"), F.max("faulty").alias("faulty")
+    )
+    reason = F.when(F.col("status") != ACCEPTED, F.col("status"))
+    status = F.when(reason.isNotNull(), "bad_file").when(F.col("faulty") & strict, "bad_product").otherwise("done")
+    return files.join(totals, "object_key", "left").select(
+        "object_key",
+        "report_date",
+        status.alias("status"),
+        reason.alias("reason"),
+        "missing_columns",
+        *(F.when(status == "done", F.zeroifnull(name)).alias(name) for name in ("report_rows", "revenue")),
+    )
+
+
+def _write_reports(reports: DataFrame, folder: str) -> None:
+    """Many small files cost more than their bytes suggest, so every task gets some. A large report gets several."""
+    order = ("report_date", "file", *report_order())
+    (
+        reports.repartitionByRange(shuffle_tasks(reports.sparkSession), *order)
+        .sortWithinPartitions(*order)
+        .select("report_date", "file", *report_fields())
+        .write.partitionBy("report_date", "file")
+        .options(**REPORT_WRITE_OPTIONS, extension="tab")
+        .csv(folder)
+    )
+
 
 def _named(outcomes: DataFrame) -> DataFrame:
     return outcomes.select("object_key", "report_date", object_keys.unique_name(F.col("object_key")).alias("file"))

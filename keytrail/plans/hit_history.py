@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from keytrail import schema
 from keytrail.functions import times
+from keytrail.functions.aggregates import count_as
 from keytrail.functions.digests import fingerprint
-from keytrail.session import scratch_folder, stage
+from keytrail.session import materialize, scratch_folder
 from keytrail.sinks.store import Store, Table
 from keytrail.sources.hit_files import parse_objects
 from keytrail.sources.tables import Tables
@@ -34,10 +35,10 @@ def merge_files(objects: DataFrame, folder: str) -> DataFrame:
     """
     store = Store(objects.sparkSession, folder)
     before = store.read(HISTORY)
-    incoming = stage(
+    incoming = materialize(
         parse_objects(objects)
         .groupBy(*schema.LOG_FIELDS)
-        .agg(F.min("object_key").alias("source_file"), F.count("*").alias("lines"))
+        .agg(F.min("object_key").alias("source_file"), count_as("lines"))
         .select("*", times.hit_day().alias("hit_date"), hit_identity()),
         "incoming",
     )

@@ -15,6 +15,8 @@ from keytrail.sources.hit_files import ACCEPTED, check_objects, find_headers, pa
 from keytrail.sources.notices import created_hit_files, is_json
 from keytrail.sources.tables import Tables
 
+_HIT_FILE_NAMES = f"*{object_keys.HIT_FILE_ENDING}"
+
 
 class DropFolder:
     """A folder into whose ``input/`` hit files are delivered.
@@ -24,19 +26,27 @@ class DropFolder:
     """
 
     def __init__(self, spark: SparkSession, path: str, escaped: bool = False) -> None:
+        self._spark = spark
         self._location = Location(spark, path)
+        self._input = self._location / object_keys.INPUT_FOLDER
         self._escaped = escaped
 
     def deliver(self, objects: DataFrame) -> None:
         """Put bucket objects, given as (object_key, content), into the folder."""
         if not self._escaped:
             raise ValueError("Object keys can only be delivered to a folder with escaped paths.")
-        (self._location / object_keys.INPUT_FOLDER).make_folder()
-        object_files.write_files(objects.withColumn("path", object_files.path_of(F.col("object_key"))), str(self._location))
+        self._input.make_folder()
+        files = objects.withColumn("path", object_files.path_of(F.col("object_key")))
+        object_files.write_files(files, str(self._location))
 
     def lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         """The lines of the hit files, and of no other files."""
-        return read_lines(reader, str(self._location / object_keys.INPUT_FOLDER), f"*{object_keys.HIT_FILE_ENDING}")
+        return read_lines(reader, str(self._input), _HIT_FILE_NAMES)
+
+    def objects(self) -> DataFrame:
+        """The hit files as bucket objects: object_key, arrived_at and the whole content. Empty files give no row."""
+        files = read_lines(self._spark.read, str(self._input), _HIT_FILE_NAMES, whole_files=True)
+        return files.select(self.object_key(), "modified_at", "line").toDF("object_key", "arrived_at", "content")
 
     def object_key(self) -> Column:
         """The key of the file in the ``path`` column."""
@@ -49,7 +59,8 @@ class DropFolder:
 def staging_manifest(notices: DataFrame) -> DataFrame:
     """Every announced hit file with its ``staging_key``, and whether another key ``collides`` on that."""
     key = F.col("object_key")
-    announced = materialize(created_hit_files(notices).withColumn("staging_key", object_keys.staged_key(key)))
+    announced = materialize(created_hit_files(notices), "announced")
+    announced = announced.withColumn("staging_key", object_keys.staged_key(key))
     rows = with_group_totals(
         salted(announced, "notice_id", "record_no"), ("staging_key",), first_key=(F.min, key), last_key=(F.max, key)
     )
@@ -66,7 +77,11 @@ def validate_objects(objects: DataFrame) -> DataFrame:
     """Each object's status and, if it is accepted, its numbers of data, short and over-long lines."""
     is_accepted = F.col("status") == ACCEPTED
     surplus = F.col("surplus")
-    counts = {"data_lines": F.count("line"), "short_lines": F.count_if(surplus < 0), "long_lines": F.count_if(surplus > 0)}
+    counts = {
+        "data_lines": F.count("line"),
+        "short_lines": F.count_if(surplus < 0),
+        "long_lines": F.count_if(surplus > 0),
+    }
     return (
         check_objects(objects)
         .withColumn("line", F.explode_outer(F.when(is_accepted, tsv.later_lines("content"))))
@@ -79,8 +94,9 @@ def validate_objects(objects: DataFrame) -> DataFrame:
 def write_validation(objects: DataFrame, folder: str) -> DataFrame:
     """Write the ``validation`` table, and a ``quarantine`` of the unusable files with their reason."""
     validation = write_table(validate_objects(objects), f"{folder}/validation")
-    refused = validation.where("status IN ('empty', 'bad_header')").selectExpr("object_key", "status AS reason", "missing_columns")
-    objects.join(refused, "object_key").write.parquet(f"{folder}/quarantine")
+    refused = validation.where("status IN ('empty', 'bad_header')")
+    reasons = refused.selectExpr("object_key", "status AS reason", "missing_columns")
+    objects.join(reasons, "object_key").write.parquet(f"{folder}/quarantine")
     return validation
 
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from keytrail.functions import times
 from keytrail.functions.digests import fingerprint
-from keytrail.operators.credit import report_per_file
+from keytrail.operators.credit import extract_touches, report_per_file
 from keytrail.operators.engines import ReferrerParser
 from keytrail.schema import ENGINE, KEYWORD, REPORT
-from keytrail.session import scratch_folder, stage
+from keytrail.session import materialize, scratch_folder
 from keytrail.sinks.store import Store, Table
 from keytrail.sources.hit_files import ACCEPTED, check_objects, parse_objects
 from keytrail.sources.tables import Tables
@@ -26,7 +26,7 @@ def apply_files(objects: DataFrame, parser: ReferrerParser, folder: str) -> list
     nothing. Each day's totals are committed together with the record of its files.
     """
     store = Store(objects.sparkSession, folder)
-    new_files = stage(
+    new_files = materialize(
         check_objects(objects)
         .where(F.col("status") == ACCEPTED)
         .groupBy(fingerprint(F.col("content")).alias("digest"))
@@ -39,14 +39,16 @@ def apply_files(objects: DataFrame, parser: ReferrerParser, folder: str) -> list
     if not days:
         return days
 
-    reports = report_per_file(parse_objects(objects.join(new_files, "object_key", "left_semi")), parser, "object_key")
+    hits = parse_objects(objects.join(new_files, "object_key", "left_semi"))
+    reports = report_per_file(extract_touches(hits, parser, "object_key"), parser, "object_key")
     as_totals = reports.join(new_files, "object_key").selectExpr(
         ENGINE, KEYWORD, "revenue", "1 AS files", "report_date AS first_date", "report_date AS last_date", "report_date"
     )
-    additions = stage(_combine(as_totals, "report_date"), "additions")
+    additions = materialize(_combine(as_totals, "report_date"), "additions")
     for day in days:
         is_that_day = F.col("report_date") == day
-        store.replace(TOTALS, _combine(store.read(TOTALS).unionByName(additions.where(is_that_day).drop("report_date"))))
+        added = additions.where(is_that_day).drop("report_date")
+        store.replace(TOTALS, _combine(store.read(TOTALS).unionByName(added)))
         store.append(APPLIED_FILES, new_files.where(is_that_day))
         store.commit()
     return days

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keytrail.functions import object_keys, times
 from keytrail.operators.engines import ReferrerParser
 from keytrail.plans.file_reports import FileReports
-from keytrail.session import scratch_folder, stage
+from keytrail.session import materialize, scratch_folder
 from keytrail.sinks.objects import write_files
 from keytrail.sinks.store import Store, Table
 from keytrail.sources.hit_files import find_headers, read_lines
@@ -29,21 +29,26 @@ def run_notified_files(notices: DataFrame, objects: DataFrame, parser: ReferrerP
     key = F.col("object_key")
     announced = created_hit_files(notices).groupBy(key).agg(F.count_distinct("notice_id").alias("notices"))
     present = objects.where(object_keys.is_hit_file(key)).select(key, times.utc_day("arrived_at").alias("report_date"))
-    known = stage(announced.join(present, "object_key", "full"), "notified")
+    known = materialize(announced.join(present, "object_key", "full"), "notified")
 
-    due = known.dropna().join(reports.outcomes(), "object_key", "left_anti").withColumn("name", object_keys.unique_name(key))
+    ready = known.dropna().withColumn("name", object_keys.unique_name(key))
+    due = ready.join(reports.outcomes(), "object_key", "left_anti")
     if not due.isEmpty():
         staging = f"{folder}/{object_keys.STAGING_FOLDER}/{uuid.uuid4().hex}"
         write_files(objects.join(due, "object_key").withColumnRenamed("name", "path"), staging)
         lines = read_lines(spark.read, staging)
         headers = find_headers(lines).withColumn("name", F.substring_index("path", "/", -1))
-        files = stage(due.join(headers, "name", "left").fillna({"status": "empty"}), "headers")
+        files = materialize(due.join(headers, "name", "left").fillna({"status": "empty"}), "headers")
         reports.publish(max(reports.runs(), default=-1) + 1, lines, files, parser, strict=True)
 
     waiting = F.when(F.isnull("notices"), "unnotified").otherwise("missing")
-    ledger = known.drop("report_date").join(reports.outcomes(), "object_key", "full")
+    ledger = (
+        known.drop("report_date")
+        .join(reports.outcomes(), "object_key", "full")
+        .withColumns({"status": F.coalesce("status", waiting), "notices": F.zeroifnull("notices")})
+    )
     store = Store(spark, f"{folder}/ledger")
-    store.replace(LEDGER, ledger.withColumns({"status": F.coalesce("status", waiting), "notices": F.zeroifnull("notices")}))
+    store.replace(LEDGER, ledger)
     store.commit()
     return store.read(LEDGER)
 

@@ -1,6 +1,7 @@
 """The batch job: from a tab-separated hit log to the dated keyword report."""
 
 import uuid
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -8,17 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytrail.functions import products
-from keytrail.operators.credit import credit_searches, keyword_revenue, report_order, sum_by_keyword
+from keytrail.functions.aggregates import count_as
+from keytrail.operators.columns import repeat_rows
+from keytrail.operators.credit import credit_searches, extract_touches, keyword_revenue, report_order, sum_by_keyword
 from keytrail.operators.engines import ReferrerParser
 from keytrail.operators.order_lines import order_lines
+from keytrail.operators.repairs import repair
 from keytrail.schema import ENGINE, KEYWORD, NEEDED_FIELDS
 from keytrail.session import materialize, scratch_folder
 from keytrail.sinks.tab_files import REPORT_NAME, export_hits, publish_report, read_report
 from keytrail.sources.hit_files import read_exported_hits, read_hit_log
-from keytrail.sources.tables import Tables
-
-# The date under which the stored log is reported unless another is given: the day after it ends.
-STORED_LOG_RUN_DATE = date(2024, 3, 18)
+from keytrail.sources.tables import STORED_LOG_RUN_DATE, Tables
 
 
 class MalformedProductError(ValueError):
@@ -43,6 +44,7 @@ def run_report(
     *,
     strict: bool = False,
     multiline: bool = False,
+    repairs: Collection[str] = (),
     name: str = REPORT_NAME,
     preview_rows: int = 20,
 ) -> ReportRun:
@@ -58,23 +60,23 @@ def run_report(
         run_date: the date that names the report.
         strict: publish nothing and raise ``MalformedProductError`` if any product is quarantined.
         multiline: quoted fields may hold line breaks, as in the files of ``export_hits``.
+        repairs: the names of the ``REPAIRS`` to make to the log first.
         name: what follows the date in the report's file name.
         preview_rows: how many of the report's first rows to print.
     """
-    hits = (read_exported_hits if multiline else read_hit_log)(spark, input_path)
-    faulty_order = F.when(products.has_malformed("purchase_product_list"), F.struct("ip", "purchase_time", "purchase_product_list"))
-    searches = materialize(credit_searches(hits, parser).select(ENGINE, KEYWORD, "revenue", faulty_order.alias("faulty")))
-    faulty_orders = searches.where(F.isnotnull("faulty")).select("faulty.*")
+    read = read_exported_hits if multiline else read_hit_log
+    hits = repair(read(spark, input_path), repairs)
+    subtotals = materialize(_subtotals(credit_searches(extract_touches(hits, parser), parser)), "subtotals")
 
     quarantine = None
-    if not faulty_orders.isEmpty():
+    faulty = subtotals.where(F.isnotnull("faulty_order"))
+    if not faulty.isEmpty():
         quarantine = f"{output_folder}/quarantine/run_date={run_date.isoformat()}/run={uuid.uuid4().hex}"
-        rejected = order_lines(faulty_orders, "purchase_product_list").where(F.isnotnull("reason"))
-        rejected.select("ip", "purchase_time", "product_no", "product", "reason").write.parquet(quarantine)
+        _malformed_lines(faulty).write.parquet(quarantine)
         if strict:
             raise MalformedProductError(f"Credited purchases have malformed products. They are listed in {quarantine}.")
 
-    report = materialize(sum_by_keyword(searches))
+    report = materialize(sum_by_keyword(subtotals), "report")
     path = publish_report(report, output_folder, run_date, name)
     if preview_rows:
         report.orderBy(*report_order()).show(preview_rows, truncate=False)
@@ -86,10 +88,26 @@ def keyword_revenue_report(spark: SparkSession, data_dir: str, run_date: date =
     tables = Tables(spark, data_dir)
     folder = scratch_folder(spark, "report-job")
     export_hits(tables.hits.select(*NEEDED_FIELDS), f"{folder}/input")
-    return run_report(spark, tables.parser, f"{folder}/input", folder, run_date, multiline=True, preview_rows=5).report
+    run = run_report(spark, tables.parser, f"{folder}/input", folder, run_date, multiline=True, preview_rows=5)
+    return run.report
 
 
 def report_sink_roundtrip(spark: SparkSession, data_dir: str, run_date: date = STORED_LOG_RUN_DATE) -> DataFrame:
     """Publish the stored log's report as a dated tab file, and return what a reader finds in it."""
-    report = materialize(keyword_revenue(spark, data_dir))
+    report = materialize(keyword_revenue(spark, data_dir), "report")
     return read_report(spark, publish_report(report, scratch_folder(spark, "published"), run_date))
+
+
+def _subtotals(searches: DataFrame) -> DataFrame:
+    """The report, except that each order with a malformed product has a row of its own."""
+    order = F.struct("ip", "purchase_time", "purchase_product_list")
+    faulty_order = F.when(products.has_malformed("purchase_product_list"), order).alias("faulty_order")
+    return searches.groupBy(ENGINE, KEYWORD, faulty_order).agg(
+        F.sum("revenue").alias("revenue"), count_as("copies")
+    )
+
+
+def _malformed_lines(subtotals: DataFrame) -> DataFrame:
+    orders = repeat_rows(subtotals, F.col("copies")).select("faulty_order.*")
+    lines = order_lines(orders, "purchase_product_list").where(F.isnotnull("reason"))
+    return lines.select("ip", "purchase_time", "product_no", "product", "reason")

@@ -29,7 +29,7 @@ def restate(objects: DataFrame, parser: ReferrerParser, folder: str) -> DataFram
     """Take in, once each, the unseen hits of the accepted ``objects``, and show how every keyword moved."""
     store = Store(objects.sparkSession, folder)
     before = store.read(STORED_REPORT).withColumnRenamed("revenue", "revenue_before")
-    incoming = materialize(_touches(parse_objects(objects), parser).distinct())
+    incoming = materialize(_touches(parse_objects(objects), parser).distinct(), "incoming")
     seen = store.read(TOUCHES, TOUCHES.partitions_of(incoming)).select("identity").distinct()
     _update(store, incoming.join(seen, "identity", "left_anti"), parser)
 
@@ -61,5 +61,6 @@ def _update(store: Store, touches: DataFrame, parser: ReferrerParser) -> None:
     searched = parser.with_keyword(store.last_written(TOUCHES).where("is_search")).select(ENGINE, KEYWORD)
     earned = sum_by_keyword(store.read(CREDIT).withColumn("revenue", F.col("order_value") * F.col("copies")))
     changed = corrected.union(searched).distinct().join(earned, [ENGINE, KEYWORD], "left")
-    store.upsert(STORED_REPORT, materialize(changed.withColumn("revenue", F.zeroifnull("revenue"))), (ENGINE, KEYWORD))
+    changed = materialize(changed.withColumn("revenue", F.zeroifnull("revenue")), "restated")
+    store.upsert(STORED_REPORT, changed, (ENGINE, KEYWORD))
     store.commit()

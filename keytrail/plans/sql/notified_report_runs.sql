@@ -14,5 +14,6 @@ WITH announced AS (
     LEFT JOIN reports USING (object_key)
 )
 SELECT object_key, coalesce(notices, 0) AS notices, status,
-    if(status = 'done', coalesce(report_rows, 0), NULL) AS report_rows, if(status = 'done', coalesce(revenue, 0), NULL) AS revenue
+    if(status = 'done', coalesce(report_rows, 0), NULL) AS report_rows,
+    if(status = 'done', coalesce(revenue, 0), NULL) AS revenue
 FROM judged

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytrail.functions import events, keywords, times, urls
+from keytrail.functions.aggregates import count_as, sums
 from keytrail.operators.credit import credit_touches, last_touch_attribution, outcomes
 from keytrail.operators.domains import SuffixRules
 from keytrail.operators.engines import ReferrerParser, SearchEngines
@@ -173,7 +174,7 @@ def credit_channels(hits: DataFrame, suffixes: SuffixRules) -> DataFrame:
         .selectExpr("stack(2, channel, 1, 0, 0D, earner, 0, 1, order_value) AS (channel, entries, orders, revenue)")
         .where(F.isnotnull("channel"))
         .groupBy("channel")
-        .agg(*(F.sum(name).alias(name) for name in ("entries", "orders", "revenue")))
+        .agg(*sums("entries", "orders", "revenue"))
     )
 
 
@@ -184,7 +185,7 @@ def credit_site_searches(hits: DataFrame, param: str = SITE_SEARCH_PARAM) -> Dat
     return (
         credit_touches(marked, "is_site_search", ties=("page_url",))
         .groupBy(keywords.clean(urls.form_decode("typed")).alias("term"))
-        .agg(F.count("*").alias("searches"), *outcomes())
+        .agg(count_as("searches"), *outcomes())
     )
 
 

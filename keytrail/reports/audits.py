@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keytrail.functions import events, keywords, money, products, times, urls
+from keytrail.functions.aggregates import count_as, sums
 from keytrail.functions.digests import fingerprint
 from keytrail.operators.credit import credit_purchases, credit_searches, credit_touches
 from keytrail.operators.engines import DEFAULT_PARAM, ReferrerParser, SearchEngines
@@ -12,7 +13,7 @@ from keytrail.operators.referrers import explode_params
 from keytrail.operators.timeline import mark_hits, mark_purchases, timeline
 from keytrail.reports.attribution import may_come_from_outside, with_channel
 from keytrail.schema import ENGINE, KEYWORD, LOG_FIELDS
-from keytrail.session import scratch_folder, stage, write_table
+from keytrail.session import materialize, scratch_folder, write_table
 from keytrail.sources.tables import Tables
 
 # An address counts as shared from this many browsers, or from this many hits in one minute.
@@ -39,7 +40,7 @@ def faults_per_file(hits: DataFrame) -> DataFrame:
         hits.withColumns({"digest": digest, **faults})
         .groupBy("source_file")
         .agg(
-            F.count("*").alias("hits"),
+            count_as("hits"),
             (F.count("*") - F.count_distinct("digest")).alias("repeated_rows"),
             *(F.count_if(name).alias(name) for name in faults),
         )
@@ -51,7 +52,8 @@ def malformed_lines(hits: DataFrame, engines: SearchEngines) -> DataFrame:
     return (
         order_lines(credit_purchases(mark_hits(hits, engines)))
         .where(F.isnotnull("reason"))
-        .select("ip", "hit_time_gmt", "product_no", "product", "reason", F.isnotnull("search_referrer").alias("credited"))
+        .withColumn("credited", F.isnotnull("search_referrer"))
+        .select("ip", "hit_time_gmt", "product_no", "product", "reason", "credited")
     )
 
 
@@ -70,7 +72,7 @@ def reconcile(hits: DataFrame, engines: SearchEngines) -> DataFrame:
     return (
         rows.where(is_purchase)
         .groupBy(times.hit_day().alias("purchase_date"), outcome.alias("outcome"))
-        .agg(F.count("*").alias("orders"), F.sum("order_value").alias("revenue"))
+        .agg(count_as("orders"), F.sum("order_value").alias("revenue"))
     )
 
 
@@ -94,13 +96,12 @@ def compare_file_scopes(hits: DataFrame, parser: ReferrerParser) -> DataFrame:
 def judge_matches(hits: DataFrame, parser: ReferrerParser) -> DataFrame:
     """Hits and revenue per referring domain, by why the loose engine match took it or missed it."""
     marked = mark_hits(hits, parser)
-    host = urls.host("referrer").alias("host")
-    searches = credit_touches(marked).select(host, "is_search", "revenue")
-    others = marked.where("NOT is_search AND referrer IS NOT NULL").select(host, "is_search", F.lit(0.0).alias("revenue"))
+    searches = credit_touches(marked).select("referrer", "is_search", "revenue")
+    others = marked.where("NOT is_search AND referrer IS NOT NULL").selectExpr("referrer", "is_search", "0D AS revenue")
     hosts = (
         searches.unionByName(others)
-        .groupBy("host", "is_search")
-        .agg(F.count("*").alias("hits"), F.sum("revenue").alias("revenue"))
+        .groupBy(urls.host("referrer").alias("host"), "is_search")
+        .agg(count_as("hits"), F.sum("revenue").alias("revenue"))
     )
     is_search, is_listed = F.col("is_search"), parser.lists("domain", ignore_case=True)
     verdict = F.when(~is_search, "missed").when(is_listed, "listed").when(parser.matches("host"), "host_match")
@@ -108,14 +109,14 @@ def judge_matches(hits: DataFrame, parser: ReferrerParser) -> DataFrame:
         parser.suffixes.with_domain(hosts, F.lower("host"), "domain")
         .where(is_search | is_listed)
         .groupBy(verdict.otherwise("elsewhere").alias("verdict"), "domain")
-        .agg(F.sum("hits").alias("hits"), F.sum("revenue").alias("revenue"))
+        .agg(*sums("hits", "revenue"))
     )
 
 
 def suggest_engines(hits: DataFrame, parser: ReferrerParser, least: int = FAMILIAR_VALUES) -> DataFrame:
     """Parameters of unlisted referring sites that carry keywords seen on the listed engines."""
     known = parser.searches(hits).where(parser.lists(ENGINE) & keywords.is_known())
-    vocabulary = stage(known.select(F.col(KEYWORD).alias("value")).distinct(), "vocabulary")
+    vocabulary = materialize(known.select(F.col(KEYWORD).alias("value")).distinct(), "vocabulary")
 
     may_qualify = F.col("referrer").contains("?") & may_come_from_outside()
     entries = with_channel(hits.where(may_qualify), parser.suffixes).where(~parser.lists("channel", ignore_case=True))
@@ -127,7 +128,7 @@ def suggest_engines(hits: DataFrame, parser: ReferrerParser, least: int = FAMILI
     return (
         values.join(vocabulary.withColumn("familiar", F.lit(True)), "value", "left")
         .groupBy("domain", "param_name")
-        .agg(F.sum("count").alias("hits"), F.count("*").alias("distinct_values"), F.count("familiar").alias("familiar_values"))
+        .agg(F.sum("count").alias("hits"), count_as("distinct_values"), F.count("familiar").alias("familiar_values"))
         .where(F.col("familiar_values") >= least)
     )
 
@@ -143,11 +144,12 @@ def explain_missing_keywords(hits: DataFrame, parser: ReferrerParser) -> DataFra
         .when(F.concat(*(urls.raw_param("referrer", name) for name in usual_params)) != "", "other_param")
         .otherwise("no_value")
     )
+    all_that_week = F.sum("searches").over(Window.partitionBy(ENGINE, "week_start"))
     return (
         credit_searches(hits, parser)
         .groupBy(ENGINE, times.week_of(times.hit_day()).alias("week_start"), reason.alias("reason"))
-        .agg(F.count("*").alias("searches"), F.sum("revenue").alias("revenue"))
-        .withColumn("search_share", F.col("searches") / F.sum("searches").over(Window.partitionBy(ENGINE, "week_start")))
+        .agg(count_as("searches"), F.sum("revenue").alias("revenue"))
+        .withColumn("search_share", F.col("searches") / all_that_week)
         .where(F.isnotnull("reason"))
     )
 
@@ -187,15 +189,10 @@ def lateness(hits: DataFrame) -> DataFrame:
         .withColumn("day", times.hit_day())
         .where(F.isnotnull("day"))
         .groupBy("source_file", "day")
-        .agg(F.count("*").alias("hits"), F.count_if("is_purchase").alias("orders"), F.sum("order_value").alias("revenue"))
+        .agg(count_as("hits"), F.count_if("is_purchase").alias("orders"), F.sum("order_value").alias("revenue"))
         .withColumn("days_late", F.datediff(F.first("day").over(busiest_first), "day"))
         .groupBy("days_late")
-        .agg(
-            F.sum("hits").alias("hits"),
-            F.count("*").alias("files"),
-            F.sum("orders").alias("orders"),
-            F.sum("revenue").alias("revenue"),
-        )
+        .agg(*sums("hits"), count_as("files"), *sums("orders", "revenue"))
     )
 
 

@@ -5,19 +5,20 @@ no more than any other. Unless they say otherwise, the functions take ``Referrer
 """
 
 from collections.abc import Sequence
-from itertools import accumulate, combinations
+from itertools import accumulate
 from math import exp, factorial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keytrail.functions import keywords, money, times
+from keytrail.functions.aggregates import count_as
 from keytrail.operators.credit import last_touch_attribution
 from keytrail.operators.engines import SearchEngines
 from keytrail.operators.ranking import leaders
 from keytrail.reports.keywords import revenue_in_cents
 from keytrail.schema import ENGINE, KEYWORD
-from keytrail.session import materialize, scratch_folder, write_table
+from keytrail.session import materialize, scratch_folder, shuffle_tasks, write_table
 from keytrail.sources.tables import Tables
 
 # 2**14 HyperLogLog registers: at most 16 kB a sketch, and a standard error of 0.8%.
@@ -38,7 +39,7 @@ _TRACKED_KEYWORDS = 10_000
 def keyword_audiences(searches: DataFrame) -> DataFrame:
     """Exact searches and estimated distinct visitors per engine and keyword."""
     return searches.groupBy(ENGINE, KEYWORD).agg(
-        F.count("*").alias("searches"), F.hll_sketch_estimate(_audience()).alias("visitors")
+        count_as("searches"), F.hll_sketch_estimate(_audience()).alias("visitors")
     )
 
 
@@ -48,7 +49,7 @@ def daily_audiences(searches: DataFrame) -> DataFrame:
         searches.withColumn("search_date", times.hit_day())
         .dropna(subset=["ip", "search_date"])
         .groupBy(ENGINE, "search_date")
-        .agg(F.count("*").alias("searches"), _audience().alias("audience"))
+        .agg(count_as("searches"), _audience().alias("audience"))
     )
 
 
@@ -70,17 +71,22 @@ def audience_overlap(searches: DataFrame, engines: SearchEngines) -> DataFrame:
     audiences = materialize(
         searches.where(engines.lists(ENGINE) & F.isnotnull("ip"))
         .groupBy(ENGINE)
-        .agg(F.theta_sketch_agg(F.xxhash64("ip"), SKETCH_BITS))
+        .agg(F.theta_sketch_agg(F.xxhash64("ip"), SKETCH_BITS)),
+        "audiences",
     )
-    pairs = searches.sparkSession.range(1).select(
-        F.explode(F.lit([list(pair) for pair in combinations(engines.domains, 2)]).cast("array<array<string>>")).alias("pair")
+    listed = F.lit(engines.domains).cast("array<string>")
+    pairs = (
+        searches.sparkSession.range(1)
+        .select(F.explode(listed).alias("engine_a"))
+        .withColumn("engine_b", F.explode(F.filter(listed, lambda other: other > F.col("engine_a"))))
     )
-    for index, side in enumerate("ab"):
-        pairs = pairs.withColumn(f"engine_{side}", F.col("pair")[index])
+    for side in "ab":
         pairs = pairs.join(audiences.toDF(f"engine_{side}", side), f"engine_{side}", "left")
     either = F.zeroifnull(F.theta_sketch_estimate(F.coalesce(F.theta_union("a", "b", SKETCH_BITS), "a", "b")))
     shared = F.zeroifnull(F.theta_sketch_estimate(F.theta_intersection("a", "b")))
-    return pairs.select("engine_a", "engine_b", either.alias("either_visitors"), F.least(shared, either).alias("shared_visitors"))
+    return pairs.select(
+        "engine_a", "engine_b", either.alias("either_visitors"), F.least(shared, either).alias("shared_visitors")
+    )
 
 
 def order_quantiles(credited_searches: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
@@ -89,7 +95,7 @@ def order_quantiles(credited_searches: DataFrame, percentiles: Sequence[int] = P
     return (
         credited_searches.where("credited")
         .groupBy(ENGINE)
-        .agg(F.count("*").alias("orders"), quantiles.alias("order_value"))
+        .agg(count_as("orders"), quantiles.alias("order_value"))
         .withColumn("percentile", F.lit(list(percentiles)))
         .select(ENGINE, "orders", F.inline(F.arrays_zip("percentile", "order_value")))
         .select(ENGINE, "percentile", "orders", "order_value")
@@ -104,7 +110,7 @@ def frequent_keywords(searches: DataFrame, least_share: float = FREQUENT_SHARE)
     top = F.expr(f"approx_top_k({KEYWORD}, {int(1 / threshold)}, {_TRACKED_KEYWORDS})")
     return (
         searches.where(keywords.is_known())
-        .agg(top.alias("top"), F.count("*").alias("total_searches"))
+        .agg(top.alias("top"), count_as("total_searches"))
         .select(F.inline("top").alias(KEYWORD, "searches"), "total_searches")
         .where(F.col("searches") >= F.col("total_searches") * threshold)
     )
@@ -123,12 +129,13 @@ def rank_stability(
     spending = materialize(
         credited_searches.where(F.col("credited") & keywords.is_known())
         .groupBy(KEYWORD, "ip")
-        .agg(F.sum("revenue").alias("revenue"))
-        # Keeping a keyword's rows together lets replicates be summed before they are shuffled.
-        .repartitionByRange(KEYWORD, "ip")
+        .agg(F.sum("revenue").alias("revenue")),
+        "spending",
     )
     resampled = (
-        spending.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
+        # Keeping a keyword's rows together lets replicates be summed before they are shuffled.
+        spending.repartitionByRange(shuffle_tasks(spending.sparkSession), KEYWORD, "ip")
+        .withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
         .withColumn("draw", F.xxhash64("ip", "replicate"))
         .groupBy("replicate", KEYWORD)
         .agg(money.cents(F.sum(F.col("revenue") * _poisson_count(F.col("draw")))).alias("cents"))

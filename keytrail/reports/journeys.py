@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keytrail.functions import events, times
+from keytrail.functions.aggregates import count_as
 from keytrail.operators.credit import last_touch_attribution
 from keytrail.operators.engines import ReferrerParser
 from keytrail.operators.journeys import JOURNEY, journey_events, journey_outcome, number_journeys
@@ -25,7 +26,7 @@ def describe_journeys(hits: DataFrame, parser: ReferrerParser) -> DataFrame:
         .agg(
             F.timestamp_seconds(F.min("second")).alias("started_at"),
             F.timestamp_seconds(F.max("second")).alias("ended_at"),
-            F.count("*").alias("hits"),
+            count_as("hits"),
             F.count_if("is_search").alias("searches"),
             F.min("search")["referrer"].alias("first_referrer"),
             F.max("search")["referrer"].alias("last_referrer"),
@@ -76,7 +77,7 @@ def funnel(hits: DataFrame, parser: ReferrerParser) -> DataFrame:
         parser.with_engine(journeys)
         .groupBy(ENGINE)
         .agg(
-            F.count("*").alias("journeys"),
+            count_as("journeys"),
             F.count(view).alias("viewed"),
             F.count_if(view <= cart).alias("carted"),
             F.count_if(checked_out).alias("checked_out"),
@@ -95,8 +96,9 @@ def purchase_delays(searches: DataFrame) -> DataFrame:
         searches.withColumn("delay", times.seconds("purchase_time") - times.seconds("hit_time_gmt"))
         .where(delay.isNotNull())
         .groupBy(ENGINE, "delay")
-        .agg(F.count("*").alias("orders"))
-        .withColumn(SLICE, F.floor(delay / times.DAY))
+        .agg(count_as("orders"))
+        .withColumn(SLICE, F.floor(delay / times.DAY)),
+        "delays",
     )
     counted = with_group_totals(histogram, (ENGINE,), all_orders=(F.sum, orders))
     ranked = Sequences(counted, (ENGINE,), ("delay",), is_cut=F.lit(True)).with_preceding(quicker=(F.sum, orders))
@@ -134,7 +136,7 @@ def paths_through_engines(hits: DataFrame, parser: ReferrerParser) -> DataFrame:
     )
     collapsed = F.filter(engines, lambda engine, index: ~engine.eqNullSafe(F.get(engines, index - 1)))
     return journeys.groupBy(F.concat_ws(PATH_SEPARATOR, collapsed).alias("path")).agg(
-        F.count("*").alias("journeys"), F.count_if("converted").alias("orders"), F.sum("revenue").alias("revenue")
+        count_as("journeys"), F.count_if("converted").alias("orders"), F.sum("revenue").alias("revenue")
     )
 
 
@@ -148,7 +150,8 @@ def cohorts(hits: DataFrame, parser: ReferrerParser) -> DataFrame:
     activity = timed.groupBy("ip", week.alias("week"), bought_at.alias("bought_at")).agg(
         F.max(second).alias("last_seen"), F.sum("order_value").alias("revenue"), F.min(search_place()).alias("search")
     )
-    acquired = with_group_totals(materialize(salted(activity, "bought_at")), ("ip",), first=(F.min, F.col("search")))
+    activity = materialize(salted(activity, "bought_at"), "activity")
+    acquired = with_group_totals(activity, ("ip",), first=(F.min, F.col("search")))
     acquired_at = F.col("first.hit_time_gmt").cast("bigint")
     visitor_weeks = (
         acquired.where(F.col("last_seen") >= acquired_at)
@@ -158,7 +161,7 @@ def cohorts(hits: DataFrame, parser: ReferrerParser) -> DataFrame:
     return (
         parser.with_engine(visitor_weeks)
         .groupBy(ENGINE, "cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_no"))
-        .agg(F.count("*").alias("active"), F.count("bought_at").alias("buyers"), F.sum("revenue").alias("revenue"))
+        .agg(count_as("active"), F.count("bought_at").alias("buyers"), F.sum("revenue").alias("revenue"))
         .withColumn("cohort_size", F.max("active").over(Window.partitionBy(ENGINE, "cohort_week")))
         .select(ENGINE, "cohort_week", "week_no", "cohort_size", "active", "buyers", "revenue")
     )

@@ -3,10 +3,11 @@
 Unless they say otherwise, the functions take the rows of ``credit_searches``.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keytrail.functions import keywords, money, times
+from keytrail.functions.aggregates import count_as, sums, wilson_interval
 from keytrail.operators.credit import (
     credit_along,
     credit_searches,
@@ -23,16 +24,13 @@ from keytrail.schema import ENGINE, KEYWORD
 from keytrail.session import materialize
 from keytrail.sources.tables import Tables
 
-# The normal quantile of a two-sided 95% confidence interval.
-Z_95 = 1.96
-
 REWORDING_SECONDS = 30 * times.MINUTE
 PLACE = ("geo_country", "geo_region", "geo_city")
 
 
 def engine_shares(searches: DataFrame, engines: SearchEngines) -> DataFrame:
     """Each engine's traffic and revenue, and its share of all search revenue."""
-    by_engine = materialize(_with_keyword_count(searches, ENGINE))
+    by_engine = materialize(_with_keyword_count(searches, ENGINE), "engines")
     return by_engine.select(
         ENGINE,
         engines.lists(ENGINE).alias("listed"),
@@ -44,15 +42,14 @@ def engine_shares(searches: DataFrame, engines: SearchEngines) -> DataFrame:
 def conversion_rates(searches: DataFrame) -> DataFrame:
     """Each keyword's conversion rate, with a Wilson lower bound that discounts thin evidence."""
     trials, orders = F.col("searches"), F.col("orders")
-    spread = Z_95 * F.sqrt(orders * (1 - orders / trials) + Z_95**2 / 4)
-    lower_bound = (orders + Z_95**2 / 2 - spread) / (trials + Z_95**2)
+    lower_bound, _ = wilson_interval(orders, trials)
     return (
         searches.groupBy(ENGINE, KEYWORD)
-        .agg(_search_count(), F.count_distinct("ip").alias("visitors"), *outcomes())
+        .agg(count_as("searches"), F.count_distinct("ip").alias("visitors"), *outcomes())
         .withColumns(
             {
                 "conversion_rate": orders / trials,
-                "conversion_low": F.when(orders > 0, lower_bound).otherwise(0.0),
+                "conversion_low": lower_bound,
                 "average_order": F.try_divide("revenue", orders),
             }
         )
@@ -93,7 +90,7 @@ def daily_trend(searches: DataFrame) -> DataFrame:
         searches.withColumn("search_date", times.hit_day())
         .where(F.isnotnull("search_date"))
         .groupBy(ENGINE, KEYWORD, "search_date")
-        .agg(_search_count(), F.sum("revenue").alias("revenue"))
+        .agg(count_as("searches"), F.sum("revenue").alias("revenue"))
         .withColumns({f"{name}_7d": F.sum(name).over(week) for name in ("searches", "revenue")})
     )
 
@@ -101,19 +98,19 @@ def daily_trend(searches: DataFrame) -> DataFrame:
 def weekly_movers(searches: DataFrame, count: int = 20) -> DataFrame:
     """The keywords whose revenue rose most, and fell most, from each week with sales to the next."""
     dated = searches.withColumn("week_start", times.week_of(times.hit_day("purchase_time")))
-    weekly = materialize(revenue_in_cents(dated.where(F.isnotnull("week_start")), "week_start"))
+    weekly = materialize(revenue_in_cents(dated.where(F.isnotnull("week_start")), "week_start"), "weeks")
 
     # A week's revenue counts once for that week, and once as the past of the next.
     both_ways = weekly.selectExpr(
         KEYWORD, "stack(2, week_start, cents, NULL, date_add(week_start, 7), NULL, cents) AS (week_start, now, before)"
     )
-    comparable = both_ways.groupBy("week_start").agg(F.count("now"), F.count("before")).toDF("week_start", "now", "before")
+    weeks = both_ways.groupBy("week_start").agg(F.expr("count(now) > 0 AND count(before) > 0 AS is_comparable"))
     moves = (
         both_ways.fillna(0)
         .groupBy("week_start", KEYWORD)
         .agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
         .where("now != before")
-        .join(comparable.where("now > 0 AND before > 0"), "week_start", "left_semi")
+        .join(weeks.where("is_comparable"), "week_start", "left_semi")
         .withColumn("direction", F.expr("if(now > before, 'up', 'down')"))
     )
     largest = leaders(moves, count, (F.expr("abs(now - before)").desc(), KEYWORD), per=("week_start", "direction"))
@@ -129,11 +126,11 @@ def term_revenue(searches: DataFrame) -> DataFrame:
     return (
         searches.where(keywords.is_known())
         .groupBy(KEYWORD)
-        .agg(_search_count(), *outcomes())
+        .agg(count_as("searches"), *outcomes())
         .withColumn("words", keywords.words())
         .withColumn("term", F.explode(F.array_union(words, keywords.adjacent_pairs(words))))
         .groupBy("term", F.when(F.col("term").contains(" "), 2).otherwise(1).alias("words"))
-        .agg(F.count("*").alias("keywords"), *_sums("searches", "orders", "revenue"))
+        .agg(count_as("keywords"), *sums("searches", "orders", "revenue"))
     )
 
 
@@ -147,13 +144,15 @@ def roll_up_places(hits: DataFrame, engines: SearchEngines) -> DataFrame:
 
     ``depth`` says how many of the place columns apply, which tells a subtotal from an unknown place.
     """
-    by_visitor = credit_touches(mark_hits(hits, engines), ties=PLACE).groupBy(*PLACE, "ip").agg(_search_count(), *outcomes())
     return (
-        by_visitor.rollup(*PLACE)
+        credit_touches(mark_hits(hits, engines), ties=PLACE)
+        .groupBy(*PLACE, "ip")
+        .agg(count_as("searches"), *outcomes())
+        .rollup(*PLACE)
         .agg(
             (len(PLACE) - F.bit_count(F.grouping_id())).alias("depth"),
             F.count_distinct("ip").alias("visitors"),
-            *_sums("searches", "orders", "revenue"),
+            *sums("searches", "orders", "revenue"),
         )
         .select("depth", *PLACE, "searches", "visitors", "orders", "revenue")
     )
@@ -172,21 +171,13 @@ def reformulations(hits: DataFrame, parser: ReferrerParser, within: int = REWORD
     return (
         searches.where(reworded)
         .groupBy(F.col(f"previous_{KEYWORD}").alias("from_keyword"), F.col(KEYWORD).alias("to_keyword"))
-        .agg(F.count("*").alias("reformulations"), F.count_distinct("ip").alias("visitors"), *outcomes())
+        .agg(count_as("reformulations"), F.count_distinct("ip").alias("visitors"), *outcomes())
     )
 
 
-def _search_count() -> Column:
-    return F.count("*").alias("searches")
-
-
-def _sums(*names: str) -> list[Column]:
-    return [F.sum(name).alias(name) for name in names]
-
-
 def _with_keyword_count(searches: DataFrame, *group: str) -> DataFrame:
     known_keywords = F.count_distinct(F.when(keywords.is_known(), F.col(KEYWORD))).alias("keywords")
-    return searches.groupBy(*group).agg(_search_count(), known_keywords, *outcomes())
+    return searches.groupBy(*group).agg(count_as("searches"), known_keywords, *outcomes())
 
 
 def engine_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:

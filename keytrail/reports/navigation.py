@@ -27,16 +27,7 @@ def removal_effects(
     The chain has a state for every keyword. It is first reduced to an equivalent chain over the
     leading keywords alone, in which each removal is a small linear system.
     """
-    is_purchase, next_is_search = F.col("is_purchase"), F.col("next_is_search")
-    neighbours = parsed_events(hits, parser).with_neighbours(("is_purchase",), (KEYWORD, "is_search", "order_value"))
-    searches = materialize(
-        neighbours.where("is_search").select(
-            F.col(KEYWORD).alias("state"),
-            F.when(is_purchase | ~next_is_search, _WON).otherwise(F.coalesce(f"next_{KEYWORD}", F.lit(_LOST))).alias("next_state"),
-            F.coalesce("previous_is_purchase", F.lit(True)).alias("opens"),
-            F.when(is_purchase, F.col("order_value")).when(~next_is_search, F.col("next_order_value")).alias("revenue"),
-        )
-    )
+    searches = materialize(_search_moves(hits, parser), "searches")
     openings = searches.where("opens").select(F.lit(_START), "state")
     moves = estimate_moves(searches.select("state", "next_state").union(openings))
 
@@ -57,12 +48,13 @@ def page_values(hits: DataFrame, steps: int = 20) -> DataFrame:
     """Each page's chance of leading to a purchase within ``steps`` moves, as visitors move."""
     is_purchase, is_page = F.col("is_purchase"), F.isnotnull("pagename")
     marked = mark_purchases(hits.where(F.isnotnull("ip")))
-    neighbours = timeline(marked, is_page | is_purchase, ties=("pagename",)).with_neighbours(following=("pagename", "is_purchase"))
+    pages = timeline(marked, is_page | is_purchase, ties=("pagename",))
+    neighbours = pages.with_neighbours(following=("pagename", "is_purchase")).where(is_page)
 
     # A purchase without a page name is no step of the path, but it still wins the journey.
     wins = is_purchase | (F.isnull("next_pagename") & F.isnotnull("next_is_purchase"))
     next_page = F.when(~is_purchase, F.col("next_pagename"))
-    moves = estimate_moves(neighbours.where(is_page).select("pagename", next_page, wins).toDF("state", "next_state", "wins"))
+    moves = estimate_moves(neighbours.select("pagename", next_page, wins).toDF("state", "next_state", "wins"))
     return (
         moves.select("state", "visits")
         .distinct()
@@ -75,8 +67,23 @@ def depth_from_landings(hits: DataFrame, engines: SearchEngines) -> DataFrame:
     """Each page's fewest clicks from a page on which searchers land; null if there is no way."""
     pages = hits.where(F.isnotnull("page_url"))
     landings = pages.where(engines.matches("referrer")).select(F.col("page_url").alias("node"))
-    reached = nearest_sources(pages.select("referrer", "page_url").dropna().distinct().toDF("node", "target"), landings)
-    return pages.select("page_url").distinct().join(reached.toDF("page_url", "depth", "nearest_landing"), "page_url", "left")
+    links = pages.select("referrer", "page_url").dropna().distinct().toDF("node", "target")
+    reached = nearest_sources(links, landings).toDF("page_url", "depth", "nearest_landing")
+    return pages.select("page_url").distinct().join(reached, "page_url", "left")
+
+
+def _search_moves(hits: DataFrame, parser: ReferrerParser) -> DataFrame:
+    """Each search as a move, with whether it ``opens`` its journey and the ``revenue`` that it earns."""
+    is_purchase, purchase_follows = F.col("is_purchase"), ~F.col("next_is_search")
+    next_state = F.when(is_purchase | purchase_follows, _WON).otherwise(F.coalesce(f"next_{KEYWORD}", F.lit(_LOST)))
+    revenue = F.when(is_purchase, F.col("order_value")).when(purchase_follows, F.col("next_order_value"))
+    neighbours = parsed_events(hits, parser).with_neighbours(("is_purchase",), (KEYWORD, "is_search", "order_value"))
+    return neighbours.where("is_search").select(
+        F.col(KEYWORD).alias("state"),
+        next_state.alias("next_state"),
+        F.coalesce("previous_is_purchase", F.lit(True)).alias("opens"),
+        revenue.alias("revenue"),
+    )
 
 
 def _winning_chance(reduced: np.ndarray, without: int | None = None) -> float:

@@ -1,9 +1,10 @@
 """What sells: by keyword, after a view, and together."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytrail.functions import events, products
+from keytrail.functions.aggregates import sums
 from keytrail.operators.columns import with_column_once
 from keytrail.operators.cooccurrence import repeated_pairs
 from keytrail.operators.credit import credit_searches
@@ -16,16 +17,19 @@ from keytrail.sources.tables import Tables
 
 def products_by_keyword(searches: DataFrame) -> DataFrame:
     """Orders, units and revenue of each readable product that the rows of ``credit_searches`` earn."""
-    orders = with_column_once(searches.where("credited"), "lines", products.priced_lines("purchase_product_list"))
+    by_item = F.sort_array(products.priced_lines("purchase_product_list"))
+    orders = with_column_once(searches.where("credited"), "lines", by_item)
+
+    def with_order_count(line: Column, index: Column) -> Column:
+        """An order counts once for a product, at the first of its lines that names it."""
+        is_repeat = line["item"].eqNullSafe(F.get("lines", index - 1)["item"])
+        return line.withField("orders", (~is_repeat).cast("int"))
 
-    # An order counts once for a product, at the first of its lines that names it.
-    counted = F.transform(
-        "lines", lambda line, index: line.withField("is_first", F.array_position("lines.item", line["item"]) == index + 1)
-    )
     return (
-        orders.select(KEYWORD, F.inline(counted))
+        orders.select(KEYWORD, F.inline(F.transform("lines", with_order_count)))
+        .withColumnRenamed("quantity", "units")
         .groupBy(KEYWORD, "item.category", "item.product_name")
-        .agg(F.count_if("is_first").alias("orders"), F.sum("quantity").alias("units"), F.sum("revenue").alias("revenue"))
+        .agg(*sums("orders", "units", "revenue"))
     )
 
 

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keytrail.functions import keywords
+from keytrail.functions.aggregates import count_as
 from keytrail.operators.credit import last_touch_attribution
 from keytrail.operators.graphs import connected_components
 from keytrail.operators.sequences import salted, with_group_totals
 from keytrail.schema import KEYWORD
-from keytrail.session import materialize, stage
+from keytrail.session import materialize
 
 # Shorter keywords are too often different words to be linked.
 SHORTEST_LINKED = 6
@@ -32,13 +33,13 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
 def spelling_groups(searches: DataFrame) -> DataFrame:
     """Each known keyword of ``credit_searches`` with the commonest spelling and the totals of its group."""
     known = searches.where(keywords.is_known()).groupBy(KEYWORD)
-    totals = known.agg(F.count("*").alias("searches"), F.sum("revenue").alias("revenue"))
-    numbered = stage(totals.withColumn("node", F.monotonically_increasing_id()), "keywords")
+    totals = known.agg(count_as("searches"), F.sum("revenue").alias("revenue"))
+    numbered = materialize(totals.withColumn("node", F.monotonically_increasing_id()), "keywords")
 
     linkable = numbered.where(F.length(KEYWORD) >= SHORTEST_LINKED).select("node", KEYWORD).toDF("id", "text")
     members = numbered.join(connected_components(one_edit_links(linkable)), "node", "left")
     grouped = with_group_totals(
-        materialize(salted(members.withColumn("component", F.coalesce("component", "node")), "node")),
+        materialize(salted(members.withColumn("component", F.coalesce("component", "node")), "node"), "spellings"),
         ("component",),
         commonest=(F.min, F.struct((-F.col("searches")).alias("rarity"), KEYWORD)),
         group_size=(F.sum, F.lit(1)),

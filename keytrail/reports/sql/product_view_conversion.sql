@@ -5,5 +5,6 @@ WITH journeys AS (
     WHERE ip IS NOT NULL AND product_name IS NOT NULL GROUP BY ALL
 )
 SELECT product_name, count(*) FILTER (has_view) AS viewed, count(*) FILTER (has_order) AS bought,
-    count(*) FILTER (has_view AND has_order) AS viewed_and_bought, viewed_and_bought / nullif(viewed, 0) AS conversion_rate
+    count(*) FILTER (has_view AND has_order) AS viewed_and_bought,
+    viewed_and_bought / nullif(viewed, 0) AS conversion_rate
 FROM journeys WHERE has_view OR has_order GROUP BY product_name

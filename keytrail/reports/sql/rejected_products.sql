@@ -3,6 +3,7 @@ WITH purchases AS (
     FROM numbered_hits QUALIFY is_purchase
 )
 SELECT ip, hit_time_gmt, product_no, product,
-    CASE WHEN field_count < 4 THEN 'too_few_fields' WHEN quantity IS NULL THEN 'bad_quantity' ELSE 'bad_price' END AS reason,
+    CASE WHEN field_count < 4 THEN 'too_few_fields'
+        WHEN quantity IS NULL THEN 'bad_quantity' ELSE 'bad_price' END AS reason,
     credited
 FROM purchases JOIN list_lines USING (product_list) WHERE status = 'malformed'

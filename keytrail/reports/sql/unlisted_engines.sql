@@ -1,5 +1,6 @@
 WITH vocabulary AS (
-    SELECT DISTINCT search_keyword FROM parsed_hits JOIN search_engines ON engine_domain = search_engine_domain WHERE is_known
+    SELECT DISTINCT search_keyword
+    FROM parsed_hits JOIN search_engines ON engine_domain = search_engine_domain WHERE is_known
 )
 SELECT channel AS domain, param_name, count(*) AS hits, count(DISTINCT cleaned) AS distinct_values,
     count(DISTINCT search_keyword) AS familiar_values

@@ -5,10 +5,12 @@ WITH weekly AS (
     SELECT week_start, search_keyword, coalesce(earlier, 0) AS was, coalesce(amount, 0) AS became,
         if(became > was, 'up', 'down') AS direction
     FROM weekly
-    FULL JOIN (SELECT week_start + 7 AS week_start, search_keyword, amount AS earlier FROM weekly) USING (week_start, search_keyword)
+    FULL JOIN (SELECT week_start + 7 AS week_start, search_keyword, amount AS earlier FROM weekly)
+        USING (week_start, search_keyword)
 )
 SELECT week_start, direction,
-    row_number() OVER (PARTITION BY week_start, direction ORDER BY abs(became - was) DESC, search_keyword)::INT AS place,
+    row_number() OVER (PARTITION BY week_start, direction
+    ORDER BY abs(became - was) DESC, search_keyword)::INT AS place,
     search_keyword, was::DOUBLE AS previous_revenue, became::DOUBLE AS revenue, (became - was)::DOUBLE AS delta
 FROM moves
 WHERE became != was AND week_start IN (SELECT week_start FROM weekly INTERSECT SELECT week_start + 7 FROM weekly)

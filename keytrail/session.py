@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,13 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs the following step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # No hit is dropped for being late, so streaming counts outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One batch of a stream generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Noting the Python call site of every column takes longer than the rest of building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -31,25 +39,28 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(_shared_root(rows.sparkSession))
-    return rows.checkpoint()
-
-
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return that table."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like ``materialize``, but as a table: later steps can prune it, and Spark knows its size."""
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once, into a table in the shared folder.
+
+    The table outlives any executor, later steps can prune it, and Spark knows whether it is fit to broadcast.
+    """
     return write_table(rows, scratch_folder(rows.sparkSession, purpose))
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut the lineage of a loop's state in the shared folder. For few rows this is quicker than a table."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(_shared_root(rows.sparkSession))
+    return rows.checkpoint()
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks over which a shuffle spreads its rows."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -67,6 +78,27 @@ def fits_one_task(rows: DataFrame) -> bool:
     return size <= task_rows(rows.sparkSession) * _STORED_BYTES_PER_ROW
 
 
+@contextmanager
+def many_files(spark: SparkSession) -> Iterator[None]:
+    """A context for listing or writing many files, whose cost lies in their number as much as in their size.
+
+    By default Spark would spend a task on listing each path, and leave all small files to one task to write.
+    Settings that the session makes itself are left alone.
+    """
+    wanted = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_tasks(spark)),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
+    }
+    changed = [name for name in wanted if spark.conf.get(name, None) is None]
+    for name in changed:
+        spark.conf.set(name, wanted[name])
+    try:
+        yield
+    finally:
+        for name in changed:
+            spark.conf.unset(name)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -2,8 +2,8 @@
 
 Every write goes to a new folder. A commit is one small file that lists the folders which make up
 each partition. A job that stops before its commit has changed nothing, and a reader never sees half
-an update. Nothing is ever deleted: folders that no commit lists any longer can be left to a
-retention rule.
+an update. Nothing is ever deleted here. A commit lists the folders that it has ``superseded``, which
+can be removed once no reader of an earlier commit is left.
 """
 
 import json
@@ -13,8 +13,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from keytrail.paths import Location
+from keytrail.session import many_files
 
 
 @dataclass(frozen=True)
@@ -25,13 +27,18 @@ class Table:
     schema: str
     divided_by: str = "'all'"
 
+    @property
+    def is_divided(self) -> bool:
+        """Whether the table can have more than one partition."""
+        return self.divided_by != Table.divided_by
+
     def partition(self) -> Column:
         """The name of a row's partition."""
         return F.expr(f"coalesce(string({self.divided_by}), 'none')")
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions into which ``rows`` fall."""
-        if self.divided_by == Table.divided_by:
+        if not self.is_divided:
             return ["all"]
         return sorted(name for (name,) in rows.select(self.partition()).distinct().collect())
 
@@ -51,6 +58,7 @@ class Store:
         self._version: int = state.get("version", 0)
         self._writes: dict[str, dict[str, list[str]]] = state.get("tables", {})
         self._latest: dict[str, list[str]] = {}
+        self._superseded: list[str] = []
         self.notes: dict = state.get("notes", {})
 
     def partitions(self, table: Table, since: str = "") -> list[str]:
@@ -61,7 +69,8 @@ class Store:
         """The table, or some of its partitions. Later changes do not affect the result."""
         writes = self._writes.get(table.name, {})
         names = writes if partitions is None else partitions
-        return self._scan(table, [self._folder(table, write, name) for name in names for write in writes.get(name, ())])
+        folders = [self._folder(table, write, name) for name in names for write in writes.get(name, ())]
+        return self._scan(table, folders)
 
     def last_written(self, table: Table) -> DataFrame:
         """The rows of this object's latest write to the table."""
@@ -71,9 +80,14 @@ class Store:
         """Add rows, and return the partitions that received any. Large partitions are written in parallel."""
         write = uuid.uuid4().hex
         folder = f"{self._root}/{table.name}/{write}"
-        fields = self._scan(table, []).schema
+        fields = StructType.fromDDL(table.schema)
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
-        typed.withColumn("part", table.partition()).hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+        divided = typed.withColumn("part", table.partition())
+        if table.is_divided:
+            with many_files(rows.sparkSession):
+                divided.hint("rebalance", "part").write.parquet(folder, partitionBy="part")
+        else:
+            divided.write.parquet(folder, partitionBy="part")
 
         names = [name.removeprefix("part=") for name in Location(self._spark, folder).names()]
         for name in names:
@@ -84,7 +98,8 @@ class Store:
     def replace(self, table: Table, rows: DataFrame, partitions: Iterable[str] | None = None) -> None:
         """Put ``rows`` in the place of the whole table, or of some of its partitions."""
         for name in self.partitions(table) if partitions is None else partitions:
-            self._writes.get(table.name, {}).pop(name, None)
+            writes = self._writes.get(table.name, {}).pop(name, ())
+            self._superseded += [self._folder(table, write, name) for write in writes]
         self.append(table, rows)
 
     def upsert(self, table: Table, rows: DataFrame, key: Sequence[str], keys: DataFrame | None = None) -> None:
@@ -102,12 +117,15 @@ class Store:
         """Make all changes visible at once. Fails if another writer has committed meanwhile."""
         self._version += 1
         draft = self._log.draft()
-        draft.write(json.dumps({"version": self._version, "notes": self.notes, "tables": self._writes}))
+        state = {"version": self._version, "notes": self.notes, "tables": self._writes, "superseded": self._superseded}
+        draft.write(json.dumps(state))
         draft.rename(self._log / f"{self._version:010d}.json")
+        self._superseded = []
 
     def _folder(self, table: Table, write: str, partition: str) -> str:
         return f"{self._root}/{table.name}/{write}/part={partition}"
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        rows = self._spark.read.schema(table.schema).parquet(*folders)
+        with many_files(self._spark):
+            rows = self._spark.read.schema(table.schema).parquet(*folders)
         return rows if folders else rows.limit(0)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keytrail.operators.credit import report_order
 from keytrail.paths import Location
 from keytrail.schema import ENGINE, KEYWORD, REPORT
-from keytrail.session import scratch_folder
+from keytrail.session import many_files, scratch_folder
 
 REPORT_NAME = "keyword_revenue"
 
@@ -36,7 +36,8 @@ def report_fields() -> list[Column]:
     """The report's columns as they are written, with revenue as plain decimal text that loses nothing."""
     shortest = F.col("revenue").cast("string")
     written_out = F.regexp_replace(F.format_string("%.340f", "revenue"), r"(?<=[0-9])0++\z", "")
-    return [F.col(ENGINE), F.col(KEYWORD), F.when(shortest.contains("E"), written_out).otherwise(shortest).alias("revenue")]
+    revenue = F.when(shortest.contains("E"), written_out).otherwise(shortest)
+    return [F.col(ENGINE), F.col(KEYWORD), revenue.alias("revenue")]
 
 
 def publish_report(report: DataFrame, folder: str, run_date: date, name: str = REPORT_NAME) -> str:
@@ -61,7 +62,8 @@ def publish_report(report: DataFrame, folder: str, run_date: date, name: str = R
 
 def scan_reports(spark: SparkSession, paths: list[str]) -> DataFrame:
     """The rows of the report files at or under ``paths``, each with the ``path`` of its file."""
-    rows = spark.read.schema(REPORT).options(**READ_OPTIONS, recursiveFileLookup=True).csv(paths)
+    with many_files(spark):
+        rows = spark.read.schema(REPORT).options(**READ_OPTIONS, recursiveFileLookup=True).csv(paths)
     return rows.withColumn("path", F.col("_metadata.file_path")).fillna("", [ENGINE, KEYWORD])
 
 

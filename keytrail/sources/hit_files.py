@@ -7,20 +7,24 @@ column positions of its own file. Files come from a folder, or as rows of (objec
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from keytrail.functions import object_keys, tsv
+from keytrail.functions.aggregates import count_as
 from keytrail.operators.columns import repeat_rows, with_column_once
 from keytrail.schema import LOG_FIELDS, NEEDED_FIELDS
-from keytrail.session import stage
+from keytrail.session import materialize
 from keytrail.sinks.tab_files import READ_OPTIONS
 
 ACCEPTED = "accepted"
 
 _FAULTS_SHOWN = 5
 
+# Finds a needed column's name among the fields of a line that has been put between tabs.
+_NEEDED_NAME = rf'\t"?(?i:{"|".join(NEEDED_FIELDS)})"?\t'
+
 
 class BadHeaderError(ValueError):
     """A hit log cannot be used, because a header lacks a needed column or names one twice."""
@@ -61,9 +65,14 @@ def parse_objects(objects: DataFrame, keep: Sequence[str] = ("object_key",)) ->
     return _parse_lines(accepted.withColumn("line", F.explode(tsv.later_lines("content"))), keep)
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, path: str, names: str = "*") -> DataFrame:
-    """The lines of the files at or under ``path`` whose names match a glob, as a batch or a stream."""
-    return reader.text(path, pathGlobFilter=names, recursiveFileLookup=True).selectExpr(
+def read_lines(
+    reader: DataFrameReader | DataStreamReader, path: str, names: str = "*", whole_files: bool = False
+) -> DataFrame:
+    """The lines of the files at or under ``path`` whose names match a glob, as a batch or a stream.
+
+    With ``whole_files``, a file's whole content counts as its one line.
+    """
+    return reader.text(path, wholetext=whole_files, pathGlobFilter=names, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS path",
         "_metadata.file_modification_time AS modified_at",
         "_metadata.file_block_start AS block",
@@ -72,18 +81,23 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str, names: str
 
 
 def find_headers(lines: DataFrame) -> DataFrame:
-    """One row per file of ``read_lines``, with its checked header and how many lines equal that."""
-    line = F.col("line")
-    place = F.struct("block", F.monotonically_increasing_id().alias("row"), line)
-    maybe_header = F.when(F.lower(line).contains(NEEDED_FIELDS[0]), line)
-    firsts = (
-        lines.withColumn("place", F.when(tsv.has_text(line), place))
-        .groupBy("path", "modified_at", maybe_header)
-        .agg(F.min("place").alias("place"), F.count("*").alias("copies"))
+    """One row per file of ``read_lines``, with its checked header and how many lines equal that.
+
+    A line that names no needed column is as bad a header as any other such line. So these count as
+    one, and a file leaves its task as a row or two.
+    """
+    line, row = F.col("line"), F.col("row")
+    candidate = F.when(F.concat(F.lit("\t"), line, F.lit("\t")).rlike(_NEEDED_NAME), line).otherwise("")
+    first = F.min(F.when(row.isNotNull(), F.struct("block", row, "header", "header_copies")))
+    headers = (
+        lines.withColumn("row", F.when(tsv.has_text(line), F.monotonically_increasing_id()))
+        .groupBy("path", "modified_at", "block", candidate.alias("header"))
+        .agg(F.min(row).alias("row"), count_as("copies"))
+        .withColumn("header_copies", F.sum("copies").over(Window.partitionBy("path", "header")))
         .groupBy("path", "modified_at")
-        .agg(F.min("place")["line"].alias("header"), F.min_by("copies", "place").alias("header_copies"))
+        .agg(first["header"].alias("header"), first["header_copies"].alias("header_copies"))
     )
-    return check_headers(firsts)
+    return check_headers(headers)
 
 
 def parse_files(lines: DataFrame, headers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -93,7 +107,8 @@ def parse_files(lines: DataFrame, headers: DataFrame, keep: Sequence[str] = ())
     """
     accepted = headers.where(F.col("status") == ACCEPTED)
     columns = (*keep, "positions", "line")
-    data = lines.select("path", "line").join(accepted, "path").where(tsv.has_text(F.col("line")) & F.expr("line != header"))
+    is_data = tsv.has_text(F.col("line")) & F.expr("line != header")
+    data = lines.select("path", "line").join(accepted, "path").where(is_data)
 
     # A header that comes again further down is data like any other line.
     repeated = repeat_rows(accepted.withColumnRenamed("header", "line"), F.col("header_copies") - 1)
@@ -103,7 +118,7 @@ def parse_files(lines: DataFrame, headers: DataFrame, keep: Sequence[str] = ())
 def read_hit_log(spark: SparkSession, path: str) -> DataFrame:
     """All twelve fields of the hits in a file, folder or glob. Raises ``BadHeaderError``."""
     lines = read_lines(spark.read, path)
-    headers = stage(find_headers(lines), "headers")
+    headers = materialize(find_headers(lines), "headers")
     faults = headers.where("status = 'bad_header'").select("path", "missing_columns").take(_FAULTS_SHOWN)
     if faults:
         raise BadHeaderError("; ".join(_describe_fault(*fault) for fault in faults))
@@ -111,7 +126,7 @@ def read_hit_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_exported_hits(spark: SparkSession, path: str) -> DataFrame:
-    """The needed fields of files that share one header and may have line breaks inside quotes.
+    """The log fields of files that share one header and may have line breaks inside quotes.
 
     A quoted empty field is empty text, and a bare one null. Raises ``BadHeaderError``.
     """
@@ -119,7 +134,7 @@ def read_exported_hits(spark: SparkSession, path: str) -> DataFrame:
     present = {name.lower() for name in hits.columns}
     if lacking := [name for name in NEEDED_FIELDS if name not in present]:
         raise BadHeaderError(_describe_fault(path, ",".join(lacking)))
-    return hits.select(*NEEDED_FIELDS)
+    return hits.select(*(name.lower() for name in hits.columns if name.lower() in LOG_FIELDS))
 
 
 def _describe_fault(path: str, missing_columns: str) -> str:
@@ -127,6 +142,8 @@ def _describe_fault(path: str, missing_columns: str) -> str:
 
 
 def _parse_lines(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
-    rows = with_column_once(lines, "_fields", tsv.fields(F.col("line")))
-    rows = with_column_once(rows, "_values", F.transform(F.transform("positions", lambda at: F.get("_fields", at)), tsv.value))
-    return rows.selectExpr(*keep, *(f"_values[{index}] AS {name}" for index, name in enumerate(LOG_FIELDS)))
+    """Each field is an expression of its own, so those that a job does not use cost nothing."""
+    values = (
+        tsv.value(F.expr(f"get(_fields, positions[{index}])")).alias(name) for index, name in enumerate(LOG_FIELDS)
+    )
+    return with_column_once(lines, "_fields", tsv.fields(F.col("line"))).select(*keep, *values)

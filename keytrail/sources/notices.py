@@ -9,7 +9,8 @@ from keytrail.operators.columns import with_column_once
 # Records are parsed one by one, so that a broken record does not take its neighbours with it.
 MESSAGE_SCHEMA = "Records array<string>"
 RECORD_SCHEMA = (
-    "eventName string, eventTime string, s3 struct<bucket: struct<name: string>, object: struct<key: string, size: string>>"
+    "eventName string, eventTime string, "
+    "s3 struct<bucket: struct<name: string>, object: struct<key: string, size: string>>"
 )
 
 _STRICT_JSON = {"allowSingleQuotes": "false"}

@@ -1,5 +1,6 @@
 """The stored input tables."""
 
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,9 @@ from keytrail.operators.engines import ReferrerParser, SearchEngines
 # The engine list is configuration: it becomes one pattern that every hit is tested against.
 MAX_ENGINES = 1_000
 
+# The date as of which the stored log is reported unless another is given: the day after it ends.
+STORED_LOG_RUN_DATE = date(2024, 3, 18)
+
 
 class Tables:
     """A folder that holds each input table as ``<name>.parquet``. Tables are opened when used."""

@@ -8,7 +8,7 @@ from keytrail.functions import times
 from keytrail.operators.engines import ReferrerParser
 from keytrail.plans.file_reports import FileReports
 from keytrail.plans.intake import DropFolder
-from keytrail.session import scratch_folder, stage
+from keytrail.session import many_files, materialize, scratch_folder
 from keytrail.sources.hit_files import find_headers
 from keytrail.sources.tables import Tables
 from keytrail.streaming.base import ANY_FILE_AGE, REPLAY_DELIVERIES, start_query
@@ -48,7 +48,7 @@ def watch_drop_folder(
         if arrivals is not None:
             files = files.join(arrivals.select("object_key", "arrived_at"), "object_key", "left")
             arrived_at = F.coalesce("arrived_at", arrived_at)
-        dated = stage(files.withColumn("report_date", times.utc_day(arrived_at)), "headers")
+        dated = materialize(files.withColumn("report_date", times.utc_day(arrived_at)), "headers")
         reports.publish(batch, lines, dated, parser, strict)
 
     stream = drop.lines(spark.readStream.options(**ANY_FILE_AGE))
@@ -59,13 +59,13 @@ def file_arrival_reports(spark: SparkSession, data_dir: str, deliveries: int = R
     """Deliver the stored bucket objects in order of arrival, run the job after each delivery, and read its reports."""
     tables = Tables(spark, data_dir)
     folder = scratch_folder(spark, "arrivals")
-    drop = DropFolder(spark, f"{folder}/drop", escaped=True)
+    drop, output, progress = DropFolder(spark, f"{folder}/drop", escaped=True), f"{folder}/output", f"{folder}/progress"
 
-    second = F.unix_seconds("arrived_at")
-    first, last = tables.hit_files.agg(F.zeroifnull(F.min(second)), F.zeroifnull(F.max(second))).first()
+    objects, second = tables.hit_files, F.unix_seconds("arrived_at")
+    first, last = objects.agg(F.zeroifnull(F.min(second)), F.zeroifnull(F.max(second))).first()
     delivery = F.floor((second - first) * deliveries / (last - first + 1))
-    for number in range(deliveries):
-        drop.deliver(tables.hit_files.where(delivery == number))
-        job = watch_drop_folder(spark, tables.parser, drop, f"{folder}/output", f"{folder}/progress", arrivals=tables.hit_files)
-        job.awaitTermination()
-    return FileReports(spark, f"{folder}/output").read()
+    with many_files(spark):
+        for number in range(deliveries):
+            drop.deliver(objects.where(delivery == number))
+            watch_drop_folder(spark, tables.parser, drop, output, progress, arrivals=objects).awaitTermination()
+    return FileReports(spark, output).read()

@@ -62,7 +62,8 @@ class HitStream(ABC):
 
     def read(self, source: str) -> DataFrame:
         """The stream of the hits under ``source``."""
-        return self.spark.readStream.schema(schema.HITS).options(**ANY_FILE_AGE, recursiveFileLookup=True).parquet(source)
+        reader = self.spark.readStream.schema(schema.HITS).options(**ANY_FILE_AGE)
+        return reader.parquet(source, recursiveFileLookup=True)
 
     def start(self, source: str, every: str | None = None) -> list[StreamingQuery]:
         """Start the job's queries; see ``start_query``."""

@@ -22,7 +22,7 @@ class LastTouchStream(SearchStream):
 
     def prepare(self, hits: DataFrame) -> DataFrame:
         touches = mark_hits(hits, self.parser).where("is_search OR is_purchase")
-        return touches.select("ip", *HIT_ORDER, "is_search", "order_value", F.lit(None).cast("binary").alias("identity"))
+        return touches.selectExpr("ip", *HIT_ORDER, "is_search", "order_value", "binary(NULL) AS identity")
 
     def apply(self, batch: DataFrame, store: Store) -> None:
         add_touches(store, batch, self.parser)
@@ -46,9 +46,10 @@ class DistinctOrdersStream(HitStream):
         return purchases.select("ip", F.timestamp_seconds(times.seconds()).alias("ordered_at"), "product_list")
 
     def apply(self, batch: DataFrame, store: Store) -> None:
-        orders = materialize(batch.distinct())
+        orders = materialize(batch.distinct(), "orders")
         stored = store.read(self.ORDERS, self.ORDERS.partitions_of(orders)).select(*orders.columns)
-        store.append(self.ORDERS, orders.subtract(stored).withColumn("order_value", products.order_value("product_list")))
+        unseen = orders.subtract(stored)
+        store.append(self.ORDERS, unseen.withColumn("order_value", products.order_value("product_list")))
 
     def result(self) -> DataFrame:
         return self.store().read(self.ORDERS)
@@ -68,7 +69,9 @@ class AbandonedCartsStream(SearchStream):
         times.day_sql("second"),
     )
     ALERTS = Table(
-        "alerts", f"ip string, carted_at timestamp, {ENGINE} string, {KEYWORD} string", times.day_sql("unix_seconds(carted_at)")
+        "alerts",
+        f"ip string, carted_at timestamp, {ENGINE} string, {KEYWORD} string",
+        times.day_sql("unix_seconds(carted_at)"),
     )
 
     def prepare(self, hits: DataFrame) -> DataFrame:
@@ -82,7 +85,7 @@ class AbandonedCartsStream(SearchStream):
         return moments.dropna(subset=["ip", "second"])
 
     def apply(self, batch: DataFrame, store: Store) -> None:
-        batch = materialize(batch)
+        batch = materialize(batch, "moments")
         first, last = batch.agg(F.min("second"), F.max("second")).first()
         if first is None:
             return
@@ -91,16 +94,24 @@ class AbandonedCartsStream(SearchStream):
         store.notes["clock"] = max(old_clock, last)
 
         since = times.date_of(min(first, old_clock) - CART_PATIENCE).isoformat()
-        recent = store.partitions(self.MOMENTS, since)
-        earlier = store.read(self.MOMENTS, set(store.partitions(self.MOMENTS)) - set(recent)).where("search IS NOT NULL")
-        last_searches = earlier.groupBy("ip").agg(F.max("second").alias("second"), F.max("search").alias("search"))
-        moments = store.read(self.MOMENTS, recent).unionByName(last_searches, allowMissingColumns=True)
-        alerts = abandoned_carts(moments, store.notes["clock"], self.parser)
+        alerts = abandoned_carts(self._moments_since(since, store), store.notes["clock"], self.parser)
         store.replace(self.ALERTS, alerts, store.partitions(self.ALERTS, since))
 
     def result(self) -> DataFrame:
         return self.store().read(self.ALERTS)
 
+    def _moments_since(self, day: str, store: Store) -> DataFrame:
+        """The moments from ``day`` on, and the last earlier search of each visitor with a cart among them."""
+        recent = store.read(self.MOMENTS, store.partitions(self.MOMENTS, day))
+        earlier = store.read(self.MOMENTS, (name for name in store.partitions(self.MOMENTS) if name < day))
+        last_searches = (
+            earlier.where(F.isnotnull("search"))
+            .groupBy("ip")
+            .agg(F.max("second").alias("second"), F.max("search").alias("search"))
+            .join(recent.where("carts").select("ip").distinct(), "ip", "left_semi")
+        )
+        return recent.unionByName(last_searches, allowMissingColumns=True)
+
 
 def abandoned_carts(moments: DataFrame, clock: int, parser: ReferrerParser) -> DataFrame:
     """The cart adds among ``AbandonedCartsStream.MOMENTS`` that are abandoned by the second ``clock``.
@@ -115,16 +126,21 @@ def abandoned_carts(moments: DataFrame, clock: int, parser: ReferrerParser) -> D
         .withColumn("hour", F.floor(F.col("second") / CART_PATIENCE))
         .withColumn("search", F.max("search").over(Window.partitionBy("ip", "hour").orderBy("second")))
         .groupBy("ip", "hour")
-        .agg(F.min(action["second"]).alias("first_action"), F.max(action).alias("last"), F.max("search").alias("search"))
+        .agg(
+            F.min(action["second"]).alias("first_action"),
+            F.max(action).alias("last"),
+            F.max("search").alias("search"),
+        )
     )
     by_hour = Window.partitionBy("ip").orderBy("hour")
     search = F.coalesce("last.search", F.max("search").over(by_hour.rowsBetween(Window.unboundedPreceding, -1)))
     quiet_through = F.coalesce(F.lead("first_action").over(by_hour) - 1, F.lit(clock))
     abandoned = (
-        hours.select("ip", "last.second", "last.buys", search["referrer"].alias("referrer"), quiet_through.alias("quiet"))
-        .where(~F.col("buys") & (F.col("second") + CART_PATIENCE <= F.col("quiet")))
+        hours.withColumns({"referrer": search["referrer"], "quiet_through": quiet_through})
+        .where(~F.col("last.buys") & (F.col("last.second") + CART_PATIENCE <= F.col("quiet_through")))
+        .select("ip", F.timestamp_seconds("last.second").alias("carted_at"), "referrer")
     )
-    return parser.with_keyword(abandoned).select("ip", F.timestamp_seconds("second").alias("carted_at"), ENGINE, KEYWORD)
+    return parser.with_keyword(abandoned).drop("referrer")
 
 
 def stream_last_touch(spark: SparkSession, data_dir: str) -> DataFrame:

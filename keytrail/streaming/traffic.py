@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keytrail.functions import keywords, times
+from keytrail.functions.aggregates import count_as, sums
 from keytrail.operators.ranking import leaders
 from keytrail.operators.visits import LONGEST_PAUSE, VISIT_SCHEMA, merge_visits, visit_fragments
 from keytrail.schema import ENGINE, KEYWORD
@@ -38,7 +39,9 @@ class HourlyTrafficStream(SearchStream):
     fields = ("source_file", *_SEARCH_FIELDS)
     output_mode = "update"
     HOURS = Table(
-        "hours", f"hour_start timestamp, {ENGINE} string, searches bigint, unknown_keywords bigint", _week_sql("hour_start")
+        "hours",
+        f"hour_start timestamp, {ENGINE} string, searches bigint, unknown_keywords bigint",
+        _week_sql("hour_start"),
     )
 
     def start(self, source: str, every: str | None = None) -> list[StreamingQuery]:
@@ -51,11 +54,11 @@ class HourlyTrafficStream(SearchStream):
         return (
             self.parser.searches(hits.withColumn("hour_start", hour_start).where(F.isnotnull("hour_start")))
             .groupBy("hour_start", ENGINE)
-            .agg(F.count("*").alias("searches"), F.count_if(~keywords.is_known()).alias("unknown_keywords"))
+            .agg(count_as("searches"), F.count_if(~keywords.is_known()).alias("unknown_keywords"))
         )
 
     def apply(self, batch: DataFrame, store: Store) -> None:
-        store.upsert(self.HOURS, materialize(batch), ("hour_start", ENGINE))
+        store.upsert(self.HOURS, materialize(batch, "hours"), ("hour_start", ENGINE))
 
     def result(self) -> DataFrame:
         return self.store().read(self.HOURS)
@@ -79,12 +82,12 @@ class KeywordLeadersStream(SearchStream):
             self.parser.searches(hits.withColumn("time", F.timestamp_seconds(times.seconds())))
             .where(keywords.is_known())
             .groupBy(F.window("time", "24 hours", "6 hours"), KEYWORD)
-            .agg(F.count("*").alias("searches"))
+            .agg(count_as("searches"))
             .select(F.col("window.start").alias("window_start"), KEYWORD, "searches")
         )
 
     def apply(self, batch: DataFrame, store: Store) -> None:
-        risen = materialize(self._top(batch))
+        risen = materialize(self._top(batch), "leaders")
         weeks = self.LEADERS.partitions_of(risen)
         contenders = store.read(self.LEADERS, weeks).unionByName(risen).groupBy("window_start", KEYWORD)
         store.replace(self.LEADERS, self._top(contenders.agg(F.max("searches").alias("searches"))), weeks)
@@ -106,7 +109,7 @@ class KeywordSpikesStream(SearchStream):
     fields = _SEARCH_FIELDS
     SEARCHERS = Table("searchers", f"{KEYWORD} string, search_date date, ip string", "search_date")
     AUDIENCES = Table("audiences", f"{KEYWORD} string, search_date date, visitors bigint", "search_date")
-    ALERTS = Table("alerts", f"{KEYWORD} string, search_date date, visitors bigint, prior_visitors bigint", "search_date")
+    ALERTS = Table("alerts", f"{AUDIENCES.schema}, prior_visitors bigint", "search_date")
 
     def prepare(self, hits: DataFrame) -> DataFrame:
         searches = self.parser.searches(hits).where(keywords.is_known())
@@ -145,7 +148,8 @@ class SearchVisitsStream(SearchStream):
     VISITS = Table("visits", VISIT_SCHEMA, times.day_sql("ended"))
     FIGURES = Table(
         "figures",
-        f"end_date date, {ENGINE} string, {KEYWORD} string, visits bigint, bounces bigint, seconds bigint, revenue double",
+        f"end_date date, {ENGINE} string, {KEYWORD} string, "
+        "visits bigint, bounces bigint, seconds bigint, revenue double",
         "end_date",
     )
 
@@ -153,19 +157,19 @@ class SearchVisitsStream(SearchStream):
         return hits.select(*self.fields)
 
     def apply(self, batch: DataFrame, store: Store) -> None:
-        fragments = materialize(visit_fragments(batch, self.parser))
+        fragments = materialize(visit_fragments(batch, self.parser), "fragments")
         (first_second,) = fragments.agg(F.min("started")).first()
         if first_second is None:
             return
         days = store.partitions(self.VISITS, since=times.date_of(first_second - LONGEST_PAUSE).isoformat())
         store.replace(self.VISITS, merge_visits(store.read(self.VISITS, days).unionByName(fragments)), days)
 
-        opened = store.last_written(self.VISITS).where("searches > 0").withColumn("referrer", F.col("first_search.referrer"))
+        opened = store.last_written(self.VISITS).where("searches > 0").select("*", "first_search.referrer")
         figures = (
             self.parser.with_keyword(opened)
             .groupBy(times.day_of(F.col("ended")).alias("end_date"), ENGINE, KEYWORD)
             .agg(
-                F.count("*").alias("visits"),
+                count_as("visits"),
                 F.count_if(F.col("hits") == 1).alias("bounces"),
                 F.sum(F.col("ended") - F.col("started")).alias("seconds"),
                 F.sum("revenue").alias("revenue"),
@@ -174,8 +178,8 @@ class SearchVisitsStream(SearchStream):
         store.replace(self.FIGURES, figures, days)
 
     def result(self) -> DataFrame:
-        totals = (F.sum(name).alias(name) for name in ("visits", "bounces", "seconds", "revenue"))
-        return self.store().read(self.FIGURES).groupBy(ENGINE, KEYWORD).agg(*totals)
+        daily = self.store().read(self.FIGURES)
+        return daily.groupBy(ENGINE, KEYWORD).agg(*sums("visits", "bounces", "seconds", "revenue"))
 
 
 def stream_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

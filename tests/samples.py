@@ -47,7 +47,8 @@ _EVENTS = (
     *[None] * 8,
     *["2"] * 6,
     *["12", "11", "1"] * 3,
-    *("", " 1", "01", "+1", "1.0", "1.", "1\n", "1e0", "1,", "1,204", "11, 1", "2,12,11", " 12 ,207", "-1", "undefined"),
+    *("", " 1", "01", "+1", "1.0", "1.", "1\n", "1e0"),
+    *("1,", "1,204", "11, 1", "2,12,11", " 12 ,207", "-1", "undefined"),
 )
 _BAD_TIMES = (None, "", "0", "n/a", "1709", "17093!", "17093x", "1709300000250", "1709300000\n", " 709300000")
 
@@ -93,7 +94,7 @@ def odd_hits(count=900, seed=1):
         row["referrer"] = row["referrer"] and row["referrer"].format(pick(_KEYWORDS))
         hits += [row] * pick((1, 1, 1, 1, 1, 1, 1, 2, 3))
     rng.shuffle(hits)
-    return hits
+    return hits + [search(day * 86400, "free samples", "idler") for day in range(21)]
 
 
 def as_text(hits, columns=LOG_FIELDS, line_end="\n"):
@@ -115,13 +116,14 @@ def odd_files(stored):
         return [next(fresh) for _ in range(count)]
 
     sent_twice, header = as_text([*lines(), *stored[:30], search(60, "late", "patient")]), as_text([])
+    misshapen = "\n\t\nshort\n" + "\tx" * 14 + "\n"
     contents = {
         "input/a/hits.tsv": sent_twice,
         "input/b/hits.tsv": sent_twice,
         "input/crlf +&%20.tsv": "\ufeff \t\r\n" + as_text(lines(), line_end="\r\n").rstrip("\r\n"),
         "input/訪問 é.tsv": as_text(lines(), [name.upper() for name in reversed(LOG_FIELDS)], "\r"),
         "input/_hidden:name*[1].tsv": as_text(lines(), ("extra", *NEEDED_FIELDS, "extra", "")),
-        "input/../.up//.tsv": as_text(lines()) + header + "\n\t\nshort\n" + "\tx" * 14 + "\n" + header + as_text(lines()),
+        "input/../.up//.tsv": as_text(lines()) + header + misshapen + header + as_text(lines()),
         "input/a/hits.tsv/inner.tsv": as_text(lines()),
         "input/" + "長" * 90 + ".tsv": as_text(lines()),
         "input/clean.tsv": as_text([search(0, "tent"), purchase(1, 10), hit(2, "b", "1", products="bad")]),
@@ -145,14 +147,20 @@ def odd_files(stored):
 
 
 def notice(number, *keys, event="ObjectCreated:Put"):
-    records = [{"eventName": event, "s3": {"bucket": {"name": "drop"}, "object": {"key": key, "size": 1}}} for key in keys]
-    return {"notice_id": number, "received_at": datetime(2024, 3, 20, tzinfo=UTC), "payload": json.dumps({"Records": records})}
+    records = [
+        {"eventName": event, "s3": {"bucket": {"name": "drop"}, "object": {"key": key, "size": 1}}} for key in keys
+    ]
+    return {
+        "notice_id": number, "received_at": datetime(2024, 3, 20, tzinfo=UTC), "payload": json.dumps({"Records": records})
+    }
 
 
 def odd_notices(files):
     notices = [notice(number, quote(file["object_key"])) for number, file in enumerate(files) if number != 3]
     whole = notice(0, "input/cut.tsv")["payload"]
-    broken = (whole[:-1], whole[:40], whole + "x", "", "null", '{"Event": "TestEvent"}', '{"Records": []}', '{"Records": 1}')
+    broken = (
+        whole[:-1], whole[:40], whole + "x", "", "null", '{"Event": "TestEvent"}', '{"Records": []}', '{"Records": 1}'
+    )
     return [
         *notices,
         *notices[:2],
@@ -173,7 +181,9 @@ def write_tables(folder, hits=(), files=(), notices=()):
     rules = {**dict.fromkeys(PUBLIC_SUFFIXES, False), "seek.example": True}
     tables = {
         "hits": hits_table(hits),
-        "hit_files": pa.Table.from_pylist(list(files), pa.schema({"object_key": text, "arrived_at": time, "content": text})),
+        "hit_files": pa.Table.from_pylist(
+            list(files), pa.schema({"object_key": text, "arrived_at": time, "content": text})
+        ),
         "arrival_notices": pa.Table.from_pylist(
             list(notices), pa.schema({"notice_id": pa.int64(), "received_at": time, "payload": text})
         ),

@@ -52,7 +52,9 @@ def rows_of(result):
     if isinstance(result, pa.Table):
         result = zip(*(column.to_pylist() for column in result.columns), strict=True)
     rows = [tuple(value.timestamp() if isinstance(value, datetime) else value for value in row) for row in result]
-    return sorted(rows, key=lambda row: ([repr(v) for v in row if not _is_number(v)], [v for v in row if _is_number(v)]))
+    return sorted(
+        rows, key=lambda row: ([repr(v) for v in row if not _is_number(v)], [v for v in row if _is_number(v)])
+    )
 
 
 def assert_same_rows(actual, expected):

@@ -32,9 +32,8 @@ def test_ranking_keeps_the_latest_of_each_kind(spark, parser):
     hits = [search(1, "a"), hit(2, event="2", referrer=inside), purchase(3, 1, referrer=inside)]
     hits += [search(8, "b"), search(9, "c"), hit(10), hit(11), purchase(12, 2, referrer=inside)]
     ranked = latest_of_each_kind(frame(spark, hits), parser).select("journey_num", "is_search", "is_purchase")
-    assert_same_rows(
-        ranked, [(0, True, False), (0, False, True), (-1, True, False), (1, True, False), (1, None, False), (1, False, True)]
-    )
+    first, second = [(0, True, False), (0, False, True)], [(1, True, False), (1, None, False), (1, False, True)]
+    assert_same_rows(ranked, [*first, (-1, True, False), *second])
 
 
 def test_stage_by_stage_gives_the_same_report(spark, odd, odd_dir):

@@ -19,7 +19,9 @@ def test_odd_tables(spark, odd_dir, name):
     assert_same_rows(QUERIES[name](spark, odd_dir), expected)
 
 
-@pytest.mark.parametrize("name", ["keyword_revenue_report", "load_hits_tsv", "rank_hits", "summarize_hits", "stage_arrivals"])
+@pytest.mark.parametrize(
+    "name", ["keyword_revenue_report", "load_hits_tsv", "rank_hits", "summarize_hits", "stage_arrivals"]
+)
 def test_shop_tables(spark, data_root, name):
     folder = str(data_root / "sf0.01")
     assert_same_rows(QUERIES[name](spark, folder), defined(name, folder))

@@ -37,7 +37,8 @@ def visitors(rows):
 
 def test_keyword_visitors(spark, folder, searches):
     expected = {
-        pair: (len(rows), pytest.approx(len(visitors(rows)), rel=0.03)) for pair, rows in grouped(searches, ENGINE, KEYWORD).items()
+        pair: (len(rows), pytest.approx(len(visitors(rows)), rel=0.03))
+        for pair, rows in grouped(searches, ENGINE, KEYWORD).items()
     }
     assert {row[:2]: row[2:] for row in estimates.approx_keyword_visitors(spark, folder).collect()} == expected
 
@@ -46,7 +47,9 @@ def test_rolling_reach(spark, folder, searches):
     days = grouped((row for row in searches if row["ip"] is not None and row["hit_date"]), ENGINE, "hit_date")
 
     def reach(engine, last, span):
-        rows = [row for (other, day), rows in days.items() if other == engine and 0 <= (last - day).days < span for row in rows]
+        rows = [
+            row for (other, day), rows in days.items() if other == engine and 0 <= (last - day).days < span for row in rows
+        ]
         return pytest.approx(len(visitors(rows)), rel=0.03)
 
     expected = {key: (len(rows), reach(*key, 7), reach(*key, 28)) for key, rows in days.items()}
@@ -54,8 +57,13 @@ def test_rolling_reach(spark, folder, searches):
 
 
 def test_engine_overlap(spark, folder, searches):
-    audiences = {domain: visitors(grouped(searches, ENGINE)[domain,]) for domain in Tables(spark, folder).engines.domains}
-    expected = {(a, b): (len(audiences[a] | audiences[b]), len(audiences[a] & audiences[b])) for a, b in combinations(audiences, 2)}
+    audiences = {
+        domain: visitors(grouped(searches, ENGINE)[domain,]) for domain in Tables(spark, folder).engines.domains
+    }
+    expected = {
+        (a, b): (len(audiences[a] | audiences[b]), len(audiences[a] & audiences[b]))
+        for a, b in combinations(audiences, 2)
+    }
     assert {row[:2]: row[2:] for row in estimates.approx_engine_overlap(spark, folder).collect()} == expected
 
 
@@ -74,7 +82,8 @@ def test_frequent_keywords(spark, folder, searches):
     found = estimates.approx_frequent_keywords(spark, folder).collect()
     assert {row[0] for row in found} >= {word for word, count in counts.items() if count >= 0.005 * counts.total()}
     for word, estimate, total in found:
-        assert total == counts.total() and counts[word] >= 0.004 * total and abs(estimate - counts[word]) <= 0.001 * total
+        assert total == counts.total()
+        assert counts[word] >= 0.004 * total and abs(estimate - counts[word]) <= 0.001 * total
 
 
 def test_rank_stability(spark, folder, searches):
@@ -96,7 +105,7 @@ def test_sketches_beyond_their_exact_range(spark):
     searches = spark.range(0, 600_000, 1, 8).selectExpr(
         f"if(id < 300000, 'a', 'b') AS {ENGINE}",
         "string(id % 500000) AS ip",
-        f"CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 600 IN (1, 2, 4) THEN 'just enough' ELSE string(id) END AS {KEYWORD}",
+        f"if(id % 3 = 0, 'hot', if(id % 600 IN (1, 2, 4), 'just enough', string(id))) AS {KEYWORD}",
     )
     (overlap,) = estimates.audience_overlap(searches, SearchEngines({"a": "q", "b": "q"})).collect()
     assert overlap[2:] == pytest.approx((500_000, 100_000), abs=15_000)

@@ -17,7 +17,7 @@ from keytrail.sinks.store import Store
 from keytrail.streaming.arrivals import watch_drop_folder
 from tests import samples
 from tests.samples import as_text, hit, notice, purchase, search
-from tests.support import Stopped, assert_same_rows, defined, frame, stop_at
+from tests.support import Stopped, assert_same_rows, defined, frame, rows_of, stop_at
 
 SALE = as_text([search(0, "tent"), purchase(1, 10)])
 
@@ -63,7 +63,9 @@ def test_arrivals_survive_a_stop_before_and_after_publishing(spark, parser, tmp_
 
     reports = FileReports(spark, output)
     days = {"input/a/x%20+.tsv": 18, "input/b/x%20+.tsv": 18, "input/old.tsv": 1}
-    assert_same_rows(reports.read(), [(key, "seek.example", "tent", date(2024, 3, day), 10) for key, day in days.items()])
+    assert_same_rows(
+        reports.read(), [(key, "seek.example", "tent", date(2024, 3, day), 10) for key, day in days.items()]
+    )
     set_aside = reports.outcomes().where("status != 'done'").select("object_key", "reason", "missing_columns")
     assert_same_rows(set_aside, [("input/bad.tsv", "bad_header", "event_list,hit_time_gmt,product_list")])
 
@@ -93,7 +95,9 @@ def test_notified_files_run_once_and_only_good_runs_publish(spark, parser, tmp_p
 
 def test_quarantines(spark, odd, tmp_path):
     intake.write_manifest(odd.arrival_notices, f"{tmp_path}/notices")
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/notices/quarantine").select("notice_id"), [(60,), (61,), (62,), (63,)])
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/notices/quarantine").select("notice_id"), [(60,), (61,), (62,), (63,)]
+    )
 
     intake.write_validation(odd.hit_files, f"{tmp_path}/files")
     reasons = spark.read.parquet(f"{tmp_path}/files/quarantine").groupBy("reason").count()
@@ -129,7 +133,9 @@ def test_totals_survive_a_stop_between_days(spark, parser, tmp_path):
 def test_merge_inserts_new_hits_once(spark, odd, merged_by_hand, tmp_path):
     def per_day(rows):
         times = (row["hit_time_gmt"] or "" for row in rows)
-        return Counter(datetime.fromtimestamp(int(t), UTC).date() if len(t) == 10 and t.isdigit() else None for t in times)
+        return Counter(
+            datetime.fromtimestamp(int(t), UTC).date() if len(t) == 10 and t.isdigit() else None for t in times
+        )
 
     stored, lines, new = map(per_day, merged_by_hand)
     expected = [(day, stored[day], new[day], lines[day] - new[day], stored[day] + new[day]) for day in stored + new]
@@ -144,7 +150,7 @@ def test_merge_inserts_new_hits_once(spark, odd, merged_by_hand, tmp_path):
 
 def test_restated_report_equals_one_from_scratch(odd, odd_dir, merged_by_hand, tmp_path):
     def report(folder):
-        return {(row[schema.ENGINE], row[schema.KEYWORD]): row["revenue"] for row in defined("keyword_revenue", folder).to_pylist()}
+        return {(engine, keyword): revenue for engine, keyword, revenue in rows_of(defined("keyword_revenue", folder))}
 
     def movement(old, new):
         return "new" if old is None else "same" if abs(new - old) < 1e-6 else "up" if new > old else "down"

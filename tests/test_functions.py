@@ -1,5 +1,7 @@
 """Column expressions, against known values and against Python's own parsers."""
 
+import csv
+import io
 import random
 import re
 from urllib.parse import parse_qsl
@@ -32,8 +34,12 @@ def test_purchase_is_the_whole_list(check):
 
 
 def test_codes_among_others(check):
-    check(events.lists_purchase(TEXT), {"1,204": True, "11, 1": True, "1,": True, "12": False, "201,11": False, None: False})
-    check(events.lists_event(TEXT, "2"), {"2": True, "210, 2 ": True, "12": False, "02": False, "2\n": False, None: False})
+    check(
+        events.lists_purchase(TEXT), {"1,204": True, "11, 1": True, "1,": True, "12": False, "201,11": False, None: False}
+    )
+    check(
+        events.lists_event(TEXT, "2"), {"2": True, "210, 2 ": True, "12": False, "02": False, "2\n": False, None: False}
+    )
 
 
 def test_only_ten_digits_are_a_time(check):
@@ -48,7 +54,9 @@ def test_order_value(check):
 
 
 def test_empty_products_are_not_malformed(check):
-    check(products.has_malformed(TEXT), {None: False, "": False, "a;b;1;2;,": False, "a;b;1;2;, ": True, "a;b;1;;": True})
+    check(
+        products.has_malformed(TEXT), {None: False, "": False, "a;b;1;2;,": False, "a;b;1;2;, ": True, "a;b;1;;": True}
+    )
 
 
 def test_host(check):
@@ -108,6 +116,18 @@ def test_fields_of_a_line(check):
     check(F.transform(tsv.fields(F.col(TEXT)), tsv.value), cases)
 
 
+def test_fields_agree_with_python(check):
+    rng = random.Random(0)
+    cases = {}
+    for _ in range(3000):
+        values = ["".join(rng.choices('a"\t ', k=rng.randrange(4))) for _ in range(rng.randint(1, 4))]
+        line = io.StringIO()
+        quoting = rng.choice((csv.QUOTE_ALL, csv.QUOTE_MINIMAL))
+        csv.writer(line, delimiter="\t", quoting=quoting).writerow(values)
+        cases[line.getvalue().removesuffix("\r\n")] = [value or None for value in values]
+    check(F.transform(tsv.fields(F.col(TEXT)), tsv.value), cases)
+
+
 def test_staged_key(check):
     check(object_keys.staged_key(F.col(TEXT)), {"input/a/my file+é🎁½.tsv": "staging/my_file_é_½.tsv"})
 

@@ -48,15 +48,21 @@ def test_removal_effects(spark, tmp_path):
 
     counts = Counter(keyword for path in paths for keyword in path[1:-1] if keyword not in ("", "<error>"))
     revenue = sum(row["revenue"] for row in searches)
-    effects = {word: 1 - winning(word) / winning(...) for word in sorted(counts, key=lambda word: (-counts[word], word))[:20]}
+    leading = sorted(counts, key=lambda word: (-counts[word], word))[:20]
+    effects = {word: 1 - winning(word) / winning(...) for word in leading}
     expected = [(word, counts[word], effect, effect * revenue) for word, effect in effects.items()]
     assert_same_rows(navigation.markov_keyword_credit(spark, folder), expected)
 
 
 def test_walks_cross_between_blocks(spark):
     rng = random.Random(0)
-    paths = [["start", *(f"{step}{rng.choice('abc')}" for step in sorted(rng.choices(range(4), k=3))), rng.choice("xy")] for _ in range(9)]
-    paths = [[state for state, before in zip(path, ["", *path], strict=False) if state[0] != before[:1]] for path in paths]
+    paths = [
+        ["start", *(f"{step}{rng.choice('abc')}" for step in sorted(rng.choices(range(4), k=3))), rng.choice("xy")]
+        for _ in range(9)
+    ]
+    paths = [
+        [state for state, before in zip(path, ["", *path], strict=False) if state[0] != before[:1]] for path in paths
+    ]
     states, chances = transitions([*paths, ["start", "0a", "0a", "0a", "x"]])
     moves = [(a, b, float(chances[i, j])) for a, i in states.items() for b, j in states.items() if chances[i, j]]
     arrivals = first_arrivals(spark.createDataFrame(moves, ["state", "next_state", "chance"]), ["start"], ["x", "y"], 8)
@@ -64,9 +70,20 @@ def test_walks_cross_between_blocks(spark):
     assert arrivals[0] == pytest.approx(expected, abs=1e-10)
 
 
+def test_a_state_that_almost_always_repeats_is_left_at_once(spark):
+    leaving = 2.0**-40
+    moves = [
+        ("start", "echo", 1.0), ("echo", "echo", 1 - 4 * leaving), ("echo", "x", leaving), ("echo", "y", 3 * leaving)
+    ]
+    arrivals = first_arrivals(spark.createDataFrame(moves, ["state", "next_state", "chance"]), ["start"], ["x", "y"])
+    assert arrivals[0] == pytest.approx([0.25, 0.75])
+
+
 def test_page_values(spark, odd_dir):
     hits = [row for row in defined("credit_variants", odd_dir).to_pylist() if row["variant"] == "landing"]
-    paths = [[*(row["pagename"] for row in rows if row["pagename"] is not None), rows[-1]["buys"]] for rows in journeys_of(hits)]
+    paths = [
+        [*(row["pagename"] for row in rows if row["pagename"] is not None), rows[-1]["buys"]] for rows in journeys_of(hits)
+    ]
     states, chances = transitions(paths)
     chances[states[True], states[True]] = 1
     within = np.linalg.matrix_power(chances, 20)[:, states[True]]
@@ -80,7 +97,8 @@ def test_click_depth(spark, tmp_path):
     links = [(f"p{rng.randrange(70)}", f"p{rng.randrange(60)}") for _ in range(110)]
     links += [*pairwise(["p0", *(f"list {number}" for number in range(14))]), ("island", "island"), (None, "")]
     landings = ("p0", "p1", "p2")
-    hits = [hit(ip=None, referrer=a, page_url=b) for a, b in links] + [search(0, "k", page_url=page) for page in (*landings, None)]
+    hits = [hit(ip=None, referrer=a, page_url=b) for a, b in links]
+    hits += [search(0, "k", page_url=page) for page in (*landings, None)]
 
     found = {page: (0, page) for page in landings}
     for _ in links:
@@ -94,9 +112,12 @@ def test_click_depth(spark, tmp_path):
 
 def test_spelling_groups(spark, tmp_path):
     rng = random.Random(0)
-    typed = ["".join(rng.choices("ab🎁", k=rng.randint(5, 8))) for _ in range(260)] + ["x" * 3000, "x" * 2999 + "y", "", "<error>"]
+    typed = ["".join(rng.choices("ab🎁", k=rng.randint(5, 8))) for _ in range(260)]
+    typed += ["x" * 3000, "x" * 2999 + "y", "", "<error>"]
     typed += rng.choices(typed, k=100)
-    hits = [row for number, word in enumerate(typed) for row in (search(0, word, str(number)), purchase(1, 2, str(number)))]
+    hits = [
+        row for number, word in enumerate(typed) for row in (search(0, word, str(number)), purchase(1, 2, str(number)))
+    ]
     counts = Counter(word for word in typed if word not in ("", "<error>"))
 
     def one_edit_apart(short, long):
@@ -112,7 +133,9 @@ def test_spelling_groups(spark, tmp_path):
     expected = []
     for word, group in groups.items():
         searches = sum(counts[member] for member in group)
-        expected.append((word, min(group, key=lambda member: (-counts[member], member)), len(group), searches, 2 * searches))
+        expected.append(
+            (word, min(group, key=lambda member: (-counts[member], member)), len(group), searches, 2 * searches)
+        )
     assert_same_rows(spelling.keyword_spelling_groups(spark, samples.write_tables(tmp_path, hits)), expected)
 
 
@@ -131,7 +154,9 @@ def test_repeated_pairs(spark):
     pairs = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     filled = sum(map(bool, baskets))
     expected = [(a, b, count, items[a], items[b], filled) for (a, b), count in pairs.items() if count >= 2]
-    assert_same_rows(repeated_pairs(spark.createDataFrame([(basket,) for basket in baskets], "items array<int>")), expected)
+    assert_same_rows(
+        repeated_pairs(spark.createDataFrame([(basket,) for basket in baskets], "items array<int>")), expected
+    )
 
 
 def test_a_huge_one_off_basket_is_not_paired_up(spark):

@@ -77,7 +77,8 @@ def test_forecast_is_no_worse_than_the_monthly_mean(spark, shop, searches):
     week = engine_revenue_forecast(spark, shop).toPandas()
     age = times.midnight(STORED_LOG_LAST_WEEK) - searches.purchase_second
     means = searches[age.between(1, 28 * times.DAY)].groupby(ENGINE).revenue.sum() / 28
-    error, plain_error = ((week.actual_revenue - guess).abs().mean() for guess in (week.forecast_revenue, week[ENGINE].map(means)))
+    error = (week.actual_revenue - week.forecast_revenue).abs().mean()
+    plain_error = (week.actual_revenue - week[ENGINE].map(means)).abs().mean()
     assert len(week) == 21 and error < 1.1 * plain_error
 
 
@@ -119,7 +120,9 @@ def test_later_hits_change_no_prediction(spark, tmp_path, model, columns):
 
 def test_topics_follow_landing_pages(spark, parser):
     aisles = {"Garden Tools": ("rake", "spade", "spaed"), "Kitchen Ware": ("pan", "kettle", "ketle")}
-    hits = [search(0, word, word, pagename=page, products=f"{page};x;1;;") for page, words in aisles.items() for word in words]
+    hits = [
+        search(0, word, word, pagename=page, products=f"{page};x;1;;") for page, words in aisles.items() for word in words
+    ]
     hits += [purchase(1, 8, "rake"), search(0, " ", None)]
     assigned = topics.assign_topics(credit_searches(frame(spark, hits), parser), topics=2)
     summary = topics.revenue_by_topic(assigned).select("top_keywords", "keywords", "revenue", "revenue_share")
@@ -134,7 +137,8 @@ def test_robots_are_found_and_a_gateway_is_not(spark, tmp_path):
     hits = [row for number in range(400) for row in person(number, str(number)) + person(number, "gateway")]
     hits += [hit(second, "declared", user_agent="Samplebot/1.0") for second in range(300)]
     hits += [hit(second * 2, "disguised", user_agent="Browser 1") for second in range(300)]
-    hits += [search(second * 600, "paid click", "clicker") for second in range(150)] + [hit(None, "untimed"), hit(0, None)]
+    hits += [search(second * 600, "paid click", "clicker") for second in range(150)]
+    hits += [hit(None, "untimed"), hit(0, None)]
     folder = samples.write_tables(tmp_path, hits)
 
     scores = automated_traffic.automated_traffic_scores(spark, folder)

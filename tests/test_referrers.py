@@ -31,7 +31,8 @@ DOMAINS = {
 
 @pytest.mark.parametrize("max_inline", [100, 2], ids=["inline", "joined"])
 def test_registered_domains(spark, max_inline):
-    rules = [(rule, False) for rule in (*samples.PUBLIC_SUFFIXES, "CO.test", "it's\\${odd}.test")] + [("seek.example", True)]
+    rules = [(rule, False) for rule in (*samples.PUBLIC_SUFFIXES, "CO.test", "it's\\${odd}.test")]
+    rules.append(("seek.example", True))
     suffixes = SuffixRules(spark.createDataFrame(rules, schema.SUFFIX_RULES), max_inline)
     hosts = spark.createDataFrame([(host,) for host in DOMAINS], "host string")
     found = suffixes.with_domain(hosts, F.col("host"), "domain").collect()

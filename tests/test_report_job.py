@@ -18,7 +18,10 @@ from tests.support import assert_same_rows
 DAY = date(2024, 3, 18)
 
 # Made-up text that trips up careless quoting.
-AWKWARD = ("", " a ", "null", "\\N", 'a"b', '"', '""', "a\tb", "a\nb", "a\rb", "a\r\nb", "\n", "\\", '\\"', "#a", "\0", "\ufeff")
+AWKWARD = (
+    *("", " a ", "null", "\\N", 'a"b', '"', '""'),
+    *("a\tb", "a\nb", "a\rb", "a\r\nb", "\n", "\\", '\\"', "#a", "\0", "\ufeff"),
+)
 
 
 def lines_of(path):
@@ -107,4 +110,6 @@ def test_a_rerun_replaces_only_its_own_date(spark, tmp_path):
     for day, amount in ((date(2024, 3, 17), 1.0), (DAY, 2.0), (DAY, 3.0)):
         path = publish_report(spark.createDataFrame([("e", "k", amount)], schema.REPORT), str(tmp_path), day)
     assert len(list(Path(path).parent.iterdir())) == 2
-    assert_same_rows(read_report(spark, str(tmp_path / "output")), [(date(2024, 3, 17), "e", "k", 1), (DAY, "e", "k", 3)])
+    assert_same_rows(
+        read_report(spark, str(tmp_path / "output")), [(date(2024, 3, 17), "e", "k", 1), (DAY, "e", "k", 3)]
+    )

@@ -1,8 +1,10 @@
 """Stored tables change together, and only at a commit."""
 
+import json
+
 import pytest
 
-from keytrail.session import scratch_folder
+from keytrail.session import many_files, scratch_folder
 from keytrail.sinks.store import Store, Table
 from tests.support import assert_same_rows
 
@@ -32,6 +34,18 @@ def test_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert before.where("label = 'old'").count() == 4
 
 
+def test_a_commit_names_the_folders_that_it_supersedes(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.append(ITEMS, spark.range(3).selectExpr("id", "'old' AS label"))
+    store.commit()
+    store.upsert(ITEMS, spark.createDataFrame([(1, "new")], ITEMS.schema), ("id",))
+    store.commit()
+
+    first, second = (json.loads(path.read_text())["superseded"] for path in sorted(tmp_path.glob("commits/*.json")))
+    assert first == []
+    assert_same_rows(spark.read.parquet(*second), [(1, "old")])
+
+
 def test_the_second_of_two_writers_fails(spark, tmp_path):
     first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
     first.commit()
@@ -43,3 +57,12 @@ def test_scratch_folders_are_new_and_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "work"), scratch_folder(spark, "work")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert first != second and first.startswith(shared)
+
+
+def test_settings_for_many_files_do_not_outlast_their_context(spark, setting):
+    own = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    setting(own, "3m")
+    before = spark.conf.getAll
+    with many_files(spark), many_files(spark):
+        assert spark.conf.get(own) == "3m" and spark.conf.getAll != before
+    assert spark.conf.getAll == before

@@ -52,7 +52,8 @@ def test_late_hits_take_credit_away(feed):
     def credit(*hits):
         return dict(feed(purchases.LastTouchStream, hits).select("order_value", "search_keyword").collect())
 
-    assert credit(search(0, "old"), search(9, "first"), purchase(20 * DAY, 1), purchase(20 * DAY + 9, 2)) == {1: "first", 2: None}
+    on_time = (search(0, "old"), search(9, "first"), purchase(20 * DAY, 1), purchase(20 * DAY + 9, 2))
+    assert credit(*on_time) == {1: "first", 2: None}
     assert credit(search(5 * DAY, "late")) == {1: "late", 2: None}
     assert credit(purchase("1710", 3)) == {1: None, 2: None, 3: "late"}
 
