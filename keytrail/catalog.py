@@ -11,11 +11,15 @@ _PACKAGES = ("plans", "operators", "reports", "streaming", "models")
 
 
 def stored_table_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every function of the library that takes ``(spark, data_dir)``, by name."""
+    """Every public function of the library that takes ``(spark, data_dir)``, by name."""
     found = {}
     for package in (importlib.import_module(f"keytrail.{name}") for name in _PACKAGES):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                    found[name] = function
+            found.update(inspect.getmembers(importlib.import_module(module.name), _is_query))
     return dict(sorted(found.items()))
+
+
+def _is_query(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    return list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]

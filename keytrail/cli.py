@@ -37,6 +37,8 @@ STREAMS = {
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return the process's exit status."""
     options = _argument_parser().parse_args(arguments)
+    if options.command is _list_queries:
+        return _list_queries()
     try:
         options.command(SparkSession.getActiveSession() or build_session(), options)
     except (BadHeaderError, MalformedProductError) as error:
@@ -128,6 +130,13 @@ def _query(spark: SparkSession, options: Namespace) -> None:
         rows.show(truncate=60)
 
 
+def _list_queries() -> int:
+    """Print the name of every query, with what it returns."""
+    for name, function in stored_table_queries().items():
+        print(f"{name:32} {function.__doc__.splitlines()[0]}")
+    return 0
+
+
 def _objects(spark: SparkSession, options: Namespace) -> DataFrame:
     return DropFolder(spark, options.files).objects() if options.files else Tables(spark, options.tables).hit_files
 
@@ -184,6 +193,7 @@ def _argument_parser() -> ArgumentParser:
     add("merge", _merge, "--tables", "--files", "--output")
     add("restate", _restate, "--tables", "--files", "--output")
     query = add("query", _query, "--tables")
-    query.add_argument("name", choices=stored_table_queries(), metavar="NAME", help="one of: %(choices)s")
+    query.add_argument("name", choices=stored_table_queries(), metavar="NAME", help="see 'keytrail queries'")
     query.add_argument("--output", help="write the result here instead of showing its first rows")
+    commands.add_parser("queries", help=_list_queries.__doc__).set_defaults(command=_list_queries)
     return parser

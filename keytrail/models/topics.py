@@ -13,6 +13,7 @@ from keytrail.functions import keywords, money, products
 from keytrail.functions.aggregates import count_as, sums
 from keytrail.models.training import letter_runs, with_clusters
 from keytrail.operators.credit import credit_searches, outcomes
+from keytrail.operators.engines import ReferrerParser
 from keytrail.operators.ranking import leaders, total
 from keytrail.schema import KEYWORD
 from keytrail.session import materialize
@@ -26,8 +27,9 @@ _HASHED_FEATURES = 1 << 12
 _NAMES_SHOWN = 3
 
 
-def assign_topics(searches: DataFrame, topics: int = TOPICS, seed: int = 0) -> DataFrame:
-    """Each known keyword of ``credit_searches`` with its totals, describing ``terms`` and ``topic``."""
+def assign_topics(hits: DataFrame, parser: ReferrerParser, topics: int = TOPICS, seed: int = 0) -> DataFrame:
+    """Each known keyword with its totals, describing ``terms`` and ``topic``."""
+    searches = credit_searches(hits, parser, ties=("pagename",))
     seen, bought = products.categories("product_list"), products.categories("purchase_product_list")
     sources = (keywords.words(), letter_runs("pagename"), seen, bought)
     terms = F.concat(*(F.coalesce(F.array_distinct(source), F.array()) for source in sources))
@@ -76,4 +78,4 @@ def revenue_by_topic(assigned: DataFrame) -> DataFrame:
 def keyword_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored log's search traffic and revenue by learned topic."""
     tables = Tables(spark, data_dir)
-    return revenue_by_topic(assign_topics(credit_searches(tables.hits, tables.parser, ties=("pagename",))))
+    return revenue_by_topic(assign_topics(tables.hits, tables.parser))

@@ -45,7 +45,7 @@ def credit_touches(
         marked: hits with the columns of ``mark_purchases``.
         touch: the non-null flag of the hits that can earn a purchase.
         visitor: the columns within which journeys run.
-        ties: columns that break the ties left in hit order.
+        ties: further log fields to keep. They break the ties left in hit order.
         from_purchase: further columns of the earned purchase to add, as ``purchase_<name>``.
         from_previous: columns of the touch or purchase before to add, as ``previous_<name>``.
     """
@@ -131,4 +131,4 @@ def last_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyword report over all stored hits, without reading or writing any tab file."""
-    return sum_by_keyword(last_touch_attribution(spark, data_dir))
+    return sum_by_keyword(last_touch_attribution(spark, data_dir)).orderBy(*report_order())

@@ -1,5 +1,6 @@
 """Connected components and shortest paths. Each pass is checkpointed, so plans stay small."""
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -33,22 +34,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """Search breadth first along directed ``links`` (node, target) from all ``sources`` (node) at once.
 
-    Returns each reachable ``node`` with its ``depth`` and the smallest ``source`` at that distance.
+    Returns each reachable ``node`` with its ``depth`` and the smallest ``source`` at that distance. Most
+    nodes are reached early. So whenever the depth has doubled, they are set aside together with the
+    links into them, and the long tail of passes works on what little is left.
     """
-    links = materialize(links, "links")
+    links, settled = materialize(links, "links"), []
     found = sources.selectExpr("node", "struct(0 AS depth, node AS source) AS path")
-    row_bytes = F.octet_length("node") + F.octet_length("path.source") + _ROW_OVERHEAD_BYTES
     for depth in count():
         reached = checkpoint(found.groupBy("node").agg(F.min("path").alias("path")))
-        frontier = reached.where(F.col("path.depth") == depth)
-        (frontier_bytes,) = frontier.agg(F.sum(row_bytes)).first()
-        if frontier_bytes is None:
+        frontier = _sized_for_joining(reached.where(F.col("path.depth") == depth))
+        if frontier is None:
             break
-        if frontier_bytes <= _BROADCAST_BYTES:
-            frontier = F.broadcast(frontier)
+        if depth > 1 and depth.bit_count() == 1:
+            links = materialize(links.join(reached.selectExpr("node AS target"), "target", "left_anti"), "links")
+            settled.append(reached)
+            reached = reached.limit(0)
         onward = f"struct({depth + 1} AS depth, path.source) AS path"
         found = reached.unionByName(links.join(frontier, "node").selectExpr("target AS node", onward))
-    return reached.select("node", "path.depth", "path.source")
+    return reduce(DataFrame.unionByName, settled, reached).select("node", "path.depth", "path.source")
+
+
+def _sized_for_joining(frontier: DataFrame) -> DataFrame | None:
+    """The frontier, marked for broadcast if it is small enough; None if it is empty."""
+    row_bytes = F.octet_length("node") + F.octet_length("path.source") + _ROW_OVERHEAD_BYTES
+    (size,) = frontier.agg(F.sum(row_bytes)).first()
+    if size is None:
+        return None
+    return F.broadcast(frontier) if size <= _BROADCAST_BYTES else frontier
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

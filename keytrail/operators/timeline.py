@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from keytrail.functions import events, products
 from keytrail.operators.engines import SearchEngines
 from keytrail.operators.sequences import SLICE, Sequences
+from keytrail.schema import LOG_FIELDS
 from keytrail.session import fits_one_task, shuffle_tasks, task_rows
 
 # Times sort as text, valid or not. Within one time, purchases come last.
@@ -42,8 +43,15 @@ def mark_hits(hits: DataFrame, engines: SearchEngines, is_purchase: Column | Non
 def timeline(
     marked: DataFrame, keep: Column | None = None, visitor: Sequence[str] = ("ip",), ties: Sequence[str] = ()
 ) -> Sequences:
-    """Arrange the hits that pass ``keep`` by ``visitor``, which includes the ip, in hit order and then by ``ties``."""
-    kept, order = marked if keep is None else marked.where(keep), (*HIT_ORDER, *ties)
+    """Arrange the hits that pass ``keep`` by ``visitor``, which includes the ip, in hit order and then by ``ties``.
+
+    Log fields that play no part in this are dropped. So hits that are still tied cannot be told apart,
+    and a task that is run again gives the same rows. To keep a field, name it in ``ties``.
+    """
+    order = (*HIT_ORDER, *ties)
+    kept = marked if keep is None else marked.where(keep)
+    kept = kept.drop(*(name for name in ("source_file", *LOG_FIELDS) if name not in (*visitor, *order)))
+
     busy = {} if fits_one_task(marked) else _busy_addresses(marked)
     if not busy:
         return Sequences(kept.withColumn(SLICE, F.lit("")), visitor, order, is_cut=None)

@@ -47,21 +47,14 @@ def add_touches(store: Store, touches: DataFrame, parser: ReferrerParser) -> Dat
     Returns the corrections: rows of that table whose ``copies`` are negative if credit was withdrawn.
     The caller commits.
     """
-    history, old_periods = store.read(TOUCHES), store.partitions(TOUCHES)
+    history = store.snapshot()
     new_periods = store.append(TOUCHES, touches)
     added = store.last_written(TOUCHES).select("ip", *_TOUCH, F.lit(1).alias("copies"))
-    if not old_periods:
+    if not history.partitions(TOUCHES):
         store.append(CREDIT, _net_credit(added, parser))
         return store.last_written(CREDIT)
 
-    theirs = history.join(materialize(added.select("ip").distinct(), "visitors"), "ip", "left_semi")
-    is_near = TOUCHES.partition().isin(new_periods)
-    surroundings = theirs.where(is_near).select("ip", *_TOUCH)
-    if set(old_periods) - set(new_periods):
-        ends = F.array(F.min(F.struct(*_TOUCH)), F.max(F.struct(*_TOUCH))).alias("ends")
-        far = theirs.where(~is_near).groupBy("ip", TOUCHES.partition()).agg(ends)
-        surroundings = surroundings.unionByName(far.select("ip", F.inline("ends")))
-
+    surroundings = _surroundings(history, materialize(added.select("ip").distinct(), "visitors"), new_periods)
     without_and_with = surroundings.withColumn("copies", F.explode(F.lit([-1, 1]))).unionByName(added)
     corrections = materialize(_net_credit(without_and_with, parser), "corrections")
     periods = CREDIT.partitions_of(corrections)
@@ -69,6 +62,22 @@ def add_touches(store: Store, touches: DataFrame, parser: ReferrerParser) -> Dat
     return corrections
 
 
+def _surroundings(history: Store, visitors: DataFrame, periods: list[str]) -> DataFrame:
+    """The ``visitors``' stored touches in ``periods``, and their first and last touch of each other period."""
+    near = history.read(TOUCHES, periods).join(visitors, "ip", "left_semi").select("ip", *_TOUCH)
+    other_periods = sorted(set(history.partitions(TOUCHES)) - set(periods))
+    if not other_periods:
+        return near
+    touch = F.struct(*_TOUCH)
+    far = (
+        history.read(TOUCHES, other_periods)
+        .groupBy("ip", TOUCHES.partition())
+        .agg(F.array(F.min(touch), F.max(touch)).alias("ends"))
+        .join(visitors, "ip", "left_semi")
+    )
+    return near.unionByName(far.select("ip", F.inline("ends")))
+
+
 def _net_credit(touches: DataFrame, parser: ReferrerParser) -> DataFrame:
     """Credit the rows of each value of ``copies`` apart, and sum these values per credited purchase."""
     purchases = credit_purchases(touches, visitor=("ip", "copies")).selectExpr(

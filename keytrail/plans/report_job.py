@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from keytrail.functions import products
 from keytrail.functions.aggregates import count_as
 from keytrail.operators.columns import repeat_rows
-from keytrail.operators.credit import credit_searches, extract_touches, keyword_revenue, report_order, sum_by_keyword
+from keytrail.operators.credit import (
+    credit_searches,
+    extract_touches,
+    last_touch_attribution,
+    report_order,
+    sum_by_keyword,
+)
 from keytrail.operators.engines import ReferrerParser
 from keytrail.operators.order_lines import order_lines
 from keytrail.operators.repairs import repair
@@ -89,12 +95,12 @@ def keyword_revenue_report(spark: SparkSession, data_dir: str, run_date: date =
     folder = scratch_folder(spark, "report-job")
     export_hits(tables.hits.select(*NEEDED_FIELDS), f"{folder}/input")
     run = run_report(spark, tables.parser, f"{folder}/input", folder, run_date, multiline=True, preview_rows=5)
-    return run.report
+    return run.report.orderBy(*report_order())
 
 
 def report_sink_roundtrip(spark: SparkSession, data_dir: str, run_date: date = STORED_LOG_RUN_DATE) -> DataFrame:
     """Publish the stored log's report as a dated tab file, and return what a reader finds in it."""
-    report = materialize(keyword_revenue(spark, data_dir), "report")
+    report = materialize(sum_by_keyword(last_touch_attribution(spark, data_dir)), "report")
     return read_report(spark, publish_report(report, scratch_folder(spark, "published"), run_date))
 
 

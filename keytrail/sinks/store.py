@@ -9,7 +9,9 @@ can be removed once no reader of an earlier commit is left.
 import json
 import uuid
 from collections.abc import Iterable, Sequence
+from copy import copy, deepcopy
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +63,12 @@ class Store:
         self._superseded: list[str] = []
         self.notes: dict = state.get("notes", {})
 
+    def snapshot(self) -> Self:
+        """The tables as they are now, for reading while this object goes on to change them."""
+        twin = copy(self)
+        twin._writes = deepcopy(self._writes)
+        return twin
+
     def partitions(self, table: Table, since: str = "") -> list[str]:
         """The names of the table's partitions, from ``since`` on."""
         return sorted(name for name in self._writes.get(table.name, {}) if name >= since)

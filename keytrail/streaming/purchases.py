@@ -58,8 +58,9 @@ class DistinctOrdersStream(HitStream):
 class AbandonedCartsStream(SearchStream):
     """Keeps an alert for each cart add that an hour passes on without a purchase or another add.
 
-    The hour is measured by the latest hit of any visitor. A hit can affect alerts from an hour before
-    it onward, so a batch works those days out again, and of earlier days needs only each last search.
+    The hour is measured by the clock: the latest hit of any visitor. A hit can affect its own visitor's
+    alerts from an hour before it onward. So a batch works those days out again for its visitors, and
+    for those whose carts were waiting on the clock. Of earlier days it needs only each last search.
     """
 
     MOMENTS = Table(
@@ -94,23 +95,32 @@ class AbandonedCartsStream(SearchStream):
         store.notes["clock"] = max(old_clock, last)
 
         since = times.date_of(min(first, old_clock) - CART_PATIENCE).isoformat()
-        alerts = abandoned_carts(self._moments_since(since, store), store.notes["clock"], self.parser)
-        store.replace(self.ALERTS, alerts, store.partitions(self.ALERTS, since))
+        visitors = self._affected_visitors(store, old_clock)
+        alerts = abandoned_carts(self._moments_of(visitors, store, since), store.notes["clock"], self.parser)
+        days = store.partitions(self.ALERTS, since)
+        others = store.read(self.ALERTS, days).join(visitors, "ip", "left_anti")
+        store.replace(self.ALERTS, others.unionByName(alerts), days)
 
     def result(self) -> DataFrame:
         return self.store().read(self.ALERTS)
 
-    def _moments_since(self, day: str, store: Store) -> DataFrame:
-        """The moments from ``day`` on, and the last earlier search of each visitor with a cart among them."""
-        recent = store.read(self.MOMENTS, store.partitions(self.MOMENTS, day))
-        earlier = store.read(self.MOMENTS, (name for name in store.partitions(self.MOMENTS) if name < day))
+    def _affected_visitors(self, store: Store, old_clock: int) -> DataFrame:
+        """The ips with a new moment, or with a cart whose hour was not up by ``old_clock``."""
+        waiting_since = old_clock - CART_PATIENCE
+        latest = store.read(self.MOMENTS, store.partitions(self.MOMENTS, times.date_of(waiting_since).isoformat()))
+        waiting = latest.where(F.col("carts") & (F.col("second") > waiting_since))
+        return materialize(store.last_written(self.MOMENTS).union(waiting).select("ip").distinct(), "visitors")
+
+    def _moments_of(self, visitors: DataFrame, store: Store, since: str) -> DataFrame:
+        """The visitors' moments from the day ``since`` on, and the last search of each before that."""
+        recent = store.read(self.MOMENTS, store.partitions(self.MOMENTS, since))
+        earlier = store.read(self.MOMENTS, (day for day in store.partitions(self.MOMENTS) if day < since))
         last_searches = (
             earlier.where(F.isnotnull("search"))
             .groupBy("ip")
             .agg(F.max("second").alias("second"), F.max("search").alias("search"))
-            .join(recent.where("carts").select("ip").distinct(), "ip", "left_semi")
         )
-        return recent.unionByName(last_searches, allowMissingColumns=True)
+        return recent.unionByName(last_searches, allowMissingColumns=True).join(visitors, "ip", "left_semi")
 
 
 def abandoned_carts(moments: DataFrame, clock: int, parser: ReferrerParser) -> DataFrame:

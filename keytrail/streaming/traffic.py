@@ -141,8 +141,8 @@ class KeywordSpikesStream(SearchStream):
 class SearchVisitsStream(SearchStream):
     """Keeps bounces, time on site and revenue of the visits that each keyword opens.
 
-    Visits and their figures are stored by the day on which they end. A batch is merged with the visits
-    that it could extend or join, those that end no earlier than a pause before its first hit.
+    Visits and their figures are stored by the day on which they end. A batch is merged with only those
+    days that hold a visit which it could extend or join, so a late hit leaves the days after it alone.
     """
 
     VISITS = Table("visits", VISIT_SCHEMA, times.day_sql("ended"))
@@ -158,10 +158,7 @@ class SearchVisitsStream(SearchStream):
 
     def apply(self, batch: DataFrame, store: Store) -> None:
         fragments = materialize(visit_fragments(batch, self.parser), "fragments")
-        (first_second,) = fragments.agg(F.min("started")).first()
-        if first_second is None:
-            return
-        days = store.partitions(self.VISITS, since=times.date_of(first_second - LONGEST_PAUSE).isoformat())
+        days = self._days_within_reach(fragments, store)
         store.replace(self.VISITS, merge_visits(store.read(self.VISITS, days).unionByName(fragments)), days)
 
         opened = store.last_written(self.VISITS).where("searches > 0").select("*", "first_search.referrer")
@@ -181,6 +178,20 @@ class SearchVisitsStream(SearchStream):
         daily = self.store().read(self.FIGURES)
         return daily.groupBy(ENGINE, KEYWORD).agg(*sums("visits", "bounces", "seconds", "revenue"))
 
+    def _days_within_reach(self, fragments: DataFrame, store: Store) -> list[str]:
+        """The stored days with a visit that is under way on a day which the fragments, or a pause by them, touch."""
+        if not store.partitions(self.VISITS):
+            return []
+        started, ended = F.col("started"), F.col("ended")
+        reach = F.array(times.day_of(started - LONGEST_PAUSE), times.day_of(ended + LONGEST_PAUSE))
+        touched = [day for (day,) in fragments.select(F.explode(reach)).distinct().collect()]
+        if not touched:
+            return []
+        later = store.read(self.VISITS, store.partitions(self.VISITS, since=min(touched).isoformat()))
+        spans = later.select(times.day_of(started).alias("first"), times.day_of(ended).alias("last"))
+        earliest = spans.groupBy("last").agg(F.min("first")).collect()
+        return sorted(last.isoformat() for last, first in earliest if any(first <= day <= last for day in touched))
+
 
 def stream_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the stored hits as a stream, and return the searches per engine and hour."""

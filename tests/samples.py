@@ -151,7 +151,9 @@ def notice(number, *keys, event="ObjectCreated:Put"):
         {"eventName": event, "s3": {"bucket": {"name": "drop"}, "object": {"key": key, "size": 1}}} for key in keys
     ]
     return {
-        "notice_id": number, "received_at": datetime(2024, 3, 20, tzinfo=UTC), "payload": json.dumps({"Records": records})
+        "notice_id": number,
+        "received_at": datetime(2024, 3, 20, tzinfo=UTC),
+        "payload": json.dumps({"Records": records}),
     }
 
 

@@ -112,3 +112,11 @@ def test_restate(spark, run, tables, drop, output):
 def test_query(spark, run, tables, output):
     run("query", "keyword_revenue", "--tables", tables)
     assert_earned(spark.read.parquet(output), old=1, waiting=0)
+
+
+def test_every_query_is_listed_and_in_the_readme(capsys, pytestconfig):
+    assert main(["queries"]) == 0
+    listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    readme = (pytestconfig.rootpath / "README.md").read_text()
+    assert "keyword_revenue" in listed
+    assert [name for name in listed if f"`{name}`" not in readme] == []

@@ -11,6 +11,19 @@ from tests.support import assert_same_rows, defined
 QUERIES = stored_table_queries()
 DEFINED = sorted(definition_names() & set(QUERIES))
 
+# Queries that each use the slices of a busy visitor in a way of their own.
+ON_JOURNEYS = (
+    "rank_hits",
+    "time_decay_report",
+    "shapley_engine_credit",
+    "referrer_channel_revenue",
+    "keyword_reformulations",
+    "search_funnel",
+    "engine_paths",
+    "revenue_reconciliation",
+    "new_buyer_revenue",
+)
+
 
 @pytest.mark.parametrize("name", DEFINED)
 def test_odd_tables(spark, odd_dir, name):
@@ -27,6 +40,12 @@ def test_shop_tables(spark, data_root, name):
     assert_same_rows(QUERIES[name](spark, folder), defined(name, folder))
 
 
+@pytest.mark.parametrize("name", ON_JOURNEYS)
+def test_odd_tables_with_busy_visitors_cut_up(spark, setting, odd_dir, name):
+    setting(TASK_ROWS_SETTING, "100")
+    assert_same_rows(QUERIES[name](spark, odd_dir), defined(name, odd_dir))
+
+
 @pytest.mark.parametrize("name", ["last_touch_attribution", "rank_hits", "multi_touch_report", "engine_paths"])
 def test_stuck_clock_and_replayed_lines(spark, setting, tmp_path, name):
     stuck = [row | {"ip": "gateway", "hit_time_gmt": str(samples.START)} for row in samples.odd_hits(200, seed=3)]

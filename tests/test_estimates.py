@@ -1,6 +1,7 @@
 """Estimates stay close to the exact figures."""
 
 from collections import Counter, defaultdict
+from datetime import timedelta
 from itertools import combinations
 from math import ceil, floor
 
@@ -47,9 +48,7 @@ def test_rolling_reach(spark, folder, searches):
     days = grouped((row for row in searches if row["ip"] is not None and row["hit_date"]), ENGINE, "hit_date")
 
     def reach(engine, last, span):
-        rows = [
-            row for (other, day), rows in days.items() if other == engine and 0 <= (last - day).days < span for row in rows
-        ]
+        rows = [row for age in range(span) for row in days.get((engine, last - timedelta(age)), ())]
         return pytest.approx(len(visitors(rows)), rel=0.03)
 
     expected = {key: (len(rows), reach(*key, 7), reach(*key, 28)) for key, rows in days.items()}

@@ -35,7 +35,8 @@ def test_purchase_is_the_whole_list(check):
 
 def test_codes_among_others(check):
     check(
-        events.lists_purchase(TEXT), {"1,204": True, "11, 1": True, "1,": True, "12": False, "201,11": False, None: False}
+        events.lists_purchase(TEXT),
+        {"1,204": True, "11, 1": True, "1,": True, "12": False, "201,11": False, None: False},
     )
     check(
         events.lists_event(TEXT, "2"), {"2": True, "210, 2 ": True, "12": False, "02": False, "2\n": False, None: False}

@@ -82,7 +82,8 @@ def test_a_state_that_almost_always_repeats_is_left_at_once(spark):
 def test_page_values(spark, odd_dir):
     hits = [row for row in defined("credit_variants", odd_dir).to_pylist() if row["variant"] == "landing"]
     paths = [
-        [*(row["pagename"] for row in rows if row["pagename"] is not None), rows[-1]["buys"]] for rows in journeys_of(hits)
+        [*(row["pagename"] for row in rows if row["pagename"] is not None), rows[-1]["buys"]]
+        for rows in journeys_of(hits)
     ]
     states, chances = transitions(paths)
     chances[states[True], states[True]] = 1

@@ -14,7 +14,6 @@ from keytrail.models.keyword_value import keyword_value_model
 from keytrail.models.recommendations import keyword_product_recommendations
 from keytrail.models.segments import FIGURES, visitor_segments
 from keytrail.models.training import STORED_LOG_CUTOFF
-from keytrail.operators.credit import credit_searches
 from keytrail.schema import ENGINE, KEYWORD
 from tests import samples
 from tests.samples import hit, purchase, search
@@ -121,10 +120,12 @@ def test_later_hits_change_no_prediction(spark, tmp_path, model, columns):
 def test_topics_follow_landing_pages(spark, parser):
     aisles = {"Garden Tools": ("rake", "spade", "spaed"), "Kitchen Ware": ("pan", "kettle", "ketle")}
     hits = [
-        search(0, word, word, pagename=page, products=f"{page};x;1;;") for page, words in aisles.items() for word in words
+        search(0, word, word, pagename=page, products=f"{page};x;1;;")
+        for page, words in aisles.items()
+        for word in words
     ]
     hits += [purchase(1, 8, "rake"), search(0, " ", None)]
-    assigned = topics.assign_topics(credit_searches(frame(spark, hits), parser), topics=2)
+    assigned = topics.assign_topics(frame(spark, hits), parser, topics=2)
     summary = topics.revenue_by_topic(assigned).select("top_keywords", "keywords", "revenue", "revenue_share")
     assert_same_rows(summary, [("rake, spade, spaed", 3, 8, 1), ("ketle, kettle, pan", 3, 0, 0)])
 

@@ -1,5 +1,7 @@
 """A stream's result depends neither on how hits are split into batches nor on stops."""
 
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -76,6 +78,16 @@ def test_a_late_hit_joins_two_visits(feed):
     assert_same_rows(figures(purchase(DAY + 1799, 4)), [("a", 1, 0, 3600, 4)])
 
 
+def test_a_late_hit_reaches_a_long_visit_but_no_other_day(feed, tmp_path):
+    long_visit = [hit(second) for second in range(DAY, 4 * DAY, 1800)]
+    feed(traffic.SearchVisitsStream, [*long_visit, search(2 * DAY, "aside", "b"), search(9 * DAY, "aside", "b")])
+    figures = feed(traffic.SearchVisitsStream, [search(DAY - 1800, "opener")]).drop("search_engine_domain")
+
+    assert_same_rows(figures, [("opener", 1, 0, 3 * DAY, 0), ("aside", 2, 2, 0, 0)])
+    writes = Counter(path.name for path in tmp_path.glob("job/tables/visits/*/part=*"))
+    assert writes == {"part=2024-03-03": 1, "part=2024-03-04": 2, "part=2024-03-10": 1}
+
+
 def test_untimed_searches_are_set_aside(spark, feed, tmp_path):
     counts = feed(traffic.HourlyTrafficStream, [search(3599, "a"), search("n/a", "b"), search(None, "c"), hit("n/a")])
     assert_same_rows(counts, [(START, "seek.example", 1, 0)])
