@@ -12,10 +12,13 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from keytrail.session import materialize
+from keytrail.session import materialize, shuffle_tasks
 
 SLICE = "_slice"
 
+# Slices are dealt out to tasks by hash. That comes out even only if there are several for each task.
+_RANGES_PER_TASK = 4
+
 # An aggregate that can be applied to its own partial results (sum, min, max), and its input.
 Measure = tuple[Callable[[Column | str], Column], Column]
 
@@ -40,7 +43,8 @@ class Sequences:
         Even exact copies are spread, by the input partition they come from. The bounds differ from
         one run to the next, so the sliced rows are written once and then read.
         """
-        ranged = rows.withColumn(SLICE, F.spark_partition_id()).repartitionByRange(*key, *order, SLICE)
+        ranges = _RANGES_PER_TASK * shuffle_tasks(rows.sparkSession)
+        ranged = rows.withColumn(SLICE, F.spark_partition_id()).repartitionByRange(ranges, *key, *order, SLICE)
         sliced = materialize(ranged.withColumn(SLICE, F.spark_partition_id()), "slices")
         return cls(sliced, key, order, is_cut=F.lit(True))
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytrail.functions import products
-from keytrail.functions.aggregates import count_as
+from keytrail.functions.aggregates import count_as, sums
 from keytrail.operators.columns import repeat_rows
 from keytrail.operators.credit import (
     credit_searches,
@@ -72,17 +72,16 @@ def run_report(
     """
     read = read_exported_hits if multiline else read_hit_log
     hits = repair(read(spark, input_path), repairs)
-    subtotals = materialize(_subtotals(credit_searches(extract_touches(hits, parser), parser)), "subtotals")
+    report, faulty_orders = _report_and_faults(credit_searches(extract_touches(hits, parser), parser))
 
     quarantine = None
-    faulty = subtotals.where(F.isnotnull("faulty_order"))
-    if not faulty.isEmpty():
+    if not faulty_orders.isEmpty():
         quarantine = f"{output_folder}/quarantine/run_date={run_date.isoformat()}/run={uuid.uuid4().hex}"
-        _malformed_lines(faulty).write.parquet(quarantine)
+        rejected = order_lines(faulty_orders, "purchase_product_list").where(F.isnotnull("reason"))
+        rejected.select("ip", "purchase_time", "product_no", "product", "reason").write.parquet(quarantine)
         if strict:
             raise MalformedProductError(f"Credited purchases have malformed products. They are listed in {quarantine}.")
 
-    report = materialize(sum_by_keyword(subtotals), "report")
     path = publish_report(report, output_folder, run_date, name)
     if preview_rows:
         report.orderBy(*report_order()).show(preview_rows, truncate=False)
@@ -104,16 +103,18 @@ def report_sink_roundtrip(spark: SparkSession, data_dir: str, run_date: date = S
     return read_report(spark, publish_report(report, scratch_folder(spark, "published"), run_date))
 
 
-def _subtotals(searches: DataFrame) -> DataFrame:
-    """The report, except that each order with a malformed product has a row of its own."""
-    order = F.struct("ip", "purchase_time", "purchase_product_list")
-    faulty_order = F.when(products.has_malformed("purchase_product_list"), order).alias("faulty_order")
-    return searches.groupBy(ENGINE, KEYWORD, faulty_order).agg(
-        F.sum("revenue").alias("revenue"), count_as("copies")
-    )
-
+def _report_and_faults(searches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The report, and the credited orders with a malformed product, from one pass over the ``searches``.
 
-def _malformed_lines(subtotals: DataFrame) -> DataFrame:
-    orders = repeat_rows(subtotals, F.col("copies")).select("faulty_order.*")
-    lines = order_lines(orders, "purchase_product_list").where(F.isnotnull("reason"))
-    return lines.select("ip", "purchase_time", "product_no", "product", "reason")
+    Every search counts toward the report's row for its keyword. One with a faulty order also gets a row of its own.
+    """
+    order, no_order = F.struct("ip", "purchase_time", "purchase_product_list"), F.lit(None)
+    both_rows = F.when(products.has_malformed("purchase_product_list"), F.array(no_order, order))
+    totals = materialize(
+        searches.withColumn("faulty_order", F.explode_outer(both_rows))
+        .groupBy(ENGINE, KEYWORD, "faulty_order")
+        .agg(*sums("revenue"), count_as("copies")),
+        "report",
+    )
+    report = totals.where(F.isnull("faulty_order")).select(ENGINE, KEYWORD, "revenue")
+    return report, repeat_rows(totals.where(F.isnotnull("faulty_order")), F.col("copies")).select("faulty_order.*")
