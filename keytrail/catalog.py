@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,11 @@ def stored_table_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]
     return dict(sorted(found.items()))
 
 
+def date_parameters(query: Callable[..., DataFrame]) -> list[str]:
+    """The names of the dates that a query takes, such as a run date or the end of a model's training period."""
+    return [name for name, parameter in inspect.signature(query).parameters.items() if parameter.annotation is date]
+
+
 def _is_query(member: object) -> bool:
     if not inspect.isfunction(member) or member.__name__.startswith("_"):
         return False

@@ -1,13 +1,15 @@
 """Search-keyword revenue attribution for web hit logs. Every path may be on any Hadoop file system."""
 
+import logging
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from keytrail.catalog import stored_table_queries
+from keytrail.catalog import date_parameters, stored_table_queries
 from keytrail.operators.domains import SuffixRules
 from keytrail.operators.engines import DEFAULT_ENGINES, ReferrerParser
 from keytrail.operators.repairs import REPAIRS
@@ -39,9 +41,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _argument_parser().parse_args(arguments)
     if options.command is _list_queries:
         return _list_queries()
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("keytrail").setLevel(logging.INFO)
     try:
         options.command(SparkSession.getActiveSession() or build_session(), options)
-    except (BadHeaderError, MalformedProductError) as error:
+    except (AnalysisException, BadHeaderError, FileNotFoundError, MalformedProductError) as error:
         print(f"keytrail: {error}", file=sys.stderr)
         return 1
     return 0
@@ -123,7 +127,9 @@ def _restate(spark: SparkSession, options: Namespace) -> None:
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a query on the stored tables, and show it or write it as a new Parquet table."""
-    rows = stored_table_queries()[options.name](spark, options.tables)
+    query = stored_table_queries()[options.name]
+    dates = dict.fromkeys(date_parameters(query), options.date) if options.date else {}
+    rows = query(spark, options.tables, **dates)
     if options.output:
         rows.write.parquet(options.output)
     else:
@@ -195,5 +201,6 @@ def _argument_parser() -> ArgumentParser:
     query = add("query", _query, "--tables")
     query.add_argument("name", choices=stored_table_queries(), metavar="NAME", help="see 'keytrail queries'")
     query.add_argument("--output", help="write the result here instead of showing its first rows")
+    query.add_argument("--date", type=date.fromisoformat, help="the run date, or the day before which a model learns")
     commands.add_parser("queries", help=_list_queries.__doc__).set_defaults(command=_list_queries)
     return parser

@@ -14,18 +14,19 @@ _PURCHASE_SPELLINGS = r"\s*\+?0*1(?:\.[0-9]*)?\s*"
 
 def is_purchase(event_list: Column | str) -> Column:
     """Whether the whole list is the purchase code. Never null."""
-    return _matches(event_list, rf"\A{_PURCHASE_SPELLINGS}\z")
+    return _has_code(event_list, PURCHASE, rf"\A{_PURCHASE_SPELLINGS}\z")
 
 
 def lists_purchase(event_list: Column | str) -> Column:
     """Whether the purchase code is among the list's codes. Never null."""
-    return _matches(event_list, rf"(?:\A|,){_PURCHASE_SPELLINGS}(?:,|\z)")
+    return _has_code(event_list, PURCHASE, rf"(?:\A|,){_PURCHASE_SPELLINGS}(?:,|\z)")
 
 
 def lists_event(event_list: Column | str, code: str) -> Column:
     """Whether ``code`` is among the list's codes, spaces around it aside. Never null."""
-    return _matches(event_list, rf"(?:\A|,) *{code} *(?:,|\z)")
+    return _has_code(event_list, code, rf"(?:\A|,) *{code} *(?:,|\z)")
 
 
-def _matches(text: Column | str, pattern: str) -> Column:
-    return F.coalesce(F.rlike(text, F.lit(pattern)), F.lit(False))
+def _has_code(event_list: Column | str, code: str, pattern: str) -> Column:
+    """Most lists lack even the code's digits, and are spared the pattern."""
+    return F.isnotnull(event_list) & F.contains(event_list, F.lit(code)) & F.rlike(event_list, F.lit(pattern))

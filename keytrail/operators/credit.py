@@ -87,16 +87,18 @@ def parsed_events(hits: DataFrame, parser: ReferrerParser) -> Sequences:
 def credit_purchases(marked: DataFrame, visitor: Sequence[str] = ("ip",)) -> DataFrame:
     """Every purchase with the ``search_time`` and ``search_referrer`` that earn it, or nulls."""
     is_search, is_purchase = F.col("is_search"), F.col("is_purchase")
-    rows = timeline(marked, is_search | is_purchase, visitor).with_neighbours(
-        previous=("is_purchase", "hit_time_gmt", "referrer")
-    )
+    compared = ("is_purchase", "hit_time_gmt", "referrer")
 
     def earner(name: str) -> Column:
         found = F.when(is_search, F.col(name)).when(~F.col("previous_is_purchase"), F.col(f"previous_{name}"))
         return F.when(F.isnotnull("ip"), found)
 
-    return rows.where(is_purchase).select(
-        *marked.columns, earner("hit_time_gmt").alias("search_time"), earner("referrer").alias("search_referrer")
+    return (
+        timeline(marked, is_search | is_purchase, visitor)
+        .with_neighbours(previous=compared)
+        .where(is_purchase)
+        .withColumns({"search_time": earner("hit_time_gmt"), "search_referrer": earner("referrer")})
+        .drop(*(f"previous_{name}" for name in compared))
     )
 
 

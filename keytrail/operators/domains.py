@@ -1,10 +1,12 @@
 """Registered domains by the public suffix rules."""
 
-import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Collection
+from typing import NamedTuple
+from zlib import crc32
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytrail.operators.columns import with_column_once
@@ -12,16 +14,50 @@ from keytrail.operators.columns import with_column_once
 # The published list has some 10,000 rules. A list longer than this is joined instead.
 MAX_INLINE_RULES = 50_000
 
-# Which of a rule's labels are wildcards.
-Shape = tuple[bool, ...]
+
+class _Shape(NamedTuple):
+    """What a rule looks like. Of two shapes the greater prevails: an exception, and then the longer."""
+
+    is_exception: bool
+    labels: int
+    wildcards: tuple[bool, ...]
+
+    def rule(self) -> Column:
+        """The one rule of this shape that would match the host in ``_lower``, if that has enough labels."""
+        plain_tail = [*reversed(self.wildcards), True].index(True)
+        head = enumerate(self.wildcards[: self.labels - plain_tail])
+        pieces = ["'*'" if is_wildcard else _label("_lower", self.labels - place) for place, is_wildcard in head]
+        if plain_tail:
+            pieces.append(_last_labels("_lower", plain_tail))
+        return F.expr(" || '.' || ".join(pieces))
+
+    def domain(self) -> Column:
+        """The registered domain of a ``_host`` that matches such a rule; empty if it is only a suffix."""
+        length = self.labels if self.is_exception else self.labels + 1
+        has_name = f"_labels >= {length} AND {_label('_host', length)} != ''"
+        return F.expr(f"if({has_name}, {_last_labels('_host', length)}, '')")
+
+
+class _TextSet:
+    """A hash set that travels with a query as one value. An ``isin`` this long would slow down all planning."""
+
+    def __init__(self, spark: SparkSession, texts: Collection[str]) -> None:
+        self._size = len(texts)
+        buckets = [[] for _ in texts]
+        for text in texts:
+            buckets[crc32(text.encode()) % self._size].append(text)
+        self._buckets = spark.createDataFrame(pa.table({"buckets": [buckets]})).scalar()
+
+    def contains(self, column: str) -> Column:
+        """Whether the column's text is in the set."""
+        return F.array_contains(F.get(self._buckets, F.expr(f"int(crc32({column}) % {self._size})")), F.col(column))
 
 
 class SuffixRules:
     """The suffixes under which registries hand out domains.
 
     A list has rules of a handful of shapes, and a host can match one rule of each shape at most. So
-    a host is resolved by one lookup per shape, in hash sets that travel with the query, and its row
-    is neither multiplied nor shuffled.
+    a host is resolved by one lookup per shape, and its row is neither multiplied nor shuffled.
     """
 
     def __init__(self, rules: DataFrame, max_inline: int = MAX_INLINE_RULES) -> None:
@@ -29,59 +65,51 @@ class SuffixRules:
         self._public = rules.where("NOT is_private").selectExpr(
             "lower(regexp_replace(suffix_rule, '^!', '')) AS rule", "startswith(suffix_rule, '!') AS is_exception"
         )
-        self._inline: dict[tuple[bool, Shape], list[str]] = defaultdict(list)
-        head = self._public.limit(max_inline + 1).toArrow()
-        if len(head) <= max_inline:
-            for rule, is_exception in zip(*head.to_pydict().values(), strict=True):
-                self._inline[is_exception, tuple(label == "*" for label in rule.split("."))].append(rule)
-            kinds = list(self._inline)
-        else:
-            shape = F.transform(F.split("rule", r"\."), lambda label: label == "*")
-            shapes = self._public.select("is_exception", shape).distinct().collect()
-            kinds = [(is_exception, tuple(wildcards)) for is_exception, wildcards in shapes]
-        # Exceptions prevail, and then longer rules.
-        self._kinds = sorted(kinds, key=lambda kind: (kind[0], len(kind[1]), kind[1]), reverse=True)
+        examples = self._public.limit(max_inline + 1).toArrow()
+        fits = len(examples) <= max_inline
+        if not fits:
+            blanked = F.transform(F.split("rule", r"\."), lambda label: F.when(label == "*", label).otherwise(""))
+            examples = self._public.withColumn("rule", F.array_join(blanked, ".")).distinct().toArrow()
+
+        texts, shapes = defaultdict(list), set()
+        for rule, is_exception in zip(*examples.to_pydict().values(), strict=True):
+            labels = rule.split(".")
+            texts[is_exception].append(rule)
+            shapes.add(_Shape(is_exception, len(labels), tuple(label == "*" for label in labels)))
+        self._shapes = sorted(shapes, reverse=True)
+        self._inline = {kind: _TextSet(rules.sparkSession, texts[kind]) for kind in texts} if fits else None
 
     def with_domain(self, rows: DataFrame, host: Column, name: str) -> DataFrame:
         """Add the host's registered domain in its own letter case; empty if it has none, null for null."""
         columns = rows.columns
-        rows = with_column_once(rows, "_host", host).selectExpr(
-            "*", "lower(_host) AS _lower", "octet_length(_host) - octet_length(replace(_host, '.')) + 1 AS _labels"
+        shapes = {f"_rule_{number}": shape for number, shape in enumerate(self._shapes)}
+        rows = (
+            with_column_once(rows, "_host", host)
+            .selectExpr("*", "lower(_host) AS _lower", f"{_label_count('_host')} AS _labels")
+            .select("*", *(shape.rule().alias(rule) for rule, shape in shapes.items()))
         )
+        domain = F.when(F.isnull("_host"), None)
+        for rule, shape in shapes.items():
+            rows, is_listed = self._look_up(rows, rule, shape.is_exception)
+            domain = domain.when(F.expr(f"_labels >= {shape.labels}") & is_listed, shape.domain())
+        return with_column_once(rows, name, domain.otherwise("")).select(*columns, name)
 
-        cases = ["WHEN _host IS NULL THEN NULL"]
-        for number, (is_exception, shape) in enumerate(self._kinds):
-            if self._inline:
-                matches = f"{_ending(shape)} IN ({_quoted(self._inline[is_exception, shape])})"
-            else:
-                listed = self._public.where(F.col("is_exception") == is_exception).select("rule").distinct()
-                rows = rows.join(listed.toDF(f"_rule_{number}"), F.expr(f"{_ending(shape)} = _rule_{number}"), "left")
-                matches = f"_rule_{number} IS NOT NULL"
-            length = len(shape) if is_exception else len(shape) + 1
-            cases.append(f"WHEN _labels >= {len(shape)} AND {matches} THEN {_last_labels(length)}")
-
-        domain = F.expr(f"CASE {' '.join(cases)} ELSE '' END")
-        return with_column_once(rows, name, domain).select(*columns, name)
-
-
-def _label(column: str, from_end: int) -> str:
-    return f"substring_index(substring_index({column}, '.', -{from_end}), '.', 1)"
+    def _look_up(self, rows: DataFrame, rule: str, is_exception: bool) -> tuple[DataFrame, Column]:
+        """The rows, and a column for them that says whether the list has their ``rule``."""
+        if self._inline is not None:
+            return rows, self._inline[is_exception].contains(rule)
+        listed = self._public.where(F.col("is_exception") == is_exception).select("rule").distinct()
+        found = f"{rule}_found"
+        return rows.join(listed.toDF(found), F.col(rule) == F.col(found), "left"), F.isnotnull(found)
 
 
-def _last_labels(count: int) -> str:
-    """SQL for the host's last ``count`` labels; empty if it has too few."""
-    return f"if(_labels >= {count} AND {_label('_host', count)} != '', substring_index(_host, '.', -{count}), '')"
+def _label_count(host: str) -> str:
+    return f"octet_length({host}) - octet_length(replace({host}, '.')) + 1"
 
 
-def _ending(shape: Shape) -> str:
-    """SQL for the one rule of this shape that would match the host."""
-    if not any(shape):
-        return f"substring_index(_lower, '.', -{len(shape)})"
-    labels = ("'*'" if wild else _label("_lower", len(shape) - place) for place, wild in enumerate(shape))
-    return f"concat_ws('.', {', '.join(labels)})"
+def _last_labels(host: str, count: int) -> str:
+    return f"substring_index({host}, '.', -{count})"
 
 
-def _quoted(texts: Iterable[str]) -> str:
-    """SQL string literals. Parsing them in one go is far quicker than ``isin`` for a long list."""
-    special = re.compile(r"['\\$]")
-    return ", ".join("'" + special.sub(lambda found: f"\\u{ord(found[0]):04x}", text) + "'" for text in texts)
+def _label(host: str, from_end: int) -> str:
+    return f"substring_index({_last_labels(host, from_end)}, '.', 1)"

@@ -6,6 +6,7 @@ endlessly replayed line, slices are cut at range bounds instead. The sample only
 is divided: results are exact whatever it shows.
 """
 
+import logging
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -18,6 +19,8 @@ from keytrail.operators.sequences import SLICE, Sequences
 from keytrail.schema import LOG_FIELDS
 from keytrail.session import fits_one_task, shuffle_tasks, task_rows
 
+_log = logging.getLogger(__name__)
+
 # Times sort as text, valid or not. Within one time, purchases come last.
 HIT_ORDER = ("hit_time_gmt", "is_purchase", "referrer", "product_list")
 
@@ -56,8 +59,10 @@ def timeline(
     if not busy:
         return Sequences(kept.withColumn(SLICE, F.lit("")), visitor, order, is_cut=None)
     if None in busy:
+        _log.info("Hits of one address pile up within a second, so they are cut at range bounds")
         return Sequences.by_ranges(kept, visitor, order)
 
+    _log.info("Spreading the hits of %d busy addresses", sum(map(len, busy.values())))
     address = F.xxhash64("ip")
     spans = (F.when(address.isin(busy[digits]), F.substring("hit_time_gmt", 1, digits)) for digits in busy)
     is_cut = address.isin([each for addresses in busy.values() for each in addresses])
@@ -96,6 +101,7 @@ def _busy_addresses(hits: DataFrame) -> dict[int | None, list[int]]:
     largest_slice = max(full_task, sum(row.hits for row in busiest) / tasks)
     addresses = defaultdict(list)
     for row in busiest:
-        fitting = (digits for digits in _SPAN_DIGITS if row[f"peak_{digits}"] <= largest_slice)
-        addresses[next(fitting, None)].append(row.address)
+        if row.hits > largest_slice:
+            fitting = (digits for digits in _SPAN_DIGITS if row[f"peak_{digits}"] <= largest_slice)
+            addresses[next(fitting, None)].append(row.address)
     return addresses

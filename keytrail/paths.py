@@ -38,6 +38,14 @@ class Location:
         """Whether anything is there."""
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether a folder is there."""
+        return self._fs.isDirectory(self._path)
+
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names in this folder, without hidden ones; none if there is no folder."""
         if not self.exists():
@@ -79,9 +87,17 @@ class Location:
             raise OSError(f"Could not rename {self} to {target}.")
 
     def supersede(self, target: "Location") -> None:
-        """Give this file the name of ``target`` in one step, whether or not a file has that name."""
-        if self._fs.isDirectory(target._path):
-            raise IsADirectoryError(str(target))
+        """Take the name of ``target``, whether or not something has that name.
+
+        A file replaces a file in one step. Folders do not allow that, so with one on either side, what
+        was there is first given a hidden name beside it, under which it is kept.
+        """
+        if self.is_folder() or target.is_folder():
+            if target.exists():
+                folder = Location(self._spark, target._path.getParent().toString())
+                target.rename(folder / f"_superseded-{uuid.uuid4().hex}")
+            self.rename(target)
+            return
         if self._fs.getUri().getScheme() == "file" and self._fs.rename(self._path, target._path):
             return
         rename = self._hadoop("fs.Options$Rename")

@@ -7,6 +7,8 @@ A run is written under a hidden name and then renamed, so its reports and the ta
 them appear together. A file's name there is unique to its object key.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from keytrail.session import materialize, shuffle_tasks, write_table
 from keytrail.sinks.tab_files import REPORT_WRITE_OPTIONS, report_fields, scan_reports
 from keytrail.sources.hit_files import ACCEPTED, parse_files
 
+_log = logging.getLogger(__name__)
+
 OUTCOME_SCHEMA = (
     "object_key string, report_date date, status string, reason string, missing_columns string, "
     "report_rows bigint, revenue double"
@@ -55,6 +59,7 @@ class FileReports:
         done = write_table(_judge(files, reports, strict), f"{draft}/outcomes").where("status = 'done'")
         _write_reports(reports.join(_named(done), "object_key"), f"{draft}/reports")
         draft.rename(self._folder(run))
+        _log.info("Published %s", self._folder(run))
 
     def outcomes(self) -> DataFrame:
         """What became of each file. Those with a ``reason`` were set aside."""

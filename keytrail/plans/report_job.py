@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,9 +99,9 @@ def keyword_revenue_report(spark: SparkSession, data_dir: str, run_date: date =
 
 
 def report_sink_roundtrip(spark: SparkSession, data_dir: str, run_date: date = STORED_LOG_RUN_DATE) -> DataFrame:
-    """Publish the stored log's report as a dated tab file, and return what a reader finds in it."""
+    """Publish the stored log's report as one dated tab file, and return what a reader finds in it."""
     report = materialize(sum_by_keyword(last_touch_attribution(spark, data_dir)), "report")
-    return read_report(spark, publish_report(report, scratch_folder(spark, "published"), run_date))
+    return read_report(spark, publish_report(report, scratch_folder(spark, "published"), run_date, largest_file=inf))
 
 
 def _report_and_faults(searches: DataFrame) -> tuple[DataFrame, DataFrame]:

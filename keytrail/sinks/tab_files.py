@@ -12,6 +12,9 @@ from keytrail.session import many_files, scratch_folder
 
 REPORT_NAME = "keyword_revenue"
 
+# One file has one writer, so its size needs a bound.
+LARGEST_FILE = 1 << 30
+
 # Fields with a tab, quote or line break are quoted, with inner quotes doubled. Nothing is trimmed.
 _DIALECT = {
     "sep": "\t",
@@ -40,22 +43,27 @@ def report_fields() -> list[Column]:
     return [F.col(ENGINE), F.col(KEYWORD), revenue.alias("revenue")]
 
 
-def publish_report(report: DataFrame, folder: str, run_date: date, name: str = REPORT_NAME) -> str:
+def publish_report(
+    report: DataFrame, folder: str, run_date: date, name: str = REPORT_NAME, largest_file: float = LARGEST_FILE
+) -> str:
     """Publish the report as ``<folder>/output/<run date>_<name>.tab``, and return that path.
 
     Executors sort and format the rows. Their parts are joined byte for byte under a hidden name,
-    which then takes the place of that date's file, so readers see the old report or the new one.
+    which then takes the place of that date's report, so readers never see half of one. A report of more
+    than ``largest_file`` bytes is not joined: it becomes a folder of sorted parts, each with the header.
     Sorting reads ``report`` twice, so it is best materialized.
     """
     spark = report.sparkSession
-    parts = Location(spark, scratch_folder(spark, "report"))
+    output, parts = Location(spark, folder) / "output", Location(spark, scratch_folder(spark, "parts"))
+    draft, target = output.draft(), output / f"{run_date.isoformat()}_{name}.tab"
     rows = report.orderBy(*report_order()).select(*report_fields())
     rows.write.options(**REPORT_WRITE_OPTIONS).option("header", False).csv(str(parts))
 
-    output = Location(spark, folder) / "output"
-    draft, target = output.draft(), output / f"{run_date.isoformat()}_{name}.tab"
-    in_order = sorted(parts.names(), key=lambda part: (int(part.split("-")[1]), len(part), part))
-    draft.write("\t".join(rows.columns) + "\n", followed_by=[parts / part for part in in_order])
+    if parts.size() <= largest_file:
+        in_order = sorted(parts.names(), key=lambda part: (int(part.split("-")[1]), len(part), part))
+        draft.write("\t".join(rows.columns) + "\n", followed_by=[parts / part for part in in_order])
+    else:
+        rows.write.options(**REPORT_WRITE_OPTIONS, extension="tab").csv(str(draft))
     draft.supersede(target)
     return str(target)
 
@@ -68,6 +76,6 @@ def scan_reports(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
-    """A published report, or a folder of them, with the ``report_date`` in each file's name."""
-    report_date = F.to_date(F.regexp_extract("path", r"/([0-9]{4}-[0-9]{2}-[0-9]{2})_[^/]*\z", 1))
+    """A published report, or a folder of them, with the ``report_date`` in each one's name."""
+    report_date = F.to_date(F.regexp_extract("path", r"/([0-9]{4}-[0-9]{2}-[0-9]{2})_[^/]*(?:/part-[^/]*)?\z", 1))
     return scan_reports(spark, [path]).select(report_date.alias("report_date"), ENGINE, KEYWORD, "revenue")

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keytrail.functions import times
 from keytrail.operators.engines import ReferrerParser
+from keytrail.paths import Location
 from keytrail.plans.file_reports import FileReports
 from keytrail.plans.intake import DropFolder
 from keytrail.session import many_files, materialize, scratch_folder
@@ -39,6 +40,9 @@ def watch_drop_folder(
             file's report date is the day on which it was last modified.
     """
     reports = FileReports(spark, output)
+    if reports.runs() and not Location(spark, progress).names():
+        # Batches would be numbered from 0 again, and new files taken for published ones.
+        raise FileNotFoundError(f"{output} has published runs, but {progress} does not hold their progress.")
 
     def publish(lines: DataFrame, batch: int) -> None:
         if batch in reports.runs():

@@ -5,6 +5,7 @@ grows with the traffic is therefore kept in tables divided by time, of which a b
 the partitions that it affects.
 """
 
+import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,10 @@ from keytrail.paths import Location
 from keytrail.session import scratch_folder
 from keytrail.sinks.store import Store
 
+_log = logging.getLogger(__name__)
+
 REPLAY_DELIVERIES = 3
+_POLL_SECONDS = 1
 
 # By default Spark passes over a file whose timestamp is a week older than the newest one it has seen.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
@@ -74,8 +78,10 @@ class HitStream(ABC):
         """Start the job and wait for it to end."""
         queries = self.start(source, every)
         try:
-            for query in queries:
-                query.awaitTermination()
+            # Waiting on each query in turn lets a failure in any of them end the job.
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
         finally:
             for query in queries:
                 query.stop()
@@ -90,6 +96,7 @@ class HitStream(ABC):
         self.apply(batch, store)
         store.notes["batch"] = number
         store.commit()
+        _log.info("Applied batch %d to %s", number, self.folder)
 
     def replay(self, hits: DataFrame, deliveries: int = REPLAY_DELIVERIES) -> DataFrame:
         """Feed stored hits to the job, which is stopped after each delivery, and return its result.

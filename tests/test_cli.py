@@ -66,10 +66,18 @@ def test_a_bad_header_ends_with_a_message(spark, lookups, output, tmp_path, caps
     assert "lacks the columns event_list,hit_time_gmt,product_list" in capsys.readouterr().err
 
 
-def test_watch(spark, run, drop, lookups, output, tmp_path):
+def test_a_missing_input_ends_with_a_message(spark, lookups, output, tmp_path, capsys):
+    assert main(["report", "--input", str(tmp_path / "absent.tsv"), "--output", output, *lookups]) == 1
+    assert "absent.tsv" in capsys.readouterr().err
+
+
+def test_watch(spark, run, drop, lookups, output, tmp_path, capsys):
     run("watch", "--drop", drop, "--progress", str(tmp_path / "progress"), *lookups)
     assert_earned(FileReports(spark, output).read(), new=4)
 
+    assert main(["watch", "--drop", drop, "--progress", str(tmp_path / "other"), "--output", output, *lookups]) == 1
+    assert "does not hold their progress" in capsys.readouterr().err
+
 
 def test_load(spark, run, drop, output):
     run("load", "--drop", drop)
@@ -114,6 +122,11 @@ def test_query(spark, run, tables, output):
     assert_earned(spark.read.parquet(output), old=1, waiting=0)
 
 
+def test_query_with_a_date(spark, run, tables, output):
+    run("query", "report_sink_roundtrip", "--tables", tables, "--date", "2025-01-02")
+    assert {row.report_date.isoformat() for row in spark.read.parquet(output).collect()} == {"2025-01-02"}
+
+
 def test_every_query_is_listed_and_in_the_readme(capsys, pytestconfig):
     assert main(["queries"]) == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

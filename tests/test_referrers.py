@@ -1,5 +1,7 @@
 """Engines and registered domains."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,6 +41,29 @@ def test_registered_domains(spark, max_inline):
     assert dict(found) == DOMAINS and len(found) == len(DOMAINS)
 
 
+@pytest.mark.parametrize("max_inline", [100, 2], ids=["inline", "joined"])
+def test_domains_agree_with_trying_every_rule(spark, max_inline):
+    rng = random.Random(0)
+    rules = {rng.choice(("", "", "", "!")) + ".".join(rng.choices("abc*", k=rng.randint(1, 3))) for _ in range(14)}
+    hosts = {".".join(rng.choices((*"abcdAB*", "!a"), k=rng.randint(1, 5))) for _ in range(2000)}
+
+    def matches(rule, labels):
+        pattern = rule.removeprefix("!").split(".")
+        pairs = zip(reversed(pattern), reversed(labels), strict=False)
+        return len(pattern) <= len(labels) and all(wanted in ("*", label.lower()) for wanted, label in pairs)
+
+    def domain(labels):
+        found = [(rule.startswith("!"), rule.count(".") + 1) for rule in rules if matches(rule, labels)]
+        is_exception, length = max(found, default=(False, len(labels)))
+        length += not is_exception
+        return ".".join(labels[-length:]) if length <= len(labels) else ""
+
+    suffixes = SuffixRules(spark.createDataFrame([(rule, False) for rule in rules], schema.SUFFIX_RULES), max_inline)
+    rows = spark.createDataFrame([(host,) for host in hosts], "host string")
+    found = dict(suffixes.with_domain(rows, F.col("host"), "domain").collect())
+    assert found == {host: domain(host.split(".")) for host in hosts}
+
+
 def test_without_rules_no_host_has_a_domain(spark):
     suffixes = SuffixRules(spark.createDataFrame([], schema.SUFFIX_RULES))
     assert suffixes.with_domain(spark.range(1), F.lit("a.test"), "domain").first().domain == ""
@@ -54,6 +79,7 @@ def test_engine_match_is_loose_but_minds_case(spark):
 
 
 def test_default_engines_with_the_published_suffix_list(spark):
+    # The engines are real, but these addresses are made up for the test.
     cases = {
         "http://www.google.com/search?hl=en&q=Garden+Hose&oq=": ("google.com", "garden hose"),
         "http://search.yahoo.com/search?q=no&p=rake": ("yahoo.com", "rake"),

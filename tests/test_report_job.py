@@ -30,6 +30,7 @@ def lines_of(path):
 
 
 def test_command_line_with_default_engines(spark, tmp_path, capsys):
+    # The engines are real, but these visits are made up for the test.
     hits = [
         hit(0, "a", referrer="http://www.google.com/search?hl=en&q=Kettle&oq="),
         hit(1, "b", "2", "http://www.bing.com/search?q=Toaster&go=", "Kitchen;Toaster;1;;"),
@@ -88,6 +89,14 @@ def test_malformed_products_are_quarantined_or_stop_the_run(spark, parser, tmp_p
     assert_same_rows(spark.read.parquet(run.quarantine).select("product", "reason"), [("a;c;x;1", "bad_quantity")])
 
 
+def test_a_repeated_faulty_order_is_quarantined_each_time(spark, parser, tmp_path):
+    log = tmp_path / "a.tsv"
+    log.write_text(as_text([search(0, "tent", event="1", products="a;b;1;5,a;c")] * 2))
+    run = run_report(spark, parser, str(log), str(tmp_path), DAY)
+    assert_same_rows(run.report, [("seek.example", "tent", 10)])
+    assert_same_rows(spark.read.parquet(run.quarantine).select("product", "reason"), [("a;c", "too_few_fields")] * 2)
+
+
 def test_exported_hits_come_back_unchanged(spark, tmp_path):
     rows = [(text,) * 5 for text in (None, *AWKWARD)] + [("1", None, "", text, None) for text in AWKWARD]
     export_hits(spark.createDataFrame(rows, list(schema.NEEDED_FIELDS)), str(tmp_path / "log"))
@@ -113,3 +122,13 @@ def test_a_rerun_replaces_only_its_own_date(spark, tmp_path):
     assert_same_rows(
         read_report(spark, str(tmp_path / "output")), [(date(2024, 3, 17), "e", "k", 1), (DAY, "e", "k", 3)]
     )
+
+
+def test_a_large_report_is_a_folder_of_sorted_parts(spark, setting, tmp_path):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for count in (1, 200, 300, 2):
+        rows = [("e", f"k{number}", float(-number)) for number in range(count)]
+        path = Path(publish_report(spark.createDataFrame(rows, schema.REPORT), str(tmp_path), DAY, largest_file=1000))
+        parts = sorted(path.glob("part-*")) if count > 100 else [path]
+        assert [keyword for part in parts for _, keyword, _ in lines_of(part)[1:]] == [row[1] for row in rows]
+        assert_same_rows(read_report(spark, str(tmp_path / "output")), [(DAY, *row) for row in rows])
