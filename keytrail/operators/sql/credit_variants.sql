@@ -13,9 +13,12 @@ WITH described AS (
         CASE variant WHEN 'per_file' THEN source_file WHEN 'per_browser' THEN user_agent END AS scope,
         CASE variant WHEN 'channel' THEN [page_url] WHEN 'site_search' THEN [page_url] WHEN 'landing' THEN [pagename]
             WHEN 'place' THEN [geo_country, geo_region, geo_city] WHEN 'browser' THEN [user_agent] END AS ties
-    FROM (SELECT *,
-        unnest(['any_event', 'channel', 'site_search', 'per_file', 'per_browser', 'landing', 'place', 'browser'])
-        AS variant FROM described)
+    FROM (
+        SELECT *, unnest([
+            'any_event', 'channel', 'site_search', 'per_file', 'per_browser', 'landing', 'place', 'browser'
+        ]) AS variant
+        FROM described
+    )
 ), numbered AS (
     SELECT *, row_number() OVER hit_order AS step,
         count(*) FILTER (buys) OVER (hit_order ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS journey_num

@@ -23,7 +23,7 @@ WITH pieces AS (
 )
 -- lower() maps letter by letter, so the two letters whose full mapping differs come first.
 SELECT *, regexp_replace(
-    lower(regexp_replace(replace(param_value, 'İ', 'i' || chr(775)), '([\p{Lu}\p{Ll}])Σ($|[^\p{Lu}\p{Ll}])', '\1ς\2',
-        'g')),
+    lower(regexp_replace(
+        replace(param_value, 'İ', 'i' || chr(775)), '([\p{Lu}\p{Ll}])Σ($|[^\p{Lu}\p{Ll}])', '\1ς\2', 'g')),
     '^[\s\v\x{85}\pZ]+|[\s\v\x{85}\pZ]+$', '', 'g') AS cleaned
 FROM final

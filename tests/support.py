@@ -1,5 +1,6 @@
 """Running the SQL definitions, comparing rows, and stopping jobs midway."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from itertools import count
 from math import isclose
@@ -41,6 +42,15 @@ def defined(name, folder):
         return database.sql(standalone_sql(name)).to_arrow_table()
 
 
+def side_by_side(spark, runs):
+    """Run each (query, folder), and return the finished futures of their Arrow tables.
+
+    On few rows a query mostly waits, so several at a time take little longer than one.
+    """
+    with ThreadPoolExecutor(5) as pool:
+        return [pool.submit(lambda query, folder: query(spark, folder).toArrow(), *run) for run in runs]
+
+
 def frame(spark, hits):
     return spark.createDataFrame(hits, schema.HITS)
 

@@ -6,7 +6,7 @@ from keytrail.catalog import stored_table_queries
 from keytrail.definitions import definition_names
 from keytrail.session import TASK_ROWS_SETTING
 from tests import samples
-from tests.support import assert_same_rows, defined
+from tests.support import assert_same_rows, defined, side_by_side
 
 QUERIES = stored_table_queries()
 DEFINED = sorted(definition_names() & set(QUERIES))
@@ -25,11 +25,18 @@ ON_JOURNEYS = (
 )
 
 
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_dir):
+    """What the queries that this test run has selected give for the odd tables."""
+    names = [item.callspec.params["name"] for item in request.session.items if "odd_results" in item.fixturenames]
+    return dict(zip(names, side_by_side(spark, [(QUERIES[name], odd_dir) for name in names]), strict=True))
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_odd_tables(spark, odd_dir, name):
-    expected = defined(name, odd_dir)
-    assert len(expected) > 0
-    assert_same_rows(QUERIES[name](spark, odd_dir), expected)
+def test_odd_tables(odd_results, odd_dir, name):
+    actual, expected = odd_results[name].result(), defined(name, odd_dir)
+    assert len(expected) > 0 and actual.column_names == expected.column_names
+    assert_same_rows(actual, expected)
 
 
 @pytest.mark.parametrize(

@@ -17,7 +17,7 @@ from keytrail.models.training import STORED_LOG_CUTOFF
 from keytrail.schema import ENGINE, KEYWORD
 from tests import samples
 from tests.samples import hit, purchase, search
-from tests.support import assert_same_rows, defined, frame
+from tests.support import assert_same_rows, defined, frame, side_by_side
 
 CUTOFF = times.midnight(STORED_LOG_CUTOFF)
 
@@ -112,9 +112,11 @@ def test_later_hits_change_no_prediction(spark, tmp_path, model, columns):
     end = 12 * times.DAY
     hits = [row for row in samples.odd_hits() if not str(samples.START + end) <= (row["hit_time_gmt"] or "") < "2"]
     windfall = [purchase(end, 9999, ip) for ip in {row["ip"] for row in hits}]
-    predicted = model(spark, samples.write_tables(tmp_path / "without", hits)).select(*columns).toArrow()
+    folders = samples.write_tables(tmp_path / "without", hits), samples.write_tables(tmp_path / "with", hits + windfall)
+    runs = side_by_side(spark, [(model, folder) for folder in folders])
+    predicted, after_windfall = (run.result().select(columns) for run in runs)
     assert len(predicted) > 0 and predicted[columns[-1]].null_count == 0
-    assert_same_rows(model(spark, samples.write_tables(tmp_path / "with", hits + windfall)).select(*columns), predicted)
+    assert_same_rows(after_windfall, predicted)
 
 
 def test_topics_follow_landing_pages(spark, parser):
