@@ -63,7 +63,9 @@ def with_clusters(points: DataFrame, name: str, clusters: int, seed: int) -> Dat
     """Add each row's k-means cluster by its ``features``; 0 if there are no two different points."""
     if len(points.select(F.xxhash64("features")).distinct().take(2)) < 2:
         return points.withColumn(name, F.lit(0))
-    return KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3, predictionCol=name).fit(points).transform(points)
+    # Unlike the block solver, the row solver bears having fewer distinct points than clusters.
+    learner = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3, solver="row", predictionCol=name)
+    return learner.fit(points).transform(points)
 
 
 def fit_on_tokens(learner: LogisticRegression | LinearRegression, examples: DataFrame, prior: float) -> PipelineModel:

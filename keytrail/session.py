@@ -24,7 +24,7 @@ SETTINGS = {
 }
 
 TASK_ROWS_SETTING = "spark.keytrail.taskRows"
-_DEFAULT_TASK_ROWS = 200_000
+_DEFAULT_TASK_ROWS = 80_000
 _STORED_BYTES_PER_ROW = 100
 
 

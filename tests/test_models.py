@@ -97,6 +97,12 @@ def test_equal_visitors_share_a_segment(spark, tmp_path):
     assert_same_rows(visitor_segments(spark, samples.write_tables(tmp_path, hits)), expected)
 
 
+def test_fewer_kinds_of_visitor_than_segments(spark, tmp_path):
+    hits = [hit(0, "a"), hit(0, "b"), search(0, "k", "c"), search(0, "k", "d"), purchase(0, 9, "e")]
+    segment = dict(visitor_segments(spark, samples.write_tables(tmp_path, hits)).select("ip", "segment").collect())
+    assert segment["a"] == segment["b"] and segment["c"] == segment["d"] and len(set(segment.values())) == 3
+
+
 @pytest.mark.parametrize(
     ("model", "columns"),
     [
