@@ -101,13 +101,31 @@ class Sequences:
     def with_totals(self, group: Sequence[str], **measures: Measure) -> DataFrame:
         """Add each measure over the row's whole ``group``, which lies within one sequence.
 
-        If sequences are cut, the rows are stored on the way, so they should have no idle columns.
+        If sequences are cut, the rows are stored with the totals of their own slice, so they should have no
+        idle columns. The few groups that span slices are then put right by a join.
         """
-        if self.is_cut is not None:
-            return with_group_totals(materialize(self.rows, "sequences"), group, **measures)
-        whole_group = Window.partitionBy(*group)
-        totals = {name: aggregate(value).over(whole_group) for name, (aggregate, value) in measures.items()}
-        return self.rows.withColumns(totals)
+        in_slice = Window.partitionBy(*group) if self.is_cut is None else Window.partitionBy(*group, SLICE)
+        rows = self.rows.withColumns(
+            {name: aggregate(value).over(in_slice) for name, (aggregate, value) in measures.items()}
+        )
+        if self.is_cut is None:
+            return rows
+
+        rows, whole_group = materialize(rows, "sequences"), Window.partitionBy(*group)
+        totals = {f"_whole_{name}": aggregate(name).over(whole_group) for name, (aggregate, _) in measures.items()}
+        spanning = (
+            rows.where(self.is_cut)
+            .select(*group, SLICE, *measures)
+            .distinct()
+            .withColumns({**totals, "_slices": F.count("*").over(whole_group)})
+            .where("_slices > 1")
+            .select(*group, SLICE, *totals)
+        )
+        return (
+            _join_on_slice(rows, materialize(spanning, "spanning"), group, "left")
+            .withColumns({name: F.coalesce(f"_whole_{name}", name) for name in measures})
+            .drop(*totals)
+        )
 
     def _slices(self) -> WindowSpec:
         return Window.partitionBy(*self.key) if self.is_cut is None else Window.partitionBy(*self.key, SLICE)
@@ -119,17 +137,21 @@ def with_group_totals(rows: DataFrame, group: Sequence[str], **measures: Measure
     The ``SLICE`` column spreads large groups; here any salt will do. ``rows`` are read twice.
     """
     whole_group = Window.partitionBy(*group)
-    twins = {name: f"_same_{name}" for name in (*group, SLICE)}
     totals = (
-        rows.groupBy(*twins)
+        rows.groupBy(*group, SLICE)
         .agg(*(aggregate(value).alias(name) for name, (aggregate, value) in measures.items()))
         .withColumns({name: aggregate(name).over(whole_group) for name, (aggregate, _) in measures.items()})
-        .withColumnsRenamed(twins)
     )
-    in_same_slice = F.expr(" AND ".join(f"{name} <=> {twin}" for name, twin in twins.items()))
-    return rows.join(totals, in_same_slice).drop(*twins.values())
+    return _join_on_slice(rows, totals, group, "inner")
 
 
 def salted(rows: DataFrame, *by: str, slices: int = 1024) -> DataFrame:
     """Add a ``SLICE`` column for ``with_group_totals`` from a hash of the ``by`` columns."""
     return rows.withColumn(SLICE, F.pmod(F.xxhash64(*by), F.lit(slices)))
+
+
+def _join_on_slice(rows: DataFrame, totals: DataFrame, group: Sequence[str], how: str) -> DataFrame:
+    """Join on the group, in which null is a value like any other, and on the slice."""
+    twins = {name: f"_same_{name}" for name in (*group, SLICE)}
+    in_same_slice = F.expr(" AND ".join(f"{name} <=> {twin}" for name, twin in twins.items()))
+    return rows.join(totals.withColumnsRenamed(twins), in_same_slice, how).drop(*twins.values())

@@ -1,24 +1,20 @@
-"""Estimates from sketches of bounded size, and from resampling.
+"""Estimates from sketches of bounded size.
 
 Sketches are merged before the shuffle, so a keyword or engine with a third of all searches costs
 no more than any other. Unless they say otherwise, the functions take ``ReferrerParser.searches``.
 """
 
 from collections.abc import Sequence
-from itertools import accumulate
-from math import exp, factorial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keytrail.functions import keywords, money, times
+from keytrail.functions import keywords, times
 from keytrail.functions.aggregates import count_as
 from keytrail.operators.credit import last_touch_attribution
 from keytrail.operators.engines import SearchEngines
-from keytrail.operators.ranking import leaders
-from keytrail.reports.keywords import revenue_in_cents
 from keytrail.schema import ENGINE, KEYWORD
-from keytrail.session import materialize, scratch_folder, shuffle_tasks, write_table
+from keytrail.session import materialize, scratch_folder, write_table
 from keytrail.sources.tables import Tables
 
 # 2**14 HyperLogLog registers: at most 16 kB a sketch, and a standard error of 0.8%.
@@ -27,7 +23,6 @@ SKETCH_BITS = 14
 REACH_DAYS = (7, 28)
 PERCENTILES = (25, 50, 75, 90, 99)
 FREQUENT_SHARE = 0.005
-REPLICATES = 256
 
 # Quantiles are off by at most one part in this many of the rank.
 _QUANTILE_ACCURACY = 10_000
@@ -116,50 +111,11 @@ def frequent_keywords(searches: DataFrame, least_share: float = FREQUENT_SHARE)
     )
 
 
-def rank_stability(
-    credited_searches: DataFrame, shown: int = 50, top: int = 10, replicates: int = REPLICATES
-) -> DataFrame:
-    """The leading keywords of ``credit_searches``, each with its chance of being among the ``top``.
-
-    The chance comes from a Poisson bootstrap over visitors. A visitor's weight in a replicate is a
-    hash of both, so it is the same in every task and every run. The standard error is at most
-    0.5 / sqrt(replicates).
-    """
-    by_revenue = (F.desc("cents"), KEYWORD)
-    spending = materialize(
-        credited_searches.where(F.col("credited") & keywords.is_known())
-        .groupBy(KEYWORD, "ip")
-        .agg(F.sum("revenue").alias("revenue")),
-        "spending",
-    )
-    resampled = (
-        # Keeping a keyword's rows together lets replicates be summed before they are shuffled.
-        spending.repartitionByRange(shuffle_tasks(spending.sparkSession), KEYWORD, "ip")
-        .withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
-        .withColumn("draw", F.xxhash64("ip", "replicate"))
-        .groupBy("replicate", KEYWORD)
-        .agg(money.cents(F.sum(F.col("revenue") * _poisson_count(F.col("draw")))).alias("cents"))
-    )
-    wins = leaders(resampled, top, by_revenue, per=("replicate",)).groupBy(KEYWORD).count()
-    return (
-        leaders(revenue_in_cents(spending), shown, by_revenue)
-        .join(wins, KEYWORD, "left")
-        .selectExpr(KEYWORD, "place", "cents / 100 AS revenue", f"zeroifnull(count) / {replicates} AS top_ten_chance")
-    )
-
-
 def _audience() -> Column:
     """A sketch of the non-null ips. They are hashed first, since a sketch passes over empty text."""
     return F.hll_sketch_agg(F.when(F.isnotnull("ip"), F.xxhash64("ip")), SKETCH_BITS)
 
 
-def _poisson_count(draw: Column) -> Column:
-    """Turn a uniform 64-bit hash into a Poisson count with mean 1."""
-    cumulative = list(accumulate(exp(-1) / factorial(count) for count in range(12)))
-    below = (F.when(draw < int((chance - 0.5) * 2**64), count) for count, chance in enumerate(cumulative))
-    return F.coalesce(*below, F.lit(len(cumulative)))
-
-
 def approx_keyword_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many visitors each engine and keyword brings in the stored log."""
     tables = Tables(spark, data_dir)
@@ -188,8 +144,3 @@ def approx_frequent_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keywords that make up half a percent or more of the stored log's searches."""
     tables = Tables(spark, data_dir)
     return frequent_keywords(tables.parser.searches(tables.hits))
-
-
-def keyword_rank_stability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How sure a place in the top ten is for the stored log's fifty best keywords."""
-    return rank_stability(last_touch_attribution(spark, data_dir))

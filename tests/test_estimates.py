@@ -9,10 +9,10 @@ import numpy as np
 import pytest
 
 from keytrail.operators.engines import SearchEngines
-from keytrail.reports import estimates
+from keytrail.reports import estimates, stability
 from keytrail.schema import ENGINE, KEYWORD
 from keytrail.sources.tables import Tables
-from tests.support import defined
+from tests.support import assert_same_rows, defined
 
 
 @pytest.fixture(scope="module", params=["odd", "shop"])
@@ -94,12 +94,25 @@ def test_rank_stability(spark, folder, searches):
     resampled = np.random.default_rng(0).poisson(1, (4000, len(ips))) @ spending
     wins = Counter(np.argsort(-resampled.round(2), kind="stable")[:, :10].ravel())
 
-    found = estimates.keyword_rank_stability(spark, folder).orderBy("place").collect()
+    found = stability.keyword_rank_stability(spark, folder).orderBy("place").collect()
     leading = np.argsort(-(spending.sum(axis=0) + 1e-7).round(2), kind="stable")[:50]
     assert [row[KEYWORD] for row in found] == [words[index] for index in leading]
     assert [row.top_ten_chance for row in found] == pytest.approx([wins[index] / 4000 for index in leading], abs=0.12)
 
 
+def test_sparing_the_long_tail_changes_no_chance(spark):
+    buyers = spark.range(1, 300).selectExpr("id", "explode(sequence(1, if(id < 4, 20, 1))) AS buyer")
+    searches = buyers.selectExpr(
+        f"concat('word ', id) AS {KEYWORD}",
+        "concat(id, '-', buyer) AS ip",
+        "true AS credited",
+        "if(id < 4, 60, 4000 / id - 20) AS revenue",
+    )
+    spared = stability.rank_stability(searches, shown=3, top=2)
+    assert_same_rows(spared, stability.rank_stability(searches, shown=300, top=2).where("place <= 3"))
+    assert spared.groupBy().sum("top_ten_chance").first()[0] < 2
+
+
 def test_sketches_beyond_their_exact_range(spark):
     searches = spark.range(0, 600_000, 1, 8).selectExpr(
         f"if(id < 300000, 'a', 'b') AS {ENGINE}",
