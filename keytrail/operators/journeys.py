@@ -59,19 +59,20 @@ def latest_of_each_kind(hits: DataFrame, engines: SearchEngines) -> DataFrame:
     """
     kind = (*JOURNEY, "is_search")
     is_search, is_last = F.col("is_search"), F.col("_is_last")
-    numbered = number_journeys(mark_purchases(hits)).rows.withColumn("is_search", engines.matches("referrer"))
-
-    # Only the winners of the slices meet to find the winner of the journey.
+    journeys = number_journeys(mark_purchases(hits))
     heat = Window.partitionBy(*kind, SLICE).orderBy(*map(F.desc, HIT_ORDER))
-    final = Window.partitionBy(*kind, F.when(~is_last, F.col(SLICE))).orderBy(F.desc(SLICE))
-    return (
-        numbered.withColumn("_is_last", F.row_number().over(heat) == 1)
-        .where(is_last | is_search)
-        .withColumn("_is_last", is_last & (F.row_number().over(final) == 1))
+    kept = (
+        journeys.rows.withColumn("is_search", engines.matches("referrer"))
+        .withColumn("_is_last", F.row_number().over(heat) == 1)
         .where(is_last | is_search)
-        .withColumn("journey_num", F.when(is_last, F.col("journey_num")).otherwise(OVERTAKEN))
-        .select(*kind, "is_purchase", "referrer", "product_list")
     )
+    if journeys.is_cut is not None:
+        # Only the winners of the slices meet to find the winner of the journey.
+        final = Window.partitionBy(*kind, F.when(~is_last, F.col(SLICE))).orderBy(F.desc(SLICE))
+        kept = kept.withColumn("_is_last", is_last & (F.row_number().over(final) == 1)).where(is_last | is_search)
+
+    ranked = kept.withColumn("journey_num", F.when(is_last, F.col("journey_num")).otherwise(OVERTAKEN))
+    return ranked.select(*kind, "is_purchase", "referrer", "product_list")
 
 
 def ranked_searches(ranked: DataFrame) -> DataFrame:

@@ -43,6 +43,15 @@ def mark_hits(hits: DataFrame, engines: SearchEngines, is_purchase: Column | Non
     return mark_purchases(hits.withColumn("is_search", is_search), is_purchase)
 
 
+def blank_browsing(marked: DataFrame) -> DataFrame:
+    """Clear the referrer and product list of hits that are neither search nor purchase.
+
+    These texts are most of a shuffle, yet they cannot move such a hit into another journey.
+    """
+    is_touch = F.col("is_search") | F.col("is_purchase")
+    return marked.withColumns({name: F.when(is_touch, F.col(name)) for name in ("referrer", "product_list")})
+
+
 def timeline(
     marked: DataFrame, keep: Column | None = None, visitor: Sequence[str] = ("ip",), ties: Sequence[str] = ()
 ) -> Sequences:

@@ -12,8 +12,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytrail.functions import object_keys, products
-from keytrail.functions.aggregates import count_as
+from keytrail.functions import events, object_keys, products
+from keytrail.functions.aggregates import count_as, sums
 from keytrail.operators.credit import credit_searches, extract_touches, report_order
 from keytrail.operators.engines import ReferrerParser
 from keytrail.paths import Location
@@ -48,11 +48,11 @@ class FileReports:
         a credited purchase has a malformed product, and else 'done'. Only done files get a report.
         """
         hits = extract_touches(parse_files(lines, files, keep=("object_key",)), parser, "object_key")
-        is_faulty = products.has_malformed("purchase_product_list")
+        hits = hits.withColumn("faulty", events.is_purchase("event_list") & products.has_malformed("product_list"))
         reports = materialize(
-            credit_searches(hits, parser, visitor=("ip", "object_key"))
+            credit_searches(hits, parser, visitor=("ip", "object_key"), from_purchase=("faulty",))
             .groupBy("object_key", ENGINE, KEYWORD)
-            .agg(F.sum("revenue").alias("revenue"), F.max(is_faulty).alias("faulty")),
+            .agg(*sums("revenue"), F.max("purchase_faulty").alias("faulty")),
             "file-reports",
         )
         draft = self._output.draft()

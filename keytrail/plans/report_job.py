@@ -9,7 +9,7 @@ from math import inf
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytrail.functions import products
+from keytrail.functions import events, products
 from keytrail.functions.aggregates import count_as, sums
 from keytrail.operators.columns import repeat_rows
 from keytrail.operators.credit import (
@@ -73,12 +73,12 @@ def run_report(
     """
     read = read_exported_hits if multiline else read_hit_log
     hits = repair(read(spark, input_path), repairs)
-    report, faulty_orders = _report_and_faults(credit_searches(extract_touches(hits, parser), parser))
+    report, faulty_orders = _report_and_faults(extract_touches(hits, parser), parser)
 
     quarantine = None
     if not faulty_orders.isEmpty():
         quarantine = f"{output_folder}/quarantine/run_date={run_date.isoformat()}/run={uuid.uuid4().hex}"
-        rejected = order_lines(faulty_orders, "purchase_product_list").where(F.isnotnull("reason"))
+        rejected = order_lines(faulty_orders).where(F.isnotnull("reason"))
         rejected.select("ip", "purchase_time", "product_no", "product", "reason").write.parquet(quarantine)
         if strict:
             raise MalformedProductError(f"Credited purchases have malformed products. They are listed in {quarantine}.")
@@ -104,13 +104,15 @@ def report_sink_roundtrip(spark: SparkSession, data_dir: str, run_date: date = S
     return read_report(spark, publish_report(report, scratch_folder(spark, "published"), run_date, largest_file=inf))
 
 
-def _report_and_faults(searches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The report, and the credited orders with a malformed product, from one pass over the ``searches``.
+def _report_and_faults(hits: DataFrame, parser: ReferrerParser) -> tuple[DataFrame, DataFrame]:
+    """The report, and the credited orders with a malformed product, from one pass over the ``hits``.
 
     Every search counts toward the report's row for its keyword. One with a faulty order also gets a row of its own.
     """
-    order, no_order = F.struct("ip", "purchase_time", "purchase_product_list"), F.lit(None)
-    both_rows = F.when(products.has_malformed("purchase_product_list"), F.array(no_order, order))
+    is_faulty = events.is_purchase("event_list") & products.has_malformed("product_list")
+    order = F.struct("ip", F.col("hit_time_gmt").alias("purchase_time"), "product_list")
+    searches = credit_searches(hits.withColumn("fault", F.when(is_faulty, order)), parser, from_purchase=("fault",))
+    both_rows = F.when(F.isnotnull("purchase_fault"), F.array(F.lit(None), "purchase_fault"))
     totals = materialize(
         searches.withColumn("faulty_order", F.explode_outer(both_rows))
         .groupBy(ENGINE, KEYWORD, "faulty_order")

@@ -87,7 +87,10 @@ def compare_file_scopes(hits: DataFrame, parser: ReferrerParser) -> DataFrame:
         .agg(*(money.cents(F.sum(name)).alias(name) for name in ("whole", "per_file")))
         .where("whole != per_file")
         .selectExpr(
-            *(ENGINE, KEYWORD, "whole / 100 AS whole_revenue", "per_file / 100 AS per_file_revenue"),
+            ENGINE,
+            KEYWORD,
+            "whole / 100 AS whole_revenue",
+            "per_file / 100 AS per_file_revenue",
             "(whole - per_file) / 100 AS difference",
         )
     )
@@ -167,7 +170,10 @@ def shared_addresses(hits: DataFrame, engines: SearchEngines) -> DataFrame:
         credit_touches(mark_hits(addressed, engines), ties=("user_agent",), from_purchase=("user_agent",))
         .where("credited")
         .selectExpr(
-            *("ip", "1 AS orders", "revenue", "if(user_agent != purchase_user_agent, 1, 0) AS crossed_orders"),
+            "ip",
+            "1 AS orders",
+            "revenue",
+            "if(user_agent != purchase_user_agent, 1, 0) AS crossed_orders",
             "if(user_agent != purchase_user_agent, revenue, 0) AS crossed_revenue",
         )
     )

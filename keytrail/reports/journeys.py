@@ -9,7 +9,7 @@ from keytrail.operators.credit import last_touch_attribution
 from keytrail.operators.engines import ReferrerParser
 from keytrail.operators.journeys import JOURNEY, journey_events, journey_outcome, number_journeys
 from keytrail.operators.sequences import SLICE, Sequences, salted, with_group_totals
-from keytrail.operators.timeline import mark_hits, search_place
+from keytrail.operators.timeline import blank_browsing, mark_hits, search_place
 from keytrail.schema import ENGINE, KEYWORD
 from keytrail.session import materialize, scratch_folder, write_table
 from keytrail.sources.tables import Tables
@@ -19,7 +19,7 @@ PATH_SEPARATOR = " > "
 
 def describe_journeys(hits: DataFrame, parser: ReferrerParser) -> DataFrame:
     """One row per journey: its span, its first and last search, and its outcome."""
-    numbered = number_journeys(mark_hits(hits.where(F.isnotnull("ip")), parser)).rows
+    numbered = number_journeys(blank_browsing(mark_hits(hits.where(F.isnotnull("ip")), parser))).rows
     journeys = (
         numbered.withColumns({"second": times.seconds(), "search": search_place()})
         .groupBy(*JOURNEY)
@@ -37,8 +37,16 @@ def describe_journeys(hits: DataFrame, parser: ReferrerParser) -> DataFrame:
         parsed = parser.with_keyword(journeys.withColumnRenamed(f"{end}_referrer", "referrer")).drop("referrer")
         journeys = parsed.withColumnsRenamed({KEYWORD: f"{end}_keyword", ENGINE: f"{end}_engine"})
     return journeys.select(
-        *(*JOURNEY, "started_at", "ended_at", "hits", "searches"),
-        *("first_keyword", "last_keyword", "last_engine", "converted", "revenue"),
+        *JOURNEY,
+        "started_at",
+        "ended_at",
+        "hits",
+        "searches",
+        "first_keyword",
+        "last_keyword",
+        "last_engine",
+        "converted",
+        "revenue",
     )
 
 
@@ -51,7 +59,7 @@ def funnel(hits: DataFrame, parser: ReferrerParser) -> DataFrame:
     second = F.col("second")
     stages = {"view": events.PRODUCT_VIEW, "cart": events.CART_ADD, "checkout": events.CHECKOUT}
     timed = hits.withColumn("second", times.seconds()).dropna(subset=["ip", "second"])
-    marked = mark_hits(timed, parser).withColumns(
+    marked = blank_browsing(mark_hits(timed, parser)).withColumns(
         {stage: F.when(events.lists_event("event_list", code), second) for stage, code in stages.items()}
     )
     numbered = number_journeys(marked, F.col("is_search") | F.col("is_purchase") | F.coalesce(*stages).isNotNull())

@@ -34,7 +34,10 @@ def engine_shares(searches: DataFrame, engines: SearchEngines) -> DataFrame:
     return by_engine.select(
         ENGINE,
         engines.lists(ENGINE).alias("listed"),
-        *("searches", "keywords", "orders", "revenue"),
+        "searches",
+        "keywords",
+        "orders",
+        "revenue",
         money.share(F.col("revenue"), total(by_engine, "revenue")).alias("revenue_share"),
     )
 
@@ -115,8 +118,13 @@ def weekly_movers(searches: DataFrame, count: int = 20) -> DataFrame:
     )
     largest = leaders(moves, count, (F.expr("abs(now - before)").desc(), KEYWORD), per=("week_start", "direction"))
     return largest.selectExpr(
-        *("week_start", "direction", "place", KEYWORD),
-        *("before / 100 AS previous_revenue", "now / 100 AS revenue", "(now - before) / 100 AS delta"),
+        "week_start",
+        "direction",
+        "place",
+        KEYWORD,
+        "before / 100 AS previous_revenue",
+        "now / 100 AS revenue",
+        "(now - before) / 100 AS delta",
     )
 
 

@@ -57,7 +57,11 @@ def bought_together(hits: DataFrame) -> DataFrame:
     purchases = hits.where(events.is_purchase("event_list"))
     pairs = repeated_pairs(purchases.select(products.basket("product_list").alias("items")))
     return pairs.selectExpr(
-        *("a AS product_a", "b AS product_b", "together", "count_a AS orders_a", "count_b AS orders_b"),
+        "a AS product_a",
+        "b AS product_b",
+        "together",
+        "count_a AS orders_a",
+        "count_b AS orders_b",
         "double(together) * baskets / (double(count_a) * count_b) AS lift",
     )
 
