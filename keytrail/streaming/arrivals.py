@@ -14,6 +14,9 @@ from keytrail.sources.hit_files import find_headers
 from keytrail.sources.tables import Tables
 from keytrail.streaming.base import ANY_FILE_AGE, REPLAY_DELIVERIES, start_query
 
+# A backlog is worked off in runs of this many files, so that a run's table of headers stays small.
+FILES_PER_RUN = 50_000
+
 
 def watch_drop_folder(
     spark: SparkSession,
@@ -24,6 +27,7 @@ def watch_drop_folder(
     *,
     every: str | None = None,
     strict: bool = False,
+    files_per_run: int = FILES_PER_RUN,
     arrivals: DataFrame | None = None,
 ) -> StreamingQuery:
     """Start the job. Each batch of new files is one run of ``FileReports``, which sets bad files aside.
@@ -36,6 +40,7 @@ def watch_drop_folder(
         progress: where Spark notes the files it has seen. It belongs with one ``output``.
         every: how often to look for files, such as '1 minute'. Without it, the job stops when done.
         strict: publish no report for a file in which a credited purchase has a malformed product.
+        files_per_run: the most files in one batch. The rest follow in later batches.
         arrivals: (object_key, arrived_at) for files that were copied since they arrived. Any other
             file's report date is the day on which it was last modified.
     """
@@ -55,7 +60,7 @@ def watch_drop_folder(
         dated = materialize(files.withColumn("report_date", times.utc_day(arrived_at)), "headers")
         reports.publish(batch, lines, dated, parser, strict)
 
-    stream = drop.lines(spark.readStream.options(**ANY_FILE_AGE))
+    stream = drop.lines(spark.readStream.options(**ANY_FILE_AGE, maxFilesPerTrigger=files_per_run))
     return start_query(stream.writeStream.foreachBatch(publish), progress, every)
 
 

@@ -70,6 +70,17 @@ def test_arrivals_survive_a_stop_before_and_after_publishing(spark, parser, tmp_
     assert_same_rows(set_aside, [("input/bad.tsv", "bad_header", "event_list,hit_time_gmt,product_list")])
 
 
+def test_a_backlog_is_worked_off_in_several_runs(spark, parser, tmp_path):
+    drop, output = intake.DropFolder(spark, f"{tmp_path}/drop", escaped=True), f"{tmp_path}/output"
+    keys = [f"input/{number}.tsv" for number in range(3)]
+    drop.deliver(objects(spark, dict.fromkeys(keys, (18, SALE))))
+    watch_drop_folder(spark, parser, drop, output, f"{tmp_path}/progress", files_per_run=2).awaitTermination()
+
+    reports = FileReports(spark, output)
+    assert reports.runs() == [0, 1]
+    assert_same_rows(reports.read().select("object_key", "revenue"), [(key, 10) for key in keys])
+
+
 def test_notified_files_run_once_and_only_good_runs_publish(spark, parser, tmp_path):
     faulty = as_text([search(0, "tent"), hit(1, event="1", products="a;b;;")])
     contents = {"input/a/x.tsv": (18, SALE), "input/b/x.tsv": (18, faulty), "input/quiet.tsv": (19, SALE)}

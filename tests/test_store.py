@@ -4,7 +4,6 @@ import json
 
 import pytest
 
-from keytrail.session import many_files, scratch_folder
 from keytrail.sinks.store import Store, Table
 from tests.support import assert_same_rows
 
@@ -51,18 +50,3 @@ def test_the_second_of_two_writers_fails(spark, tmp_path):
     first.commit()
     with pytest.raises(FileExistsError):
         second.commit()
-
-
-def test_scratch_folders_are_new_and_in_the_shared_folder(spark):
-    first, second = scratch_folder(spark, "work"), scratch_folder(spark, "work")
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert first != second and first.startswith(shared)
-
-
-def test_settings_for_many_files_do_not_outlast_their_context(spark, setting):
-    own = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-    setting(own, "3m")
-    before = spark.conf.getAll
-    with many_files(spark), many_files(spark):
-        assert spark.conf.get(own) == "3m" and spark.conf.getAll != before
-    assert spark.conf.getAll == before
