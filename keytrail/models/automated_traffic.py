@@ -21,7 +21,7 @@ from keytrail.models.training import standardized
 from keytrail.operators.credit import credit_searches, sum_by_keyword
 from keytrail.operators.engines import ReferrerParser, SearchEngines
 from keytrail.operators.timeline import mark_hits
-from keytrail.session import materialize
+from keytrail.session import fits_one_task, materialize
 from keytrail.sources.tables import Tables
 
 # Words with which robots commonly name themselves.
@@ -77,7 +77,11 @@ def score_visitors(behaviour: DataFrame) -> DataFrame:
 def report_without_robots(hits: DataFrame, parser: ReferrerParser) -> DataFrame:
     """The keyword report without the searches of visitors that score as automated."""
     robots = materialize(score_visitors(visitor_behaviour(hits, parser)).where("is_automated").select("ip"), "robots")
-    return sum_by_keyword(credit_searches(hits, parser).join(robots, "ip", "left_anti"))
+    searches = credit_searches(hits, parser)
+    if fits_one_task(robots):
+        return sum_by_keyword(searches.join(F.broadcast(robots), "ip", "left_anti"))
+    # A busy address's searches are summed before they meet in the join.
+    return sum_by_keyword(sum_by_keyword(searches, per=("ip",)).join(robots, "ip", "left_anti"))
 
 
 def automated_traffic_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from keytrail.operators.credit import credit_purchases
 from keytrail.operators.engines import ReferrerParser
 from keytrail.operators.timeline import HIT_ORDER
 from keytrail.schema import ENGINE, KEYWORD
-from keytrail.session import materialize
+from keytrail.session import fits_one_task, materialize
 from keytrail.sinks.store import Store, Table
 
 
@@ -64,7 +64,10 @@ def add_touches(store: Store, touches: DataFrame, parser: ReferrerParser) -> Dat
 
 def _surroundings(history: Store, visitors: DataFrame, periods: list[str]) -> DataFrame:
     """The ``visitors``' stored touches in ``periods``, and their first and last touch of each other period."""
-    near = history.read(TOUCHES, periods).join(visitors, "ip", "left_semi").select("ip", *_TOUCH)
+    near = history.read(TOUCHES, periods).select("ip", *_TOUCH)
+    if fits_one_task(visitors):
+        # Other visitors cancel out, so leaving them out is not worth a shuffle that a busy address would skew.
+        near = near.join(F.broadcast(visitors), "ip", "left_semi")
     other_periods = sorted(set(history.partitions(TOUCHES)) - set(periods))
     if not other_periods:
         return near

@@ -9,7 +9,7 @@ from keytrail.operators.engines import ReferrerParser
 from keytrail.operators.timeline import HIT_ORDER, mark_hits, search_place
 from keytrail.plans.credit_ledger import CREDIT, add_touches
 from keytrail.schema import ENGINE, KEYWORD
-from keytrail.session import materialize, scratch_folder
+from keytrail.session import fits_one_task, materialize, scratch_folder
 from keytrail.sinks.store import Store, Table
 from keytrail.sources.tables import Tables
 from keytrail.streaming.base import HitStream, SearchStream
@@ -96,7 +96,11 @@ class AbandonedCartsStream(SearchStream):
 
         since = times.date_of(min(first, old_clock) - CART_PATIENCE).isoformat()
         visitors = self._affected_visitors(store, old_clock)
-        alerts = abandoned_carts(self._moments_of(visitors, store, since), store.notes["clock"], self.parser)
+        moments = self._moments(store, since)
+        if fits_one_task(visitors):
+            # This only saves work, so it is not worth a shuffle that a busy address would skew.
+            moments = moments.join(F.broadcast(visitors), "ip", "left_semi")
+        alerts = abandoned_carts(moments, store.notes["clock"], self.parser).join(visitors, "ip", "left_semi")
         days = store.partitions(self.ALERTS, since)
         others = store.read(self.ALERTS, days).join(visitors, "ip", "left_anti")
         store.replace(self.ALERTS, others.unionByName(alerts), days)
@@ -111,8 +115,8 @@ class AbandonedCartsStream(SearchStream):
         waiting = latest.where(F.col("carts") & (F.col("second") > waiting_since))
         return materialize(store.last_written(self.MOMENTS).union(waiting).select("ip").distinct(), "visitors")
 
-    def _moments_of(self, visitors: DataFrame, store: Store, since: str) -> DataFrame:
-        """The visitors' moments from the day ``since`` on, and the last search of each before that."""
+    def _moments(self, store: Store, since: str) -> DataFrame:
+        """The moments from the day ``since`` on, and each visitor's last search before that."""
         recent = store.read(self.MOMENTS, store.partitions(self.MOMENTS, since))
         earlier = store.read(self.MOMENTS, (day for day in store.partitions(self.MOMENTS) if day < since))
         last_searches = (
@@ -120,7 +124,7 @@ class AbandonedCartsStream(SearchStream):
             .groupBy("ip")
             .agg(F.max("second").alias("second"), F.max("search").alias("search"))
         )
-        return recent.unionByName(last_searches, allowMissingColumns=True).join(visitors, "ip", "left_semi")
+        return recent.unionByName(last_searches, allowMissingColumns=True)
 
 
 def abandoned_carts(moments: DataFrame, clock: int, parser: ReferrerParser) -> DataFrame:

@@ -28,20 +28,23 @@ def spark():
 
 @pytest.fixture
 def setting(spark):
-    """Change session settings for one test."""
+    """Change session settings for one test. None unsets one."""
     before = {}
 
-    def change(name, value):
-        before.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
+    def assign(name, value):
         if value is None:
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
 
+    def change(name, value):
+        before.setdefault(name, spark.conf.get(name, None))
+        assign(name, value)
+
+    yield change
+    for name, value in reversed(before.items()):
+        assign(name, value)
+
 
 @pytest.fixture(scope="session")
 def data_root():

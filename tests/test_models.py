@@ -138,7 +138,7 @@ def test_topics_follow_landing_pages(spark, parser):
     assert_same_rows(summary, [("rake, spade, spaed", 3, 8, 1), ("ketle, kettle, pan", 3, 0, 0)])
 
 
-def test_robots_are_found_and_a_gateway_is_not(spark, tmp_path):
+def test_robots_are_found_and_a_gateway_is_not(spark, tmp_path, monkeypatch):
     def person(number, ip):
         clicks = [hit(40 * click, ip, "12" if click == 2 else None) for click in range(1, 2 + number % 9)]
         return [row | {"user_agent": f"Browser {number}"} for row in (search(0, "tent", ip), *clicks)]
@@ -154,3 +154,6 @@ def test_robots_are_found_and_a_gateway_is_not(spark, tmp_path):
     assert_same_rows(scores.where("is_automated").select("ip"), [("declared",), ("disguised",), ("clicker",)])
     assert scores.where("score BETWEEN 0 AND 1").count() == 405
     assert_same_rows(automated_traffic.human_keyword_report(spark, folder), [("seek.example", "tent", 0)])
+
+    monkeypatch.setattr(automated_traffic, "fits_one_task", lambda rows: False)
+    assert_same_rows(automated_traffic.human_keyword_report(spark, folder), [("seek.example", "tent", 0)])

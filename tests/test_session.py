@@ -5,25 +5,25 @@ import pytest
 from keytrail.session import many_files, materialize, scratch_folder
 
 SHARED_FOLDER = "spark.checkpoint.dir"
+CORE_SETTINGS_ARE_FIXED = "spark.sql.legacy.setCommandRejectsSparkCoreConfs"
 
 
 def test_scratch_folders_are_new_and_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "work"), scratch_folder(spark, "work")
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     assert first != second and first.startswith(shared)
 
 
 def test_the_folder_that_the_session_names_is_used(spark, setting, tmp_path):
-    setting("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
-    spark.conf.set(SHARED_FOLDER, str(tmp_path))
-    try:
-        files = materialize(spark.range(3), "numbers").inputFiles()
-    finally:
-        spark.conf.unset(SHARED_FOLDER)
+    setting(CORE_SETTINGS_ARE_FIXED, "false")
+    setting(SHARED_FOLDER, str(tmp_path))
+    files = materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(str(tmp_path) in file for file in files)
 
 
-def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
+def test_a_cluster_must_name_its_shared_folder(spark, setting, monkeypatch):
+    setting(CORE_SETTINGS_ARE_FIXED, "false")
+    setting(SHARED_FOLDER, None)
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER):

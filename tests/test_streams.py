@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from keytrail.plans import credit_ledger
 from keytrail.sinks.store import Store
 from keytrail.streaming import purchases, traffic
 from keytrail.streaming.base import SearchStream
@@ -50,6 +51,13 @@ def test_weeks_out_of_order_with_stops(feed, odd_dir, name):
     assert_same_rows(feed(JOBS[name], late + middle[1::2]), defined(name, odd_dir))
 
 
+def test_credit_stays_right_when_visitors_are_too_many_to_broadcast(feed, odd_dir, monkeypatch):
+    monkeypatch.setattr(credit_ledger, "fits_one_task", lambda rows: False)
+    hits = odd_hits()
+    feed(purchases.LastTouchStream, hits[10:])
+    assert_same_rows(feed(purchases.LastTouchStream, hits[:10]), defined("stream_last_touch", odd_dir))
+
+
 def test_late_hits_take_credit_away(feed):
     def credit(*hits):
         return dict(feed(purchases.LastTouchStream, hits).select("order_value", "search_keyword").collect())
