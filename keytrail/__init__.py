@@ -1,3 +1,10 @@
 """Search-keyword revenue attribution for web hit logs, on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Tasks carry the functions they call, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -26,6 +26,7 @@ SETTINGS = {
 TASK_ROWS_SETTING = "spark.keytrail.taskRows"
 _DEFAULT_TASK_ROWS = 80_000
 _STORED_BYTES_PER_ROW = 100
+_UNKNOWN_SIZE = 2**63 - 1
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -71,11 +72,17 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
 
 
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether all that ``rows`` are computed from is so small that skew cannot matter. This runs no job."""
+def source_bytes(rows: DataFrame) -> int | None:
+    """The stored size of all that ``rows`` are computed from; None if Spark does not know it. This runs no job."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
-    return size <= task_rows(rows.sparkSession) * _STORED_BYTES_PER_ROW
+    return size if size < _UNKNOWN_SIZE else None
+
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether all that ``rows`` are computed from is so small that skew cannot matter. This runs no job."""
+    size = source_bytes(rows)
+    return size is not None and size <= task_rows(rows.sparkSession) * _STORED_BYTES_PER_ROW
 
 
 @contextmanager
