@@ -3,9 +3,15 @@
 import uuid
 from collections.abc import Sequence
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+def task_file_system(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path with which a Python task reaches an absolute, percent-encoded address."""
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 class Location:
     """A file or folder."""
 
