@@ -10,13 +10,14 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from keytrail.llm import bundles
@@ -27,13 +28,15 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 # The tokenizer goes to every executor, so its size is checked.
 LARGEST_TOKENIZER = 64 << 20
 
-# A word with the white space before it. No token reaches from one such word into the next, and the tokenizer's
-# own splitting looks no further, so a word has the same ids wherever it stands.
-_WORD = r"(?U)\s*+\S++|\s++"
+# A word with the white space before it, up to the next white space or to a stop or comma after a Latin letter.
+# No token reaches across such a place, and the tokenizer's own splitting does not look beyond it, so a word has
+# the same ids wherever it stands. This holds whichever Unicode version the tokenizer has.
+_WORD = r"(?U)\s*+(?:[^\s.,]++(?<=[A-Za-zÀ-ÖØ-öø-ÿ])|\S++)|\s++"
 
 # Bytes that a byte-level vocabulary writes as themselves. The others become the characters from U+0100 on.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
+_DECODED = pa.schema({"doc_id": pa.int64(), "tokens": pa.binary(), "text": pa.string()})
 _BUNDLE_BYTES = 8 << 20
 _ENCODED_AT_ONCE = 64 << 10
 
@@ -75,7 +78,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null or empty text has no ids. No special tokens are added, but one that is written in a text gets its id.
     """
     n_buckets = bundles.bucket_count(docs)
-    definition = docs.sparkSession.sparkContext.broadcast(vocabulary.definition)
+    tokenizer = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_str(vocabulary.definition))
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,7 +86,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 yield from _word_parcels(batch[row : row + 1], n_buckets).to_batches()
 
     def encode_bucket(parcels: pa.Table) -> pa.Table:
-        return _encode_distinct(parcels, Tokenizer.from_str(definition.value))
+        return _encode_distinct(parcels, tokenizer.value)
 
     split = bundles.bundle(docs, F.regexp_extract_all("text", F.lit(_WORD), 0), _pack_words, _BUNDLE_BYTES)
     words = split.mapInArrow(list_words, bundles.PARCELS)
@@ -97,14 +100,17 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     ``tokens`` are the ids as little-endian unsigned 32-bit integers, the form in which training reads them. Null
     lists count as empty, null ids are left out, unknown ids add no text, and bytes that are not UTF-8 become U+FFFD.
     """
-    tokens = encoded.select(F.col("doc_id").cast("long"), F.posexplode_outer("ids").alias("position", "id"))
-    pieces = tokens.join(F.broadcast(vocabulary.pieces(encoded.sparkSession)), "id", "left")
-    in_order = pieces.select("doc_id", "position", F.col("id").cast("int"), "piece")
-    return in_order.mapInArrow(_join_pieces, "doc_id long, tokens binary, text string")
+    # Each column of a row per token is dear. So a text opens with a row without an id, whose piece is the doc_id.
+    ids = F.concat(F.array(F.lit(None)), F.coalesce(F.col("ids").cast("array<int>"), F.array()))
+    tokens = encoded.select(F.col("doc_id").cast("long"), F.posexplode(ids).alias("position", "id"))
+    known = F.broadcast(vocabulary.pieces(encoded.sparkSession))
+    pieces = tokens.where("position = 0 OR id IS NOT NULL").join(known, "id", "left")
+    in_order = pieces.selectExpr("id", "if(position = 0, binary(string(doc_id)), piece) AS piece")
+    return in_order.mapInArrow(_join_pieces, from_arrow_schema(_DECODED))
 
 
 def _encodes_word_by_word(settings: dict) -> bool:
-    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
+    model, added, splitter = settings["model"], settings["added_tokens"], settings["pre_tokenizer"] or {}
     return (
         model["type"] == "BPE"
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
@@ -112,7 +118,7 @@ def _encodes_word_by_word(settings: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(token["rstrip"] or re.search(r"\s", token["content"]) for token in settings["added_tokens"])
+        and not any(token["rstrip"] or re.search(r"[\s.,]", token["content"]) for token in added)
     )
 
 
@@ -164,31 +170,28 @@ def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A broadcast join leaves rows in order, so a text's pieces follow each other, though maybe across batches."""
     pending = []
     for batch in batches:
-        starts = np.flatnonzero(_positions(batch) == 0)
-        if len(starts):
-            yield _texts(pa.concat_batches([*pending, batch[: starts[-1]]]))
-            pending, batch = [], batch[starts[-1] :]
+        if len(openings := _openings(batch)):
+            yield _texts(pa.concat_batches([*pending, batch[: openings[-1]]]))
+            pending, batch = [], batch[openings[-1] :]
         pending.append(batch)
     if pending:
         yield _texts(pa.concat_batches(pending))
 
 
 def _texts(pieces: pa.RecordBatch) -> pa.RecordBatch:
-    positions = _positions(pieces)
-    if np.any((np.diff(positions, prepend=-1) != 1) & (positions != 0)):
-        raise RuntimeError("The pieces of a text arrived out of order.")
-    bounds = np.append(np.flatnonzero(positions == 0), len(pieces))
     data, offsets = flatten(pieces["piece"])
-    texts = [text.decode(errors="replace") for text in unflatten(data, offsets[bounds]).to_pylist()]
-    ids = pieces["id"].drop_null().to_numpy().astype("<u4")
-    id_bounds = np.searchsorted(pc.indices_nonzero(pieces["id"].is_valid()).to_numpy().view(np.int64), bounds)
-    tokens = unflatten(ids.view(np.uint8), id_bounds * ids.itemsize).cast(pa.binary())
-    doc_ids = pieces["doc_id"].take(bounds[:-1])
-    return pa.record_batch({"doc_id": doc_ids, "tokens": tokens, "text": pa.array(texts, pa.string())})
-
-
-def _positions(pieces: pa.RecordBatch) -> np.ndarray:
-    return pieces["position"].fill_null(0).to_numpy()
+    ids = pieces["id"].fill_null(0).to_numpy().astype("<u4")
+    doc_ids, tokens, texts = [], [], []
+    for opening, end in pairwise([*_openings(pieces), len(pieces)]):
+        doc_id = data[offsets[opening] : offsets[opening + 1]].tobytes()
+        doc_ids.append(int(doc_id) if doc_id else None)
+        tokens.append(ids[opening + 1 : end].tobytes())
+        texts.append(data[offsets[opening + 1] : offsets[end]].tobytes().decode(errors="replace"))
+    return pa.record_batch([doc_ids, tokens, texts], schema=_DECODED)
+
+
+def _openings(pieces: pa.RecordBatch) -> np.ndarray:
+    return np.flatnonzero(pieces["id"].is_null().to_numpy(zero_copy_only=False))
 
 
 def _lengths(offsets: np.ndarray) -> np.ndarray:
