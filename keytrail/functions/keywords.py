@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from keytrail.functions import text
 from keytrail.schema import KEYWORD
 
 # What reports show as the keyword of a search whose referrer has none.
@@ -17,7 +18,7 @@ _WHITE_SPACE = (
 
 def clean(value: Column | str) -> Column:
     """A decoded parameter value as a keyword: in lower case, without white space around it."""
-    return F.btrim(F.lower(value), F.lit(_WHITE_SPACE))
+    return F.btrim(text.lower(value), F.lit(_WHITE_SPACE))
 
 
 def is_known(keyword: str = KEYWORD) -> Column:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from keytrail.functions.text import lower
+
 CATEGORY, NAME, QUANTITY, PRICE, EVENTS = range(5)
 
 # Stricter than a cast, which also takes 'NaN', 'Infinity' and '1.5f'.
@@ -70,7 +72,7 @@ def basket(product_list: Column | str) -> Column:
 
 def categories(product_list: Column | str) -> Column:
     """The categories that the list's products name, in lower case."""
-    return F.array_compact(F.transform(_lines(product_list), lambda line: F.lower(text(line, CATEGORY))))
+    return F.array_compact(F.transform(_lines(product_list), lambda line: lower(text(line, CATEGORY))))
 
 
 def _lines(product_list: Column | str) -> Column:

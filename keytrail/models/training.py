@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keytrail.functions import times
+from keytrail.functions.text import lower
 from keytrail.operators.credit import credit_searches
 from keytrail.operators.engines import ReferrerParser
 
@@ -47,7 +48,7 @@ def tagged(tag: str, values: Column) -> Column:
 
 def letter_runs(text: Column | str) -> Column:
     """The runs of two or more letters in a text, in lower case."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{2,}"), 0)
+    return F.regexp_extract_all(lower(text), F.lit(r"\p{L}{2,}"), 0)
 
 
 def standardized(rows: DataFrame, figures: list[Column]) -> list[Column]:

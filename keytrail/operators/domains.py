@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keytrail.functions.text import lower
 from keytrail.operators.columns import with_column_once
 
 # The published list has some 10,000 rules. A list longer than this is joined instead.
@@ -62,8 +63,9 @@ class SuffixRules:
 
     def __init__(self, rules: DataFrame, max_inline: int = MAX_INLINE_RULES) -> None:
         """``rules`` has the columns ``suffix_rule`` and ``is_private``; private rules are ignored."""
-        self._public = rules.where("NOT is_private").selectExpr(
-            "lower(regexp_replace(suffix_rule, '^!', '')) AS rule", "startswith(suffix_rule, '!') AS is_exception"
+        self._public = rules.where("NOT is_private").select(
+            lower(F.regexp_replace("suffix_rule", "^!", "")).alias("rule"),
+            F.col("suffix_rule").startswith("!").alias("is_exception"),
         )
         examples = self._public.limit(max_inline + 1).toArrow()
         fits = len(examples) <= max_inline
@@ -85,7 +87,7 @@ class SuffixRules:
         shapes = {f"_rule_{number}": shape for number, shape in enumerate(self._shapes)}
         rows = (
             with_column_once(rows, "_host", host)
-            .selectExpr("*", "lower(_host) AS _lower", f"{_label_count('_host')} AS _labels")
+            .withColumns({"_lower": lower("_host"), "_labels": F.expr(_label_count("_host"))})
             .select("*", *(shape.rule().alias(rule) for rule, shape in shapes.items()))
         )
         domain = F.when(F.isnull("_host"), None)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keytrail.functions import keywords, urls
+from keytrail.functions.text import lower
 from keytrail.operators.columns import with_column_once
 from keytrail.operators.domains import SuffixRules
 from keytrail.schema import ENGINE, KEYWORD
@@ -42,7 +43,7 @@ class SearchEngines:
     def lists(self, domain: str, ignore_case: bool = False) -> Column:
         """Whether the ``domain`` column holds one of the listed domains."""
         if ignore_case:
-            return F.lower(domain).isin([listed.lower() for listed in self.domains])
+            return lower(domain).isin([listed.lower() for listed in self.domains])
         return F.col(domain).isin(self.domains)
 
     def keyword_param(self) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keytrail.functions import events, keywords, times, urls
 from keytrail.functions.aggregates import count_as, sums
+from keytrail.functions.text import lower
 from keytrail.operators.credit import credit_touches, last_touch_attribution, outcomes
 from keytrail.operators.domains import SuffixRules
 from keytrail.operators.engines import ReferrerParser, SearchEngines
@@ -151,7 +152,7 @@ def with_channel(hits: DataFrame, suffixes: SuffixRules) -> DataFrame:
     """Add ``channel``: the referrer's domain, in lower case, if the hit comes from another site."""
     rows = hits
     for url, name in (("referrer", "_from"), ("page_url", "_to")):
-        rows = suffixes.with_domain(rows, F.when(may_come_from_outside(), F.lower(urls.host(url))), name)
+        rows = suffixes.with_domain(rows, F.when(may_come_from_outside(), lower(urls.host(url))), name)
     return rows.selectExpr(*hits.columns, "if(_from != '' AND _to != '' AND _from != _to, _from, NULL) AS channel")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from keytrail.functions import events, keywords, money, products, times, urls
 from keytrail.functions.aggregates import count_as, sums
 from keytrail.functions.digests import fingerprint
+from keytrail.functions.text import lower
 from keytrail.operators.credit import credit_purchases, credit_searches, credit_touches
 from keytrail.operators.engines import DEFAULT_PARAM, ReferrerParser, SearchEngines
 from keytrail.operators.order_lines import order_lines
@@ -109,7 +110,7 @@ def judge_matches(hits: DataFrame, parser: ReferrerParser) -> DataFrame:
     is_search, is_listed = F.col("is_search"), parser.lists("domain", ignore_case=True)
     verdict = F.when(~is_search, "missed").when(is_listed, "listed").when(parser.matches("host"), "host_match")
     return (
-        parser.suffixes.with_domain(hosts, F.lower("host"), "domain")
+        parser.suffixes.with_domain(hosts, lower("host"), "domain")
         .where(is_search | is_listed)
         .groupBy(verdict.otherwise("elsewhere").alias("verdict"), "domain")
         .agg(*sums("hits", "revenue"))

@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keytrail import schema
 from keytrail.operators.domains import SuffixRules
 from keytrail.operators.engines import ReferrerParser, SearchEngines
-
-# The engine list is configuration: it becomes one pattern that every hit is tested against.
-MAX_ENGINES = 1_000
+from keytrail.paths import Location
 
 # The date as of which the stored log is reported unless another is given: the day after it ends.
 STORED_LOG_RUN_DATE = date(2024, 3, 18)
@@ -40,11 +38,8 @@ class Tables:
 
     @cached_property
     def engines(self) -> SearchEngines:
-        """The listed search engines."""
-        listed = self._read("search_engines", schema.SEARCH_ENGINES).take(MAX_ENGINES + 1)
-        if len(listed) > MAX_ENGINES:
-            raise ValueError(f"search_engines lists more than {MAX_ENGINES} engines.")
-        return SearchEngines(dict(listed))
+        """The listed search engines. They are configuration, and become one pattern that hits are tested against."""
+        return SearchEngines(dict(self._read("search_engines", schema.SEARCH_ENGINES).collect()))
 
     @cached_property
     def suffixes(self) -> SuffixRules:
@@ -56,5 +51,9 @@ class Tables:
         """The listed engines with the suffix rules."""
         return ReferrerParser(self.engines.params, self.suffixes)
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds a table of this name."""
+        return Location(self._spark, f"{self._folder}/{name}.parquet").exists()
+
     def _read(self, name: str, columns: str) -> DataFrame:
         return self._spark.read.schema(columns).parquet(f"{self._folder}/{name}.parquet")

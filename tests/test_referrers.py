@@ -9,6 +9,7 @@ from keytrail import schema
 from keytrail.operators.domains import SuffixRules
 from keytrail.operators.engines import DEFAULT_ENGINES, ReferrerParser, SearchEngines
 from keytrail.sources.suffix_list import read_suffix_list
+from keytrail.sources.tables import Tables
 from tests import samples
 
 DOMAINS = {
@@ -92,3 +93,26 @@ def test_default_engines_with_the_published_suffix_list(spark):
     parser = ReferrerParser(DEFAULT_ENGINES, SuffixRules(read_suffix_list(spark)))
     rows = parser.searches(spark.createDataFrame([(url,) for url in cases], "referrer string"))
     assert {url: tuple(parsed) for url, *parsed in rows.collect()} == cases
+
+
+@pytest.fixture
+def turkish(spark):
+    locale = spark._jvm.java.util.Locale
+    before = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag("tr-TR"))
+    yield
+    locale.setDefault(before)
+
+
+def test_lower_case_does_not_follow_the_locale(spark, turkish):
+    rules = SuffixRules(spark.createDataFrame([("île.fi", False), ("ÉIRE", False)], schema.SUFFIX_RULES))
+    urls = [("//seek.ÎLE.FI/?q=IRIS+%C3%89",), ("//seek.éire/?q=%C4%B0",)]
+    rows = ReferrerParser({}, rules).with_keyword(spark.createDataFrame(urls, "referrer string"))
+    assert [row[1:] for row in rows.collect()] == [("seek.ÎLE.FI", "iris é"), ("seek.éire", "i̇")]
+
+
+def test_thousands_of_engines(spark, tmp_path):
+    listed = [(f"engine{number}.example", f"p{number % 3}") for number in range(1500)]
+    spark.createDataFrame(listed, schema.SEARCH_ENGINES).write.parquet(f"{tmp_path}/search_engines.parquet")
+    rows = spark.createDataFrame([("//engine1499.example",), ("//engine1500.example",)], "referrer string")
+    assert [row[0] for row in rows.select(Tables(spark, str(tmp_path)).engines.matches("referrer")).collect()] == [1, 0]
