@@ -78,7 +78,8 @@ def maturity_curves(searches: DataFrame, as_of: date, days: int = MATURITY_DAYS)
     """How each engine's conversion rate grows in the days after a search, which says when figures are final.
 
     Young searches have not had their chance yet. So the ``orders`` on each of the ``days_after`` are set
-    against only those ``searches`` for which that day lies before ``as_of``, and the rates are added up.
+    against only those ``searches`` that have not converted before, and for which that day lies before ``as_of``.
+    The rate is the Kaplan-Meier estimate from these: one minus the chance of outlasting every day so far.
     """
     searched_on = times.hit_day()
     lags = (
@@ -92,10 +93,10 @@ def maturity_curves(searches: DataFrame, as_of: date, days: int = MATURITY_DAYS)
     )
     so_far = Window.partitionBy(ENGINE).orderBy("days_after")
     return (
-        lags.withColumn("days_after", F.explode(F.sequence(F.lit(0), "days_seen")))
+        lags.withColumn("days_after", F.explode(F.sequence(F.lit(0), F.least("days_seen", "lag"))))
         .groupBy(ENGINE, "days_after")
         .agg(*sums("searches"), F.expr("sum(if(lag = days_after, searches, 0)) AS orders"))
-        .withColumn("conversion_rate", F.sum(F.col("orders") / F.col("searches")).over(so_far))
+        .withColumn("conversion_rate", 1 - F.product(1 - F.col("orders") / F.col("searches")).over(so_far))
     )
 
 

@@ -1,5 +1,6 @@
 """The budget reports on small stories."""
 
+import random
 from datetime import date
 
 from keytrail.functions.times import DAY, HOUR
@@ -34,4 +35,20 @@ def test_young_searches_do_not_dilute_later_days(spark, parser):
     hits = [search(0, "old", "a"), purchase(DAY, 1, "a"), search(0, "old", "b")]
     hits += [search(DAY, "young", "c"), purchase(DAY, 1, "c"), search(DAY, "young", "d"), purchase(2 * DAY, 1, "d")]
     curve = bidding.maturity_curves(credit_searches(frame(spark, hits), parser), as_of=date(2024, 3, 3))
-    assert_same_rows(curve.drop(ENGINE), [(0, 4, 1, 0.25), (1, 2, 1, 0.75)])
+    assert_same_rows(curve.drop(ENGINE), [(0, 4, 1, 0.25), (1, 2, 1, 1 - 0.75 * 0.5)])
+
+
+def test_a_converted_search_leaves_the_count_so_rates_end_at_one(spark, parser):
+    hits = [search(0, "old", "a"), purchase(DAY, 1, "a"), search(DAY, "young", "b"), purchase(DAY, 1, "b")]
+    curve = bidding.maturity_curves(credit_searches(frame(spark, hits), parser), as_of=date(2024, 3, 3))
+    assert_same_rows(curve.drop(ENGINE), [(0, 2, 1, 0.5), (1, 1, 1, 1.0)])
+
+
+def test_rates_of_a_random_log_rise_from_zero_to_one_at_most(spark, parser):
+    draw, hits = random.Random(0), []
+    for ip in map(str, range(300)):
+        day = draw.randrange(10)
+        hits += [search(day * DAY, "k", ip), purchase(draw.randrange(day, 10) * DAY, 1, ip)]
+    curve = bidding.maturity_curves(credit_searches(frame(spark, hits), parser), as_of=date(2024, 3, 11))
+    rates = [row.conversion_rate for row in curve.orderBy("days_after").collect()]
+    assert len(rates) > 5 and [0, *rates, 1] == sorted([0, *rates, 1])
