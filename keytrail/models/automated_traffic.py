@@ -28,7 +28,7 @@ from keytrail.sources.tables import Tables
 DECLARED_ROBOT = r"(?i)bot\b|crawl|spider|scrape|headless"
 
 # Figures of a visitor that are higher for a program than for a person.
-SIGNS = ("hits_per_browser", "hits_per_minute", "peak_minute", "searches_per_deed")
+SIGNS = ("hits_per_browser", "hits_per_minute", "mean_peak_minute", "searches_per_deed")
 
 # A sign this many standard deviations above the mean, on a log scale, scores one half.
 _OUTLIER_DEVIATIONS = 7.0
@@ -56,7 +56,7 @@ def visitor_behaviour(hits: DataFrame, engines: SearchEngines) -> DataFrame:
         *sums("hits", "searches", "orders"),
         F.avg("hits").alias("hits_per_browser"),
         F.zeroifnull(F.sum("timed") / (F.sum("minutes") + 1)).alias("hits_per_minute"),
-        F.zeroifnull(F.avg("peak")).alias("peak_minute"),
+        F.zeroifnull(F.avg("peak")).alias("mean_peak_minute"),
         (F.sum("searches") / (F.sum("deeds") + 1)).alias("searches_per_deed"),
         (declared * 2 > F.sum("hits")).alias("declared_robot"),
     )

@@ -15,12 +15,13 @@ from keytrail.models.training import timed_searches
 from keytrail.operators.credit import outcomes
 from keytrail.operators.engines import ReferrerParser
 from keytrail.schema import ENGINE
+from keytrail.session import materialize
 from keytrail.sources.tables import Tables
 
 # The first day of the stored log's last week.
 STORED_LOG_LAST_WEEK = date(2024, 3, 11)
 
-HISTORY_DAYS = 28
+# Every past day counts toward the level of orders, with a weight that halves this often.
 _HALF_LIFE_DAYS = 10
 
 # A weekday's effect is worked out as if it had also had this many orders at the ordinary rate.
@@ -29,22 +30,24 @@ _ASSUMED_ORDERS = 200
 
 def forecast_revenue(hits: DataFrame, parser: ReferrerParser, start: date, days: int = 7) -> DataFrame:
     """Forecast ``days`` days from ``start`` out of the hits before it, beside the actual revenue."""
-    daily = (
+    daily = materialize(
         timed_searches(hits, parser, start)
         .where(F.col("credited") & parser.lists(ENGINE))
         .groupBy(ENGINE, times.hit_day("purchase_time").alias("day"))
-        .agg(*outcomes())
+        .agg(*outcomes()),
+        "days",
     )
-    first_day, last_day = start - timedelta(HISTORY_DAYS), start + timedelta(days - 1)
+    first_days = daily.groupBy(ENGINE).agg(F.min("day").alias("first_day"))
+    all_days = F.sequence(F.least("first_day", F.lit(start)), F.lit(start + timedelta(days - 1)))
     calendar = (
         hits.sparkSession.range(1)
         .select(F.explode(F.lit(parser.domains).cast("array<string>")).alias(ENGINE))
-        .withColumn("day", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
+        .join(first_days, ENGINE, "left")
+        .select(ENGINE, F.explode(all_days).alias("day"))
     )
 
-    # From here on there is one row per listed engine and day. Days before an engine's first order do not count.
+    # From here on there is one row per listed engine, for each day since its first order.
     day, engine, weekday = F.col("day"), Window.partitionBy(ENGINE), Window.partitionBy(F.weekday("day"))
-    is_history = (day < start) & (day >= F.min(F.when(F.col("orders") > 0, day)).over(engine))
     past, effect = F.col("past_orders"), F.col("weekday_effect")
     weight = F.when(past.isNotNull(), F.pow(0.5, F.datediff(F.lit(start), day) / _HALF_LIFE_DAYS))
     on_weekday, usual_for_weekday = (F.sum(name).over(weekday) + _ASSUMED_ORDERS for name in ("past_orders", "usual"))
@@ -53,7 +56,7 @@ def forecast_revenue(hits: DataFrame, parser: ReferrerParser, start: date, days:
     return (
         calendar.join(daily, [ENGINE, "day"], "left")
         .fillna(0)
-        .withColumn("past_orders", F.when(is_history, F.col("orders")))
+        .withColumn("past_orders", F.when(day < start, F.col("orders")))
         .withColumn("usual", F.when(past.isNotNull(), F.avg(past).over(engine)))
         .withColumn("weekday_effect", on_weekday / usual_for_weekday)
         .withColumn("forecast_revenue", F.greatest(level * effect * order_value, F.lit(0.0)))

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from keytrail.functions import keywords, times
 from keytrail.models.training import STORED_LOG_CUTOFF, letter_runs, tagged
+from keytrail.operators.sequences import SLICE, salted
 from keytrail.schema import KEYWORD
-from keytrail.session import materialize, scratch_folder
+from keytrail.session import materialize, scratch_folder, shuffle_tasks
 from keytrail.sources.tables import Tables
 
 _MODEL_SCHEMA = "clue string, guessed_keyword string, confidence double"
@@ -40,17 +41,19 @@ def train_hidden_keywords(searches: DataFrame, path: str) -> None:
 def guess_keywords(searches: DataFrame, path: str) -> DataFrame:
     """Add a ``guessed_keyword`` by the model saved at ``path``. Only ``pagename`` is looked at."""
     model = searches.sparkSession.read.schema(_MODEL_SCHEMA).parquet(path)
-    surest = F.max(F.struct((F.col("clue") != "").alias("is_specific"), "confidence", "guessed_keyword"))
-    guesses = materialize(
-        searches.select("pagename")
-        .distinct()
-        .withColumn("clue", F.explode(_clues()))
+    surest = F.max(F.struct("confidence", "guessed_keyword"))["guessed_keyword"]
+    rows = salted(searches, *searches.columns, slices=shuffle_tasks(searches.sparkSession))
+    pages = materialize(rows.groupBy("pagename").agg(F.collect_set(SLICE).alias("slices")), "pages")
+    guesses = (
+        pages.select("pagename", F.explode(F.array_remove(_clues(), "")).alias("clue"))
         .join(model, "clue")
-        .groupBy(F.col("pagename").alias("page"))
-        .agg(surest["guessed_keyword"].alias("guessed_keyword")),
-        "guesses",
+        .groupBy("pagename")
+        .agg(surest.alias("by_page"))
+        .join(pages, "pagename")
+        .select("pagename", F.explode("slices").alias(SLICE), "by_page")
     )
-    return searches.join(guesses, F.col("pagename").eqNullSafe(F.col("page")), "left").drop("page")
+    guess = F.coalesce("by_page", model.where("clue = ''").select("guessed_keyword").scalar())
+    return rows.join(guesses, ["pagename", SLICE], "left").select(*searches.columns, guess.alias("guessed_keyword"))
 
 
 def hidden_keyword_model(spark: SparkSession, data_dir: str, cutoff: date = STORED_LOG_CUTOFF) -> DataFrame:

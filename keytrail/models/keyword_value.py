@@ -1,9 +1,10 @@
 """The revenue to expect from one more search of a keyword, be it rare or unseen."""
 
 from datetime import date
-from math import expm1
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,35 +16,41 @@ from keytrail.schema import ENGINE, KEYWORD
 from keytrail.session import materialize, scratch_folder
 from keytrail.sources.tables import Tables
 
-# A word needs about this many searches to get half of the effect that it seems to have.
-_PRIOR = 50.0
-
-# An order this many standard deviations above the mean, on a log scale, says no more than one at that limit.
-_OUTLIER_DEVIATIONS = 2.0
+# A word needs about this many orders to get half of the effect that it seems to have.
+_PRIOR = 10.0
 
 
 def train_keyword_value(searches: DataFrame, path: str) -> None:
-    """Regress the ``revenue`` of ``searches`` on their engine and words, and save the model at ``path``.
+    """Learn the ``revenue`` of ``searches`` from their engine and words, and save the model at ``path``.
 
-    What huge orders bring beyond a limit is spread over all keywords in proportion. That keeps the
-    mean, and keeps one bulk buyer from setting a word's price.
+    One regression gives the chance of earning anything, and one the logarithm of what is earned, on which scale a
+    bulk buyer cannot set a word's price. A last factor makes their product add up to all revenue.
     """
-    earned = F.greatest("revenue", F.lit(0.0))
-    size = F.when(earned > 0, F.log1p(earned))
-    log_limit, total = searches.agg(F.avg(size) + _OUTLIER_DEVIATIONS * F.stddev_pop(size), F.sum("revenue")).first()
-    capped = F.least(earned, F.lit(expm1(log_limit or 0.0)))
-    by_keyword = searches.groupBy(ENGINE, KEYWORD).agg(F.sum(capped).alias("capped"), count_as("weight"))
-    by_keyword = materialize(by_keyword, "keywords")
-    (capped_total,) = by_keyword.agg(F.sum("capped")).first()
-    label = F.col("capped") / F.col("weight") * (max(total, 0.0) / capped_total if capped_total else 0.0)
-    examples = by_keyword.select(_tokens().alias("tokens"), label.alias("label"), "weight")
-    fit_on_tokens(LinearRegression(solver="l-bfgs"), examples, _PRIOR).save(path)
+    is_earning = F.col("revenue") > 0
+    by_keyword = materialize(
+        searches.groupBy(ENGINE, KEYWORD)
+        .agg(
+            count_as("searches"),
+            F.count_if(is_earning).alias("orders"),
+            F.avg(F.when(is_earning, F.log("revenue"))).alias("log_value"),
+            F.sum("revenue").alias("revenue"),
+        )
+        .withColumn("tokens", _tokens()),
+        "keywords",
+    )
+    outcomes = by_keyword.selectExpr("tokens", "stack(2, 1D, orders, 0D, searches - orders) AS (label, weight)")
+    fit_on_tokens(LogisticRegression(), outcomes.where("weight > 0"), _PRIOR).save(f"{path}/chance")
+    sizes = by_keyword.where("orders > 0").selectExpr("tokens", "log_value AS label", "orders AS weight")
+    fit_on_tokens(LinearRegression(solver="l-bfgs"), sizes, _PRIOR).save(f"{path}/log_value")
+    factor = "greatest(try_divide(sum(revenue), sum(searches * worth)), 0D) AS factor"
+    _with_worth(by_keyword, path).selectExpr(factor).write.parquet(f"{path}/factor")
 
 
 def score_keyword_value(rows: DataFrame, path: str) -> DataFrame:
     """Add the ``expected_value`` of each row's engine and keyword by the model saved at ``path``."""
-    scored = PipelineModel.load(path).transform(rows.withColumn("tokens", _tokens()))
-    return scored.select(*rows.columns, F.greatest("prediction", F.lit(0.0)).alias("expected_value"))
+    (factor,) = rows.sparkSession.read.parquet(f"{path}/factor").first()
+    scored = _with_worth(rows.withColumn("tokens", _tokens()), path)
+    return scored.select(*rows.columns, (F.col("worth") * factor).alias("expected_value"))
 
 
 def keyword_value_model(spark: SparkSession, data_dir: str, cutoff: date = STORED_LOG_CUTOFF) -> DataFrame:
@@ -57,5 +64,12 @@ def keyword_value_model(spark: SparkSession, data_dir: str, cutoff: date = STORE
     return score_keyword_value(later.agg(count_as("searches"), F.sum("revenue").alias("revenue")), path)
 
 
+def _with_worth(rows: DataFrame, path: str) -> DataFrame:
+    chances = PipelineModel.load(f"{path}/chance").transform(rows)
+    chances = chances.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("chance"))
+    sizes = PipelineModel.load(f"{path}/log_value").transform(chances)
+    return sizes.withColumn("worth", F.col("chance") * F.exp("prediction"))
+
+
 def _tokens() -> Column:
     return F.concat(tagged("engine", F.array(ENGINE)), tagged("word", keywords.words()))

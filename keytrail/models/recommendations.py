@@ -1,8 +1,12 @@
 """Which products to show to visitors who arrive with a keyword.
 
 Most keywords have sold once or twice, which is too little to go by. So a keyword belongs to several
-audiences: its own, one for each of its words, and that of all buyers. Each audience puts forward its
-bestsellers, and a product's score adds up its smoothed share of those audiences' orders.
+audiences: its own, one for each of its words, and that of all buyers. A product's score adds up its
+smoothed share of the orders of all those audiences.
+
+The best products are exact, but not every product is scored for every keyword. The audiences' bestsellers show
+a score that the last place reaches at least. Any other product must then have a certain share in one of the
+keyword's audiences to stand a chance, and only those that have it are looked up.
 """
 
 from datetime import date
@@ -18,34 +22,45 @@ from keytrail.schema import KEYWORD
 from keytrail.session import materialize, scratch_folder, write_table
 from keytrail.sources.tables import Tables
 
-_BESTSELLERS = 20
-
 # Shares are worked out as if an audience had this many more orders, of other products.
 _ASSUMED_ORDERS = 10
 
+# Scores that agree in this many decimals are tied, and go by product name.
+_DIGITS = 9
+
 
 def recommend_products(credited_searches: DataFrame, count: int = 5) -> DataFrame:
     """The ``count`` best products for each known keyword that has sold something in ``credit_searches``."""
     basket = products.basket("purchase_product_list").alias("basket")
     cases = materialize(credited_searches.where(keywords.is_known()).select(KEYWORD, basket), "baskets")
-    members = cases.where(F.size("basket") > 0).withColumn("audience", F.explode(_audiences()))
+    cases = cases.where(F.size("basket") > 0)
+    of_all_orders = (F.count("*") / (cases.count() + _ASSUMED_ORDERS)).alias("overall")
+    overall = cases.select(F.explode("basket").alias("product_name")).groupBy("product_name").agg(of_all_orders)
+    overall = materialize(overall, "shares")
+    members = cases.withColumn("audience", F.explode(_audiences()))
+    shares = materialize(_shares(members).join(overall, "product_name"), "shares")
+    audiences = materialize(members.select(KEYWORD, "audience").distinct(), "audiences")
 
-    sales = members.withColumn("product_name", F.explode("basket")).groupBy("audience", "product_name").count()
-    bestsellers = materialize(
-        leaders(sales, max(count, _BESTSELLERS), (F.desc("count"), "product_name"), per=("audience",))
-        .join(members.groupBy("audience").agg(count_as("orders")), "audience")
-        .select("audience", "product_name", (F.col("count") / (F.col("orders") + _ASSUMED_ORDERS)).alias("share")),
-        "bestsellers",
-    )
-    scores = (
-        members.select(KEYWORD, "audience")
+    # Among products that none of a keyword's audiences bought, only the favourites of all buyers can win a place.
+    favourites = overall.orderBy(F.desc("overall"), "product_name").limit(count)
+    listed = favourites.agg(F.collect_list(F.struct("product_name", "overall"))).scalar()
+    fallbacks = audiences.select(KEYWORD).distinct().withColumn("listed", listed).select(KEYWORD, F.inline("listed"))
+
+    bestsellers = leaders(shares, count, (F.desc("share"), "product_name"), per=("audience",))
+    at_least = _best(audiences.join(bestsellers, "audience").unionByName(fallbacks, allowMissingColumns=True), count)
+    lacking = F.min("score") - 10**-_DIGITS - favourites.agg(F.min("overall")).scalar()
+    needs = at_least.groupBy(KEYWORD).agg((lacking / F.size(_audiences())).alias("needed"))
+    contenders = (
+        needs.withColumn("audience", F.explode(_audiences()))
+        .withColumn("level", F.explode(F.sequence(F.lit(0), _level(F.col("needed")))))
+        .join(shares.withColumn("level", _level(F.col("share"))), ["audience", "level"])
+        .where("share >= needed")
+        .select(fallbacks.columns)
+        .union(fallbacks)
         .distinct()
-        .join(bestsellers, "audience")
-        .groupBy(KEYWORD, "product_name")
-        .agg(F.round(F.sum("share"), 9).alias("score"))
     )
-    best = leaders(scores, count, (F.desc("score"), "product_name"), per=(KEYWORD,))
-    return best.select(KEYWORD, "place", "product_name", "score")
+    scored = contenders.withColumn("audience", F.explode(_audiences()))
+    return _best(scored.join(shares.drop("overall"), ["audience", "product_name"], "left"), count)
 
 
 def keyword_product_recommendations(
@@ -58,4 +73,23 @@ def keyword_product_recommendations(
 
 
 def _audiences() -> Column:
-    return F.concat(F.array(F.lit("everyone")), tagged("keyword", F.array(KEYWORD)), tagged("word", keywords.words()))
+    return F.concat(tagged("keyword", F.array(KEYWORD)), tagged("word", keywords.words()))
+
+
+def _shares(members: DataFrame) -> DataFrame:
+    sales = members.withColumn("product_name", F.explode("basket")).groupBy("audience", "product_name").count()
+    share = (F.col("count") / (F.col("orders") + _ASSUMED_ORDERS)).alias("share")
+    orders = members.groupBy("audience").agg(count_as("orders"))
+    return sales.join(orders, "audience").select("audience", "product_name", share)
+
+
+def _level(share: Column) -> Column:
+    """How often 1 can be halved without falling below a share. Equal levels make a join of what is a comparison."""
+    return F.floor(-F.log2(F.greatest(share, F.lit(2.0**-50)))).cast("int")
+
+
+def _best(offers: DataFrame, count: int) -> DataFrame:
+    score = F.round(F.max("overall") + F.zeroifnull(F.sum("share")), _DIGITS).alias("score")
+    scores = offers.groupBy(KEYWORD, "product_name").agg(score)
+    best = leaders(scores, count, (F.desc("score"), "product_name"), per=(KEYWORD,))
+    return best.select(KEYWORD, "place", "product_name", "score")

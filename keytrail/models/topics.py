@@ -2,12 +2,15 @@
 
 A keyword is described by its own words, the titles of the pages on which its searchers land, and the
 categories of the products that they see there and buy. Keywords are clustered by these descriptions,
-so a misspelling joins the topic of the word that was meant.
+so a misspelling joins the topic of the word that was meant. A term weighs as much as the share of the
+keyword's searches that have it, and a bought category as much as its share of the keyword's orders.
 """
 
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from keytrail.functions import keywords, money, products
 from keytrail.functions.aggregates import count_as, sums
@@ -21,8 +24,6 @@ from keytrail.sources.tables import Tables
 
 TOPICS = 24
 
-# A term describes a keyword with a strength from 0 to this, by how often it comes up per search.
-_STRENGTH = 3
 _HASHED_FEATURES = 1 << 12
 _NAMES_SHOWN = 3
 
@@ -30,28 +31,29 @@ _NAMES_SHOWN = 3
 def assign_topics(hits: DataFrame, parser: ReferrerParser, topics: int = TOPICS, seed: int = 0) -> DataFrame:
     """Each known keyword with its totals, describing ``terms`` and ``topic``."""
     searches = credit_searches(hits, parser, ties=("pagename",))
-    seen, bought = products.categories("product_list"), products.categories("purchase_product_list")
-    sources = (keywords.words(), letter_runs("pagename"), seen, bought)
-    terms = F.concat(*(F.coalesce(F.array_distinct(source), F.array()) for source in sources))
-    known = searches.where(keywords.is_known()).select(KEYWORD, "credited", "revenue", terms.alias("terms"))
-    known = materialize(known, "searches")
+    sources = (keywords.words(), letter_runs("pagename"), products.categories("product_list"))
+    seen, bought = F.concat(*map(_distinct, sources)), _distinct(products.categories("purchase_product_list"))
+    known = searches.where(keywords.is_known()).withColumns({"seen": seen, "bought": bought})
+    known = materialize(known.select(KEYWORD, "credited", "revenue", "seen", "bought"), "searches")
 
+    # Terms that hash alike are one feature under the weightier's name, which bounds a keyword's list.
     totals = known.groupBy(KEYWORD).agg(count_as("searches"), *outcomes())
-    strength = F.round(_STRENGTH * F.col("count") / F.col("searches")).cast("int")
     described = materialize(
-        known.select(KEYWORD, F.explode("terms").alias("term"))
+        known.selectExpr(KEYWORD, "size(seen) AS n_seen", "posexplode(concat(seen, bought)) AS (place, term)")
         .groupBy(KEYWORD, "term")
-        .count()
+        .agg(F.expr("count_if(place < n_seen) AS seen"), F.expr("count_if(place >= n_seen) AS bought"))
         .join(totals, KEYWORD)
-        .where(strength > 0)
+        .withColumn("weight", F.expr("seen / searches + bought / greatest(orders, 1)"))
+        .groupBy(*totals.columns, F.pmod(F.hash("term"), F.lit(_HASHED_FEATURES)).alias("feature"))
+        .agg(F.max(F.struct("weight", "term"))["term"].alias("term"), *sums("weight"))
         .groupBy(*totals.columns)
-        .agg(F.sort_array(F.flatten(F.collect_list(F.array_repeat("term", strength)))).alias("terms"))
+        .agg(F.sort_array(F.collect_list(F.struct("feature", "term", "weight"))).alias("terms"))
         .sortWithinPartitions(KEYWORD),
         "keywords",
     )
-    counted = HashingTF(inputCol="terms", outputCol="counts", numFeatures=_HASHED_FEATURES).transform(described)
-    points = Normalizer(inputCol="counts", outputCol="features").transform(counted)
-    return with_clusters(points, "topic", topics, seed).drop("counts", "features")
+    weighed = described.withColumn("weights", _sparse_vector(F.col("terms.feature"), F.col("terms.weight")))
+    points = Normalizer(inputCol="weights", outputCol="features").transform(weighed)
+    return with_clusters(points, "topic", topics, seed).drop("weights", "features")
 
 
 def revenue_by_topic(assigned: DataFrame) -> DataFrame:
@@ -63,12 +65,11 @@ def revenue_by_topic(assigned: DataFrame) -> DataFrame:
         in_order = F.sort_array(F.collect_list(F.struct("place", name)))[name]
         return first.groupBy("topic").agg(F.concat_ws(", ", in_order).alias(title))
 
-    terms = assigned.select("topic", F.explode("terms").alias("term")).groupBy("topic", "term").count()
-    figures = assigned.groupBy("topic").agg(
-        count_as("keywords"), *sums("searches", "orders", "revenue")
-    )
+    weight = F.round(F.sum("weight"), 9).alias("weight")
+    terms = assigned.select("topic", F.inline("terms")).groupBy("topic", "term").agg(weight)
+    figures = assigned.groupBy("topic").agg(count_as("keywords"), *sums("searches", "orders", "revenue"))
     return (
-        names(terms, "term", "count", "label")
+        names(terms, "term", "weight", "label")
         .join(names(assigned, KEYWORD, "searches", "top_keywords"), "topic")
         .join(figures, "topic")
         .withColumn("revenue_share", money.share(F.col("revenue"), total(assigned, "revenue")))
@@ -79,3 +80,14 @@ def keyword_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored log's search traffic and revenue by learned topic."""
     tables = Tables(spark, data_dir)
     return revenue_by_topic(assign_topics(tables.hits, tables.parser))
+
+
+def _distinct(terms: Column) -> Column:
+    return F.coalesce(F.array_distinct(terms), F.array())
+
+
+def _sparse_vector(indices: Column, values: Column) -> Column:
+    """Spark has no function that makes a sparse vector, but it reads one from JSON."""
+    fields = {"type": F.lit(0), "size": F.lit(_HASHED_FEATURES), "indices": indices, "values": values}
+    vector = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT()))["vector"]

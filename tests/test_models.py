@@ -1,5 +1,6 @@
 """Models beat their plain baselines on days that they have not seen, and learn nothing from those days."""
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -8,10 +9,10 @@ import pytest
 from keytrail.functions import times
 from keytrail.models import automated_traffic, topics
 from keytrail.models.conversion import search_conversion_model
-from keytrail.models.forecast import STORED_LOG_LAST_WEEK, engine_revenue_forecast
+from keytrail.models.forecast import STORED_LOG_LAST_WEEK, engine_revenue_forecast, forecast_revenue
 from keytrail.models.hidden_keywords import hidden_keyword_model
-from keytrail.models.keyword_value import keyword_value_model
-from keytrail.models.recommendations import keyword_product_recommendations
+from keytrail.models.keyword_value import keyword_value_model, score_keyword_value, train_keyword_value
+from keytrail.models.recommendations import keyword_product_recommendations, recommend_products
 from keytrail.models.segments import FIGURES, visitor_segments
 from keytrail.models.training import STORED_LOG_CUTOFF
 from keytrail.schema import ENGINE, KEYWORD
@@ -72,6 +73,47 @@ def test_recommendations_beat_the_bestsellers(spark, shop, searches):
     assert right > 1.5 * sum(bool(basket & bestsellers) for basket in later.product_name)
 
 
+def test_recommendations_are_the_best_of_all_products(spark):
+    # The all-rounder sells less than twenty others with each word, yet most with all three together.
+    draw, colours = random.Random(0), ("red", "green", "blue")
+    orders = [(word, [f"{word} {n}" for n in range(20)]) for word in colours for _ in range(5)]
+    orders += [(word, ["all-rounder"]) for word in colours for _ in range(4)] + [("red green blue", ["own"])]
+    orders += [("popular", [f"popular {n}" for n in range(20)])] * 15
+    orders += [(" ".join(draw.sample("abcdefg", 2)), draw.sample("hijklmnopqrstuvwxyz", 2)) for _ in range(200)]
+
+    def score(keyword, product):
+        tests = [lambda _: True, keyword.__eq__, *(lambda other, w=w: w in other.split() for w in keyword.split())]
+        audiences = ([basket for other, basket in orders if belongs(other)] for belongs in tests)
+        return round(sum(sum(product in basket for basket in own) / (len(own) + 10) for own in audiences), 9)
+
+    products, expected = {product for _, basket in orders for product in basket}, []
+    for keyword in dict(orders):
+        best = sorted((-score(keyword, product), product) for product in products)[:5]
+        expected += [(keyword, place, product, -value) for place, (value, product) in enumerate(best, 1)]
+    assert ("red green blue", 1, "all-rounder") in [row[:3] for row in expected]
+    lists = [(keyword, ",".join(f"c;{product};1;1" for product in basket)) for keyword, basket in orders]
+    assert_same_rows(recommend_products(spark.createDataFrame(lists, [KEYWORD, "purchase_product_list"])), expected)
+
+
+def test_a_larger_order_always_raises_its_keywords_value(spark, tmp_path):
+    def values(largest):
+        sales = [("a", 10.0), ("b", 10.0), ("a", 0.0), ("b", 0.0)] * 20 + [("a", largest), ("b", 10.0)]
+        searches = spark.createDataFrame([("e", *sale) for sale in sales], [ENGINE, KEYWORD, "revenue"])
+        train_keyword_value(searches, f"{tmp_path}/{largest}")
+        scored = score_keyword_value(searches, f"{tmp_path}/{largest}").toPandas()
+        assert scored.expected_value.sum() == pytest.approx(scored.revenue.sum())
+        return scored.groupby(KEYWORD).expected_value.mean()
+
+    large, huge = values(1e4), values(1e6)
+    assert huge.a / huge.b > 1.05 * large.a / large.b > 1.05
+
+
+def test_credit_from_months_ago_still_gives_a_forecast(spark, parser):
+    hits = frame(spark, [search(-90 * times.DAY, "tent"), purchase(-90 * times.DAY, 50)])
+    week = forecast_revenue(hits, parser, STORED_LOG_LAST_WEEK).toPandas()
+    assert len(week) == 21 and set(week[week.forecast_revenue > 0][ENGINE]) == {"seek.example"}
+
+
 def test_forecast_is_no_worse_than_the_monthly_mean(spark, shop, searches):
     week = engine_revenue_forecast(spark, shop).toPandas()
     age = times.midnight(STORED_LOG_LAST_WEEK) - searches.purchase_second
@@ -138,6 +180,21 @@ def test_topics_follow_landing_pages(spark, parser):
     assert_same_rows(summary, [("rake, spade, spaed", 3, 8, 1), ("ketle, kettle, pan", 3, 0, 0)])
 
 
+def test_topics_follow_rare_purchases(spark, parser):
+    bought = {"aa": "Garden", "bb": "Garden", "cc": "Garden", "dd": "Kitchen", "ee": "Kitchen", "ff": "Kitchen"}
+    hits = [search(second, word, word) for word in bought for second in range(40)]
+    hits += [hit(99, word, "1", products=f"{aisle};x;1;5,{aisle} Sale;y;1;5") for word, aisle in bought.items()]
+    summary = topics.revenue_by_topic(topics.assign_topics(frame(spark, hits), parser, topics=2))
+    assert_same_rows(summary.select("top_keywords"), [("aa, bb, cc",), ("dd, ee, ff",)])
+
+
+def test_topics_share_out_every_known_search(spark, odd_dir):
+    known = defined("journey_searches", odd_dir).to_pandas().query("is_known")
+    found = topics.keyword_topics(spark, odd_dir).toPandas()
+    assert (found.searches.sum(), found.keywords.sum()) == (len(known), known[KEYWORD].nunique())
+    assert found.revenue.sum() == pytest.approx(known.revenue.sum())
+
+
 def test_robots_are_found_and_a_gateway_is_not(spark, tmp_path, monkeypatch):
     def person(number, ip):
         clicks = [hit(40 * click, ip, "12" if click == 2 else None) for click in range(1, 2 + number % 9)]
