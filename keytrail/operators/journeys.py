@@ -66,10 +66,9 @@ def latest_of_each_kind(hits: DataFrame, engines: SearchEngines) -> DataFrame:
         .withColumn("_is_last", F.row_number().over(heat) == 1)
         .where(is_last | is_search)
     )
-    if journeys.is_cut is not None:
-        # Only the winners of the slices meet to find the winner of the journey.
-        final = Window.partitionBy(*kind, F.when(~is_last, F.col(SLICE))).orderBy(F.desc(SLICE))
-        kept = kept.withColumn("_is_last", is_last & (F.row_number().over(final) == 1)).where(is_last | is_search)
+    # Only the winners of the slices meet to find the winner of the journey.
+    final = Window.partitionBy(*kind, F.when(~is_last, F.col(SLICE))).orderBy(F.desc(SLICE))
+    kept = journeys.stitch(kept, {"_is_last": is_last & (F.row_number().over(final) == 1)}).where(is_last | is_search)
 
     ranked = kept.withColumn("journey_num", F.when(is_last, F.col("journey_num")).otherwise(OVERTAKEN))
     return ranked.select(*kind, "is_purchase", "referrer", "product_list")

@@ -37,21 +37,31 @@ class Sequences:
     is_cut: Column | None
 
     @classmethod
-    def by_ranges(cls, rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> Self:
-        """Slice at sampled range bounds. This suits any distribution, at the cost of a shuffle.
+    def by_ranges(
+        cls, rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], is_cut: Column | None = None
+    ) -> Self:
+        """Slice all sequences, or those that ``is_cut`` selects, at sampled range bounds.
 
-        Even exact copies are spread, by the input partition they come from. The bounds differ from
-        one run to the next, so the sliced rows are written once and then read.
+        This suits any distribution, at the cost of a shuffle. Even exact copies are spread, by the input partition
+        they come from. The bounds differ from one run to the next, so the sliced rows are written once and then read.
         """
+        is_cut = F.lit(True) if is_cut is None else is_cut
         ranges = _RANGES_PER_TASK * shuffle_tasks(rows.sparkSession)
-        ranged = rows.withColumn(SLICE, F.spark_partition_id()).repartitionByRange(ranges, *key, *order, SLICE)
+        numbered = rows.where(is_cut).withColumn(SLICE, F.spark_partition_id())
+        ranged = numbered.repartitionByRange(ranges, *key, *order, SLICE)
         sliced = materialize(ranged.withColumn(SLICE, F.spark_partition_id()), "slices")
-        return cls(sliced, key, order, is_cut=F.lit(True))
+        return cls(sliced.unionByName(rows.where(~is_cut).withColumn(SLICE, F.lit(0))), key, order, is_cut)
 
     def with_rows(self, rows: DataFrame) -> Self:
         """The same sequences and slices, for ``rows`` that were derived from the present ones."""
         return replace(self, rows=rows)
 
+    def stitch(self, rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
+        """Replace some ``columns`` in the rows of cut sequences. All others are spared the shuffle that it takes."""
+        if self.is_cut is None:
+            return rows
+        return rows.where(~self.is_cut).unionByName(rows.where(self.is_cut).withColumns(columns))
+
     def with_neighbours(self, previous: Sequence[str] = (), following: Sequence[str] = ()) -> DataFrame:
         """Add ``previous_<name>`` and ``next_<name>`` columns, which are null at a sequence's ends."""
         wanted = {f"previous_{name}": F.lag(name) for name in previous}
@@ -71,7 +81,7 @@ class Sequences:
             name: F.when(closes if name.startswith("next_") else opens, neighbour.over(ends)).otherwise(F.col(name))
             for name, neighbour in wanted.items()
         }
-        return self.rows.withColumns(inside).withColumns(stitched).drop("_opens", "_closes")
+        return self.stitch(self.rows.withColumns(inside), stitched).drop("_opens", "_closes")
 
     def with_preceding(self, **measures: Measure) -> DataFrame:
         """Add each measure over the rows strictly before the current one; null if there are none."""

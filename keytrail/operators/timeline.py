@@ -67,14 +67,14 @@ def timeline(
     busy = {} if fits_one_task(marked) else _busy_addresses(marked)
     if not busy:
         return Sequences(kept.withColumn(SLICE, F.lit("")), visitor, order, is_cut=None)
+    address = F.xxhash64("ip")
+    is_cut = address.isin([each for addresses in busy.values() for each in addresses])
     if None in busy:
-        _log.info("Hits of one address pile up within a second, so they are cut at range bounds")
-        return Sequences.by_ranges(kept, visitor, order)
+        _log.info("Hits of one address pile up within a second, so the busy addresses are cut at range bounds")
+        return Sequences.by_ranges(kept, visitor, order, is_cut)
 
     _log.info("Spreading the hits of %d busy addresses", sum(map(len, busy.values())))
-    address = F.xxhash64("ip")
     spans = (F.when(address.isin(busy[digits]), F.substring("hit_time_gmt", 1, digits)) for digits in busy)
-    is_cut = address.isin([each for addresses in busy.values() for each in addresses])
     return Sequences(kept.withColumn(SLICE, F.coalesce(*spans, F.lit(""))), visitor, order, is_cut)
 
 

@@ -56,6 +56,25 @@ def test_spreading_changes_no_result(marked, setting):
         assert_same_rows(actual, expected)
 
 
+def shuffled_rows(node):
+    """The rows that the shuffles in and below a node of an executed plan have written."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(node.executedPlan())
+    if node.nodeName().endswith("QueryStage"):
+        return shuffled_rows(node.plan())
+    own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_rows(node.children().apply(index)) for index in range(node.children().size()))
+
+
+def test_ordinary_visitors_are_shuffled_only_once(marked, setting):
+    setting(TASK_ROWS_SETTING, "500")
+    credited = credit_touches(marked)
+    credited.collect()
+    touches = marked.where("is_search OR is_purchase")
+    of_the_crowd = touches.where("try_cast(ip AS int) IS NULL").count()
+    assert shuffled_rows(credited._jdf.queryExecution().executedPlan()) == touches.count() + of_the_crowd
+
+
 def test_only_log_fields_that_order_the_hits_are_kept(spark, parser):
     columns = timeline(mark_hits(frame(spark, [hit()]), parser), ties=("pagename",)).rows.columns
     assert "pagename" in columns and "page_url" not in columns
