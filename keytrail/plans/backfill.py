@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from keytrail.operators.credit import report_per_file
 from keytrail.operators.engines import ReferrerParser
 from keytrail.schema import REPORT
-from keytrail.session import materialize, scratch_folder
-from keytrail.sinks.store import Store, Table
+from keytrail.session import scratch_folder
+from keytrail.sinks.buckets import BucketedTable
+from keytrail.sinks.store import Store
 from keytrail.sources.tables import Tables
 
-# Files are hashed into a fixed number of partitions, so a long history makes no flood of tiny files.
-FILE_REPORTS = Table("file_reports", f"source_file string, {REPORT}", "pmod(xxhash64(source_file), 32)")
+# Files share buckets, so a long history makes no flood of tiny files.
+FILE_REPORTS = BucketedTable("file_reports", f"source_file string, {REPORT}", ("source_file",))
 
 
 def backfill_reports(hits: DataFrame, parser: ReferrerParser, folder: str) -> DataFrame:
@@ -20,20 +21,15 @@ def backfill_reports(hits: DataFrame, parser: ReferrerParser, folder: str) -> Da
     Other files' reports stay. The change is one commit, so a stopped run is simply run again.
     """
     store = Store(hits.sparkSession, folder)
-    reports = report_per_file(hits, parser, "source_file")
-    if store.partitions(FILE_REPORTS):
-        files = materialize(hits.select("source_file").distinct(), "files")
-        store.upsert(FILE_REPORTS, reports, ("source_file",), files)
-    else:
-        store.append(FILE_REPORTS, reports)
+    FILE_REPORTS.upsert(store, report_per_file(hits, parser, "source_file"), hits.select("source_file").distinct())
     store.commit()
-    return store.read(FILE_REPORTS)
+    return FILE_REPORTS.read(store)
 
 
 def read_file_report(spark: SparkSession, folder: str, source_file: str) -> DataFrame:
-    """One file's stored report. Only the partition that holds it is read."""
-    partitions = FILE_REPORTS.partitions_of(spark.range(1).select(F.lit(source_file).alias("source_file")))
-    return Store(spark, folder).read(FILE_REPORTS, partitions).where(F.col("source_file") == source_file)
+    """One file's stored report. Only the bucket that holds it is read."""
+    key = spark.range(1).select(F.lit(source_file).alias("source_file"))
+    return FILE_REPORTS.buckets_of(Store(spark, folder), key).where(F.col("source_file") == source_file)
 
 
 def per_file_report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

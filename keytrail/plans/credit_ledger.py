@@ -4,7 +4,8 @@ A new search or purchase can only change its own credit and that of the row righ
 is worked out twice over the new rows' surroundings, without them and with them, and the difference is
 applied to the stored table. The surroundings are the visitor's rows in the periods that got new
 rows, and just the first and last row of each other period. What is left out between those two makes
-the same error in both workings, which cancels.
+the same error in both workings, which cancels. Those ends are kept in a table of their own, bucketed
+by visitor, so no other period is read.
 """
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ from keytrail.operators.engines import ReferrerParser
 from keytrail.operators.timeline import HIT_ORDER
 from keytrail.schema import ENGINE, KEYWORD
 from keytrail.session import fits_one_task, materialize
+from keytrail.sinks.buckets import BucketedTable
 from keytrail.sinks.store import Store, Table
 
 
@@ -24,12 +26,12 @@ def _period(time: str) -> str:
     return f"rpad({digits}, 5, if({time} > concat({digits}, '9'), '9', '0'))"
 
 
-TOUCHES = Table(
-    "touches",
+_TOUCH_COLUMNS = (
     "ip string, hit_time_gmt string, is_purchase boolean, referrer string, product_list string, "
-    "is_search boolean, order_value double, identity binary",
-    _period("hit_time_gmt"),
+    "is_search boolean, order_value double"
 )
+TOUCHES = Table("touches", f"{_TOUCH_COLUMNS}, identity binary", _period("hit_time_gmt"))
+PERIOD_ENDS = BucketedTable("period_ends", _TOUCH_COLUMNS, ("ip",))
 CREDIT = Table(
     "credit",
     f"ip string, purchase_time string, order_value double, search_time string, {ENGINE} string, {KEYWORD} string, "
@@ -49,36 +51,38 @@ def add_touches(store: Store, touches: DataFrame, parser: ReferrerParser) -> Dat
     """
     history = store.snapshot()
     new_periods = store.append(TOUCHES, touches)
-    added = store.last_written(TOUCHES).select("ip", *_TOUCH, F.lit(1).alias("copies"))
+    added = store.last_written(TOUCHES).select("ip", *_TOUCH)
     if not history.partitions(TOUCHES):
-        store.append(CREDIT, _net_credit(added, parser))
+        PERIOD_ENDS.upsert(store, _period_ends(added), added)
+        store.append(CREDIT, _net_credit(added.withColumn("copies", F.lit(1)), parser))
         return store.last_written(CREDIT)
 
-    surroundings = _surroundings(history, materialize(added.select("ip").distinct(), "visitors"), new_periods)
-    without_and_with = surroundings.withColumn("copies", F.explode(F.lit([-1, 1]))).unionByName(added)
+    visitors = materialize(added.select("ip").distinct(), "visitors")
+    ends = PERIOD_ENDS.look_up(store, visitors)
+    PERIOD_ENDS.upsert(store, _period_ends(ends.unionByName(added)), visitors)
+    near = history.read(TOUCHES, new_periods).select("ip", *_TOUCH)
+    if fits_one_task(visitors):
+        # Other visitors cancel out, so leaving them out is not worth a shuffle that a busy address would skew.
+        near = near.join(F.broadcast(visitors), "ip", "left_semi")
+    surroundings = near.unionByName(ends.where(~TOUCHES.partition().isin(new_periods)))
+
+    without_and_with = surroundings.withColumn("copies", F.explode(F.lit([-1, 1])))
+    without_and_with = without_and_with.unionByName(added.withColumn("copies", F.lit(1)))
     corrections = materialize(_net_credit(without_and_with, parser), "corrections")
     periods = CREDIT.partitions_of(corrections)
     store.replace(CREDIT, _net(store.read(CREDIT, periods).unionByName(corrections), *_CREDITED), periods)
     return corrections
 
 
-def _surroundings(history: Store, visitors: DataFrame, periods: list[str]) -> DataFrame:
-    """The ``visitors``' stored touches in ``periods``, and their first and last touch of each other period."""
-    near = history.read(TOUCHES, periods).select("ip", *_TOUCH)
-    if fits_one_task(visitors):
-        # Other visitors cancel out, so leaving them out is not worth a shuffle that a busy address would skew.
-        near = near.join(F.broadcast(visitors), "ip", "left_semi")
-    other_periods = sorted(set(history.partitions(TOUCHES)) - set(periods))
-    if not other_periods:
-        return near
+def _period_ends(touches: DataFrame) -> DataFrame:
+    """Each visitor's first and last touch of each period."""
     touch = F.struct(*_TOUCH)
-    far = (
-        history.read(TOUCHES, other_periods)
+    return (
+        touches.where(F.isnotnull("ip"))
         .groupBy("ip", TOUCHES.partition())
-        .agg(F.array(F.min(touch), F.max(touch)).alias("ends"))
-        .join(visitors, "ip", "left_semi")
+        .agg(F.array_distinct(F.array(F.min(touch), F.max(touch))).alias("ends"))
+        .select("ip", F.inline("ends"))
     )
-    return near.unionByName(far.select("ip", F.inline("ends")))
 
 
 def _net_credit(touches: DataFrame, parser: ReferrerParser) -> DataFrame:

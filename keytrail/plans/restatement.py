@@ -4,18 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytrail.functions import money
-from keytrail.operators.credit import sum_by_keyword
+from keytrail.functions.aggregates import sums
 from keytrail.operators.engines import ReferrerParser
 from keytrail.operators.timeline import HIT_ORDER, mark_hits
-from keytrail.plans.credit_ledger import CREDIT, TOUCHES, add_touches
+from keytrail.plans.credit_ledger import TOUCHES, add_touches
 from keytrail.plans.hit_history import hit_identity
 from keytrail.schema import ENGINE, KEYWORD, REPORT
 from keytrail.session import materialize, scratch_folder
-from keytrail.sinks.store import Store, Table
+from keytrail.sinks.buckets import BucketedTable
+from keytrail.sinks.store import Store
 from keytrail.sources.hit_files import parse_objects
 from keytrail.sources.tables import Tables
 
-STORED_REPORT = Table("report", REPORT)
+STORED_REPORT = BucketedTable("report", f"{REPORT}, orders bigint", (ENGINE, KEYWORD))
 
 
 def start_report(hits: DataFrame, parser: ReferrerParser, folder: str) -> None:
@@ -28,17 +29,22 @@ def start_report(hits: DataFrame, parser: ReferrerParser, folder: str) -> None:
 def restate(objects: DataFrame, parser: ReferrerParser, folder: str) -> DataFrame:
     """Take in, once each, the unseen hits of the accepted ``objects``, and show how every keyword moved."""
     store = Store(objects.sparkSession, folder)
-    before = store.read(STORED_REPORT).withColumnRenamed("revenue", "revenue_before")
+    before = stored_report(store).withColumnRenamed("revenue", "revenue_before")
     incoming = materialize(_touches(parse_objects(objects), parser).distinct(), "incoming")
     seen = store.read(TOUCHES, TOUCHES.partitions_of(incoming)).select("identity").distinct()
     _update(store, incoming.join(seen, "identity", "left_anti"), parser)
 
-    after = store.read(STORED_REPORT).withColumnRenamed("revenue", "revenue_after")
+    after = stored_report(store).withColumnRenamed("revenue", "revenue_after")
     old, new = money.cents(F.col("revenue_before")), money.cents(F.col("revenue_after"))
     movement = F.when(old.isNull(), "new").when(new > old, "up").when(new < old, "down").otherwise("same")
     return before.join(after, [ENGINE, KEYWORD], "right").withColumn("movement", movement)
 
 
+def stored_report(store: Store) -> DataFrame:
+    """The keyword report that a store holds."""
+    return STORED_REPORT.read(store).drop("orders")
+
+
 def report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored log's report before and after the stored bucket objects are taken in."""
     tables = Tables(spark, data_dir)
@@ -53,14 +59,21 @@ def _touches(hits: DataFrame, parser: ReferrerParser) -> DataFrame:
 
 
 def _update(store: Store, touches: DataFrame, parser: ReferrerParser) -> None:
-    """Add the touches, and upsert the keywords that are newly searched or whose credit changed.
+    """Add the touches, and correct the keywords that are newly searched or whose credit changed.
 
-    These are summed afresh from the stored credit, so no rounding error builds up over the updates.
+    Equal orders that come and go cancel before any sum is taken, and a keyword left without orders has exactly 0.
     """
-    corrected = add_touches(store, touches, parser).select(ENGINE, KEYWORD).dropna()
-    searched = parser.with_keyword(store.last_written(TOUCHES).where("is_search")).select(ENGINE, KEYWORD)
-    earned = sum_by_keyword(store.read(CREDIT).withColumn("revenue", F.col("order_value") * F.col("copies")))
-    changed = corrected.union(searched).distinct().join(earned, [ENGINE, KEYWORD], "left")
-    changed = materialize(changed.withColumn("revenue", F.zeroifnull("revenue")), "restated")
-    store.upsert(STORED_REPORT, changed, (ENGINE, KEYWORD))
+    corrections = add_touches(store, touches, parser).select(ENGINE, KEYWORD, "order_value", "copies").dropna()
+    searched = parser.with_keyword(store.last_written(TOUCHES).where("is_search"))
+    changes = materialize(
+        corrections.union(searched.selectExpr(ENGINE, KEYWORD, "0D", "0"))
+        .groupBy(ENGINE, KEYWORD, "order_value")
+        .agg(F.sum("copies").alias("orders"))
+        .groupBy(ENGINE, KEYWORD)
+        .agg(F.expr("sum(order_value * orders) AS revenue"), *sums("orders")),
+        "changes",
+    )
+    totals = STORED_REPORT.look_up(store, changes).unionByName(changes).groupBy(ENGINE, KEYWORD)
+    restated = totals.agg(F.expr("if(sum(orders) = 0, 0D, sum(revenue)) AS revenue"), *sums("orders"))
+    STORED_REPORT.upsert(store, restated, changes)
     store.commit()

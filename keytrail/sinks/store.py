@@ -28,6 +28,7 @@ class Table:
     name: str
     schema: str
     divided_by: str = "'all'"
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def is_divided(self) -> bool:
@@ -93,7 +94,8 @@ class Store:
         divided = typed.withColumn("part", table.partition())
         if table.is_divided:
             with many_files(rows.sparkSession):
-                divided.hint("rebalance", "part").write.parquet(folder, partitionBy="part")
+                in_order = divided.hint("rebalance", "part").sortWithinPartitions("part", *table.sorted_by)
+                in_order.write.parquet(folder, partitionBy="part")
         else:
             divided.write.parquet(folder, partitionBy="part")
 
@@ -103,23 +105,25 @@ class Store:
         self._latest[table.name] = [self._folder(table, write, name) for name in names]
         return names
 
-    def replace(self, table: Table, rows: DataFrame, partitions: Iterable[str] | None = None) -> None:
-        """Put ``rows`` in the place of the whole table, or of some of its partitions."""
+    def replace(self, table: Table, rows: DataFrame, partitions: Iterable[str] | None = None) -> list[str]:
+        """Put ``rows`` in the place of the whole table, or of some of its partitions; see ``append``."""
         for name in self.partitions(table) if partitions is None else partitions:
             writes = self._writes.get(table.name, {}).pop(name, ())
             self._superseded += [self._folder(table, write, name) for write in writes]
-        self.append(table, rows)
+        return self.append(table, rows)
 
-    def upsert(self, table: Table, rows: DataFrame, key: Sequence[str], keys: DataFrame | None = None) -> None:
-        """Put ``rows`` in the place of the stored rows with the same non-null ``key``.
+    def upsert(self, table: Table, rows: DataFrame, key: Sequence[str], keys: DataFrame | None = None) -> list[str]:
+        """Put ``rows`` in the place of the stored rows with the same non-null ``key``; see ``append``.
 
         The key must decide the partition. ``keys`` may name keys to clear that have no new rows.
         Whichever of the two gives the keys is read more than once, and should be cheap to read.
         """
+        if not self.partitions(table):
+            return self.append(table, rows)
         keys = (rows if keys is None else keys).select(*key)
         partitions = table.partitions_of(keys)
         untouched = self.read(table, partitions).join(keys, list(key), "left_anti")
-        self.replace(table, untouched.unionByName(rows), partitions)
+        return self.replace(table, untouched.unionByName(rows), partitions)
 
     def commit(self) -> None:
         """Make all changes visible at once. Fails if another writer has committed meanwhile."""

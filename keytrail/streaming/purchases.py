@@ -10,12 +10,15 @@ from keytrail.operators.timeline import HIT_ORDER, mark_hits, search_place
 from keytrail.plans.credit_ledger import CREDIT, add_touches
 from keytrail.schema import ENGINE, KEYWORD
 from keytrail.session import fits_one_task, materialize, scratch_folder
+from keytrail.sinks.buckets import BucketedTable
 from keytrail.sinks.store import Store, Table
 from keytrail.sources.tables import Tables
 from keytrail.streaming.base import HitStream, SearchStream
 
 CART_PATIENCE = times.HOUR
 
+_SEARCH = "search struct<hit_time_gmt: string, is_purchase: boolean, referrer: string>"
+
 
 class LastTouchStream(SearchStream):
     """Keeps every purchase with the search that earns it, and corrects that when late hits arrive."""
@@ -60,15 +63,16 @@ class AbandonedCartsStream(SearchStream):
 
     The hour is measured by the clock: the latest hit of any visitor. A hit can affect its own visitor's
     alerts from an hour before it onward. So a batch works those days out again for its visitors, and
-    for those whose carts were waiting on the clock. Of earlier days it needs only each last search.
+    for those whose carts were waiting on the clock. Of earlier days it needs only each last search,
+    which a table bucketed by visitor holds.
     """
 
     MOMENTS = Table(
         "moments",
-        "ip string, second bigint, carts boolean, buys boolean, "
-        "search struct<hit_time_gmt: string, is_purchase: boolean, referrer: string>",
+        f"ip string, second bigint, carts boolean, buys boolean, {_SEARCH}",
         times.day_sql("second"),
     )
+    DAYS_LAST_SEARCHES = BucketedTable("last_searches", f"ip string, second bigint, {_SEARCH}", ("ip",))
     ALERTS = Table(
         "alerts",
         f"ip string, carted_at timestamp, {ENGINE} string, {KEYWORD} string",
@@ -96,10 +100,12 @@ class AbandonedCartsStream(SearchStream):
 
         since = times.date_of(min(first, old_clock) - CART_PATIENCE).isoformat()
         visitors = self._affected_visitors(store, old_clock)
-        moments = self._moments(store, since)
+        earlier_searches = self._note_last_searches(store, visitors).where(self.MOMENTS.partition() < since)
+        moments = store.read(self.MOMENTS, store.partitions(self.MOMENTS, since))
         if fits_one_task(visitors):
             # This only saves work, so it is not worth a shuffle that a busy address would skew.
             moments = moments.join(F.broadcast(visitors), "ip", "left_semi")
+        moments = moments.unionByName(earlier_searches, allowMissingColumns=True)
         alerts = abandoned_carts(moments, store.notes["clock"], self.parser).join(visitors, "ip", "left_semi")
         days = store.partitions(self.ALERTS, since)
         others = store.read(self.ALERTS, days).join(visitors, "ip", "left_anti")
@@ -115,16 +121,18 @@ class AbandonedCartsStream(SearchStream):
         waiting = latest.where(F.col("carts") & (F.col("second") > waiting_since))
         return materialize(store.last_written(self.MOMENTS).union(waiting).select("ip").distinct(), "visitors")
 
-    def _moments(self, store: Store, since: str) -> DataFrame:
-        """The moments from the day ``since`` on, and each visitor's last search before that."""
-        recent = store.read(self.MOMENTS, store.partitions(self.MOMENTS, since))
-        earlier = store.read(self.MOMENTS, (day for day in store.partitions(self.MOMENTS) if day < since))
-        last_searches = (
-            earlier.where(F.isnotnull("search"))
-            .groupBy("ip")
+    def _note_last_searches(self, store: Store, visitors: DataFrame) -> DataFrame:
+        """Store and return the ``visitors``' last search of each day, new ones included."""
+        new = store.last_written(self.MOMENTS).where(F.isnotnull("search")).select("ip", "second", "search")
+        last = (
+            self.DAYS_LAST_SEARCHES.look_up(store, visitors)
+            .unionByName(new)
+            .groupBy("ip", self.MOMENTS.partition())
             .agg(F.max("second").alias("second"), F.max("search").alias("search"))
+            .select(new.columns)
         )
-        return recent.unionByName(last_searches, allowMissingColumns=True)
+        self.DAYS_LAST_SEARCHES.upsert(store, last, visitors)
+        return last
 
 
 def abandoned_carts(moments: DataFrame, clock: int, parser: ReferrerParser) -> DataFrame:
