@@ -1,4 +1,4 @@
-"""Search-keyword revenue attribution for web hit logs. Every path may be on any Hadoop file system."""
+"""Search-keyword revenue attribution for web hit logs. Paths may be local, or on HDFS, S3 or GCS."""
 
 import logging
 import sys
@@ -16,7 +16,7 @@ from keytrail.operators.repairs import REPAIRS
 from keytrail.plans import backfill, hit_history, keyword_totals, notified_runs, restatement
 from keytrail.plans.intake import DropFolder, load_drop_folder
 from keytrail.plans.report_job import MalformedProductError, run_report
-from keytrail.session import build_session, many_files
+from keytrail.session import build_session, many_files, materialize
 from keytrail.sinks.tab_files import REPORT_NAME
 from keytrail.sources.hit_files import BadHeaderError
 from keytrail.sources.suffix_list import read_suffix_list
@@ -45,7 +45,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("keytrail").setLevel(logging.INFO)
     try:
         options.command(SparkSession.getActiveSession() or build_session(), options)
-    except (AnalysisException, BadHeaderError, FileNotFoundError, MalformedProductError) as error:
+    except (AnalysisException, BadHeaderError, FileExistsError, FileNotFoundError, MalformedProductError) as error:
         print(f"keytrail: {error}", file=sys.stderr)
         return 1
     return 0
@@ -63,6 +63,7 @@ def _report(spark: SparkSession, options: Namespace) -> None:
         multiline=options.multiline,
         repairs=options.repair or (),
         name=options.name,
+        parts=options.parts,
     )
     print(f"Report: {run.path}")
     if run.quarantine:
@@ -72,15 +73,14 @@ def _report(spark: SparkSession, options: Namespace) -> None:
 def _watch(spark: SparkSession, options: Namespace) -> None:
     """Publish one report for each new hit file in a drop folder."""
     parser, drop = _referrer_parser(spark, options), DropFolder(spark, options.drop)
+    choices = {"every": options.every, "strict": options.strict, "reruns": options.reruns}
     with many_files(spark):
-        watch_drop_folder(
-            spark, parser, drop, options.output, options.progress, every=options.every, strict=options.strict
-        ).awaitTermination()
+        watch_drop_folder(spark, parser, drop, options.output, options.progress, **choices).awaitTermination()
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Load the hit files of a drop folder into one Parquet table."""
-    load_drop_folder(spark, DropFolder(spark, options.drop), options.output)
+    load_drop_folder(DropFolder(spark, options.drop), options.output)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -94,21 +94,20 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 
 def _notified(spark: SparkSession, options: Namespace) -> None:
     """Run the strict report on each announced bucket object, and keep a ledger."""
-    tables, objects = Tables(spark, options.tables), _objects(spark, options)
-    ledger = notified_runs.run_notified_files(tables.arrival_notices, objects, tables.parser, options.output)
+    notices, parser = Tables(spark, options.tables).arrival_notices, _referrer_parser(spark, options)
+    ledger = notified_runs.run_notified_files(notices, _objects(spark, options), parser, options.output)
     ledger.groupBy("status").count().show()
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Store the report of each loaded file."""
-    tables = Tables(spark, options.tables)
-    backfill.backfill_reports(tables.hits, tables.parser, options.output)
+    backfill.backfill_reports(Tables(spark, options.tables).hits, _referrer_parser(spark, options), options.output)
 
 
 def _totals(spark: SparkSession, options: Namespace) -> None:
     """Add the bucket objects to the running keyword totals."""
-    tables = Tables(spark, options.tables)
-    print("Days applied:", *keyword_totals.apply_files(_objects(spark, options), tables.parser, options.output))
+    parser = _referrer_parser(spark, options)
+    print("Days applied:", *keyword_totals.apply_files(_objects(spark, options), parser, options.output))
 
 
 def _merge(spark: SparkSession, options: Namespace) -> None:
@@ -120,9 +119,9 @@ def _merge(spark: SparkSession, options: Namespace) -> None:
 
 def _restate(spark: SparkSession, options: Namespace) -> None:
     """Bring the all-history report, which starts from the loaded hits, up to date with the bucket objects."""
-    tables = Tables(spark, options.tables)
-    restatement.start_report(tables.hits, tables.parser, options.output)
-    restatement.restate(_objects(spark, options), tables.parser, options.output).groupBy("movement").count().show()
+    parser = _referrer_parser(spark, options)
+    restatement.start_report(Tables(spark, options.tables).hits, parser, options.output)
+    restatement.restate(_objects(spark, options), parser, options.output).groupBy("movement").count().show()
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
@@ -144,12 +143,20 @@ def _list_queries() -> int:
 
 
 def _objects(spark: SparkSession, options: Namespace) -> DataFrame:
-    return DropFolder(spark, options.files).objects() if options.files else Tables(spark, options.tables).hit_files
+    if options.files:
+        return materialize(DropFolder(spark, options.files).objects(), "listing")
+    return Tables(spark, options.tables).hit_files
 
 
 def _referrer_parser(spark: SparkSession, options: Namespace) -> ReferrerParser:
-    rules = SuffixRules(read_suffix_list(spark, options.suffix_list))
-    return ReferrerParser(dict(options.engine or DEFAULT_ENGINES), rules)
+    """Each lookup as its option gives it, else as the stored tables have it, else by default."""
+    tables = Tables(spark, options.tables) if "tables" in options else None
+    engines = dict(options.engine or DEFAULT_ENGINES)
+    if not options.engine and tables and tables.has("search_engines"):
+        engines = tables.engines.params
+    if not options.suffix_list and tables and tables.has("suffix_rules"):
+        return ReferrerParser(engines, tables.suffixes)
+    return ReferrerParser(engines, SuffixRules(read_suffix_list(spark, options.suffix_list)))
 
 
 def _engine(text: str) -> tuple[str, str]:
@@ -170,6 +177,8 @@ def _argument_parser() -> ArgumentParser:
         "--progress": {"required": True, "help": "the folder in which the job notes how far it has come"},
         "--run-date": {"type": date.fromisoformat, "default": datetime.now(UTC).date(), "help": "default: today, UTC"},
         "--name": {"default": REPORT_NAME, "help": "what follows the date in the report's file name"},
+        "--parts": {"action": "store_true", "help": "publish a folder of sorted parts instead of one file"},
+        "--reruns": {"action": "store_true", "help": "run a file again when it is uploaded again"},
         "--multiline": {"action": "store_true", "help": "quoted fields may hold line breaks"},
         "--repair": {"choices": REPAIRS, "action": "append", "help": "repair this in the log first; repeatable"},
         "--strict": {"action": "store_true", "help": "publish no report in which a credited product is malformed"},
@@ -189,15 +198,15 @@ def _argument_parser() -> ArgumentParser:
         return subparser
 
     log = ("--input", "--multiline", "--repair")
-    add("report", _report, *log, "--output", "--run-date", "--name", "--strict", *lookups)
-    add("watch", _watch, "--drop", "--output", "--progress", "--every", "--strict", *lookups)
+    add("report", _report, *log, "--output", "--run-date", "--name", "--parts", "--strict", *lookups)
+    add("watch", _watch, "--drop", "--output", "--progress", "--every", "--strict", "--reruns", *lookups)
     add("load", _load, "--drop", "--output")
     add("stream", _stream, "--source", "--output", "--every", *lookups).add_argument("job", choices=STREAMS)
-    add("notified", _notified, "--tables", "--files", "--output")
-    add("backfill", _backfill, "--tables", "--output")
-    add("totals", _totals, "--tables", "--files", "--output")
+    add("notified", _notified, "--tables", "--files", "--output", *lookups)
+    add("backfill", _backfill, "--tables", "--output", *lookups)
+    add("totals", _totals, "--tables", "--files", "--output", *lookups)
     add("merge", _merge, "--tables", "--files", "--output")
-    add("restate", _restate, "--tables", "--files", "--output")
+    add("restate", _restate, "--tables", "--files", "--output", *lookups)
     query = add("query", _query, "--tables")
     query.add_argument("name", choices=stored_table_queries(), metavar="NAME", help="see 'keytrail queries'")
     query.add_argument("--output", help="write the result here instead of showing its first rows")

@@ -44,13 +44,14 @@ class Location:
         """Whether anything is there."""
         return self._fs.exists(self._path)
 
-    def is_folder(self) -> bool:
-        """Whether a folder is there."""
-        return self._fs.isDirectory(self._path)
-
-    def size(self) -> int:
-        """The bytes in this file, or in all files under this folder."""
-        return self._fs.getContentSummary(self._path).getLength()
+    def matches(self) -> list[str]:
+        """The addresses of all that this path matches as a glob. Raises ``FileNotFoundError`` if that is nothing."""
+        if self.exists():
+            return [self.uri]
+        found = self._hadoop("fs.FileUtil").stat2Paths(self._fs.globStatus(self._path))
+        if not found:
+            raise FileNotFoundError(f"Nothing is at {self}.")
+        return [path.toUri().toASCIIString() for path in found]
 
     def names(self) -> list[str]:
         """The sorted names in this folder, without hidden ones; none if there is no folder."""
@@ -71,17 +72,11 @@ class Location:
         finally:
             stream.close()
 
-    def write(self, text: str, followed_by: Sequence["Location"] = ()) -> None:
-        """Create this file from ``text`` and then the bytes of other files, which are streamed."""
+    def write(self, text: str) -> None:
+        """Create this as a small file."""
         stream = self._fs.create(self._path, False)
         try:
             stream.write(text.encode())
-            for part in followed_by:
-                source = part._fs.open(part._path)
-                try:
-                    source.transferTo(stream)
-                finally:
-                    source.close()
         finally:
             stream.close()
 
@@ -92,25 +87,5 @@ class Location:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"Could not rename {self} to {target}.")
 
-    def supersede(self, target: "Location") -> None:
-        """Take the name of ``target``, whether or not something has that name.
-
-        A file replaces a file in one step. Folders do not allow that, so with one on either side, what
-        was there is first given a hidden name beside it, under which it is kept.
-        """
-        if self.is_folder() or target.is_folder():
-            if target.exists():
-                folder = Location(self._spark, target._path.getParent().toString())
-                target.rename(folder / f"_superseded-{uuid.uuid4().hex}")
-            self.rename(target)
-            return
-        if self._fs.getUri().getScheme() == "file" and self._fs.rename(self._path, target._path):
-            return
-        rename = self._hadoop("fs.Options$Rename")
-        options = self._spark.sparkContext._gateway.new_array(rename, 1)
-        options[0] = rename.OVERWRITE
-        context = self._hadoop("fs.FileContext").getFileContext(self._fs.getUri(), self._conf)
-        context.rename(self._path, target._path, options)
-
     def _hadoop(self, name: str):
         return getattr(self._spark.sparkContext._jvm, f"org.apache.hadoop.{name}")

@@ -1,32 +1,35 @@
-"""One keyword report per hit file, published in numbered runs.
+"""One dated keyword report per hit file, published in numbered runs.
 
-    <output>/run=<number>/reports/report_date=<date>/file=<name>/part-*.tab
-    <output>/run=<number>/outcomes/
+    <output>/reports/<date>/<date>_<name>.tab
+    <output>/outcomes/run=<number>/
 
-A run is written under a hidden name and then renamed, so its reports and the table that records
-them appear together. A file's name there is unique to its object key.
+A file's name there is unique to its object key. Each report appears whole, and a run's outcomes appear last. A run
+that stops before that is made again, and puts the same reports in the same places.
 """
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytrail.functions import events, object_keys, products
 from keytrail.functions.aggregates import count_as, sums
-from keytrail.operators.credit import credit_searches, extract_touches, report_order
+from keytrail.operators.credit import credit_searches, extract_touches
 from keytrail.operators.engines import ReferrerParser
 from keytrail.paths import Location
 from keytrail.schema import ENGINE, KEYWORD
-from keytrail.session import materialize, shuffle_tasks, write_table
-from keytrail.sinks.tab_files import REPORT_WRITE_OPTIONS, report_fields, scan_reports
-from keytrail.sources.hit_files import ACCEPTED, parse_files
+from keytrail.session import materialize, write_table
+from keytrail.sinks.tab_files import scan_reports, write_reports
+from keytrail.sources.hit_files import ACCEPTED, check_objects, parse_checked
 
 _log = logging.getLogger(__name__)
 
+# What tells one upload of a file from another.
+UPLOAD = ("object_key", "arrived_at", "size")
+
 OUTCOME_SCHEMA = (
-    "object_key string, report_date date, status string, reason string, missing_columns string, "
-    "report_rows bigint, revenue double"
+    "object_key string, arrived_at timestamp, size bigint, report_date date, run int, status string, reason string, "
+    "missing_columns string, report_rows bigint, revenue double"
 )
 
 
@@ -35,19 +38,22 @@ class FileReports:
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self._spark = spark
-        self._output = Location(spark, output)
+        self._reports, self._outcomes = Location(spark, output) / "reports", Location(spark, output) / "outcomes"
 
     def runs(self) -> list[int]:
         """The numbers of the published runs."""
-        return [int(name.removeprefix("run=")) for name in self._output.names() if name.startswith("run=")]
+        return [int(name.removeprefix("run=")) for name in self._outcomes.names()]
 
-    def publish(self, run: int, lines: DataFrame, files: DataFrame, parser: ReferrerParser, strict: bool) -> None:
-        """Report on ``files``, the rows of ``find_headers`` with an ``object_key`` and a ``report_date``.
+    def publish(self, objects: DataFrame, parser: ReferrerParser, strict: bool) -> None:
+        """Make the next run, on bucket objects that have the ``UPLOAD`` columns and a ``report_date``.
 
         A file's status is 'bad_file' if it is not accepted, 'bad_product' if the run is ``strict`` and
-        a credited purchase has a malformed product, and else 'done'. Only done files get a report.
+        a credited purchase has a malformed product, and else 'done'. Each done file gets exactly one report, which
+        is just a header if it has no searches, in the place of any earlier one for its key and date.
         """
-        hits = extract_touches(parse_files(lines, files, keep=("object_key",)), parser, "object_key")
+        run = max(self.runs(), default=-1) + 1
+        files = materialize(check_objects(objects).withColumn("run", F.lit(run)), "headers")
+        hits = extract_touches(parse_checked(files), parser, "object_key")
         hits = hits.withColumn("faulty", events.is_purchase("event_list") & products.has_malformed("product_list"))
         reports = materialize(
             credit_searches(hits, parser, visitor=("ip", "object_key"), from_purchase=("faulty",))
@@ -55,30 +61,29 @@ class FileReports:
             .agg(*sums("revenue"), F.max("purchase_faulty").alias("faulty")),
             "file-reports",
         )
-        draft = self._output.draft()
-        done = write_table(_judge(files, reports, strict), f"{draft}/outcomes").where("status = 'done'")
-        _write_reports(reports.join(_named(done), "object_key"), f"{draft}/reports")
+        draft = self._outcomes.draft()
+        done = write_table(_judge(files, reports, strict), str(draft)).where("status = 'done'")
+        self._reports.make_folder()
+        write_reports(done.select("object_key", _report_path()).join(reports, "object_key", "left"), str(self._reports))
         draft.rename(self._folder(run))
         _log.info("Published %s", self._folder(run))
 
     def outcomes(self) -> DataFrame:
-        """What became of each file. Those with a ``reason`` were set aside."""
-        return self._spark.read.schema(OUTCOME_SCHEMA).parquet(*self._in_all_runs("outcomes"))
+        """What became of each file in each run. Those with a ``reason`` were set aside."""
+        return self._spark.read.schema(OUTCOME_SCHEMA).parquet(*(str(self._folder(run)) for run in self.runs()))
 
     def read(self) -> DataFrame:
         """The rows of all published reports, each with its file's object key and report date."""
+        done = self.outcomes().where("status = 'done'").select("object_key", "report_date", _report_path()).distinct()
         return (
-            scan_reports(self._spark, self._in_all_runs("reports"))
-            .withColumn("file", F.regexp_extract("path", r"/file=([^/]+)/[^/]+\z", 1))
-            .join(_named(self.outcomes()), "file")
+            scan_reports(self._spark, [str(self._reports)] if self.runs() else [])
+            .withColumn("path", F.substring_index("path", "/", -2))
+            .join(done, "path")
             .select("object_key", ENGINE, KEYWORD, "report_date", "revenue")
         )
 
     def _folder(self, run: int) -> Location:
-        return self._output / f"run={run:08d}"
-
-    def _in_all_runs(self, name: str) -> list[str]:
-        return [f"{self._folder(run)}/{name}" for run in self.runs()]
+        return self._outcomes / f"run={run:08d}"
 
 
 def _judge(files: DataFrame, reports: DataFrame, strict: bool) -> DataFrame:
@@ -88,8 +93,9 @@ def _judge(files: DataFrame, reports: DataFrame, strict: bool) -> DataFrame:
     reason = F.when(F.col("status") != ACCEPTED, F.col("status"))
     status = F.when(reason.isNotNull(), "bad_file").when(F.col("faulty") & strict, "bad_product").otherwise("done")
     return files.join(totals, "object_key", "left").select(
-        "object_key",
+        *UPLOAD,
         "report_date",
+        "run",
         status.alias("status"),
         reason.alias("reason"),
         "missing_columns",
@@ -97,18 +103,6 @@ def _judge(files: DataFrame, reports: DataFrame, strict: bool) -> DataFrame:
     )
 
 
-def _write_reports(reports: DataFrame, folder: str) -> None:
-    """Many small files cost more than their bytes suggest, so every task gets some. A large report gets several."""
-    order = ("report_date", "file", *report_order())
-    (
-        reports.repartitionByRange(shuffle_tasks(reports.sparkSession), *order)
-        .sortWithinPartitions(*order)
-        .select("report_date", "file", *report_fields())
-        .write.partitionBy("report_date", "file")
-        .options(**REPORT_WRITE_OPTIONS, extension="tab")
-        .csv(folder)
-    )
-
-
-def _named(outcomes: DataFrame) -> DataFrame:
-    return outcomes.select("object_key", "report_date", object_keys.unique_name(F.col("object_key")).alias("file"))
+def _report_path() -> Column:
+    day, name = F.col("report_date").cast("string"), object_keys.unique_name(F.col("object_key"))
+    return F.format_string("%s/%s_%s.tab", day, day, name).alias("path")

@@ -1,22 +1,18 @@
 """Taking delivered objects in: the staging manifest, file validation and loading."""
 
-from urllib.parse import unquote, urlsplit
-
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from keytrail.functions import object_keys, tsv, urls
 from keytrail.operators.sequences import salted, with_group_totals
 from keytrail.paths import Location
 from keytrail.session import materialize, scratch_folder, write_table
 from keytrail.sinks import objects as object_files
-from keytrail.sources.hit_files import ACCEPTED, check_objects, find_headers, parse_files, read_lines
+from keytrail.sources.folders import list_files
+from keytrail.sources.hit_files import ACCEPTED, check_objects, parse_checked
 from keytrail.sources.notices import created_hit_files, is_json
 from keytrail.sources.tables import Tables
 
-_HIT_FILE_NAMES = f"*{object_keys.HIT_FILE_ENDING}"
-
 
 class DropFolder:
     """A folder into whose ``input/`` hit files are delivered.
@@ -37,23 +33,24 @@ class DropFolder:
             raise ValueError("Object keys can only be delivered to a folder with escaped paths.")
         self._input.make_folder()
         files = objects.withColumn("path", object_files.path_of(F.col("object_key")))
-        object_files.write_files(files, str(self._location))
+        object_files.write_objects(files, str(self._location))
 
-    def lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        """The lines of the hit files, and of no other files."""
-        return read_lines(reader, str(self._input), _HIT_FILE_NAMES)
+    def require(self) -> None:
+        """Raise ``FileNotFoundError`` unless the folder has an ``input/``."""
+        if not self._input.exists():
+            raise FileNotFoundError(f"There is no folder {self._input}.")
 
     def objects(self) -> DataFrame:
-        """The hit files as bucket objects: object_key, arrived_at and the whole content. Empty files give no row."""
-        files = read_lines(self._spark.read, str(self._input), _HIT_FILE_NAMES, whole_files=True)
-        return files.select(self.object_key(), "modified_at", "line").toDF("object_key", "arrived_at", "content")
+        """The hit files as bucket objects, empty and hidden ones too: object_key, arrived_at, uri and size.
 
-    def object_key(self) -> Column:
-        """The key of the file in the ``path`` column."""
-        prefix = unquote(urlsplit(self._location.uri).path).rstrip("/") + "/"
-        absolute = urls.percent_decode(F.regexp_replace("path", r"\A[^/]*(?://[^/]*)?", ""))
-        relative = F.substr(absolute, F.lit(len(prefix) + 1))
-        return object_files.key_of(relative) if self._escaped else relative
+        No file is opened. The folder is listed anew whenever the result is computed.
+        """
+        self.require()
+        below = urls.percent_decode(F.substr("uri", F.lit(len(self._input.uri) + 1)))
+        path = F.concat(F.lit(object_keys.INPUT_FOLDER), below)
+        key = object_files.key_of(path) if self._escaped else path
+        files = list_files(self._spark, [self._input.uri]).where(F.col("uri").endswith(object_keys.HIT_FILE_ENDING))
+        return files.select(key.alias("object_key"), F.col("modified_at").alias("arrived_at"), "uri", "size")
 
 
 def staging_manifest(notices: DataFrame) -> DataFrame:
@@ -100,11 +97,10 @@ def write_validation(objects: DataFrame, folder: str) -> DataFrame:
     return validation
 
 
-def load_drop_folder(spark: SparkSession, drop: DropFolder, folder: str) -> DataFrame:
-    """Write the ``headers`` of the hit files as a table, and the ``hits`` of the accepted ones."""
-    lines = drop.lines(spark.read)
-    headers = write_table(find_headers(lines).withColumn("object_key", drop.object_key()), f"{folder}/headers")
-    return write_table(parse_files(lines, headers, keep=("object_key",)), f"{folder}/hits")
+def load_drop_folder(drop: DropFolder, folder: str) -> DataFrame:
+    """Write the ``headers`` of all hit files as a table with their status, and the ``hits`` of the accepted ones."""
+    headers = write_table(check_objects(drop.objects()), f"{folder}/headers")
+    return write_table(parse_checked(headers), f"{folder}/hits")
 
 
 def stage_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,4 +124,4 @@ def load_hits_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "load")
     drop = DropFolder(spark, f"{folder}/drop", escaped=True)
     drop.deliver(Tables(spark, data_dir).hit_files)
-    return load_drop_folder(spark, drop, folder)
+    return load_drop_folder(drop, folder)

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytrail.functions import times
-from keytrail.functions.digests import fingerprint
 from keytrail.operators.credit import extract_touches, report_per_file
 from keytrail.operators.engines import ReferrerParser
 from keytrail.schema import ENGINE, KEYWORD, REPORT
 from keytrail.session import materialize, scratch_folder
 from keytrail.sinks.store import Store, Table
-from keytrail.sources.hit_files import ACCEPTED, check_objects, parse_objects
+from keytrail.sources.hit_files import ACCEPTED, check_objects, parse_objects, with_digests
 from keytrail.sources.tables import Tables
 
 TOTALS = Table("totals", f"{REPORT}, files bigint, first_date date, last_date date")
@@ -27,9 +26,8 @@ def apply_files(objects: DataFrame, parser: ReferrerParser, folder: str) -> list
     """
     store = Store(objects.sparkSession, folder)
     new_files = materialize(
-        check_objects(objects)
-        .where(F.col("status") == ACCEPTED)
-        .groupBy(fingerprint(F.col("content")).alias("digest"))
+        with_digests(check_objects(objects).where(F.col("status") == ACCEPTED))
+        .groupBy("digest")
         .agg(F.min(F.struct("arrived_at", "object_key")).alias("first"))
         .join(store.read(APPLIED_FILES), "digest", "left_anti")
         .select("digest", "first.object_key", times.utc_day("first.arrived_at").alias("report_date")),

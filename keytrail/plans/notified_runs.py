@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from keytrail.functions import object_keys, times
 from keytrail.operators.engines import ReferrerParser
+from keytrail.paths import Location
 from keytrail.plans.file_reports import FileReports
 from keytrail.session import materialize, scratch_folder
-from keytrail.sinks.objects import write_files
+from keytrail.sinks.objects import write_objects
 from keytrail.sinks.store import Store, Table
-from keytrail.sources.hit_files import find_headers, read_lines
+from keytrail.sources.folders import list_files
 from keytrail.sources.notices import created_hit_files
 from keytrail.sources.tables import Tables
 
@@ -22,28 +23,27 @@ def run_notified_files(notices: DataFrame, objects: DataFrame, parser: ReferrerP
     """Stage each announced file that has not been run yet, run the strict report on it, and return the ledger.
 
     ``notices`` are all notices so far. A file is run once, however often it is announced. One that is
-    'unnotified' or 'missing' is run by a later call, once both it and its notice are there.
+    'unnotified' or 'missing' is run by a later call, once both it and its notice are there. Of a drop folder's
+    ``objects``, only those that are run are opened.
     """
     spark = notices.sparkSession
     reports = FileReports(spark, f"{folder}/output")
     key = F.col("object_key")
     announced = created_hit_files(notices).groupBy(key).agg(F.count_distinct("notice_id").alias("notices"))
-    present = objects.where(object_keys.is_hit_file(key)).select(key, times.utc_day("arrived_at").alias("report_date"))
+    present = objects.where(object_keys.is_hit_file(key)).drop("content")
     known = materialize(announced.join(present, "object_key", "full"), "notified")
 
-    ready = known.dropna().withColumn("name", object_keys.unique_name(key))
-    due = ready.join(reports.outcomes(), "object_key", "left_anti")
+    due = known.dropna().join(reports.outcomes(), "object_key", "left_anti")
     if not due.isEmpty():
-        staging = f"{folder}/{object_keys.STAGING_FOLDER}/{uuid.uuid4().hex}"
-        write_files(objects.join(due, "object_key").withColumnRenamed("name", "path"), staging)
-        lines = read_lines(spark.read, staging)
-        headers = find_headers(lines).withColumn("name", F.substring_index("path", "/", -1))
-        files = materialize(due.join(headers, "name", "left").fillna({"status": "empty"}), "headers")
-        reports.publish(max(reports.runs(), default=-1) + 1, lines, files, parser, strict=True)
+        due = due.withColumns({"path": object_keys.unique_name(key), "report_date": times.utc_day("arrived_at")})
+        staging = Location(spark, f"{folder}/{object_keys.STAGING_FOLDER}/{uuid.uuid4().hex}")
+        write_objects(objects.join(due.select(key, "path"), "object_key"), str(staging))
+        staged = list_files(spark, [staging.uri]).withColumn("path", F.substring_index("uri", "/", -1))
+        reports.publish(staged.join(due.drop("uri", "size"), "path"), parser, strict=True)
 
     waiting = F.when(F.isnull("notices"), "unnotified").otherwise("missing")
     ledger = (
-        known.drop("report_date")
+        known.select(key, "notices")
         .join(reports.outcomes(), "object_key", "full")
         .withColumns({"status": F.coalesce("status", waiting), "notices": F.zeroifnull("notices")})
     )

@@ -4,7 +4,6 @@ import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
-from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from keytrail.operators.credit import (
 from keytrail.operators.engines import ReferrerParser
 from keytrail.operators.order_lines import order_lines
 from keytrail.operators.repairs import repair
-from keytrail.schema import ENGINE, KEYWORD, NEEDED_FIELDS
+from keytrail.schema import ENGINE, KEYWORD, LOG_FIELDS
 from keytrail.session import materialize, scratch_folder
 from keytrail.sinks.tab_files import REPORT_NAME, export_hits, publish_report, read_report
 from keytrail.sources.hit_files import read_exported_hits, read_hit_log
@@ -35,7 +34,7 @@ class MalformedProductError(ValueError):
 
 @dataclass(frozen=True)
 class ReportRun:
-    """A run's report, the file that holds it, and the table of its malformed products, if it had any."""
+    """A run's report, the file or folder that holds it, and the table of its malformed products, if it had any."""
 
     report: DataFrame
     path: str
@@ -53,6 +52,7 @@ def run_report(
     multiline: bool = False,
     repairs: Collection[str] = (),
     name: str = REPORT_NAME,
+    parts: bool = False,
     preview_rows: int = 20,
 ) -> ReportRun:
     """Credit each purchase in the log to the last search before it, and publish the revenue by keyword.
@@ -69,6 +69,7 @@ def run_report(
         multiline: quoted fields may hold line breaks, as in the files of ``export_hits``.
         repairs: the names of the ``REPAIRS`` to make to the log first.
         name: what follows the date in the report's file name.
+        parts: publish a folder of sorted parts, which suits a very large report, instead of one file.
         preview_rows: how many of the report's first rows to print.
     """
     read = read_exported_hits if multiline else read_hit_log
@@ -83,7 +84,7 @@ def run_report(
         if strict:
             raise MalformedProductError(f"Credited purchases have malformed products. They are listed in {quarantine}.")
 
-    path = publish_report(report, output_folder, run_date, name)
+    path = publish_report(report, output_folder, run_date, name, parts)
     if preview_rows:
         report.orderBy(*report_order()).show(preview_rows, truncate=False)
     return ReportRun(report, path, quarantine)
@@ -93,7 +94,7 @@ def keyword_revenue_report(spark: SparkSession, data_dir: str, run_date: date =
     """Export the stored hits as a tab-separated log, run the batch job on it and return its report."""
     tables = Tables(spark, data_dir)
     folder = scratch_folder(spark, "report-job")
-    export_hits(tables.hits.select(*NEEDED_FIELDS), f"{folder}/input")
+    export_hits(tables.hits.select(*LOG_FIELDS), f"{folder}/input")
     run = run_report(spark, tables.parser, f"{folder}/input", folder, run_date, multiline=True, preview_rows=5)
     return run.report.orderBy(*report_order())
 
@@ -101,7 +102,7 @@ def keyword_revenue_report(spark: SparkSession, data_dir: str, run_date: date =
 def report_sink_roundtrip(spark: SparkSession, data_dir: str, run_date: date = STORED_LOG_RUN_DATE) -> DataFrame:
     """Publish the stored log's report as one dated tab file, and return what a reader finds in it."""
     report = materialize(sum_by_keyword(last_touch_attribution(spark, data_dir)), "report")
-    return read_report(spark, publish_report(report, scratch_folder(spark, "published"), run_date, largest_file=inf))
+    return read_report(spark, publish_report(report, scratch_folder(spark, "published"), run_date))
 
 
 def _report_and_faults(hits: DataFrame, parser: ReferrerParser) -> tuple[DataFrame, DataFrame]:

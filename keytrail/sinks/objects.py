@@ -1,19 +1,21 @@
 """Bucket objects as files, written by the executors.
 
-A key can be any text, but a path cannot: it must not climb out of its folder, a name must be short,
-and Spark passes over names that start with ``_`` or ``.``. So keys are escaped into paths, and
-``key_of`` undoes that. Escaping keeps the ``input/`` folder and the ``.tsv`` ending.
+A key can be any text, but a path cannot: it must not climb out of its folder, and a name must be short.
+So stored keys are escaped into paths, and ``key_of`` undoes that.
+Escaping keeps the ``input/`` folder and the ``.tsv`` ending.
 """
 
-from collections.abc import Iterator
+import shutil
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keytrail.paths import Location
+from keytrail.paths import Location, task_file_system
+from keytrail.sources.folders import open_file
 
 # What percent-encoding leaves to do. It lets no '~', '!', '$' or '@' through, so these can pad names.
 _REWRITES = (
@@ -38,26 +40,42 @@ def key_of(path: Column) -> Column:
     return F.url_decode(F.regexp_replace(path, "!/!|[~$@]", ""))
 
 
-def write_files(files: DataFrame, folder: str) -> None:
-    """Write each row's ``content`` to its relative ``path`` under ``folder``.
-
-    A file appears whole or not at all, and a task that is run again writes the same files again.
-    """
-    location = Location(files.sparkSession, folder)
+def write_objects(objects: DataFrame, folder: str) -> None:
+    """Write each bucket object to its relative ``path`` under ``folder``, from its ``content`` or its ``uri``."""
+    location = Location(objects.sparkSession, folder)
     location.make_folder()
-    uri = location.uri.replace("s3a://", "s3://", 1)
+    uri, source = location.uri, "content" if "content" in objects.columns else "uri"
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(uri)
+    def write(batches: Iterator[pa.RecordBatch]) -> None:
         for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                target = f"{root}/{path}"
-                parent = target.rpartition("/")[0]
-                draft = f"{parent}/.draft-{uuid4().hex}"
-                file_system.create_dir(parent)
-                with file_system.open_output_stream(draft) as stream:
-                    stream.write(content.as_buffer())
-                file_system.move(draft, target)
-            yield batch.select(["path"])
-
-    files.select("path", "content").mapInArrow(write, "path string").write.format("noop").mode("append").save()
+            for path, value in zip(batch["path"].to_pylist(), batch[source], strict=True):
+                content = pa.BufferReader(value.as_buffer()) if source == "content" else open_file(value.as_py())
+                with content, whole_file(uri, path) as stream:
+                    shutil.copyfileobj(content, stream)
+
+    for_each_partition(objects.select("path", source), write)
+
+
+def for_each_partition(rows: DataFrame, consume: Callable[[Iterator[pa.RecordBatch]], None]) -> None:
+    """``DataFrame.foreachPartition``, with rows in Arrow batches."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        consume(batches)
+        yield from ()
+
+    rows.mapInArrow(run, "nothing int").collect()
+
+
+@contextmanager
+def whole_file(folder_uri: str, path: str) -> Iterator[pa.NativeFile]:
+    """Within a task, write a file that appears whole or not at all, in the place of any with its name.
+
+    So a task that is run again does no harm.
+    """
+    file_system, folder = task_file_system(folder_uri)
+    parent = f"{folder}/{path}".rpartition("/")[0]
+    draft = f"{parent}/.draft-{uuid4().hex}"
+    file_system.create_dir(parent)
+    with file_system.open_output_stream(draft, buffer_size=1 << 16) as stream:
+        yield stream
+    file_system.move(draft, f"{folder}/{path}")

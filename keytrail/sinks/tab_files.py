@@ -1,19 +1,28 @@
 """Tab-separated output: hit logs, and the dated keyword report."""
 
+import shutil
+from collections.abc import Iterator
 from datetime import date
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytrail.operators.credit import report_order
 from keytrail.paths import Location
 from keytrail.schema import ENGINE, KEYWORD, REPORT
-from keytrail.session import many_files, scratch_folder
+from keytrail.session import many_files, scratch_folder, shuffle_tasks
+from keytrail.sinks.objects import for_each_partition, whole_file
+from keytrail.sources.folders import open_file
 
 REPORT_NAME = "keyword_revenue"
 
-# One file has one writer, so its size needs a bound.
-LARGEST_FILE = 1 << 30
+# Where ``export_hits`` puts the files in which every hit is one line.
+ONE_LINE_FOLDER = "one_line=true"
+
+_HEADER = f"{ENGINE}\t{KEYWORD}\trevenue\n".encode()
 
 # Fields with a tab, quote or line break are quoted, with inner quotes doubled. Nothing is trimmed.
 _DIALECT = {
@@ -31,8 +40,13 @@ READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False, "nullValu
 
 
 def export_hits(hits: DataFrame, path: str) -> None:
-    """Write hits as a new folder of tab-separated files that ``read_exported_hits`` reads without loss."""
-    hits.write.options(**_DIALECT, extension="tsv").csv(path)
+    """Write hits as a new folder of tab-separated files that ``read_exported_hits`` reads without loss.
+
+    The few hits that span lines, or that look like a blank one, get files of their own. The rest can then be split.
+    """
+    text = F.concat_ws("", *hits.columns)
+    one_line = text.rlike(r"[^\x00-\x20]") & ~text.contains("\n") & ~text.contains("\r")
+    hits.withColumn("one_line", one_line).write.partitionBy("one_line").options(**_DIALECT, extension="tsv").csv(path)
 
 
 def report_fields() -> list[Column]:
@@ -43,29 +57,51 @@ def report_fields() -> list[Column]:
     return [F.col(ENGINE), F.col(KEYWORD), revenue.alias("revenue")]
 
 
-def publish_report(
-    report: DataFrame, folder: str, run_date: date, name: str = REPORT_NAME, largest_file: float = LARGEST_FILE
-) -> str:
-    """Publish the report as ``<folder>/output/<run date>_<name>.tab``, and return that path.
+def publish_report(report: DataFrame, folder: str, run_date: date, name: str = REPORT_NAME, parts: bool = False) -> str:
+    """Publish the report as ``<folder>/output/<run date>_<name>.tab``, and return where it is.
 
-    Executors sort and format the rows. Their parts are joined byte for byte under a hidden name,
-    which then takes the place of that date's report, so readers never see half of one. A report of more
-    than ``largest_file`` bytes is not joined: it becomes a folder of sorted parts, each with the header.
+    Executors sort and format the rows side by side, and one then joins their bytes. With ``parts``, these stay apart,
+    each with the header, in ``<run date>_<name>/version=<n>/``, and the highest version is the report. Either way one
+    rename replaces that date's report, so a reader always finds a whole one. Size plays no part in the layout.
     Sorting reads ``report`` twice, so it is best materialized.
     """
-    spark = report.sparkSession
-    output, parts = Location(spark, folder) / "output", Location(spark, scratch_folder(spark, "parts"))
-    draft, target = output.draft(), output / f"{run_date.isoformat()}_{name}.tab"
-    rows = report.orderBy(*report_order()).select(*report_fields())
-    rows.write.options(**REPORT_WRITE_OPTIONS).option("header", False).csv(str(parts))
-
-    if parts.size() <= largest_file:
-        in_order = sorted(parts.names(), key=lambda part: (int(part.split("-")[1]), len(part), part))
-        draft.write("\t".join(rows.columns) + "\n", followed_by=[parts / part for part in in_order])
-    else:
-        rows.write.options(**REPORT_WRITE_OPTIONS, extension="tab").csv(str(draft))
-    draft.supersede(target)
-    return str(target)
+    spark, stem = report.sparkSession, f"{run_date.isoformat()}_{name}"
+    output = Location(spark, folder) / "output"
+    if (other_layout := output / (f"{stem}.tab" if parts else stem)).exists():
+        raise FileExistsError(f"That date's report is published as {other_layout}, and cannot change its layout.")
+    writer = report.orderBy(*report_order()).select(*report_fields()).write.options(**REPORT_WRITE_OPTIONS)
+
+    if parts:
+        draft = output.draft()
+        writer.option("extension", "tab").csv(str(draft))
+        versions = output / stem
+        versions.make_folder()
+        latest = max((int(name.removeprefix("version=")) for name in versions.names()), default=0)
+        draft.rename(versions / f"version={latest + 1:06d}")
+        return str(versions)
+
+    pieces = Location(spark, scratch_folder(spark, "parts"))
+    writer.option("header", False).csv(str(pieces))
+    in_order = sorted(pieces.names(), key=lambda part: (int(part.split("-")[1]), len(part), part))
+    _join_files(spark, [(pieces / part).uri for part in in_order], output.uri, f"{stem}.tab")
+    return str(output / f"{stem}.tab")
+
+
+def write_reports(reports: DataFrame, folder: str) -> None:
+    """Write the rows of each relative ``path`` as one report file. A row without revenue just asks for the file."""
+    uri = Location(reports.sparkSession, folder).uri
+    line = F.concat(F.to_csv(F.struct(*report_fields()), REPORT_WRITE_OPTIONS | {"header": False}), F.lit("\n"))
+
+    def write(batches: Iterator[pa.RecordBatch]) -> None:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+        for path, own in groupby(rows, itemgetter(0)):
+            with whole_file(uri, path) as stream:
+                stream.write(_HEADER)
+                stream.writelines(text for _, text in own if text)
+
+    spread = reports.repartition(shuffle_tasks(reports.sparkSession), "path")
+    in_order = spread.sortWithinPartitions("path", *report_order())
+    for_each_partition(in_order.select("path", F.when(F.isnotnull("revenue"), line).cast("binary").alias("line")), write)
 
 
 def scan_reports(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -77,5 +113,26 @@ def scan_reports(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """A published report, or a folder of them, with the ``report_date`` in each one's name."""
-    report_date = F.to_date(F.regexp_extract("path", r"/([0-9]{4}-[0-9]{2}-[0-9]{2})_[^/]*(?:/part-[^/]*)?\z", 1))
-    return scan_reports(spark, [path]).select(report_date.alias("report_date"), ENGINE, KEYWORD, "revenue")
+    dated_name = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})_[^/]*(?:/version=[^/]*/[^/]*)?\z"
+    report_date = F.to_date(F.regexp_extract("path", dated_name, 1)).alias("report_date")
+    return scan_reports(spark, _current_reports(Location(spark, path))).select(report_date, ENGINE, KEYWORD, "revenue")
+
+
+def _current_reports(place: Location) -> list[str]:
+    if str(place).endswith(".tab"):
+        return [str(place)]
+    names = place.names()
+    if names and names[-1].startswith("version="):
+        return [str(place / names[-1])]
+    return [path for name in names for path in _current_reports(place / name)]
+
+
+def _join_files(spark: SparkSession, sources: list[str], folder_uri: str, name: str) -> None:
+    def join(_: Iterator[pa.RecordBatch]) -> None:
+        with whole_file(folder_uri, name) as stream:
+            stream.write(_HEADER)
+            for source in sources:
+                with open_file(source) as part:
+                    shutil.copyfileobj(part, stream)
+
+    for_each_partition(spark.range(0, 1, 1, 1), join)

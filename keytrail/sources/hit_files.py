@@ -1,29 +1,34 @@
 """Tab-separated hit files, each read by its own header.
 
-Spark's CSV reader applies one header to all files, and collectors do not agree on one. Here a file
-is read as lines of text, so a large one is split among tasks, and every line is matched with the
-column positions of its own file. Files come from a folder, or as rows of (object_key, content).
+Spark's CSV reader applies one header to all files, and collectors do not agree on one. Here only the head of a
+file is read to find its columns. Its lines are then read once, those of a large file by several tasks, and come
+with their file's column positions.
+
+Bucket objects are rows with an ``object_key``. They either hold their ``content``, as the stored table does, or
+name a file by its ``uri`` and ``size``, as a drop folder does.
 """
 
+import re
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from keytrail.functions import object_keys, tsv
-from keytrail.functions.aggregates import count_as
-from keytrail.operators.columns import repeat_rows, with_column_once
+from keytrail.functions import object_keys, text, tsv, urls
+from keytrail.operators.columns import with_column_once
+from keytrail.paths import Location
 from keytrail.schema import LOG_FIELDS, NEEDED_FIELDS
 from keytrail.session import materialize
-from keytrail.sinks.tab_files import READ_OPTIONS
+from keytrail.sinks.tab_files import ONE_LINE_FOLDER, READ_OPTIONS
+from keytrail.sources import folders
 
 ACCEPTED = "accepted"
 
 _FAULTS_SHOWN = 5
 
-# Finds a needed column's name among the fields of a line that has been put between tabs.
-_NEEDED_NAME = rf'\t"?(?i:{"|".join(NEEDED_FIELDS)})"?\t'
+# A log's folder also holds markers and checksums under hidden names. A file named like this is never one of them.
+_LOG_NAME = rf"\.tsv(?:{'|'.join(map(re.escape, folders.COMPRESSED_ENDINGS))})?\z"
 
 
 class BadHeaderError(ValueError):
@@ -41,7 +46,7 @@ def check_headers(files: DataFrame) -> DataFrame:
     lacking = F.array_except(F.lit(list(NEEDED_FIELDS)), names)
     named = F.filter(names, lambda name: name.isin(*LOG_FIELDS))
     is_bad = (F.size(lacking) > 0) | (named != F.array_distinct(named))
-    rows = with_column_once(files, "_names", F.transform(tsv.fields(F.lower("header")), tsv.value))
+    rows = with_column_once(files, "_names", F.transform(tsv.fields(text.lower("header")), tsv.value))
     return rows.withColumns(
         {
             "status": F.when(F.isnull("header"), "empty").when(is_bad, "bad_header").otherwise(ACCEPTED),
@@ -55,95 +60,85 @@ def check_headers(files: DataFrame) -> DataFrame:
 def check_objects(objects: DataFrame) -> DataFrame:
     """``check_headers`` for bucket objects. One that is not named like a hit file is 'ignored'."""
     is_hit_file = object_keys.is_hit_file(F.col("object_key"))
-    checked = check_headers(with_column_once(objects, "header", F.when(is_hit_file, tsv.first_line("content"))))
-    return checked.withColumn("status", F.when(is_hit_file, F.col("status")).otherwise("ignored"))
-
-
-def parse_objects(objects: DataFrame, keep: Sequence[str] = ("object_key",)) -> DataFrame:
-    """The hits in the accepted bucket objects, each with the ``keep`` columns of its object."""
-    accepted = check_objects(objects).where(F.col("status") == ACCEPTED)
-    return _parse_lines(accepted.withColumn("line", F.explode(tsv.later_lines("content"))), keep)
-
-
-def read_lines(
-    reader: DataFrameReader | DataStreamReader, path: str, names: str = "*", whole_files: bool = False
-) -> DataFrame:
-    """The lines of the files at or under ``path`` whose names match a glob, as a batch or a stream.
-
-    With ``whole_files``, a file's whole content counts as its one line.
-    """
-    return reader.text(path, wholetext=whole_files, pathGlobFilter=names, recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_modification_time AS modified_at",
-        "_metadata.file_block_start AS block",
-        "value AS line",
-    )
+    if "content" in objects.columns:
+        headed = with_column_once(objects, "header", F.when(is_hit_file, tsv.first_line("content")))
+    else:
+        headed = folders.with_first_lines(objects)
+    return check_headers(headed).withColumn("status", F.when(is_hit_file, F.col("status")).otherwise("ignored"))
 
 
-def find_headers(lines: DataFrame) -> DataFrame:
-    """One row per file of ``read_lines``, with its checked header and how many lines equal that.
+def parse_checked(files: DataFrame, keep: Sequence[str] = ("object_key",)) -> DataFrame:
+    """The hits in those checked files or objects that are accepted, each with its file's ``keep`` columns.
 
-    A line that names no needed column is as bad a header as any other such line. So these count as
-    one, and a file leaves its task as a row or two.
+    Each field is an expression of its own, so those that a job does not use cost nothing.
     """
-    line, row = F.col("line"), F.col("row")
-    candidate = F.when(F.concat(F.lit("\t"), line, F.lit("\t")).rlike(_NEEDED_NAME), line).otherwise("")
-    first = F.min(F.when(row.isNotNull(), F.struct("block", row, "header", "header_copies")))
-    headers = (
-        lines.withColumn("row", F.when(tsv.has_text(line), F.monotonically_increasing_id()))
-        .groupBy("path", "modified_at", "block", candidate.alias("header"))
-        .agg(F.min(row).alias("row"), count_as("copies"))
-        .withColumn("header_copies", F.sum("copies").over(Window.partitionBy("path", "header")))
-        .groupBy("path", "modified_at")
-        .agg(first["header"].alias("header"), first["header_copies"].alias("header_copies"))
+    accepted = files.where(F.col("status") == ACCEPTED)
+    if "content" in files.columns:
+        lines = accepted.withColumn("line", F.explode(tsv.later_lines("content")))
+    else:
+        lines = folders.later_lines(accepted, (*keep, "positions")).where(tsv.has_text(F.col("line")))
+    values = (
+        tsv.value(F.expr(f"get(_fields, positions[{index}])")).alias(name) for index, name in enumerate(LOG_FIELDS)
     )
-    return check_headers(headers)
+    return with_column_once(lines, "_fields", tsv.fields(F.col("line"))).select(*keep, *values)
 
 
-def parse_files(lines: DataFrame, headers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The hits in the accepted files, each with the ``keep`` columns of its row in ``headers``.
+def parse_objects(objects: DataFrame) -> DataFrame:
+    """The hits in the accepted bucket objects, each with its ``object_key``."""
+    return parse_checked(check_objects(objects))
 
-    ``headers`` should be a written table, so that Spark can see whether it is fit to broadcast.
-    """
-    accepted = headers.where(F.col("status") == ACCEPTED)
-    columns = (*keep, "positions", "line")
-    is_data = tsv.has_text(F.col("line")) & F.expr("line != header")
-    data = lines.select("path", "line").join(accepted, "path").where(is_data)
 
-    # A header that comes again further down is data like any other line.
-    repeated = repeat_rows(accepted.withColumnRenamed("header", "line"), F.col("header_copies") - 1)
-    return _parse_lines(data.select(*columns).union(repeated.select(*columns)), keep)
+def with_digests(objects: DataFrame) -> DataFrame:
+    """Add the SHA-256 ``digest`` of each bucket object's content."""
+    if "content" in objects.columns:
+        return objects.withColumn("digest", F.unhex(F.sha2("content", 256)))
+    return folders.with_sha256(objects)
 
 
 def read_hit_log(spark: SparkSession, path: str) -> DataFrame:
     """All twelve fields of the hits in a file, folder or glob. Raises ``BadHeaderError``."""
-    lines = read_lines(spark.read, path)
-    headers = materialize(find_headers(lines), "headers")
-    faults = headers.where("status = 'bad_header'").select("path", "missing_columns").take(_FAULTS_SHOWN)
-    if faults:
-        raise BadHeaderError("; ".join(_describe_fault(*fault) for fault in faults))
-    return parse_files(lines, headers)
+    files = materialize(_log_files(spark, path), "headers")
+    _refuse_bad_headers(files.where("status = 'bad_header'").take(_FAULTS_SHOWN))
+    return parse_checked(files, keep=())
 
 
 def read_exported_hits(spark: SparkSession, path: str) -> DataFrame:
-    """The log fields of files that share one header and may have line breaks inside quotes.
+    """``read_hit_log`` for files that may have line breaks inside quotes. Raises ``BadHeaderError``.
 
-    A quoted empty field is empty text, and a bare one null. Raises ``BadHeaderError``.
+    A quoted empty field is empty text, and a bare one null. Spark's CSV reader scans the files of each layout
+    together. It has to give each file to one task, except those that ``export_hits`` marks as free of such breaks.
     """
-    hits = spark.read.options(**READ_OPTIONS).csv(path)
-    present = {name.lower() for name in hits.columns}
-    if lacking := [name for name in NEEDED_FIELDS if name not in present]:
-        raise BadHeaderError(_describe_fault(path, ",".join(lacking)))
-    return hits.select(*(name.lower() for name in hits.columns if name.lower() in LOG_FIELDS))
+    literal_path = F.regexp_replace(urls.percent_decode("uri"), r"[\\*?\[\]{}]", r"\\$0")
+    may_break = ~F.col("uri").contains(f"/{ONE_LINE_FOLDER}/")
+    layouts = (
+        _log_files(spark, path)
+        .where("status != 'empty'")
+        .withColumn("uri", literal_path)
+        .groupBy("status", "missing_columns", "width", "positions", "line_end", may_break.alias("may_break"))
+        .agg(F.min("uri").alias("uri"), F.collect_list("uri").alias("paths"))
+        .collect()
+    )
+    _refuse_bad_headers([layout for layout in layouts if layout.status != ACCEPTED][:_FAULTS_SHOWN])
 
+    def read(layout: Row) -> DataFrame:
+        names = dict(zip(layout.positions, LOG_FIELDS, strict=True))
+        columns = ", ".join(f"{names.get(at, f'unknown_{at}')} string" for at in range(layout.width))
+        own = {"multiLine": layout.may_break, "lineSep": layout.line_end or "\n", "enforceSchema": True}
+        return spark.read.schema(columns).options(**READ_OPTIONS | own).csv(layout.paths)
 
-def _describe_fault(path: str, missing_columns: str) -> str:
-    return f"{path} lacks the columns {missing_columns}" if missing_columns else f"{path} names a column twice"
+    no_hits = spark.range(0).select(*(F.lit(None).cast("string").alias(name) for name in LOG_FIELDS)).limit(0)
+    return reduce(lambda hits, more: hits.unionByName(more, True), map(read, layouts), no_hits).select(*LOG_FIELDS)
 
 
-def _parse_lines(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Each field is an expression of its own, so those that a job does not use cost nothing."""
-    values = (
-        tsv.value(F.expr(f"get(_fields, positions[{index}])")).alias(name) for index, name in enumerate(LOG_FIELDS)
-    )
-    return with_column_once(lines, "_fields", tsv.fields(F.col("line"))).select(*keep, *values)
+def _log_files(spark: SparkSession, path: str) -> DataFrame:
+    files = folders.list_files(spark, Location(spark, path).matches())
+    is_marker = F.col("uri").rlike(r"/[._][^/]*\z") & ~F.col("uri").rlike(_LOG_NAME)
+    return check_headers(folders.with_first_lines(files.where(~is_marker)))
+
+
+def _refuse_bad_headers(files: list[Row]) -> None:
+    def fault(file: Row) -> str:
+        return f"lacks the columns {file.missing_columns}" if file.missing_columns else "names a column twice"
+
+    if files:
+        raise BadHeaderError("; ".join(f"{file.uri} {fault(file)}" for file in files))

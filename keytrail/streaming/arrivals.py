@@ -1,4 +1,8 @@
-"""The arrival job: watch a drop folder, and publish one keyword report for each new hit file."""
+"""The arrival job: watch a drop folder, and publish one keyword report for each new hit file.
+
+Spark's own file stream would never show an empty file, or one whose name starts with ``_`` or ``.``. So the
+stream only keeps time. At each tick the executors list the folder, and the files without an outcome are run.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,15 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keytrail.functions import times
 from keytrail.operators.engines import ReferrerParser
-from keytrail.paths import Location
-from keytrail.plans.file_reports import FileReports
+from keytrail.plans.file_reports import UPLOAD, FileReports
 from keytrail.plans.intake import DropFolder
 from keytrail.session import many_files, materialize, scratch_folder
-from keytrail.sources.hit_files import find_headers
 from keytrail.sources.tables import Tables
-from keytrail.streaming.base import ANY_FILE_AGE, REPLAY_DELIVERIES, start_query
+from keytrail.streaming.base import REPLAY_DELIVERIES, start_query
 
-# A backlog is worked off in runs of this many files, so that a run's table of headers stays small.
+# A backlog is worked off in runs of about this many files, so that a stop loses little work.
 FILES_PER_RUN = 50_000
 
 
@@ -27,41 +29,41 @@ def watch_drop_folder(
     *,
     every: str | None = None,
     strict: bool = False,
+    reruns: bool = False,
     files_per_run: int = FILES_PER_RUN,
     arrivals: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Start the job. Each batch of new files is one run of ``FileReports``, which sets bad files aside.
+    """Start the job. New files are run by ``FileReports``, which gives each an outcome and sets bad ones aside.
 
     Args:
         spark: the session.
         parser: the engines and suffix rules.
         drop: the watched folder.
-        output: where the runs are published.
-        progress: where Spark notes the files it has seen. It belongs with one ``output``.
+        output: where the reports and outcomes are published.
+        progress: the stream's checkpoint. If it is lost, no file is reported twice, since the outcomes remain.
         every: how often to look for files, such as '1 minute'. Without it, the job stops when done.
         strict: publish no report for a file in which a credited purchase has a malformed product.
-        files_per_run: the most files in one batch. The rest follow in later batches.
+        reruns: run a file again when its time or size has changed. Otherwise each key is run once.
+        files_per_run: about how many files make one run.
         arrivals: (object_key, arrived_at) for files that were copied since they arrived. Any other
             file's report date is the day on which it was last modified.
     """
+    drop.require()
     reports = FileReports(spark, output)
-    if reports.runs() and not Location(spark, progress).names():
-        # Batches would be numbered from 0 again, and new files taken for published ones.
-        raise FileNotFoundError(f"{output} has published runs, but {progress} does not hold their progress.")
 
-    def publish(lines: DataFrame, batch: int) -> None:
-        if batch in reports.runs():
-            return
-        files = find_headers(lines).withColumn("object_key", drop.object_key())
-        arrived_at = F.col("modified_at")
+    def run_new_files(tick: DataFrame, number: int) -> None:
+        new = drop.objects().join(reports.outcomes(), list(UPLOAD) if reruns else "object_key", "left_anti")
+        arrived_at = F.col("arrived_at")
         if arrivals is not None:
-            files = files.join(arrivals.select("object_key", "arrived_at"), "object_key", "left")
-            arrived_at = F.coalesce("arrived_at", arrived_at)
-        dated = materialize(files.withColumn("report_date", times.utc_day(arrived_at)), "headers")
-        reports.publish(batch, lines, dated, parser, strict)
+            new = new.join(arrivals.selectExpr("object_key", "arrived_at AS first_arrival"), "object_key", "left")
+            arrived_at = F.coalesce("first_arrival", arrived_at)
+        new = materialize(new.withColumn("report_date", times.utc_day(arrived_at)), "arrivals")
+        runs = -(-new.count() // files_per_run)
+        for run in range(runs):
+            reports.publish(new.where(F.pmod(F.xxhash64("object_key"), F.lit(runs)) == run), parser, strict)
 
-    stream = drop.lines(spark.readStream.options(**ANY_FILE_AGE, maxFilesPerTrigger=files_per_run))
-    return start_query(stream.writeStream.foreachBatch(publish), progress, every)
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return start_query(ticks.writeStream.foreachBatch(run_new_files), progress, every)
 
 
 def file_arrival_reports(spark: SparkSession, data_dir: str, deliveries: int = REPLAY_DELIVERIES) -> DataFrame:

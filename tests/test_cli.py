@@ -3,8 +3,9 @@
 import pyarrow.parquet as pq
 import pytest
 
+from keytrail import schema
 from keytrail.cli import main
-from keytrail.plans import backfill, hit_history, keyword_totals, restatement
+from keytrail.plans import backfill, hit_history, keyword_totals, notified_runs, restatement
 from keytrail.plans.file_reports import FileReports
 from keytrail.schema import KEYWORD
 from keytrail.sinks.store import Store
@@ -16,6 +17,8 @@ from tests.support import assert_same_rows
 
 STORED = [search(0, "old"), purchase(1, 1), search(2, "waiting")]
 DELIVERED = [purchase(3, 2), search(4, "new"), purchase(5, 4)]
+WITH_HITS = ("input/a b.tsv", "input/_x.tsv", "input/.x.tsv", "input/_dir/deep/x.tsv")
+UNTIDY = dict.fromkeys(WITH_HITS, "done") | {"input/nothing.tsv": "bad_file"}
 
 
 @pytest.fixture
@@ -30,6 +33,15 @@ def drop(tmp_path):
     return str(tmp_path / "drop")
 
 
+@pytest.fixture
+def untidy(tmp_path):
+    """A drop folder with the files that Spark's own sources pass over."""
+    for key in UNTIDY:
+        (tmp_path / "drop" / key).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "drop" / key).write_text(as_text(DELIVERED) if key in WITH_HITS else "")
+    return str(tmp_path / "drop")
+
+
 @pytest.fixture
 def tables(tmp_path):
     return samples.write_tables(tmp_path / "tables", STORED, notices=[samples.notice(1, "input/a%20b.tsv")])
@@ -71,17 +83,24 @@ def test_a_missing_input_ends_with_a_message(spark, lookups, output, tmp_path, c
     assert "absent.tsv" in capsys.readouterr().err
 
 
-def test_watch(spark, run, drop, lookups, output, tmp_path, capsys):
-    run("watch", "--drop", drop, "--progress", str(tmp_path / "progress"), *lookups)
-    assert_earned(FileReports(spark, output).read(), new=4)
+def test_watch_gives_every_file_one_outcome_even_if_its_progress_is_lost(spark, run, untidy, lookups, output, tmp_path):
+    for progress in ("progress", "other"):
+        run("watch", "--drop", untidy, "--progress", str(tmp_path / progress), *lookups)
+    reports = FileReports(spark, output)
+    assert_same_rows(reports.outcomes().select("object_key", "status"), UNTIDY.items())
+    assert_same_rows(reports.read().select("object_key", KEYWORD, "revenue"), [(key, "new", 4) for key in WITH_HITS])
+
 
-    assert main(["watch", "--drop", drop, "--progress", str(tmp_path / "other"), "--output", output, *lookups]) == 1
-    assert "does not hold their progress" in capsys.readouterr().err
+def test_watch_needs_an_input_folder(spark, lookups, output, tmp_path, capsys):
+    assert main(["watch", "--drop", str(tmp_path), "--progress", f"{tmp_path}/p", "--output", output, *lookups]) == 1
+    assert "There is no folder" in capsys.readouterr().err
 
 
-def test_load(spark, run, drop, output):
-    run("load", "--drop", drop)
-    assert_same_rows(spark.read.parquet(f"{output}/hits").groupBy("object_key").count(), [("input/a b.tsv", 3)])
+def test_load(spark, run, untidy, output):
+    run("load", "--drop", untidy)
+    assert_same_rows(spark.read.parquet(f"{output}/hits").groupBy("object_key").count(), [(k, 3) for k in WITH_HITS])
+    refused = spark.read.parquet(f"{output}/headers").where("status != 'accepted'")
+    assert_same_rows(refused.select("object_key", "status"), [("input/nothing.tsv", "empty")])
 
 
 def test_stream(spark, parser, run, lookups, output, tmp_path):
@@ -91,9 +110,14 @@ def test_stream(spark, parser, run, lookups, output, tmp_path):
     assert_earned(LastTouchStream(spark, output, parser).result().withColumnRenamed("order_value", "revenue"), old=1)
 
 
-def test_notified(spark, run, tables, drop, output):
-    run("notified", "--tables", tables, "--files", drop)
-    assert_earned(FileReports(spark, f"{output}/output").read(), new=4)
+def test_notified_needs_no_lookup_tables(spark, run, untidy, lookups, output, tmp_path):
+    notices = spark.createDataFrame([samples.notice(1, *UNTIDY)], schema.ARRIVAL_NOTICES)
+    notices.write.parquet(f"{tmp_path}/arrival_notices.parquet")
+    run("notified", "--tables", str(tmp_path), "--files", untidy, *lookups)
+    ledger = Store(spark, f"{output}/ledger").read(notified_runs.LEDGER)
+    assert_same_rows(ledger.select("object_key", "status"), UNTIDY.items())
+    reports = FileReports(spark, f"{output}/output").read()
+    assert_same_rows(reports.select("object_key", KEYWORD, "revenue"), [(key, "new", 4) for key in WITH_HITS])
 
 
 def test_backfill(spark, run, tables, output):
@@ -114,7 +138,7 @@ def test_merge(spark, run, tables, drop, output):
 
 def test_restate(spark, run, tables, drop, output):
     run("restate", "--tables", tables, "--files", drop)
-    assert_earned(Store(spark, output).read(restatement.STORED_REPORT), old=1, waiting=2, new=4)
+    assert_earned(restatement.stored_report(Store(spark, output)), old=1, waiting=2, new=4)
 
 
 def test_query(spark, run, tables, output):

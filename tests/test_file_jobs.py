@@ -7,6 +7,7 @@ from datetime import UTC, date, datetime
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from keytrail import schema
 from keytrail.paths import Location
@@ -104,6 +105,29 @@ def test_notified_files_run_once_and_only_good_runs_publish(spark, parser, tmp_p
     assert sorted(path.read_text() for path in (tmp_path / "staging").glob("*/*")) == sorted([SALE] * 3 + [faulty])
 
 
+def test_each_done_file_gets_exactly_one_dated_report(spark, parser, setting, tmp_path):
+    setting("spark.sql.shuffle.partitions", "9")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    sales = [row for n in range(1, 7) for row in (search(2 * n, f"k{n}"), purchase(2 * n + 1, n))]
+    contents = {"input/6.tsv": (18, as_text(sales)), "input/0.tsv": (19, as_text([hit()])), "input/bad.tsv": (19, "")}
+    announced = spark.createDataFrame([notice(1, *contents)], schema.ARRIVAL_NOTICES)
+    run_notified_files(announced, objects(spark, contents), parser, str(tmp_path))
+
+    six, none = sorted((tmp_path / "output" / "reports").glob("*/*"))
+    assert (six.name[:11], six.suffix, none.name[:11]) == ("2024-03-18_", ".tab", "2024-03-19_")
+    assert none.read_text() == "search_engine_domain\tsearch_keyword\trevenue\n"
+    assert six.read_text() == none.read_text() + "".join(f"seek.example\tk{n}\t{n}.0\n" for n in range(6, 0, -1))
+
+
+def test_only_the_announced_files_of_a_folder_are_opened(spark, parser, tmp_path):
+    drop = intake.DropFolder(spark, f"{tmp_path}/drop", escaped=True)
+    drop.deliver(objects(spark, {"input/a.tsv": (18, SALE)}))
+    gone = drop.objects().replace("input/a.tsv", "input/b.tsv").withColumn("uri", F.lit(f"file:{tmp_path}/gone"))
+    announced = spark.createDataFrame([notice(1, "input/a.tsv")], schema.ARRIVAL_NOTICES)
+    ledger = run_notified_files(announced, drop.objects().union(gone), parser, str(tmp_path))
+    assert_same_rows(ledger.select("object_key", "status"), [("input/a.tsv", "done"), ("input/b.tsv", "unnotified")])
+
+
 def test_quarantines(spark, odd, tmp_path):
     intake.write_manifest(odd.arrival_notices, f"{tmp_path}/notices")
     assert_same_rows(
@@ -141,7 +165,7 @@ def test_totals_survive_a_stop_between_days(spark, parser, tmp_path):
     assert_same_rows(keyword_totals.read_totals(spark, str(tmp_path)), expected)
 
 
-def test_merge_inserts_new_hits_once(spark, odd, merged_by_hand, tmp_path):
+def test_merge_inserts_new_hits_once(spark, odd, odd_dir, merged_by_hand, tmp_path):
     def per_day(rows):
         times = (row["hit_time_gmt"] or "" for row in rows)
         return Counter(
@@ -150,6 +174,7 @@ def test_merge_inserts_new_hits_once(spark, odd, merged_by_hand, tmp_path):
 
     stored, lines, new = map(per_day, merged_by_hand)
     expected = [(day, stored[day], new[day], lines[day] - new[day], stored[day] + new[day]) for day in stored + new]
+    assert_same_rows(hit_history.hit_table_merge(spark, odd_dir), expected)
     hit_history.start_history(odd.hits, str(tmp_path))
     assert_same_rows(hit_history.merge_files(odd.hit_files, str(tmp_path)), expected)
 
@@ -159,7 +184,7 @@ def test_merge_inserts_new_hits_once(spark, odd, merged_by_hand, tmp_path):
     assert_same_rows(history, samples.hits_table(merged_by_hand[0] + merged_by_hand[2]))
 
 
-def test_restated_report_equals_one_from_scratch(odd, odd_dir, merged_by_hand, tmp_path):
+def test_restated_report_equals_one_from_scratch(spark, odd, odd_dir, merged_by_hand, monkeypatch, tmp_path):
     def report(folder):
         return {(engine, keyword): revenue for engine, keyword, revenue in rows_of(defined("keyword_revenue", folder))}
 
@@ -172,7 +197,7 @@ def test_restated_report_equals_one_from_scratch(odd, odd_dir, merged_by_hand, t
     assert {row[-1] for row in expected} == {"new", "same", "up", "down"}
 
     folder = str(tmp_path / "store")
-    restatement.start_report(odd.hits, odd.parser, folder)
-    assert_same_rows(restatement.restate(odd.hit_files, odd.parser, folder), expected)
+    monkeypatch.setattr(restatement, "scratch_folder", lambda *_: folder)
+    assert_same_rows(restatement.report_restatement(spark, odd_dir), expected)
     unchanged = [(*pair, value, value, "same") for pair, value in after.items()]
     assert_same_rows(restatement.restate(odd.hit_files, odd.parser, folder), unchanged)

@@ -9,11 +9,13 @@ import pytest
 
 from keytrail import schema
 from keytrail.cli import main
+from keytrail.paths import Location
 from keytrail.plans.report_job import MalformedProductError, run_report
 from keytrail.sinks.tab_files import export_hits, publish_report, read_report
+from keytrail.sources import folders
 from keytrail.sources.hit_files import BadHeaderError, read_exported_hits, read_hit_log
 from tests.samples import as_text, hit, purchase, search
-from tests.support import assert_same_rows
+from tests.support import Stopped, assert_same_rows, frame, stop_at
 
 DAY = date(2024, 3, 18)
 
@@ -30,13 +32,15 @@ def lines_of(path):
 
 
 def test_command_line_with_default_engines(spark, tmp_path, capsys):
-    # The engines are real, but these visits are made up for the test.
+    # The engines are real, but these visits to a bicycle shop are made up for the test.
     hits = [
-        hit(0, "a", referrer="http://www.google.com/search?hl=en&q=Kettle&oq="),
-        hit(1, "b", "2", "http://www.bing.com/search?q=Toaster&go=", "Kitchen;Toaster;1;;"),
-        hit(2, "c", referrer="http://search.yahoo.com/search?p=egg+timer&toggle=1"),
-        hit(3, "d", referrer="http://www.google.com/search?q=kettle"),
-        *(purchase(10, 250, "b"), purchase(11, 190, "d"), purchase(12, 290, "a")),
+        hit(0, "commuter", referrer="https://www.google.com/search?q=squeaky+brakes"),
+        hit(40, "commuter", referrer="https://search.yahoo.com/search?p=Brake%20Pads"),
+        hit(90, "commuter", "1", products="Parts;Brake Pad;4;7.25;,Tools;Hex Key;1;3.5;"),
+        purchase(5000, 11, "commuter"),
+        hit(6000, "commuter", referrer="https://www.bing.com/search?q=rain+cape"),
+        purchase(6100, 41.75, "commuter"),
+        hit(70, "tourer", referrer="https://www.bing.com/search?q=brake+pads"),
     ]
     log = tmp_path / "hits.tsv"
     log.write_bytes(as_text(hits, line_end="\r\n").rstrip("\r\n").encode())
@@ -44,27 +48,44 @@ def test_command_line_with_default_engines(spark, tmp_path, capsys):
     assert main(["report", "--input", str(log), "--output", str(tmp_path), "--run-date", "2024-03-18"]) == 0
     assert lines_of(tmp_path / "output" / "2024-03-18_keyword_revenue.tab") == [
         ["search_engine_domain", "search_keyword", "revenue"],
-        ["google.com", "kettle", "480.0"],
-        ["bing.com", "toaster", "250.0"],
-        ["yahoo.com", "egg timer", "0.0"],
+        ["bing.com", "rain cape", "41.75"],
+        ["yahoo.com", "brake pads", "32.5"],
+        ["bing.com", "brake pads", "0.0"],
+        ["google.com", "squeaky brakes", "0.0"],
     ]
-    assert "egg timer" in capsys.readouterr().out
+    assert "squeaky brakes" in capsys.readouterr().out
 
 
-def test_files_of_one_log_are_read_by_their_own_headers(spark, parser, tmp_path):
+@pytest.mark.parametrize("multiline", [False, True])
+def test_files_of_one_log_are_read_by_their_own_headers_and_line_ends(spark, parser, tmp_path, multiline):
+    shuffled = ["extra", *(name.upper() for name in reversed(schema.NEEDED_FIELDS))]
+    files = {
+        "a.tsv": as_text([search(0, "tent")], line_end="\r\n").encode(),
+        "b [1] 100%.tsv": ("\ufeff" + as_text([purchase(1, 5), search(2, "peg")], shuffled, "\r")).encode(),
+        "c.tsv.gz": gzip.compress(as_text([purchase(3, 2)], shuffled).encode()),
+        "empty.tsv": b"",
+        "_SUCCESS": b"done",
+    }
     (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "a.tsv").write_text(as_text([search(0, "tent")]))
-    shuffled = as_text([purchase(1, 5)], [name.upper() for name in schema.NEEDED_FIELDS])
-    (tmp_path / "in" / "b.tsv.gz").write_bytes(gzip.compress(shuffled.encode()))
-    run = run_report(spark, parser, str(tmp_path / "in"), str(tmp_path), DAY)
-    assert_same_rows(run.report, [("seek.example", "tent", 5)])
+    for name, content in files.items():
+        (tmp_path / "in" / name).write_bytes(content)
+    run = run_report(spark, parser, str(tmp_path / "in"), str(tmp_path), DAY, multiline=multiline)
+    assert_same_rows(run.report, [("seek.example", "tent", 5), ("seek.example", "peg", 2)])
     assert run.quarantine is None
 
 
-def test_a_large_file_is_split_among_tasks(spark, setting, tmp_path):
-    hits = [search(second, f"k{second}") for second in range(500)]
-    (tmp_path / "big.tsv").write_text("\n" * 3000 + as_text(hits[:250]) + as_text(hits[250:]))
-    setting("spark.sql.files.maxPartitionBytes", "2000")
+def test_a_glob_takes_in_hidden_names(spark, tmp_path):
+    for name in ("_a.tsv", ".b.tsv", "c.tsv", "d.txt"):
+        (tmp_path / name).write_text(as_text([hit(ip=name)]))
+    assert_same_rows(read_hit_log(spark, f"{tmp_path}/*.tsv").select("ip"), [("_a.tsv",), (".b.tsv",), ("c.tsv",)])
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_a_large_file_is_split_among_tasks(spark, monkeypatch, tmp_path, line_end):
+    hits = [search(second, f"k{second}", pagename="é" * (second % 9)) for second in range(500)]
+    text = line_end * 3000 + as_text(hits[:250], line_end=line_end) + as_text(hits[250:], line_end=line_end)
+    (tmp_path / "big.tsv").write_bytes(text.encode())
+    monkeypatch.setattr(folders, "STRETCH_BYTES", 53)
     expected = [(row["referrer"],) for row in hits] + [("referrer",)]
     assert_same_rows(read_hit_log(spark, str(tmp_path / "big.tsv")).select("referrer"), expected)
 
@@ -100,7 +121,16 @@ def test_a_repeated_faulty_order_is_quarantined_each_time(spark, parser, tmp_pat
 def test_exported_hits_come_back_unchanged(spark, tmp_path):
     rows = [(text,) * 5 for text in (None, *AWKWARD)] + [("1", None, "", text, None) for text in AWKWARD]
     export_hits(spark.createDataFrame(rows, list(schema.NEEDED_FIELDS)), str(tmp_path / "log"))
-    assert_same_rows(read_exported_hits(spark, str(tmp_path / "log")), rows)
+    assert_same_rows(read_exported_hits(spark, str(tmp_path / "log")).select(*schema.NEEDED_FIELDS), rows)
+
+
+def test_a_large_export_is_split_among_tasks(spark, setting, tmp_path):
+    hits = frame(spark, [search(second, "tent") for second in range(500)]).select(*schema.LOG_FIELDS)
+    export_hits(hits.coalesce(1), str(tmp_path / "log"))
+    setting("spark.sql.files.maxPartitionBytes", "4000")
+    read = read_exported_hits(spark, str(tmp_path / "log"))
+    assert read.rdd.getNumPartitions() > 5
+    assert_same_rows(read, hits)
 
 
 def test_published_report_is_sorted_plain_and_lossless(spark, setting, tmp_path):
@@ -124,11 +154,18 @@ def test_a_rerun_replaces_only_its_own_date(spark, tmp_path):
     )
 
 
-def test_a_large_report_is_a_folder_of_sorted_parts(spark, setting, tmp_path):
-    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    for count in (1, 200, 300, 2):
+def test_a_report_in_parts_is_sorted_and_never_absent_whatever_its_size(spark, setting, tmp_path):
+    def publish(count):
         rows = [("e", f"k{number}", float(-number)) for number in range(count)]
-        path = Path(publish_report(spark.createDataFrame(rows, schema.REPORT), str(tmp_path), DAY, largest_file=1000))
-        parts = sorted(path.glob("part-*")) if count > 100 else [path]
+        return rows, publish_report(spark.createDataFrame(rows, schema.REPORT), str(tmp_path), DAY, parts=True)
+
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for count in (1, 300, 2):
+        rows, path = publish(count)
+        parts = sorted(max(Path(path).iterdir()).glob("part-*"))
         assert [keyword for part in parts for _, keyword, _ in lines_of(part)[1:]] == [row[1] for row in rows]
+        with stop_at(Location, "rename"), pytest.raises(Stopped):
+            publish(7)
         assert_same_rows(read_report(spark, str(tmp_path / "output")), [(DAY, *row) for row in rows])
+    with pytest.raises(FileExistsError, match="cannot change its layout"):
+        publish_report(spark.createDataFrame(rows, schema.REPORT), str(tmp_path), DAY)
