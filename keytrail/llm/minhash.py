@@ -2,9 +2,10 @@
 
 1. Each document gets the minima of many universal hash functions over its shingles, as a signature.
 2. Documents with equal shingle sets are linked to the first of them, and only that one goes on.
-3. Bands of the signature put documents into buckets. Each is compared with its bucket's first document: by
-   signature, and then on the full sets. This settles nearly every bucket, however large, in linear work.
-4. A bucket that still holds several components is cut into tiles of bounded size. Within a tile, documents are
+3. Bands of the signature put documents into buckets. The buckets that have the same first document make up that
+   document's *circle*. Each document is compared with the first that it shares most buckets with: by signature,
+   and then on the full sets. This settles most circles, however large, in linear work.
+4. A circle that still holds several components is cut into tiles of bounded size. Within a tile, documents are
    compared in the same two ways until all links between components are known. So no candidate is passed over.
 5. Large-star and small-star steps turn the links into components.
 """
@@ -120,7 +121,7 @@ def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     copies = materialize(copies.where("doc_id != first"), "copies")
     originals = linkable.join(copies, ["doc_id", "digest"], "left_anti")
 
-    members = _bucket_members(originals, method)
+    members = _circle_members(originals, method)
     sets = _full_sets(texts, members, method)
     components = connected_components(_links_to_firsts(members, sets, method))
     bridges = _links_between_components(members, components, sets, method)
@@ -142,13 +143,14 @@ def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
     return unwrap(once.unionByName(rows.where("doc_id IS NULL")))
 
 
-def _bucket_members(sketches: DataFrame, method: MinHash) -> DataFrame:
-    """(bucket, doc_id, size, first) for every bucket with more than one document."""
+def _circle_members(sketches: DataFrame, method: MinHash) -> DataFrame:
+    """(first, doc_id, size, n_buckets) for the documents of every circle, the first one included."""
     width = 2 * method.band_size
     bands = (F.xxhash64(F.lit(band), F.substring("signature", 1 + band * width, width)) for band in range(method.bands))
     banded = sketches.select(F.explode(F.array(*bands)).alias("bucket"), "doc_id", "size")
     buckets = summarize_groups(banded, "bucket", F.min("doc_id").alias("first"), having="n_rows > 1")
-    return materialize(join_groups(banded, buckets, "bucket", ["doc_id"]), "members")
+    members = join_groups(banded, buckets, "bucket", ["doc_id"]).groupBy("first", "doc_id")
+    return materialize(members.agg(F.max("size").alias("size"), F.count("*").alias("n_buckets")), "members")
 
 
 def _full_sets(texts: DataFrame, members: DataFrame, method: MinHash) -> DataFrame:
@@ -165,7 +167,7 @@ def _full_sets(texts: DataFrame, members: DataFrame, method: MinHash) -> DataFra
 
 
 def _links_to_firsts(members: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
-    """The confirmed links between each bucket's first document and its others."""
+    """The confirmed links from each document to the first that it shares most buckets with."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,7 +177,8 @@ def _links_to_firsts(members: DataFrame, sets: DataFrame, method: MinHash) -> Da
             links = [row for row in likely if method.is_similar(_stored_set(own[row]), _stored_set(first[row]))]
             yield batch.select(["doc_id", "first"]).take(np.array(links, np.int64))
 
-    pairs = materialize(members.where("doc_id != first").select("doc_id", "first").distinct(), "pairs")
+    likeliest = F.min_by("first", F.struct(-F.col("n_buckets"), "first")).alias("first")
+    pairs = materialize(members.where("doc_id != first").groupBy("doc_id").agg(likeliest), "pairs")
     first_sets = sets.selectExpr("doc_id AS first", "signature AS first_signature", "shingles AS first_shingles")
     firsts = materialize(pairs.groupBy("first").agg(F.count("*").alias("n_rows")).join(first_sets, "first"), "firsts")
     both = join_groups(pairs.join(sets, "doc_id"), firsts, "first", ["doc_id"])
@@ -183,21 +186,21 @@ def _links_to_firsts(members: DataFrame, sets: DataFrame, method: MinHash) -> Da
 
 
 def _links_between_components(members: DataFrame, components: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
-    """The links that comparing with each bucket's first document has left open, as pairs of components.
+    """The links within circles that are still unknown, as pairs of components.
 
-    A bucket's largest component is its core, and the rest are strays. Both are dealt into chunks, those of the
+    A circle's largest component is its core, and the rest are strays. Both are dealt into chunks, those of the
     strays numbered first. A tile pairs a chunk of strays with itself or a later chunk, so the core is never
     compared with itself.
     """
-    later = members.where("doc_id != first").join(components.toDF("doc_id", "component"), "doc_id", "left")
+    placed = members.join(components.toDF("doc_id", "component"), "doc_id", "left")
     weight = F.greatest("size", F.lit(_FEWEST_SHINGLES)).alias("weight")
-    later = later.select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"), weight)
-    later = materialize(later, "members")
+    placed = placed.select("first", "doc_id", F.coalesce("component", "doc_id").alias("component"), weight)
+    placed = materialize(placed, "members")
     core = F.max(F.struct("weight", "component"))
-    open_buckets = (
-        later.groupBy("bucket", "component")
+    open_circles = (
+        placed.groupBy("first", "component")
         .agg(F.count("*").alias("n_rows"), F.sum("weight").alias("weight"))
-        .groupBy("bucket")
+        .groupBy("first")
         .agg(
             F.sum("n_rows").alias("n_rows"),
             core["component"].alias("core"),
@@ -209,17 +212,17 @@ def _links_between_components(members: DataFrame, components: DataFrame, sets: D
     chunk = """if(component = core, stray_chunks + pmod(xxhash64(doc_id), core_chunks),
                   pmod(xxhash64(doc_id), stray_chunks))"""
     tiled = (
-        join_groups(later, materialize(open_buckets, "buckets"), "bucket", ["doc_id"])
+        join_groups(placed, materialize(open_circles, "circles"), "first", ["doc_id"])
         .withColumn("chunk", F.expr(chunk))
         .withColumn("partner", F.expr("explode(sequence(0, stray_chunks + if(component = core, 0, core_chunks) - 1))"))
-        .selectExpr("bucket", "least(chunk, partner) AS row", "greatest(chunk, partner) AS col", "doc_id", "component")
+        .selectExpr("first", "least(chunk, partner) AS row", "greatest(chunk, partner) AS col", "doc_id", "component")
         .join(sets, "doc_id")
     )
 
     def link_tile(tile: pa.Table) -> pa.Table:
         return _span_tile(tile, method)
 
-    return tiled.groupBy("bucket", "row", "col").applyInArrow(link_tile, "one long, other long")
+    return tiled.groupBy("first", "row", "col").applyInArrow(link_tile, "one long, other long")
 
 
 def _span_tile(tile: pa.Table, method: MinHash) -> pa.Table:
