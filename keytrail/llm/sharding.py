@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from keytrail.llm.flow import cheapest_flow
 from keytrail.llm.rows import text_of, unwrap, wrap
+from keytrail.session import materialize
 
 FILE_BYTES = 64 << 20
 
@@ -60,24 +61,25 @@ class Shards:
         """
         text = text_of("row.text")
         rows = wrap(docs).withColumns({"size": F.octet_length(text).cast("long") + 1, "block": F.xxhash64(text)})
-        total = rows.agg(F.sum("size")).first()[0] or 1
+        blocks = materialize(rows.groupBy("block").agg(F.sum("size").alias("crowd")), "blocks")
+        total = blocks.agg(F.sum("crowd")).first()[0] or 1
         n_files = n_shards * math.ceil(total / (n_shards * file_bytes))
 
         # Each of these has more than a file's share of all bytes, so there are fewer of them than files.
-        crowds = rows.groupBy("block").agg(F.sum("size").alias("crowd")).where(F.col("crowd") > total / n_files)
+        crowds = blocks.where(F.col("crowd") > total / n_files)
         block = F.when(F.isnull("crowd"), F.col("block")).otherwise(F.xxhash64("block", "row.doc_id"))
-        in_file = Window.partitionBy("file_id").orderBy(F.desc("block_size"), "block", "row.doc_id")
+        in_file = Window.partitionBy("task").orderBy(F.desc("block_size"), "block", "doc_id")
         earlier = in_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         opens_block = ~F.lag("block").over(in_file).eqNullSafe(F.col("block"))
         placed = (
             rows.join(F.broadcast(crowds), "block", "left")
-            .withColumn("block", block)
-            .withColumn("file_id", F.pmod("block", F.lit(n_files)))
-            .repartitionById(n_files, F.col("file_id").cast("int"))
-            .withColumn("block_size", F.sum("size").over(Window.partitionBy("file_id", "block")))
+            .withColumns({"block": block, "doc_id": F.col("row.doc_id")})
+            .withColumn("task", F.pmod("block", F.lit(n_files)).cast("int"))
+            .repartitionById(n_files, "task")
+            .withColumn("block_size", F.sum("size").over(Window.partitionBy("task", "block")))
             .withColumns({"offset": F.sum("size").over(earlier) - F.col("size"), "opens_block": opens_block})
             .withColumn("block_offset", F.max(F.when(F.col("opens_block"), F.col("offset"))).over(earlier))
-            .withColumn("shard", (F.col("file_id") % n_shards).cast("int"))
+            .withColumns({"file_id": F.col("task").cast("long"), "shard": F.col("task") % n_shards})
             .select("row", "size", "offset", "block_offset", "block_size", "file_id", "shard")
         )
         return cls._publish(placed, [], folder)

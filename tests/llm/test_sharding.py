@@ -8,7 +8,7 @@ import pytest
 
 from keytrail.llm.flow import cheapest_flow
 from keytrail.llm.sharding import Shards
-from tests.llm.corpus import ODD_TEXTS, bag, documents, keeps_other_columns, prose
+from tests.llm.corpus import ODD_TEXTS, bag, documents, keeps_other_columns, plan_of, prose
 
 ROWS = [
     *((n, " ".join(prose(n % 2500, 5 + n % 2500 % 30))) for n in range(3000)),
@@ -59,6 +59,14 @@ def test_growing_moves_only_the_surplus_and_rewrites_only_the_files_that_are_cut
     assert len({file.path for file in old.files} - {file.path for file in new.files}) == 3 < len(old.files) / 4
 
 
+def test_writing_shuffles_once_and_resharding_not_at_all(spark, monkeypatch, tmp_path):
+    plans, publish = [], Shards._publish
+    monkeypatch.setattr(Shards, "_publish", staticmethod(lambda *own: plans.append(plan_of(own[0])) or publish(*own)))
+    written = Shards.write(spark.range(99).selectExpr("id AS doc_id", "string(id) AS text"), str(tmp_path / "old"), 2)
+    written.reshard(str(tmp_path / "new"), written.equal_capacities(3))
+    assert [plan.count("- Exchange") for plan in plans] == [1, 0]
+
+
 def test_shrinking_a_resharded_corpus_to_unequal_capacities(old, tmp_path):
     total = sum(old.sizes())
     wide = old.reshard(str(tmp_path / "wide"), old.equal_capacities(7))
