@@ -1,38 +1,45 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., SoCC 2014)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keytrail.llm.groups import join_groups, summarize_groups
-from keytrail.session import materialize
+from keytrail.session import materialize, task_rows
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for each node that can reach a smaller one; its component is the smallest it can reach.
 
     ``links`` has two columns of node ids. Their direction, repeats, loops and links with a null do not matter.
-    No step adds links, each is written to the shared folder, and a path of n nodes takes about log n of them.
+    No step adds links, each pair of steps is written to the shared folder, and a path of n nodes takes about log n.
     """
-    ends = links.toDF("one", "other").where("one != other")
-    edges = materialize(ends.selectExpr("greatest(one, other) AS high", "least(one, other) AS low"), "edges")
+    edges = links.toDF("one", "other").where("one != other").selectExpr("greatest(one, other)", "least(one, other)")
     while True:
+        edges = materialize(edges.toDF("high", "low"), "edges")
         nodes = summarize_groups(
-            edges.selectExpr("explode(array(high, low)) AS node", "low"), "node", F.min("low").alias("lowest")
+            edges.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)"),
+            "node",
+            F.expr("min(least(node, neighbour)) AS lowest"),
+            F.expr("max(neighbour) AS highest"),
+            F.expr("count_if(neighbour < node) AS n_smaller"),
         )
         # In a forest of stars, a node with a smaller neighbour has no other neighbour.
-        if nodes.where("lowest < node AND n_rows > 1").isEmpty():
-            return edges.toDF("node", "component")
-        edges = _small_star(_large_star(edges, nodes))
+        (most_smaller,) = nodes.where("lowest < node AND highest > lowest").agg(F.max("n_smaller")).first()
+        if most_smaller is None:
+            return nodes.where("lowest < node").selectExpr("node", "lowest AS component")
+        edges = _small_star(_large_star(edges, nodes), salts=-(-most_smaller // task_rows(links.sparkSession)))
 
 
 def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each node hands its larger neighbours to the lowest node of its neighbourhood."""
-    handed = join_groups(edges.toDF("high", "node"), nodes, "node", ["high"])
-    return materialize(handed.selectExpr("high", "lowest AS low"), "edges")
+    return join_groups(edges.toDF("high", "node"), nodes, "node", ["high"]).selectExpr("high", "lowest AS low")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Each node links itself and its smaller neighbours to the lowest of them."""
-    nodes = summarize_groups(edges, "high", F.min("low").alias("lowest"))
-    handed = join_groups(edges, nodes, "high", ["low"])
-    return materialize(handed.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct(), "edges")
+def _small_star(edges: DataFrame, salts: int) -> DataFrame:
+    """Each node links itself and its smaller neighbours to the lowest of them; with too many, share by share first."""
+
+    def link_to_lowest(some: DataFrame, *share: Column) -> DataFrame:
+        lowest = F.min("low").over(Window.partitionBy("high", *share))
+        return some.withColumn("lowest", lowest).selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
+
+    return link_to_lowest(link_to_lowest(edges, F.pmod(F.xxhash64("low"), F.lit(salts))) if salts > 1 else edges)

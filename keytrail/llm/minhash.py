@@ -4,9 +4,10 @@
 2. Documents with equal shingle sets are linked to the first of them, and only that one goes on.
 3. Bands of the signature put documents into buckets. The buckets that have the same first document make up that
    document's *circle*. Each document is compared with the first that it shares most buckets with: by signature,
-   and then on the full sets. This settles most circles, however large, in linear work.
-4. A circle that still holds several components is cut into tiles of bounded size. Within a tile, documents are
-   compared in the same two ways until all links between components are known. So no candidate is passed over.
+   and then on the full sets. If they are linked, it follows that *leader*. This settles most circles, however
+   large, in linear work.
+4. A circle that still has several leaders is cut into tiles of bounded size. Within a tile, documents are
+   compared in the same two ways until all links between leaders are known. So no candidate is passed over.
 5. Large-star and small-star steps turn the links into components.
 """
 
@@ -121,11 +122,10 @@ def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     copies = materialize(copies.where("doc_id != first"), "copies")
     originals = linkable.join(copies, ["doc_id", "digest"], "left_anti")
 
-    members = _circle_members(originals, method)
-    sets = _full_sets(texts, members, method)
-    components = connected_components(_links_to_firsts(members, sets, method))
-    bridges = _links_between_components(members, components, sets, method)
-    components = connected_components(components.union(bridges).union(copies.select("doc_id", "first")))
+    sets = _full_sets(texts, _circles(originals, method), method)
+    followers = _follow_firsts(sets, method)
+    links = followers.select("doc_id", "leader").union(_links_between_leaders(followers, sets, method))
+    components = connected_components(links.union(copies.select("doc_id", "first")))
 
     labelled = sketches.select("doc_id", "size").join(components.toDF("doc_id", "component"), "doc_id", "left")
     return labelled.selectExpr(
@@ -143,93 +143,96 @@ def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
     return unwrap(once.unionByName(rows.where("doc_id IS NULL")))
 
 
-def _circle_members(sketches: DataFrame, method: MinHash) -> DataFrame:
-    """(first, doc_id, size, n_buckets) for the documents of every circle, the first one included."""
+def _circles(sketches: DataFrame, method: MinHash) -> DataFrame:
+    """The documents that share a bucket, each with its ``circles`` and the other ``first`` that it meets most often."""
     width = 2 * method.band_size
     bands = (F.xxhash64(F.lit(band), F.substring("signature", 1 + band * width, width)) for band in range(method.bands))
-    banded = sketches.select(F.explode(F.array(*bands)).alias("bucket"), "doc_id", "size")
+    banded = sketches.select(F.explode(F.array(*bands)).alias("bucket"), "doc_id")
     buckets = summarize_groups(banded, "bucket", F.min("doc_id").alias("first"), having="n_rows > 1")
-    members = join_groups(banded, buckets, "bucket", ["doc_id"]).groupBy("first", "doc_id")
-    return materialize(members.agg(F.max("size").alias("size"), F.count("*").alias("n_buckets")), "members")
+    likeliest = F.mode(F.nullif("first", "doc_id"), deterministic=True)
+    members = join_groups(banded, buckets, "bucket", ["doc_id"]).groupBy("doc_id")
+    return members.agg(F.collect_set("first").alias("circles"), likeliest.alias("first"))
 
 
 def _full_sets(texts: DataFrame, members: DataFrame, method: MinHash) -> DataFrame:
-    """(doc_id, signature, shingles) of the documents that share a bucket."""
+    """The ``members`` of circles with the ``size``, ``signature`` and ``shingles`` of their sets."""
 
     def describe(some: pa.Array) -> pa.StructArray:
         sets = method.shingle_sets(some)
-        columns = [list(map(method.signature, sets)), [shingles.tobytes() for shingles in sets]]
-        return pa.StructArray.from_arrays(columns, ["signature", "shingles"])
+        columns = [list(map(part, sets)) for part in (len, method.signature, np.ndarray.tobytes)]
+        return pa.StructArray.from_arrays(columns, ["size", "signature", "shingles"])
 
-    wanted = texts.join(members.select("doc_id").distinct().hint("shuffle_hash"), "doc_id").distinct()
-    own = text_function(describe, "signature binary, shingles binary")("text").alias("own")
-    return materialize(wanted.select("doc_id", own).select("doc_id", "own.*"), "sets").where("length(shingles) > 0")
+    wanted = texts.join(members.hint("shuffle_hash"), "doc_id").distinct()
+    own = text_function(describe, "size long, signature binary, shingles binary")("text")
+    return materialize(wanted.withColumn("own", own).select(*members.columns, "own.*"), "sets").where("size > 0")
 
 
-def _links_to_firsts(members: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
-    """The confirmed links from each document to the first that it shares most buckets with."""
+def _follow_firsts(sets: DataFrame, method: MinHash) -> DataFrame:
+    """(doc_id, circles, size, leader): a document's leader is its ``first`` if the two are linked, else itself."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            signatures = (method.matrix(batch[name]) for name in ("signature", "first_signature"))
-            likely = np.flatnonzero(method.may_be_similar(*signatures))
+            is_linked = method.may_be_similar(*(method.matrix(batch[x]) for x in ("signature", "first_signature")))
             own, first = batch["shingles"], batch["first_shingles"]
-            links = [row for row in likely if method.is_similar(_stored_set(own[row]), _stored_set(first[row]))]
-            yield batch.select(["doc_id", "first"]).take(np.array(links, np.int64))
-
-    likeliest = F.min_by("first", F.struct(-F.col("n_buckets"), "first")).alias("first")
-    pairs = materialize(members.where("doc_id != first").groupBy("doc_id").agg(likeliest), "pairs")
-    first_sets = sets.selectExpr("doc_id AS first", "signature AS first_signature", "shingles AS first_shingles")
-    firsts = materialize(pairs.groupBy("first").agg(F.count("*").alias("n_rows")).join(first_sets, "first"), "firsts")
-    both = join_groups(pairs.join(sets, "doc_id"), firsts, "first", ["doc_id"])
-    return both.mapInArrow(confirm, "doc_id long, first long")
+            for row in np.flatnonzero(is_linked):
+                is_linked[row] = method.is_similar(_stored_set(own[row]), _stored_set(first[row]))
+            leaders = pc.if_else(is_linked, batch["first"], batch["doc_id"])
+            yield batch.select(["doc_id", "circles", "size"]).append_column("leader", leaders)
+
+    later = sets.where("first IS NOT NULL")
+    firsts = sets.where("array_contains(circles, doc_id)").selectExpr(
+        "doc_id AS first", "signature AS first_signature", "shingles AS first_shingles"
+    )
+    firsts = materialize(later.groupBy("first").agg(F.count("*").alias("n_rows")).join(firsts, "first"), "firsts")
+    compared = join_groups(later, firsts, "first", ["doc_id"])
+    confirmed = compared.mapInArrow(confirm, "doc_id long, circles array<long>, size long, leader long")
+    alone = sets.where("first IS NULL").select("doc_id", "circles", "size", "doc_id")
+    return materialize(confirmed.union(alone), "followers")
 
 
-def _links_between_components(members: DataFrame, components: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
-    """The links within circles that are still unknown, as pairs of components.
+def _links_between_leaders(followers: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
+    """The links within circles that are still unknown, as pairs of leaders.
 
-    A circle's largest component is its core, and the rest are strays. Both are dealt into chunks, those of the
+    A circle's largest following is its core, and the rest are strays. Both are dealt into chunks, those of the
     strays numbered first. A tile pairs a chunk of strays with itself or a later chunk, so the core is never
     compared with itself.
     """
-    placed = members.join(components.toDF("doc_id", "component"), "doc_id", "left")
     weight = F.greatest("size", F.lit(_FEWEST_SHINGLES)).alias("weight")
-    placed = placed.select("first", "doc_id", F.coalesce("component", "doc_id").alias("component"), weight)
-    placed = materialize(placed, "members")
-    core = F.max(F.struct("weight", "component"))
+    members = followers.select(F.explode("circles").alias("circle"), "doc_id", "leader", weight)
+    core = F.max(F.struct("weight", "leader"))
     open_circles = (
-        placed.groupBy("first", "component")
+        members.groupBy("circle", "leader")
         .agg(F.count("*").alias("n_rows"), F.sum("weight").alias("weight"))
-        .groupBy("first")
+        .groupBy("circle")
         .agg(
             F.sum("n_rows").alias("n_rows"),
-            core["component"].alias("core"),
+            core["leader"].alias("core"),
             F.ceil(core["weight"] / _TILE_SHINGLES).alias("core_chunks"),
             F.ceil((F.sum("weight") - core["weight"]) / _TILE_SHINGLES).alias("stray_chunks"),
         )
         .where("stray_chunks > 0")
     )
-    chunk = """if(component = core, stray_chunks + pmod(xxhash64(doc_id), core_chunks),
+    chunk = """if(leader = core, stray_chunks + pmod(xxhash64(doc_id), core_chunks),
                   pmod(xxhash64(doc_id), stray_chunks))"""
     tiled = (
-        join_groups(placed, materialize(open_circles, "circles"), "first", ["doc_id"])
+        join_groups(members, materialize(open_circles, "circles"), "circle", ["doc_id"])
         .withColumn("chunk", F.expr(chunk))
-        .withColumn("partner", F.expr("explode(sequence(0, stray_chunks + if(component = core, 0, core_chunks) - 1))"))
-        .selectExpr("first", "least(chunk, partner) AS row", "greatest(chunk, partner) AS col", "doc_id", "component")
-        .join(sets, "doc_id")
+        .withColumn("partner", F.expr("explode(sequence(0, stray_chunks + if(leader = core, 0, core_chunks) - 1))"))
+        .selectExpr("circle", "least(chunk, partner) AS row", "greatest(chunk, partner) AS col", "doc_id", "leader")
+        .join(sets.select("doc_id", "signature", "shingles"), "doc_id")
     )
 
     def link_tile(tile: pa.Table) -> pa.Table:
         return _span_tile(tile, method)
 
-    return tiled.groupBy("first", "row", "col").applyInArrow(link_tile, "one long, other long")
+    return tiled.groupBy("circle", "row", "col").applyInArrow(link_tile, "one long, other long")
 
 
 def _span_tile(tile: pa.Table, method: MinHash) -> pa.Table:
-    """Just enough links to join the components of a tile that can be joined: fewer than it has documents."""
+    """Just enough links to join those followings in a tile that can be joined: fewer than it has documents."""
     signatures = method.matrix(tile["signature"].combine_chunks())
     sets = [_stored_set(shingles) for shingles in tile["shingles"]]
-    before = tile["component"].to_numpy()
+    before = tile["leader"].to_numpy()
     now = before.copy()
     for row in range(len(tile)):
         apart = row + np.flatnonzero(now[row:] != now[row])

@@ -10,6 +10,7 @@ import pytest
 from keytrail.llm import components, minhash
 from keytrail.llm.components import connected_components
 from keytrail.llm.minhash import MinHash, drop_near_duplicates, near_duplicates
+from keytrail.session import TASK_ROWS_SETTING
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, bag, documents, keeps_other_columns, prose, words
 
 
@@ -30,7 +31,7 @@ def by_all_pairs(rows, width):
     sets = [(doc_id, shingles(text, width)) for doc_id, text in rows]
     pairs = combinations([(doc_id, own) for doc_id, own in sets if own and doc_id is not None], 2)
     lowest = lowest_reachable((one, other) for (one, a), (other, b) in pairs if 100 * len(a & b) >= 80 * len(a | b))
-    return [(doc_id, len(own), lowest.get(doc_id, doc_id), lowest.get(doc_id, doc_id) == doc_id) for doc_id, own in sets]
+    return [(n, len(own), lowest.get(n, n), lowest.get(n, n) == n) for n, own in sets]
 
 
 def edited(text, seed, n_edits):
@@ -85,12 +86,13 @@ def test_signatures_agree_about_as_often_as_sets_overlap(shared):
     assert np.std(agreements) < 0.045
 
 
-def test_components_of_a_long_path_and_a_hub_take_few_steps(spark, monkeypatch):
+def test_components_of_a_long_path_and_a_hub_take_few_steps(spark, monkeypatch, setting):
+    setting(TASK_ROWS_SETTING, "50")
     steps, small_star = [], components._small_star
-    monkeypatch.setattr(components, "_small_star", lambda edges: steps.append(1) or small_star(edges))
+    monkeypatch.setattr(components, "_small_star", lambda edges, salts: steps.append(salts) or small_star(edges, salts))
     draw = random.Random(0)
     links = [(n, n + 1) for n in range(200)] + [(5000, 1000 + n) for n in range(400)]
     links += [(draw.randrange(300, 500), draw.randrange(300, 500)) for _ in range(120)]
     found = connected_components(spark.createDataFrame([*links, links[0], (1, None), (999, 999)], "a long, b long"))
     assert bag(found) == bag((node, lowest) for node, lowest in lowest_reachable(links).items() if lowest < node)
-    assert len(steps) <= 9
+    assert len(steps) <= 9 and steps[0] == 400 / 50
