@@ -39,6 +39,15 @@ _DEVIATIONS = 5.5
 _TILE_SHINGLES = 1 << 19
 _FEWEST_SHINGLES = 1 << 10
 
+# Tiles grow with the square of a circle's chunks of strays. One with more than this many is thinned out first.
+_FEW_CHUNKS = 8
+
+# A circle's chunks of strays are numbered first, then those of its core, which never need to meet each other.
+_ALL_PARTNERS = "sequence(0, stray_chunks + if(leader = core, 0, core_chunks) - 1)"
+_ONE_CORE_PARTNER = """
+    CASE WHEN leader != core THEN array(stray_chunks + chunk % core_chunks)
+    WHEN chunk < 2 * stray_chunks THEN sequence(chunk - stray_chunks, stray_chunks - 1, core_chunks) END"""
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -123,8 +132,7 @@ def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     originals = linkable.join(copies, ["doc_id", "digest"], "left_anti")
 
     sets = _full_sets(texts, _circles(originals, method), method)
-    followers = _follow_firsts(sets, method)
-    links = followers.select("doc_id", "leader").union(_links_between_leaders(followers, sets, method))
+    links = _links_within_circles(_follow_firsts(sets, method), sets, method)
     components = connected_components(links.union(copies.select("doc_id", "first")))
 
     labelled = sketches.select("doc_id", "size").join(components.toDF("doc_id", "component"), "doc_id", "left")
@@ -190,34 +198,55 @@ def _follow_firsts(sets: DataFrame, method: MinHash) -> DataFrame:
     return materialize(confirmed.union(alone), "followers")
 
 
-def _links_between_leaders(followers: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
-    """The links within circles that are still unknown, as pairs of leaders.
+def _links_within_circles(followers: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
+    """Links that join every two documents of a circle that are similar.
 
-    A circle's largest following is its core, and the rest are strays. Both are dealt into chunks, those of the
-    strays numbered first. A tile pairs a chunk of strays with itself or a later chunk, so the core is never
-    compared with itself.
+    A huge group of copies may be similar to each other but not to its first. So for as long as that halves the
+    leaders in wide circles, each chunk of strays is searched with one chunk of the core, which is linear work.
     """
-    weight = F.greatest("size", F.lit(_FEWEST_SHINGLES)).alias("weight")
-    members = followers.select(F.explode("circles").alias("circle"), "doc_id", "leader", weight)
+    leaders_before = math.inf
+    while True:
+        weight = F.greatest("size", F.lit(_FEWEST_SHINGLES)).alias("weight")
+        members = followers.select(F.explode("circles").alias("circle"), "doc_id", "leader", weight)
+        circles, known = _open_circles(members), followers.select("doc_id", "leader")
+        wide = circles.where(F.col("stray_chunks") > _FEW_CHUNKS)
+        (leaders,) = wide.agg(F.sum("n_leaders")).first()
+        if leaders is None or 2 * leaders > leaders_before:
+            return known.union(_search_tiles(members, circles, _ALL_PARTNERS, sets, method))
+
+        merged = connected_components(known.union(_search_tiles(members, wide, _ONE_CORE_PARTNER, sets, method)))
+        relabelled = followers.drop("leader").join(merged.toDF("doc_id", "leader"), "doc_id", "left")
+        followers = materialize(relabelled.withColumn("leader", F.coalesce("leader", "doc_id")), "followers")
+        leaders_before = leaders
+
+
+def _open_circles(members: DataFrame) -> DataFrame:
+    """The circles with several leaders. The largest following is a circle's ``core``, and the rest are strays."""
     core = F.max(F.struct("weight", "leader"))
-    open_circles = (
+    return materialize(
         members.groupBy("circle", "leader")
         .agg(F.count("*").alias("n_rows"), F.sum("weight").alias("weight"))
         .groupBy("circle")
         .agg(
             F.sum("n_rows").alias("n_rows"),
+            F.count("*").alias("n_leaders"),
             core["leader"].alias("core"),
             F.ceil(core["weight"] / _TILE_SHINGLES).alias("core_chunks"),
             F.ceil((F.sum("weight") - core["weight"]) / _TILE_SHINGLES).alias("stray_chunks"),
         )
-        .where("stray_chunks > 0")
+        .where("n_leaders > 1"),
+        "circles",
     )
+
+
+def _search_tiles(members: DataFrame, circles: DataFrame, partners: str, sets: DataFrame, method: MinHash) -> DataFrame:
+    """Links between leaders, from the tiles that each chunk makes with its ``partners``."""
     chunk = """if(leader = core, stray_chunks + pmod(xxhash64(doc_id), core_chunks),
                   pmod(xxhash64(doc_id), stray_chunks))"""
     tiled = (
-        join_groups(members, materialize(open_circles, "circles"), "circle", ["doc_id"])
+        join_groups(members, circles, "circle", ["doc_id"])
         .withColumn("chunk", F.expr(chunk))
-        .withColumn("partner", F.expr("explode(sequence(0, stray_chunks + if(leader = core, 0, core_chunks) - 1))"))
+        .withColumn("partner", F.explode(F.expr(partners)))
         .selectExpr("circle", "least(chunk, partner) AS row", "greatest(chunk, partner) AS col", "doc_id", "leader")
         .join(sets.select("doc_id", "signature", "shingles"), "doc_id")
     )

@@ -61,6 +61,23 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch):
     assert bag(near_duplicates(documents(spark, rows), MinHash(shingle_words=2))) == bag(by_all_pairs(rows, 2))
 
 
+def test_a_large_group_in_which_nobody_follows_a_first_is_not_searched_pair_by_pair(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "_TILE_SHINGLES", 20 * minhash._FEWEST_SHINGLES)
+    widths, search = [], minhash._search_tiles
+
+    def noting(members, circles, partners, *rest):
+        widths.append((partners, circles.groupBy().max("stray_chunks").first()[0]))
+        return search(members, circles, partners, *rest)
+
+    monkeypatch.setattr(minhash, "_search_tiles", noting)
+    monkeypatch.setattr(minhash, "_follow_firsts", lambda sets, _: sets.withColumn("leader", sets.doc_id))
+    text = prose(1, 200)
+    rows = [(0, " ".join(text[:150])), *((n, " ".join(edited(text, n, 1))) for n in range(1, 600))]
+    found = near_duplicates(documents(spark, rows), MinHash(shingle_words=2))
+    assert bag(found.select("component_id")) == bag([(0,), *[(1,)] * 599])
+    assert widths[0] == (minhash._ONE_CORE_PARTNER, 30) and widths[-1] == (minhash._ALL_PARTNERS, 1)
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 300)
     rows = [(2, " ".join(text)), (2, " ".join(text)), (5, " ".join(edited(text, 1, 3))), (7, None), (8, None)]
