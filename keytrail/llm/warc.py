@@ -7,7 +7,6 @@ as streams, on any file system that Arrow can open.
 
 import gzip
 import hashlib
-import io
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
@@ -23,8 +22,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from keytrail.llm import warc_records
 from keytrail.llm.groups import join_groups, summarize_groups
 from keytrail.llm.rows import text_of
-from keytrail.paths import Location, task_file_system
+from keytrail.paths import Location
 from keytrail.session import materialize, shuffle_tasks
+from keytrail.sinks.objects import whole_file
+from keytrail.sources.folders import open_file
 
 # A revisit record has some 600 bytes of headers, so it would save little on a smaller payload.
 SMALLEST_REVISITED = 1000
@@ -167,24 +168,20 @@ def _address(url: str | None) -> str:
 
 def _write_members(members: Iterator[bytes], uri: str, archive_bytes: int) -> Iterator[pa.RecordBatch]:
     """An archive gets its name when it is whole, and a task that is run again writes the same archives again."""
-    file_system, folder = task_file_system(uri)
     for number, first in enumerate(members):
-        name, draft = f"part-{TaskContext.get().partitionId():06}-{number:04}.warc.gz", f".draft-{uuid.uuid4().hex}"
-        n_records = 0
-        with file_system.open_output_stream(f"{folder}/{draft}", compression=None, buffer_size=1 << 20) as stream:
+        name, n_records = f"part-{TaskContext.get().partitionId():06}-{number:04}.warc.gz", 0
+        with whole_file(uri, name) as stream:
             for member in chain([first], members):
                 stream.write(member)
                 n_records += 1
                 if stream.tell() >= archive_bytes:
                     break
-        file_system.move(f"{folder}/{draft}", f"{folder}/{name}")
         yield pa.record_batch({"archive": [name], "n_records": [n_records]})
 
 
 def _read_archive(uri: str, payloads: bool) -> Iterator[pa.RecordBatch]:
-    file_system, path = task_file_system(uri)
     rows, size = [], 0
-    with io.BufferedReader(file_system.open_input_stream(path), 1 << 20) as stream:
+    with open_file(uri) as stream:
         for headers, block in warc_records.parse_records(stream):
             if headers.get("warc-type") in ("response", "revisit"):
                 rows.append({"archive": uri, **_describe(headers, block, payloads)})

@@ -22,7 +22,7 @@ def test_events_fold_into_final_messages_in_whatever_order_they_arrive(spark):
         1: [(2, "message", "assistant", None), (3, "delta", None, "Go away"), (10, "regenerate", None, None)]
         + [(11, "delta", None, "ha"), (11, "delta", None, "ha"), (12, "delta", None, "ha"), (13, "typing", None, "?")],
         2: [(14, "message", "user", "Oops"), (15, "delete", None, None), (16, "delta", None, "late")],
-        3: [(17, "message", "user", "a"), (18, "delete", None, None), (19, "edit", None, "b"), (19, "delta", None, "c")],
+        3: [(5, "message", "user", "a"), (6, "delete", None, None), (7, "edit", None, "b"), (7, "delta", None, "c")],
         4: [(20, "delta", None, "y"), (20, "delta", None, "x"), (None, "delta", None, "w"), (21, None, None, "z")],
     }
     events = [(7, turn, 1, *event) for turn, history in histories.items() for event in history]
