@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from keytrail.llm.groups import join_groups, summarize_groups
 from keytrail.llm.rows import text_of, unwrap, wrap
+from keytrail.operators.columns import with_column_once
 from keytrail.session import materialize
 
 WILDCARD = "<*>"
@@ -68,6 +69,25 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), ke
     Lines end at \\n, and blank lines always stay. A null text stays null and has no lines. Rows with equal texts
     fare alike, whether their ids differ, repeat or are null; a null id comes last.
     """
+    lines, dropped = F.col("lines"), F.col("dropped")
+    tokens = F.transform(dropped["line_no"], lambda line_no: tree.tokens(lines[line_no]))
+    return unwrap(
+        _with_dropped_lines(docs, tree, keep_first),
+        text=_kept_text(),
+        n_lines=F.coalesce(F.array_size(lines), F.lit(0)).cast("long"),
+        n_dropped=F.coalesce(F.array_size(dropped), F.lit(0)).cast("long"),
+        templates=F.coalesce(F.zip_with(tokens, dropped["variable"], tree.render), F.array()),
+    )
+
+
+def strip_templates(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = False) -> DataFrame:
+    """``drop_template_lines`` without its added columns, and without the rows that it leaves blank."""
+    rows = with_column_once(_with_dropped_lines(docs, tree, keep_first), "text", _kept_text())
+    return unwrap(rows.where(F.isnull("dropped") | F.col("text").rlike(r"\S")), text=F.col("text"))
+
+
+def _with_dropped_lines(docs: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:
+    """The wrapped rows with their ``lines``, and the numbers and variable fields of the ``dropped`` ones, if any."""
     rows = wrap(docs).withColumn("text_key", F.xxhash64(text_of("row.text")))
     rows = rows.withColumn("doc_id", F.coalesce(F.col("row.doc_id").cast("long"), F.lit(2**63 - 1)))
     lines = _assign_templates(_lines_of_busy_leaves(rows, tree), tree)
@@ -85,11 +105,12 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), ke
         .groupBy("doc_id", "text_key")
         .agg(F.sort_array(F.collect_set(F.struct("line_no", "variable"))).alias("dropped"))
     )
-    return _cut_lines(rows.join(dropped.hint("shuffle_hash"), ["doc_id", "text_key"], "left"), tree)
+    rows = rows.join(dropped.hint("shuffle_hash"), ["doc_id", "text_key"], "left")
+    return with_column_once(rows, "lines", F.split(F.col("row.text").cast("string"), "\n"))
 
 
 def _lines_of_busy_leaves(rows: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The lines in leaves where a template could recur, as hashes. Field 0, which is alike in all, stands for the leaf."""
+    """The lines in leaves where a template could recur, as hashes. Field 0 stands for the leaf itself."""
     tokens, width, depth = F.col("tokens"), F.col("width"), tree.leading_tokens
     starts = F.when(F.size(tokens) > depth, F.sequence(F.lit(depth + 1), F.size(tokens), width)).otherwise(F.array())
     parsed = materialize(
@@ -145,15 +166,8 @@ def _assign_templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     return materialize(join_groups(places, materialize(templates, "templates"), "shape", places.columns), "lines")
 
 
-def _cut_lines(rows: DataFrame, tree: TemplateTree) -> DataFrame:
+def _kept_text() -> Column:
     lines, dropped = F.col("lines"), F.col("dropped")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped["line_no"])
     shortened = F.array_join(F.transform(kept, lambda line_no: lines[line_no]), "\n")
-    tokens = F.transform(dropped["line_no"], lambda line_no: tree.tokens(lines[line_no]))
-    return unwrap(
-        rows.withColumn("lines", F.split(F.col("row.text").cast("string"), "\n")),
-        text=F.when(dropped.isNull(), F.col("row.text")).otherwise(shortened),
-        n_lines=F.coalesce(F.array_size(lines), F.lit(0)).cast("long"),
-        n_dropped=F.coalesce(F.array_size(dropped), F.lit(0)).cast("long"),
-        templates=F.coalesce(F.zip_with(tokens, dropped["variable"], tree.render), F.array()),
-    )
+    return F.when(dropped.isNull(), F.col("row.text")).otherwise(shortened)

@@ -18,6 +18,7 @@ from keytrail.llm import sketches
 from keytrail.llm.groups import join_groups
 from keytrail.llm.rows import text_of, unwrap, wrap
 from keytrail.llm.words import Words, byte_class, count_between, covered, flatten, split_words, text_function, translate
+from keytrail.operators.columns import with_column_once
 from keytrail.session import materialize
 
 # The base rules, which hold in every group: a text needs this many words, and at most this share in repeats.
@@ -87,7 +88,7 @@ def fit_thresholds(
         )
         for level, keys in levels.items()
     )
-    # One row for each signal, and one for each language and signal.
+    # The corpus has one row for each signal.
     wider = language.join(F.broadcast(corpus), "signal").select(_key("lang", "signal"), "language", "corpus")
     wider = materialize(wider.withColumn("n_rows", F.col("language.n")), "quartiles")
     quartiles = F.coalesce(*(F.when(F.col(x)["n"] >= fewest_texts, F.col(x)) for x in ("own", "language")), "corpus")
@@ -146,9 +147,8 @@ def _measure(docs: DataFrame, signals: Sequence[Signal]) -> DataFrame:
     failed = F.expr(f"n_words < {FEWEST_WORDS} OR 100 * n_repeat_words > {MOST_REPEAT_PERCENT} * n_words")
     values = F.create_map(*(part for signal in signals for part in (F.lit(signal.name), F.expr(signal.formula))))
     return (
-        wrap(docs)
-        .select("row", *group, count(text_of("row.text")).alias("counts"))
-        .select("row", "lang", "source", "counts.*")
+        with_column_once(wrap(docs), "counts", count(text_of("row.text")))
+        .select("row", *group, "counts.*")
         .withColumns({"base_failed": failed, "signals": F.when(~failed, values)})
     )
 

@@ -61,7 +61,7 @@ def test_counts_and_base_rules(spark):
     draw, half = random.Random(0), [f"w{n}" for n in range(75)]
     texts = [*ODD_TEXTS, " ".join(prose(1, 50_000, 40)), " ".join(half[:49]), " ".join(half[:50])]
     texts += [" ".join(half + half[:25]), " ".join(half[:-1] + half[:25])]
-    texts += ["".join(draw.choices(["a ", "b ", "é#\n", "\n", "\r\n", "🙂|\t"], k=draw.randrange(90))) for _ in range(200)]
+    texts += ["".join(draw.choices(["a ", "b ", "é#\n", "\n", "\r\n", "🙂|\t"], k=n % 90)) for n in range(200)]
     rows = [*enumerate(texts), (None, texts[8]), (8, texts[8])]
     judged = judge(documents(spark, rows)).collect()
     names = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -90,7 +90,7 @@ def test_no_documents(spark):
 
 def test_quantiles_have_the_stated_error(spark):
     values = np.append(np.zeros(500), np.random.default_rng(0).lognormal(0, 2, 4500))
-    rows = spark.createDataFrame([(n % 7, value) for n, value in enumerate([*values.tolist(), None])], "part int, x double")
+    rows = spark.createDataFrame([(n % 7, x) for n, x in enumerate([*values.tolist(), None])], "part int, x double")
     merged = sketches.merge(sketches.build(rows, ["part"], F.col("x")).withColumn("all", F.lit(0)), ["all"])
     shares = {"low": 0.05, "middle": 0.5, "high": 0.99}
     found = sketches.quantiles(merged, ["all"], **shares).first()
