@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter, strip boilerplate, deduplicate, decontaminate and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``: all that the stage before it kept, and the folder of the input tables.
-Columns beyond ``DOCUMENT_COLUMNS`` are left out. What a stage does with nulls and repeated rows is what its
+Documents have a doc_id, text, lang, source and n_chars. All stages but the last return these, and any further
+columns unchanged, whatever their names. What a stage does with nulls, long texts and repeated rows is what its
 operator does; a table without rows gives one without rows.
 """
 
@@ -9,43 +10,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytrail.llm.decontamination import drop_contaminated
-from keytrail.llm.line_templates import drop_template_lines
+from keytrail.llm.line_templates import strip_templates
 from keytrail.llm.minhash import MinHash, drop_near_duplicates
 from keytrail.llm.quality_rules import drop_low_quality
 from keytrail.llm.queries import read_table, tokenize
 from keytrail.session import materialize
 
-DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
-
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the rules of their language and source reject, null and empty ones among them."""
-    return drop_low_quality(docs.select(DOCUMENT_COLUMNS))
+    return drop_low_quality(docs)
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines of recurring templates, and the documents that this leaves blank.
 
     In a large group of near copies every line recurs. So that one of them stays whole, a template is left in the
-    first text that has it. ``n_chars`` is counted anew for a text that has changed.
+    first text that has it. ``n_chars`` is counted anew.
     """
-    stripped = drop_template_lines(docs.select(DOCUMENT_COLUMNS), keep_first=True)
-    is_unchanged = F.col("n_dropped") == 0
-    return (
-        stripped.where(is_unchanged | F.col("text").rlike(r"\S"))
-        .withColumn("n_chars", F.when(is_unchanged, F.col("n_chars")).otherwise(F.length("text")))
-        .select(DOCUMENT_COLUMNS)
-    )
+    return strip_templates(docs, keep_first=True).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group whose five-word shingles overlap by 80% or more."""
-    return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), MinHash(shingle_words=5, percent=80))
+    return drop_near_duplicates(docs, MinHash(shingle_words=5, percent=80))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have ten consecutive words of a benchmark item, or all of a shorter one."""
-    return drop_contaminated(docs.select(DOCUMENT_COLUMNS), read_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
