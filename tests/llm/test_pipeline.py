@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from keytrail.session import materialize
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import CLASHING_NAMES, DOCUMENTS, ODD_TEXTS, documents, prose
 
 # A made-up corpus with one planted case for each stage.
 BANNER, QUESTION = "Sign up for our newsletter", " ".join(prose("question", 14))
@@ -21,12 +21,14 @@ ROWS = [
     (9, CLEAN[9]),
     *((40 + n, f"{CLEAN[10]}\n{name}") for n, name in enumerate(prose("names", 7))),
     (50, f"{' '.join(prose(50, 120))} {QUESTION}"),
-    (None, " ".join(prose(51, 40_000)), None, None),
+    (None, "\n".join([BANNER, *(" ".join(prose(-n, 4)) for n in range(100, 20_000))]), None, None),
 ]
+RESULT_NAMES = ("kept", "n_words", "n_lines", "templates", "component_id", "hit_words", "tokens")
 
 
 def write_tables(spark, folder, rows):
-    documents(spark, rows).withColumn("n_chars", F.length("text").cast("long")).write.parquet(f"{folder}/documents.parquet")
+    docs = documents(spark, rows).withColumns(dict.fromkeys(RESULT_NAMES, F.lit(7)))
+    docs.withColumn("n_chars", F.length("text").cast("long")).write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame([(1, QUESTION)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
@@ -50,7 +52,8 @@ def test_each_stage_drops_its_own_cases(outputs):
 
 def test_filtering_stages_return_documents(outputs):
     for row in (row for rows in outputs[:-1] for row in rows):
-        assert list(row.asDict()) == corpus_pipeline.DOCUMENT_COLUMNS and row.n_chars == len(row.text)
+        assert list(row.asDict()) == [*DOCUMENTS.names, *CLASHING_NAMES, *RESULT_NAMES, "n_chars"]
+        assert set(row[len(DOCUMENTS) : -1]) == {7} and row.n_chars == len(row.text)
 
 
 def test_the_cleaned_texts_are_encoded(outputs):
