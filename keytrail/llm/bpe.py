@@ -3,6 +3,7 @@
 Spark splits texts into words. Each bundle of documents keeps its distinct words and, for every position of its
 texts, the place of that position's word among them. The words of all bundles are grouped by hash, each distinct
 word of the corpus is encoded once, and its ids are joined back to every position at which it stands.
+Decoding is the mirror image: each text's distinct ids are joined to their pieces, which are then put in place.
 """
 
 import json
@@ -10,11 +11,11 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -39,6 +40,7 @@ _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _DECODED = pa.schema({"doc_id": pa.int64(), "tokens": pa.binary(), "text": pa.string()})
 _BUNDLE_BYTES = 8 << 20
 _ENCODED_AT_ONCE = 64 << 10
+_DECODED_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -100,13 +102,16 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     ``tokens`` are the ids as little-endian unsigned 32-bit integers, the form in which training reads them. Null
     lists count as empty, null ids are left out, unknown ids add no text, and bytes that are not UTF-8 become U+FFFD.
     """
-    # Each column of a row per token is dear. So a text opens with a row without an id, whose piece is the doc_id.
-    ids = F.concat(F.array(F.lit(None)), F.coalesce(F.col("ids").cast("array<int>"), F.array()))
-    tokens = encoded.select(F.col("doc_id").cast("long"), F.posexplode(ids).alias("position", "id"))
-    known = F.broadcast(vocabulary.pieces(encoded.sparkSession))
-    pieces = tokens.where("position = 0 OR id IS NOT NULL").join(known, "id", "left")
-    in_order = pieces.selectExpr("id", "if(position = 0, binary(string(doc_id)), piece) AS piece")
-    return in_order.mapInArrow(_join_pieces, from_arrow_schema(_DECODED))
+    ids = F.coalesce(F.col("ids").cast("array<int>"), F.array())
+    # A text has a row for each of its distinct ids, and then one without an id that brings all of them in order.
+    distinct_ids = F.array_append(F.array_except("ids", F.array(F.lit(None))), F.lit(None))
+    return (
+        encoded.select(F.col("doc_id").cast("long"), ids.alias("ids"))
+        .withColumn("id", F.explode(distinct_ids))
+        .join(F.broadcast(vocabulary.pieces(encoded.sparkSession)), "id", "left")
+        .selectExpr("id", "piece", "doc_id", "if(id IS NULL, ids, NULL) AS ids")
+        .mapInArrow(_place_pieces, from_arrow_schema(_DECODED))
+    )
 
 
 def _encodes_word_by_word(settings: dict) -> bool:
@@ -166,32 +171,24 @@ def _place_ids(bundle: pa.Table, answers: pa.Table) -> pa.Table:
     return pa.table({"doc_id": bundle["doc_ids"][0].values, "ids": by_text})
 
 
-def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A broadcast join leaves rows in order, so a text's pieces follow each other, though maybe across batches."""
-    pending = []
+def _place_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A broadcast join leaves rows in order, so a text's pieces have all come by its last row."""
+    known_ids, known_pieces = pa.array([], pa.int32()), pa.array([], pa.large_binary())
     for batch in batches:
-        if len(openings := _openings(batch)):
-            yield _texts(pa.concat_batches([*pending, batch[: openings[-1]]]))
-            pending, batch = [], batch[openings[-1] :]
-        pending.append(batch)
-    if pending:
-        yield _texts(pa.concat_batches(pending))
-
-
-def _texts(pieces: pa.RecordBatch) -> pa.RecordBatch:
-    data, offsets = flatten(pieces["piece"])
-    ids = pieces["id"].fill_null(0).to_numpy().astype("<u4")
-    doc_ids, tokens, texts = [], [], []
-    for opening, end in pairwise([*_openings(pieces), len(pieces)]):
-        doc_id = data[offsets[opening] : offsets[opening + 1]].tobytes()
-        doc_ids.append(int(doc_id) if doc_id else None)
-        tokens.append(ids[opening + 1 : end].tobytes())
-        texts.append(data[offsets[opening + 1] : offsets[end]].tobytes().decode(errors="replace"))
-    return pa.record_batch([doc_ids, tokens, texts], schema=_DECODED)
-
-
-def _openings(pieces: pa.RecordBatch) -> np.ndarray:
-    return np.flatnonzero(pieces["id"].is_null().to_numpy(zero_copy_only=False))
+        new_ids = pc.unique(batch["id"].filter(pc.invert(pc.is_in(batch["id"], known_ids))))
+        new_pieces = batch["piece"].take(pc.index_in(new_ids, batch["id"])).cast(pa.large_binary())
+        known_ids, known_pieces = pa.concat_arrays([known_ids, new_ids]), pa.concat_arrays([known_pieces, new_pieces])
+
+        last_rows = np.flatnonzero(batch["id"].is_null().to_numpy(zero_copy_only=False))
+        for some in slices(offsets_of(batch["ids"].value_lengths().take(last_rows).to_numpy()), _DECODED_AT_ONCE):
+            lists = batch["ids"].take(last_rows[some])
+            places = pc.index_in(lists.flatten(), known_ids)
+            if places.null_count:
+                raise RuntimeError("A text arrived before its pieces.")
+            data, offsets = flatten(known_pieces.take(places))
+            texts = [text.decode(errors="replace") for text in unflatten(data, offsets[lists.offsets]).to_pylist()]
+            tokens = [own.values.drop_null().to_numpy().astype("<u4").tobytes() for own in lists]
+            yield pa.record_batch([batch["doc_id"].take(last_rows[some]), tokens, texts], schema=_DECODED)
 
 
 def _lengths(offsets: np.ndarray) -> np.ndarray:

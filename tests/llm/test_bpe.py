@@ -12,7 +12,8 @@ from tokenizers import Tokenizer
 from keytrail.llm import bpe
 from tests.llm.corpus import ODD_TEXTS, bag, documents, plan_of, prose
 
-FRAGMENTS = [*"ab1'.,! \n\t\r\x85\xa0 　᠎\x1f", "  ", "\n\n", "'s", "'ll", "<|endoftext|>", "é", "🙂", "\U00031350"]
+SPACES = [*" \n\t\r\x85\xa0\u2003\u3000\u180e\x1f", "  ", "\n\n"]
+FRAGMENTS = [*SPACES, *"ab1'.,!é🙂\U00031350", "'s", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
