@@ -1,22 +1,22 @@
 """Markov chains held as tables of moves: ``state``, ``next_state`` and ``chance``."""
 
 from collections.abc import Sequence
-from math import ceil
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keytrail.functions.aggregates import count_as
 from keytrail.operators.sequences import SLICE, salted, with_group_totals
-from keytrail.session import checkpoint, materialize
-
-MOVES_PER_BLOCK = 1_000_000
+from keytrail.session import checkpoint, materialize, shuffle_tasks
 
 # Walks are followed until no more than this share of them is still under way.
 _TOLERANCE = 1e-12
 _STEPS_PER_CHECKPOINT = 4
+_STEPS_PER_PASS = 6
+
+# A state that leads on to no more states than this is skipped. Skipping wider ones would multiply the moves.
+_NARROW = 4
 
 
 def estimate_moves(observed: DataFrame) -> DataFrame:
@@ -41,66 +41,67 @@ def chance_within(moves: DataFrame, wins: Column, steps: int) -> DataFrame:
     return chances
 
 
-def first_arrivals(
-    moves: DataFrame, origins: Sequence[str], stops: Sequence[str], moves_per_block: int = MOVES_PER_BLOCK
-) -> np.ndarray:
+def first_arrivals(moves: DataFrame, origins: Sequence[str], stops: Sequence[str]) -> np.ndarray:
     """The chance that a walk which leaves ``origins[i]`` first arrives at ``stops[j]``, however late.
 
-    Every walk must reach a stop sooner or later. States are hashed into blocks of bounded size. In
-    each pass a task follows the walks for as long as they stay in its block, and a join carries them
-    along the moves that leave it.
+    Every walk must reach a stop sooner or later. Each pass shortens the chain by joins, which halves every run or
+    cycle of narrow states, and then carries the walks some steps along it. Passes go on until all walks have arrived.
+    Runs of states with no choice of move, such as a robot leaves behind, are collapsed beforehand.
     """
-    blocks = max(1, ceil(moves.count() / moves_per_block))
-
-    def block(state: str) -> Column:
-        return F.pmod(F.xxhash64(state), F.lit(blocks))
-
-    stays = ~F.col("next_state").isin(*stops) & (block("state") == block("next_state"))
-    inner = moves.where(stays).select("state", "next_state", "chance")
     has_arrived = F.col("state").isin(*stops)
 
     # The walks from all origins travel together: a state has one row, with a column for each origin.
     masses = {f"mass_{index}": (F.col("state") == origin).cast("double") for index, origin in enumerate(origins)}
-    steps = moves.where(F.col("state").isin(*origins)).withColumns(masses)
-    arrivals = np.zeros((len(origins), len(stops)))
+    carried = [F.expr(f"sum({mass} * coalesce(chance, 1)) AS {mass}") for mass in masses]
+
+    def advance(steps: DataFrame) -> DataFrame:
+        return steps.groupBy(F.coalesce("next_state", "state").alias("state")).agg(*carried)
+
+    walks = advance(moves.where(F.col("state").isin(*origins)).withColumns(masses))
+    inner = _collapse_runs(moves.where(~has_arrived).select("state", "next_state", "chance"), stops)
     while True:
-        carried = (F.expr(f"sum({mass} * chance) AS {mass}") for mass in masses)
-        walks = materialize(steps.groupBy(F.col("next_state").alias("state")).agg(*carried), "walks")
-        under_way = 0.0
-        for stop, *shares in walks.groupBy(F.when(has_arrived, F.col("state"))).sum(*masses).collect():
-            if stop is None:
-                under_way = max(shares)
-            else:
-                arrivals[:, stops.index(stop)] += shares
-        if under_way <= _TOLERANCE:
-            return arrivals
-        visits = _walk_within_blocks(walks.where(~has_arrived), inner, block("state"))
-        steps = moves.where(~stays).join(visits, "state")
-
-
-def _walk_within_blocks(walks: DataFrame, inner: DataFrame, block: Column) -> DataFrame:
-    """The expected visits that the ``walks`` pay to each state before they leave their block."""
-
-    def walk(starts: pd.DataFrame, moves: pd.DataFrame) -> pd.DataFrame:
-        states = pd.Index(pd.concat([starts["state"], moves["state"], moves["next_state"]]).unique(), name="state")
-        sources, targets = states.get_indexer(moves["state"]), states.get_indexer(moves["next_state"])
-        chances = moves["chance"].to_numpy()
-
-        # Moves from a state to itself are summed as a geometric series, since a replayed line makes very many.
-        repeats = 1 / (1 - np.bincount(sources, chances * (sources == targets), len(states)))
-        onward = chances * (sources != targets)
-
-        def visits_from(start: pd.Series) -> np.ndarray:
-            mass = start.to_numpy() * repeats
-            visits = mass.copy()
-            while mass.sum() > _TOLERANCE / 100:
-                mass = np.bincount(targets, mass[sources] * onward, len(states)) * repeats
-                visits += mass
-            return visits
-
-        return starts.set_index("state").reindex(states, fill_value=0.0).apply(visits_from).reset_index()
-
-    walks_by_block, moves_by_block = (rows.withColumn("block", block).groupBy("block") for rows in (walks, inner))
-    return walks_by_block.cogroup(moves_by_block).applyInPandas(
-        lambda starts, moves: walk(starts.drop(columns="block"), moves), walks.schema
+        inner = materialize(_shorten(inner, stops), "moves")
+        for _ in range(_STEPS_PER_PASS):
+            walks = advance(walks.join(inner, "state", "left"))
+        walks = materialize(walks, "walks")
+        places = walks.groupBy(F.when(has_arrived, F.col("state"))).sum(*masses).collect()
+        shares = {stop: own for stop, *own in places}
+        if max(shares.get(None, [0.0])) <= _TOLERANCE:
+            return np.array([shares.get(stop, [0.0] * len(origins)) for stop in stops]).T
+
+
+def _collapse_runs(moves: DataFrame, stops: Sequence[str]) -> DataFrame:
+    """Let each certain move lead straight to the first state that has a choice, by pointer jumping."""
+    certain = moves.where("chance = 1").select("state", "next_state", (~F.col("next_state").isin(*stops)).alias("open"))
+    while not certain.where("open").isEmpty():
+        certain = checkpoint(_jump(certain))
+    return moves.where("chance != 1").union(certain.selectExpr("state", "next_state", "1D"))
+
+
+def _jump(certain: DataFrame) -> DataFrame:
+    onward = certain.where("open").join(certain.toDF("next_state", "beyond", "still_open"), "next_state", "left")
+    jumped = onward.selectExpr("state", "coalesce(beyond, next_state)", "still_open IS TRUE")
+    return certain.where("NOT open").union(jumped).coalesce(shuffle_tasks(certain.sparkSession))
+
+
+def _shorten(moves: DataFrame, stops: Sequence[str]) -> DataFrame:
+    """A chain whose walks end as before, in fewer steps.
+
+    A move into a narrow state is replaced by that state's own moves. A move from a state to itself only delays
+    a walk, so its chance is shared out among the state's other moves.
+    """
+    ends = F.col("next_state").isin(*stops)
+    narrow = moves.groupBy("state").agg(F.count_if(~ends).alias("width")).where(F.col("width") <= _NARROW)
+    skips = moves.join(narrow, "state", "left_semi").toDF("next_state", "beyond", "onward")
+    merged = materialize(
+        moves.where(~ends)
+        .join(skips, "next_state", "left")
+        .selectExpr("state", "coalesce(beyond, next_state) AS next_state", "chance * coalesce(onward, 1) AS chance")
+        .unionByName(moves.where(ends))
+        .where("state != next_state")
+        .groupBy("state", "next_state")
+        .agg(F.sum("chance").alias("chance")),
+        "moves",
     )
+    leaving = with_group_totals(salted(merged, "next_state"), ("state",), leaving=(F.sum, F.col("chance")))
+    return leaving.selectExpr("state", "next_state", "chance / leaving AS chance")

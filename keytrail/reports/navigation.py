@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytrail.functions import keywords
-from keytrail.operators.chains import MOVES_PER_BLOCK, chance_within, estimate_moves, first_arrivals
+from keytrail.operators.chains import chance_within, estimate_moves, first_arrivals
 from keytrail.operators.credit import parsed_events
 from keytrail.operators.engines import ReferrerParser, SearchEngines
 from keytrail.operators.graphs import nearest_sources
@@ -19,9 +19,7 @@ from keytrail.sources.tables import Tables
 _START, _WON, _LOST = "START", "WON", "LOST"
 
 
-def removal_effects(
-    hits: DataFrame, parser: ReferrerParser, count: int = 20, moves_per_block: int = MOVES_PER_BLOCK
-) -> DataFrame:
+def removal_effects(hits: DataFrame, parser: ReferrerParser, count: int = 20) -> DataFrame:
     """The share of conversions lost if each of the ``count`` most searched keywords led nowhere.
 
     The chain has a state for every keyword. It is first reduced to an equivalent chain over the
@@ -34,7 +32,7 @@ def removal_effects(
     known = moves.where(keywords.is_known("state") & (F.col("state") != _START))
     leading = known.select("state", "visits").distinct().orderBy(F.desc("visits"), "state").limit(count)
     names = [row.state for row in leading.collect()]
-    reduced = first_arrivals(moves, [*names, _START], [*names, _WON, _LOST], moves_per_block)
+    reduced = first_arrivals(moves, [*names, _START], [*names, _WON, _LOST])
     base = _winning_chance(reduced)
     effects = [1 - _winning_chance(reduced, without=index) / base if base else 0.0 for index in range(len(names))]
 
