@@ -18,14 +18,15 @@ def is_hit_file(key: Column) -> Column:
 
 def staged_key(key: Column) -> Column:
     """The base name under the staging folder, with ``_`` for each unsafe character."""
-    return F.concat(F.lit(f"{STAGING_FOLDER}/"), F.regexp_replace(_base_name(key), r"[^\p{L}\p{N}._-]", "_"))
+    return F.concat(F.lit(f"{STAGING_FOLDER}/"), F.regexp_replace(base_name(key), r"[^\p{L}\p{N}._-]", "_"))
 
 
 def unique_name(key: Column) -> Column:
     """A short ASCII file name that no other key shares: a digest of the key, then its base name."""
-    readable = F.right(F.regexp_replace(_base_name(key), "[^A-Za-z0-9._-]", "_"), F.lit(_READABLE_LENGTH))
+    readable = F.right(F.regexp_replace(base_name(key), "[^A-Za-z0-9._-]", "_"), F.lit(_READABLE_LENGTH))
     return F.concat_ws("-", F.substring(F.sha2(key, 256), 1, 32), readable)
 
 
-def _base_name(key: Column) -> Column:
+def base_name(key: Column) -> Column:
+    """What follows the last slash."""
     return F.substring_index(key, "/", -1)

@@ -1,7 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
-from collections.abc import Sequence
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession

@@ -1,6 +1,6 @@
 """Taking delivered objects in: the staging manifest, file validation and loading."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytrail.functions import object_keys, tsv, urls
@@ -10,7 +10,7 @@ from keytrail.session import materialize, scratch_folder, write_table
 from keytrail.sinks import objects as object_files
 from keytrail.sources.folders import list_files
 from keytrail.sources.hit_files import ACCEPTED, check_objects, parse_checked
-from keytrail.sources.notices import created_hit_files, is_json
+from keytrail.sources.notices import created_hit_files, creation_records, is_json
 from keytrail.sources.tables import Tables
 
 
@@ -70,6 +70,35 @@ def write_manifest(notices: DataFrame, folder: str) -> DataFrame:
     return write_table(staging_manifest(notices), f"{folder}/manifest")
 
 
+def misspelt_notices(notices: DataFrame, objects: DataFrame) -> DataFrame:
+    """The records that name no object only because a space was sent as '+', each beside a ``meant_key``.
+
+    Keys are joined with every plus read as a space. A pair fits if each plus or space in the object's key is one
+    that the record allows: a sent '+' stands for either, but '%2B' and '%20' only for themselves.
+    """
+
+    def blurred(key: str) -> Column:
+        return F.translate(key, "+", " ").alias("blurred")
+
+    def gaps(key: Column | str) -> Column:
+        return F.regexp_replace(key, "[^+ ]", "")
+
+    records, keys = materialize(creation_records(notices).drop("bucket"), "announced"), objects.select("object_key")
+    as_plus, as_space = gaps("object_key"), gaps(urls.percent_decode(F.translate("sent_key", "+", " ")))
+    allowed = F.zip_with(F.split(as_plus, ""), F.split(as_space, ""), lambda a, b: F.when(a == b, a).otherwise("_"))
+    notified = records.selectExpr("object_key AS meant_key", "true AS notified").distinct()
+    return (
+        records.where(F.col("sent_key").contains("+"))
+        .join(keys, "object_key", "left_anti")
+        .select("*", blurred("object_key"))
+        .join(keys.select(F.col("object_key").alias("meant_key"), blurred("object_key")), "blurred")
+        .where(F.like(gaps("meant_key"), F.array_join(allowed, "")))
+        .join(notified, "meant_key", "left")
+        .selectExpr("notice_id", "record_no", "object_key", "meant_key", "notified IS TRUE AS otherwise_notified")
+        .distinct()
+    )
+
+
 def validate_objects(objects: DataFrame) -> DataFrame:
     """Each object's status and, if it is accepted, its numbers of data, short and over-long lines."""
     is_accepted = F.col("status") == ACCEPTED
@@ -108,6 +137,12 @@ def stage_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_manifest(Tables(spark, data_dir).arrival_notices, scratch_folder(spark, "staging"))
 
 
+def unmatched_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored notices that miss their file only because a space in its key was sent as '+'."""
+    tables = Tables(spark, data_dir)
+    return misspelt_notices(tables.arrival_notices, tables.hit_files)
+
+
 def staging_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The safe name under which each stored bucket object would be staged."""
     objects = Tables(spark, data_dir).hit_files

@@ -101,7 +101,8 @@ def write_reports(reports: DataFrame, folder: str) -> None:
 
     spread = reports.repartition(shuffle_tasks(reports.sparkSession), "path")
     in_order = spread.sortWithinPartitions("path", *report_order())
-    for_each_partition(in_order.select("path", F.when(F.isnotnull("revenue"), line).cast("binary").alias("line")), write)
+    lines = in_order.select("path", F.when(F.isnotnull("revenue"), line).cast("binary").alias("line"))
+    for_each_partition(lines, write)
 
 
 def scan_reports(spark: SparkSession, paths: list[str]) -> DataFrame:

@@ -23,6 +23,11 @@ def is_json() -> Column:
 
 def created_hit_files(notices: DataFrame) -> DataFrame:
     """The records that announce a new hit file, once each: notice_id, record_no, bucket and object_key."""
+    return creation_records(notices).drop("sent_key").distinct()
+
+
+def creation_records(notices: DataFrame) -> DataFrame:
+    """``created_hit_files`` once for each delivery, with the ``sent_key`` from which the object key was decoded."""
     texts = F.from_json("payload", MESSAGE_SCHEMA, _STRICT_JSON)["Records"]
     records = notices.where(is_json()).select("notice_id", F.posexplode(texts).alias("record_no", "text"))
     return (
@@ -33,7 +38,7 @@ def created_hit_files(notices: DataFrame) -> DataFrame:
             "record_no",
             F.col("record.s3.bucket.name").alias("bucket"),
             urls.percent_decode("record.s3.object.key").alias("object_key"),
+            F.col("record.s3.object.key").alias("sent_key"),
         )
         .where(object_keys.is_hit_file(F.col("object_key")))
-        .distinct()
     )

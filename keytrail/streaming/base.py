@@ -24,7 +24,7 @@ REPLAY_DELIVERIES = 3
 _POLL_SECONDS = 1
 
 # By default Spark passes over a file whose timestamp is a week older than the newest one it has seen.
-ANY_FILE_AGE = {"maxFileAge": "36500d"}
+_ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
 def start_query(writer: DataStreamWriter, progress: str, every: str | None) -> StreamingQuery:
@@ -66,7 +66,7 @@ class HitStream(ABC):
 
     def read(self, source: str) -> DataFrame:
         """The stream of the hits under ``source``."""
-        reader = self.spark.readStream.schema(schema.HITS).options(**ANY_FILE_AGE)
+        reader = self.spark.readStream.schema(schema.HITS).options(**_ANY_FILE_AGE)
         return reader.parquet(source, recursiveFileLookup=True)
 
     def start(self, source: str, every: str | None = None) -> list[StreamingQuery]:

@@ -169,6 +169,7 @@ def odd_notices(files):
         notice(50, "input/gone+100%.tsv", "input/a/hits.tsv", None, "input/a/hits.tsv"),
         notice(51, "input/removed.tsv", event="ObjectRemoved:Delete"),
         notice(52) | {"payload": whole.replace("[", '[7, "x", null, ').replace("cut", "after-junk")},
+        notice(53, "input/crlf+%2B%26%2520.tsv", "input/crlf%2B+%26%2520.tsv"),
         *(notice(60 + number) | {"payload": payload} for number, payload in enumerate(broken)),
     ]
 

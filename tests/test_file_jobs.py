@@ -16,6 +16,7 @@ from keytrail.plans.file_reports import FileReports
 from keytrail.plans.notified_runs import run_notified_files
 from keytrail.sinks.store import Store
 from keytrail.streaming.arrivals import watch_drop_folder
+from keytrail.streaming.reruns import corrected_file_reruns
 from tests import samples
 from tests.samples import as_text, hit, notice, purchase, search
 from tests.support import Stopped, assert_same_rows, defined, frame, rows_of, stop_at
@@ -128,6 +129,37 @@ def test_only_the_announced_files_of_a_folder_are_opened(spark, parser, tmp_path
     assert_same_rows(ledger.select("object_key", "status"), [("input/a.tsv", "done"), ("input/b.tsv", "unnotified")])
 
 
+def test_a_corrected_upload_replaces_its_days_report_only_if_it_succeeds(spark, tmp_path):
+    faulty = as_text([search(0, "tent"), hit(1, event="1", products="a;b;;")])
+    better = as_text([search(0, "tent"), purchase(1, 12), search(2, "peg")])
+    uploads = {"_a": [(18, SALE), (18, better)], "b": [(18, SALE), (18, faulty)], "c": [(18, ""), (19, as_text([]))]}
+    files = [
+        {"object_key": f"input/{turn}/{name}.tsv", "arrived_at": datetime(2024, 3, day, tzinfo=UTC), "content": content}
+        for name, own in (uploads | {"same": [(18, SALE)] * 2}).items()
+        for turn, (day, content) in enumerate(own)
+    ]
+    first, second = date(2024, 3, 18), date(2024, 3, 19)
+    assert_same_rows(
+        corrected_file_reruns(spark, samples.write_tables(tmp_path, [], files)),
+        [
+            ("input/_a.tsv", first, 2, "done", 2, 12),
+            ("input/b.tsv", first, 2, "bad_product", 1, 10),
+            ("input/c.tsv", first, 1, "bad_file", None, None),
+            ("input/c.tsv", second, 1, "done", 0, 0),
+            ("input/same.tsv", first, 2, "done", 1, 10),
+        ],
+    )
+
+
+def test_only_a_plus_that_was_sent_as_such_can_mean_a_space(spark):
+    keys = ("input/a b c.tsv", "input/a+b c.tsv", "input/a b+c.tsv", "input/x+y.tsv", "input/x y.tsv")
+    sent = [*[notice(1, "input/x+y.tsv", "input/a%2Bb+c.tsv")] * 2, notice(2, "input/a+b%20c.tsv", "input/no+file.tsv")]
+    sent += [notice(3, "input/a+b+c.tsv")]
+    notices = spark.createDataFrame(sent, schema.ARRIVAL_NOTICES)
+    found = intake.misspelt_notices(notices, objects(spark, dict.fromkeys(keys, (18, "")))).drop("object_key")
+    assert_same_rows(found, [(1, 1, keys[1], True), *((3, 0, key, key == keys[1]) for key in keys[:3])])
+
+
 def test_quarantines(spark, odd, tmp_path):
     intake.write_manifest(odd.arrival_notices, f"{tmp_path}/notices")
     assert_same_rows(

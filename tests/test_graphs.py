@@ -7,13 +7,14 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
+from keytrail.operators import chains
 from keytrail.operators.chains import first_arrivals
 from keytrail.operators.cooccurrence import repeated_pairs
 from keytrail.operators.graphs import connected_components
-from keytrail.reports import navigation, spelling
+from keytrail.reports import navigation, spelling, trails
 from tests import samples
 from tests.samples import hit, purchase, search
-from tests.support import assert_same_rows, defined
+from tests.support import assert_same_rows, defined, frame
 
 
 def transitions(paths):
@@ -54,7 +55,9 @@ def test_removal_effects(spark, tmp_path):
     assert_same_rows(navigation.markov_keyword_credit(spark, folder), expected)
 
 
-def test_walks_cross_between_blocks(spark):
+def test_arrivals_over_several_partitions(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     rng = random.Random(0)
     paths = [
         ["start", *(f"{step}{rng.choice('abc')}" for step in sorted(rng.choices(range(4), k=3))), rng.choice("xy")]
@@ -65,11 +68,21 @@ def test_walks_cross_between_blocks(spark):
     ]
     states, chances = transitions([*paths, ["start", "0a", "0a", "0a", "x"]])
     moves = [(a, b, float(chances[i, j])) for a, i in states.items() for b, j in states.items() if chances[i, j]]
-    arrivals = first_arrivals(spark.createDataFrame(moves, ["state", "next_state", "chance"]), ["start"], ["x", "y"], 8)
+    arrivals = first_arrivals(spark.createDataFrame(moves, ["state", "next_state", "chance"]), ["start"], ["x", "y"])
     expected = np.linalg.inv(np.eye(len(states)) - chances)[states["start"], [states["x"], states["y"]]]
     assert arrivals[0] == pytest.approx(expected, abs=1e-10)
 
 
+def test_a_long_cycle_that_is_seldom_left_takes_few_passes(spark, monkeypatch):
+    passes, jump, shorten = [], chains._jump, chains._shorten
+    monkeypatch.setattr(chains, "_jump", lambda *chain: passes.append(1) or jump(*chain))
+    monkeypatch.setattr(chains, "_shorten", lambda *chain: passes.append(1) or shorten(*chain))
+    moves = [(str(n), str((n + 1) % 500), 1.0) for n in range(1, 500)]
+    moves += [("start", "1", 1.0), ("0", "1", 0.9996), ("0", "x", 0.0001), ("0", "y", 0.0003)]
+    arrivals = first_arrivals(spark.createDataFrame(moves, ["state", "next_state", "chance"]), ["start"], ["x", "y"])
+    assert arrivals[0] == pytest.approx([0.25, 0.75]) and len(passes) <= 12
+
+
 def test_a_state_that_almost_always_repeats_is_left_at_once(spark):
     leaving = 2.0**-40
     moves = [
@@ -93,6 +106,15 @@ def test_page_values(spark, odd_dir):
     assert_same_rows(navigation.page_purchase_chance(spark, odd_dir), expected)
 
 
+def test_every_part_of_a_long_common_path_is_found(spark, parser):
+    pages, hits = [f"p{number}" for number in range(11)], []
+    for ip in "abcde":
+        hits += [hit(0, ip, pagename="before"), search(1, "k", ip), purchase(99, 3, ip, pagename="thanks")]
+        hits += [hit(second, ip, pagename=page) for second, page in enumerate([*pages, ip], 2)] * 2
+    expected = [(pages[begin:end], 5, 5, 15) for begin, end in combinations(range(12), 2) if end - begin > 1]
+    assert_same_rows(trails.common_paths(frame(spark, hits), parser), expected)
+
+
 def test_click_depth(spark, tmp_path):
     rng = random.Random(0)
     links = [(f"p{rng.randrange(70)}", f"p{rng.randrange(60)}") for _ in range(110)]
