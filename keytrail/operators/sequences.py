@@ -50,7 +50,8 @@ class Sequences:
         numbered = rows.where(is_cut).withColumn(SLICE, F.spark_partition_id())
         ranged = numbered.repartitionByRange(ranges, *key, *order, SLICE)
         sliced = materialize(ranged.withColumn(SLICE, F.spark_partition_id()), "slices")
-        return cls(sliced.unionByName(rows.where(~is_cut).withColumn(SLICE, F.lit(0))), key, order, is_cut)
+        whole = rows.where(~is_cut.eqNullSafe(True)).withColumn(SLICE, F.lit(0))
+        return cls(sliced.unionByName(whole), key, order, is_cut)
 
     def with_rows(self, rows: DataFrame) -> Self:
         """The same sequences and slices, for ``rows`` that were derived from the present ones."""
@@ -60,7 +61,7 @@ class Sequences:
         """Replace some ``columns`` in the rows of cut sequences. All others are spared the shuffle that it takes."""
         if self.is_cut is None:
             return rows
-        return rows.where(~self.is_cut).unionByName(rows.where(self.is_cut).withColumns(columns))
+        return rows.where(~self.is_cut.eqNullSafe(True)).unionByName(rows.where(self.is_cut).withColumns(columns))
 
     def with_neighbours(self, previous: Sequence[str] = (), following: Sequence[str] = ()) -> DataFrame:
         """Add ``previous_<name>`` and ``next_<name>`` columns, which are null at a sequence's ends."""

@@ -62,5 +62,6 @@ def test_a_busy_address_is_never_sent_to_one_task(report_plan, setting):
     setting(TASK_ROWS_SETTING, "200")
     plan = report_plan()
     assert not re.search("Join|Python|SinglePartition", plan)
-    assert len(re.findall("hashpartitioning", plan)) == 3
+    # One for the ordinary visitors, two for the busy ones, and one for the sum.
+    assert len(re.findall("hashpartitioning", plan)) == 4
     assert not re.search(r"hashpartitioning\(ip#\d+, \d+\)", plan)
