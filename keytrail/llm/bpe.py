@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from keytrail.llm import bundles
-from keytrail.llm.words import flatten, hash_values, offsets_of, slices, unflatten
+from keytrail.llm.words import flatten, hash_values, offsets_of, ranges, slices, unflatten
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -38,9 +38,9 @@ _WORD = r"(?U)\s*+(?:[^\s.,]++(?<=[A-Za-zÀ-ÖØ-öø-ÿ])|\S++)|\s++"
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 _DECODED = pa.schema({"doc_id": pa.int64(), "tokens": pa.binary(), "text": pa.string()})
-_BUNDLE_BYTES = 8 << 20
+_BUNDLE_BYTES = 10 << 20
 _ENCODED_AT_ONCE = 64 << 10
-_DECODED_AT_ONCE = 1 << 20
+_PLACED_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -88,7 +88,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 yield from _word_parcels(batch[row : row + 1], n_buckets).to_batches()
 
     def encode_bucket(parcels: pa.Table) -> pa.Table:
-        return _encode_distinct(parcels, tokenizer.value)
+        answers = _encode_distinct(parcels, tokenizer.value)
+        pa.default_memory_pool().release_unused()
+        return answers
 
     split = bundles.bundle(docs, F.regexp_extract_all("text", F.lit(_WORD), 0), _pack_words, _BUNDLE_BYTES)
     words = split.mapInArrow(list_words, bundles.PARCELS)
@@ -166,9 +168,14 @@ def _encode_distinct(parcels: pa.Table, tokenizer: Tokenizer) -> pa.Table:
 def _place_ids(bundle: pa.Table, answers: pa.Table) -> pa.Table:
     word_counts, word_at, _, _ = bundles.unpack(bundle["content"][0])
     places, id_counts, ids = bundles.open_all(answers)[0] if len(answers) else [np.empty(0, np.int32)] * 3
-    ids_at = pa.ListArray.from_arrays(offsets_of(id_counts), ids).take(np.argsort(places)).take(word_at)
-    by_text = pa.ListArray.from_arrays(ids_at.offsets.take(offsets_of(word_counts)), ids_at.values)
-    return pa.table({"doc_id": bundle["doc_ids"][0].values, "ids": by_text})
+    order = np.argsort(places)
+    first_ids, id_counts, bounds = offsets_of(id_counts)[order], id_counts[order], offsets_of(word_counts)
+    by_text = []
+    for some in slices(bounds, _PLACED_AT_ONCE):
+        words = word_at[bounds[some.start] : bounds[some.stop]]
+        text_bounds = offsets_of(id_counts[words])[offsets_of(word_counts[some])]
+        by_text.append(pa.ListArray.from_arrays(text_bounds, ids[ranges(first_ids[words], id_counts[words])]))
+    return pa.table({"doc_id": bundle["doc_ids"][0].values, "ids": pa.chunked_array(by_text)})
 
 
 def _place_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,7 +187,7 @@ def _place_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         known_ids, known_pieces = pa.concat_arrays([known_ids, new_ids]), pa.concat_arrays([known_pieces, new_pieces])
 
         last_rows = np.flatnonzero(batch["id"].is_null().to_numpy(zero_copy_only=False))
-        for some in slices(offsets_of(batch["ids"].value_lengths().take(last_rows).to_numpy()), _DECODED_AT_ONCE):
+        for some in slices(offsets_of(batch["ids"].value_lengths().take(last_rows).to_numpy()), _PLACED_AT_ONCE):
             lists = batch["ids"].take(last_rows[some])
             places = pc.index_in(lists.flatten(), known_ids)
             if places.null_count:

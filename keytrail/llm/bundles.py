@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keytrail.llm.words import offsets_of, slices
+from keytrail.llm.words import limit_batches, offsets_of, slices
 from keytrail.session import shuffle_tasks, source_bytes
 
 PARCELS = "bundle long, bucket long, content binary"
@@ -38,7 +38,9 @@ def bundle(docs: DataFrame, content: Column, pack_content: Callable[[pa.Array],
         for number, part in enumerate(parts, TaskContext.get().partitionId() << 32):
             doc_ids = pa.ListArray.from_arrays([0, len(part)], part["doc_id"])
             yield pa.record_batch({"bundle": [number], "doc_ids": doc_ids, "content": [pack_content(part["content"])]})
+        pa.default_memory_pool().release_unused()
 
+    limit_batches(docs.sparkSession)
     return (
         docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
         .sortWithinPartitions("doc_id", "text")

@@ -7,12 +7,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Working arrays are some thirty times the size of their texts, so tasks take texts in slices.
 SLICE_BYTES = 1 << 20
 
+# A batch is held several times over on its way to Python, so Spark's default of 64 MB is too much for small executors.
+BATCH_BYTES = 16 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
 
@@ -69,14 +73,23 @@ def split_words(texts: pa.Array, letters: bytes = NOT_SPACE) -> Words:
     return Words(values, np.searchsorted(np.flatnonzero(opens), offsets))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Keep the session's Arrow batches to ``BATCH_BYTES``, unless it has a limit of its own."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
     """A column function that gives ``compute`` whole texts, in slices of bounded size, with null as empty text."""
 
     def apply(texts: pa.Array) -> pa.Array:
         data, offsets = flatten(texts)
         filled = unflatten(data, offsets).view(pa.large_string())
-        return pa.concat_arrays([compute(filled[rows]) for rows in slices(offsets, SLICE_BYTES)])
+        results = [compute(filled[rows]) for rows in slices(offsets, SLICE_BYTES)]
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
+    limit_batches(SparkSession.active())
     return F.arrow_udf(apply, result_type)
 
 
