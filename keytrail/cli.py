@@ -13,7 +13,7 @@ from keytrail.catalog import date_parameters, stored_table_queries
 from keytrail.operators.domains import SuffixRules
 from keytrail.operators.engines import DEFAULT_ENGINES, ReferrerParser
 from keytrail.operators.repairs import REPAIRS
-from keytrail.plans import backfill, hit_history, keyword_totals, notified_runs, restatement
+from keytrail.plans import backfill, hit_history, keyword_totals, notified_runs, restatement, retention
 from keytrail.plans.intake import DropFolder, load_drop_folder
 from keytrail.plans.report_job import MalformedProductError, run_report
 from keytrail.session import build_session, many_files, materialize
@@ -117,6 +117,12 @@ def _merge(spark: SparkSession, options: Namespace) -> None:
     hit_history.merge_files(_objects(spark, options), options.output).orderBy("hit_date", ascending=False).show()
 
 
+def _expire(spark: SparkSession, options: Namespace) -> None:
+    """Move the old hits of a history into keyword totals, and list the folders that can then be removed."""
+    for folder in retention.expire_history(spark, _referrer_parser(spark, options), options.history, options.before):
+        print(folder)
+
+
 def _restate(spark: SparkSession, options: Namespace) -> None:
     """Bring the all-history report, which starts from the loaded hits, up to date with the bucket objects."""
     parser = _referrer_parser(spark, options)
@@ -174,6 +180,8 @@ def _argument_parser() -> ArgumentParser:
         "--tables": {"required": True, "help": "the folder of the stored tables"},
         "--files": {"metavar": "DROP", "help": "take the objects from this drop folder, not from the hit_files table"},
         "--output": {"required": True, "help": "the folder for the results"},
+        "--history": {"required": True, "help": "the folder in which 'merge' keeps the hit history"},
+        "--before": {"required": True, "type": date.fromisoformat, "help": "the first day to keep, UTC"},
         "--progress": {"required": True, "help": "the folder in which the job notes how far it has come"},
         "--run-date": {"type": date.fromisoformat, "default": datetime.now(UTC).date(), "help": "default: today, UTC"},
         "--name": {"default": REPORT_NAME, "help": "what follows the date in the report's file name"},
@@ -206,10 +214,11 @@ def _argument_parser() -> ArgumentParser:
     add("backfill", _backfill, "--tables", "--output", *lookups)
     add("totals", _totals, "--tables", "--files", "--output", *lookups)
     add("merge", _merge, "--tables", "--files", "--output")
+    add("expire", _expire, "--history", "--before", *lookups)
     add("restate", _restate, "--tables", "--files", "--output", *lookups)
     query = add("query", _query, "--tables")
     query.add_argument("name", choices=stored_table_queries(), metavar="NAME", help="see 'keytrail queries'")
     query.add_argument("--output", help="write the result here instead of showing its first rows")
-    query.add_argument("--date", type=date.fromisoformat, help="the run date, or the day before which a model learns")
+    query.add_argument("--date", type=date.fromisoformat, help="the run date, or the cut-off for learning or expiry")
     commands.add_parser("queries", help=_list_queries.__doc__).set_defaults(command=_list_queries)
     return parser

@@ -23,7 +23,7 @@ def hit_identity() -> Column:
 def start_history(hits: DataFrame, folder: str) -> None:
     """Store ``hits`` as they are, repeats included, unless there is a history in ``folder`` already."""
     store = Store(hits.sparkSession, folder)
-    if not store.partitions(HISTORY):
+    if store.is_new:
         store.append(HISTORY, hits.withColumn("hit_date", times.hit_day()))
         store.commit()
 

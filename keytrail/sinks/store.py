@@ -20,6 +20,9 @@ from pyspark.sql.types import StructType
 from keytrail.paths import Location
 from keytrail.session import many_files
 
+# The partition of the rows for which the dividing expression is null.
+NULL_PARTITION = "none"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -37,7 +40,7 @@ class Table:
 
     def partition(self) -> Column:
         """The name of a row's partition."""
-        return F.expr(f"coalesce(string({self.divided_by}), 'none')")
+        return F.expr(f"coalesce(string({self.divided_by}), '{NULL_PARTITION}')")
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions into which ``rows`` fall."""
@@ -64,6 +67,11 @@ class Store:
         self._superseded: list[str] = []
         self.notes: dict = state.get("notes", {})
 
+    @property
+    def is_new(self) -> bool:
+        """Whether nothing has ever been committed here."""
+        return self._version == 0
+
     def snapshot(self) -> Self:
         """The tables as they are now, for reading while this object goes on to change them."""
         twin = copy(self)
@@ -134,6 +142,15 @@ class Store:
         draft.rename(self._log / f"{self._version:010d}.json")
         self._superseded = []
 
+    def unused_folders(self, table: Table) -> list[str]:
+        """The table's folders that are no part of it: older versions, and writes that were never committed.
+
+        While another job is writing, its folders are among them.
+        """
+        writes, root = self._writes.get(table.name, {}), Location(self._spark, f"{self._root}/{table.name}")
+        found = ((write, name.removeprefix("part=")) for write in root.names() for name in (root / write).names())
+        return [self._folder(table, write, name) for write, name in found if write not in writes.get(name, ())]
+
     def _folder(self, table: Table, write: str, partition: str) -> str:
         return f"{self._root}/{table.name}/{write}/part={partition}"
 
