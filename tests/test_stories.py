@@ -10,7 +10,7 @@ import pytest
 from keytrail.catalog import stored_table_queries
 from keytrail.functions.times import DAY, HOUR
 from tests import samples
-from tests.samples import START, hit, purchase, search
+from tests.samples import SHOP, START, hit, purchase, search
 from tests.support import assert_same_rows, side_by_side
 
 SEEK, HUNT = "seek.example", "hunt.example"
@@ -33,6 +33,8 @@ STORY = [
     # Three look for stoves on the same day and leave, and one purchase has no address.
     *(search(9 * DAY, "stove", ip) for ip in "xyz"),
     purchase(0, 1, None),
+    # A site that is no listed engine sends visitors with three familiar keywords and a new one.
+    *(hit(0, None, referrer=f"https://other.test/?w={word}", page_url=SHOP) for word in "tent Stove peg kite".split()),
 ]
 
 
@@ -71,6 +73,8 @@ EXPECTED = {
             (SEEK, "stove", hours, 0, 0),
         ]
     ],
+    "engine_paths": [(f"{SEEK} > {HUNT} > {SEEK}", 1, 1, 140), (SEEK, 4, 1, 30), (HUNT, 1, 1, 8)],
+    "unlisted_engines": [("other.test", "w", 4, 4, 3)],
     "search_funnel": [(SEEK, 5, 1, 1, 1, 1), (HUNT, 1, 1, 0, 0, 0)],
     "time_to_purchase": [(SEEK, 2, HOUR, 0, 2 * HOUR, 2 * HOUR), (HUNT, 1, 60, 60, 60, 60)],
     "acquisition_cohorts": [
