@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keytrail.llm.rows import text_of
+from keytrail.session import materialize
 
 EVENTS = "conv_id long, turn long, message_id long, seq long, kind string, role string, text string"
 KINDS = ("message", "delta", "edit", "regenerate", "delete")
@@ -38,20 +39,32 @@ _TURN = re.compile(f"{re.escape(TURN_START)}(.*?)\n(.*?){re.escape(TURN_END)}",
 def events_from_turns(conversations: DataFrame) -> DataFrame:
     """Finished turns (conv_id, turn, role, text) as a log in which each row, repeated or not, is one message.
 
-    Rows that share a turn follow each other by role and then by text, with null as empty.
+    Rows that share a turn follow each other by role and then by text, with null as empty. The log comes partitioned
+    by part, so folding it takes no further shuffle.
     """
-    same_turn = Window.partitionBy("conv_id", "turn").orderBy(text_of("role"), text_of("text"))
-    return conversations.select(
-        F.col("conv_id").cast("long"),
-        F.col("turn").cast("long"),
-        F.row_number().over(same_turn).cast("long").alias("message_id"),
-        F.lit(0).cast("long").alias("seq"),
-        F.lit("message").alias("kind"),
-        F.col("role").cast("string"),
-        F.col("text").cast("string"),
+    types = {"conv_id": "long", "turn": "long", "role": "string", "text": "string"}
+    turns = conversations.select(*(F.col(name).cast(own) for name, own in types.items()))
+    same_turn = Window.partitionBy(*_PART, "turn").orderBy(text_of("role"), text_of("text"))
+    return (
+        turns.repartition("conv_id", _part())
+        .withColumn("part", _part())
+        .withColumn("message_id", F.row_number().over(same_turn).cast("long"))
+        .selectExpr("conv_id", "turn", "message_id", "0L AS seq", "'message' AS kind", "role", "text")
     )
 
 
+def split_by_length(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The events of the conversations that lie wholly in part 0, and those of all others. Null ids equal each other.
+
+    Only the latter, as a rule very few, need another shuffle to bring their parts together.
+    """
+    beyond = events.where(~_part().eqNullSafe(0)).select("conv_id", F.explode(F.array(F.lit(0), _part())))
+    long_parts = materialize(beyond.toDF("conv_id", "part").distinct(), "parts").alias("long")
+    is_long = F.expr("event.conv_id <=> long.conv_id") & _part().eqNullSafe(F.col("long.part"))
+    short, long = (events.alias("event").join(long_parts, is_long, how) for how in ("left_anti", "left_semi"))
+    return short, long
+
+
 def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """The final messages of a log: (conv_id, part, turn, message_id, role, text).
 
@@ -67,7 +80,7 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     return (
         events.where(F.col("kind").isin(*KINDS))
         .select("conv_id", "turn", "message_id", "kind", order.alias("order"))
-        .withColumn("part", F.expr(f"turn DIV {turns_per_part}"))
+        .withColumn("part", _part(turns_per_part))
         .repartition(*_PART)
         .withColumns({"step": F.row_number().over(history), "first_delivery": F.rank().over(history)})
         .where("step = first_delivery")
@@ -120,3 +133,7 @@ def unescape(text: str) -> str:
 def parse(rendered: str) -> list[tuple[str, str]]:
     """The (role, text) of each turn of a rendered part."""
     return [(unquote_plus(role), unescape(content)) for role, content in _TURN.findall(rendered)]
+
+
+def _part(turns_per_part: int = TURNS_PER_PART) -> Column:
+    return F.expr(f"turn DIV {turns_per_part}")

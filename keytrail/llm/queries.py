@@ -130,7 +130,8 @@ def even_placement(shards: Shards, n_shards: int) -> DataFrame:
 def transcript_digests(events: DataFrame) -> DataFrame:
     """Fold and render a chat log, and digest the turns and the trained text that are read back from the result.
 
-    A digest has to see a conversation's parts in order, but only one at a time.
+    A digest has to see a conversation's parts in order, but only one at a time. A conversation of one part is
+    digested where it was folded.
     """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,9 +140,10 @@ def transcript_digests(events: DataFrame) -> DataFrame:
         while some := list(islice(digests, 1000)):
             yield pa.RecordBatch.from_pylist(some, _TRANSCRIPT_DIGESTS)
 
-    rendered = chat.render(chat.fold_events(events)).repartition("conv_id")
-    in_order = rendered.sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
-    return in_order.mapInArrow(digest, from_arrow_schema(_TRANSCRIPT_DIGESTS))
+    short, long = (chat.render(chat.fold_events(some)) for some in chat.split_by_length(events))
+    in_order = long.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
+    columns = from_arrow_schema(_TRANSCRIPT_DIGESTS)
+    return short.mapInArrow(digest, columns).union(in_order.mapInArrow(digest, columns))
 
 
 def _read_back(conv_id: int | None, parts: Iterable[dict]) -> dict:

@@ -66,5 +66,19 @@ def test_digests_of_odd_and_long_conversations(spark):
     assert bag(transcript_digests(chat.events_from_turns(turns)).drop("formatted_chars")) == bag(expected)
 
 
+def test_finished_turns_are_shuffled_once_on_their_way_to_text(spark):
+    turns = spark.createDataFrame([(1, 0, "user", "a")], "conv_id int, turn int, role string, text string")
+    assert plan_of(chat.render(chat.fold_events(chat.events_from_turns(turns)))).count("Exchange") == 1
+
+
+def test_only_conversations_that_reach_beyond_the_first_part_count_as_long(spark):
+    within = [(1, 0), (1, chat.TURNS_PER_PART - 1), (1, 0)]
+    beyond = [(2, 0), (2, chat.TURNS_PER_PART), (3, 1), (3, None), (None, 0), (None, -1000)]
+    events = spark.createDataFrame(within + beyond, "conv_id long, turn long").withColumn("part", F.lit("x"))
+    short, long = chat.split_by_length(events)
+    assert short.columns == long.columns == events.columns
+    assert (bag(short.drop("part")), bag(long.drop("part"))) == (bag(within), bag(beyond))
+
+
 def test_no_events(spark):
     assert transcript_digests(spark.createDataFrame([], chat.EVENTS)).collect() == []
