@@ -75,6 +75,12 @@ def send(sender: pa.Table | pa.RecordBatch, buckets: np.ndarray, pack_keys: Call
     )
 
 
+def send_to_self(sender: pa.Table | pa.RecordBatch, content: bytes) -> pa.Table:
+    """A parcel that a bundle wants back as it is. It is alone in its bucket, whose number is negative."""
+    number = sender["bundle"][0].as_py()
+    return pa.table({"bundle": [number], "bucket": [-1 - number], "content": [content]})
+
+
 def reply(parcels: pa.Table, contents: Iterable[bytes]) -> pa.Table:
     """One answer to each parcel."""
     return parcels.select(["bundle", "bucket"]).append_column("content", pa.array(contents, pa.binary()))

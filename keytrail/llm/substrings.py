@@ -8,6 +8,8 @@
    follow each other grow into one maximal repeat.
 
 Hits are never paired with the blocks they match, so a passage in a million documents costs a million extensions.
+A bundle sends each distinct passage to be matched only once, from its earliest document. Its later occurrences in the
+bundle, its *echoes*, take that one's answer, so no task ever gathers all the occurrences of a passage.
 """
 
 from collections.abc import Iterator
@@ -93,7 +95,7 @@ class _Passages:
         return bundles.send(self._bundle, distinct // -(-(1 << _ANCHOR_BITS) // n_buckets), pack_keys)
 
     def extensions(self, hits: pa.Table, n_buckets: int) -> pa.Table:
-        """Parcels of the passages around hit anchors: each distinct one with its earliest document and its places."""
+        """Parcels of the distinct passages around hit anchors, and one of their echoes, in a negative bucket."""
         places, anchors = self._anchors()
         (hit_anchors,), _ = bundles.open_all(hits)
         places = places[pc.is_in(anchors, pa.array(hit_anchors)).to_numpy(zero_copy_only=False)]
@@ -102,22 +104,23 @@ class _Passages:
         rightmost = np.minimum(places, bounds[owners + 1] - self._min_words)
         starts = np.flatnonzero(covered(leftmost, np.maximum(rightmost + 1, leftmost), bounds[-1])).astype(np.int32)
 
-        digests, which, counts = np.unique(self._digests(starts), return_inverse=True, return_counts=True)
+        # A bundle is sorted by id, so a passage's first place is in its earliest document.
+        digests, first, which = np.unique(self._digests(starts), return_index=True, return_inverse=True)
         high, low = digests.view(np.uint64).reshape(-1, 2).T
-        starts, firsts = starts[np.argsort(which, kind="stable")], offsets_of(counts)
-        doc_ids = self._doc_ids.fill_null(0).to_numpy()[self._owners[starts]]
+        firsts = starts[first]
+        doc_ids = self._ids_by_place()[firsts]
 
         def pack_keys(keys: np.ndarray) -> bytes:
-            rows = ranges(firsts[keys], counts[keys])
-            return bundles.pack(starts[rows], doc_ids[rows], counts[keys].astype(np.int32), high[keys], low[keys])
+            return bundles.pack(firsts[keys], doc_ids[keys], high[keys], low[keys])
 
-        return bundles.send(self._bundle, high % n_buckets, pack_keys)
+        distances = starts - firsts[which]
+        echoes = bundles.pack(np.diff(starts[distances > 0], prepend=0), distances[distances > 0])
+        parcels = bundles.send(self._bundle, high % n_buckets, pack_keys)
+        return pa.concat_tables([parcels, bundles.send_to_self(self._bundle, echoes)])
 
     def without(self, matches: pa.Table) -> pa.Table:
         """The documents without the matched passages."""
-        starts, sources = bundles.open_all(matches)[0] if len(matches) else [np.empty(0, np.int64)] * 2
-        order = np.argsort(starts)
-        starts, sources, bounds = starts[order].astype(np.int64), sources[order], self._words.bounds
+        (starts, sources), bounds = self._repeated(matches), self._words.bounds
         removed = covered(starts, starts + self._min_words, bounds[-1])
         n_words, n_removed = self._words.counts(), count_between(removed, bounds)
 
@@ -141,6 +144,23 @@ class _Passages:
             }
         )
 
+    def _repeated(self, matches: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The ascending places of the passages that an earlier document has, and the earliest such document of each."""
+        own_ids = self._ids_by_place()
+        earliest = own_ids.copy()
+        for content in matches["content"].filter(pc.greater_equal(matches["bucket"], 0)):
+            firsts, sources = bundles.unpack(content)
+            earliest[firsts] = sources
+        for content in matches["content"].filter(pc.less(matches["bucket"], 0)):
+            gaps, distances = bundles.unpack(content)
+            echoes = np.cumsum(gaps)
+            earliest[echoes] = earliest[echoes - distances]
+        starts = np.flatnonzero(earliest < own_ids)
+        return starts, earliest[starts]
+
+    def _ids_by_place(self) -> np.ndarray:
+        return self._doc_ids.fill_null(0).to_numpy()[self._owners]
+
     def _anchors(self) -> tuple[np.ndarray, np.ndarray]:
         """The place and hash of every rolling window, in the documents that can hold a repeat."""
         counts = self._words.counts()
@@ -171,9 +191,10 @@ def _find_hits(parcels: pa.Table) -> pa.Table:
 
 def _match_extensions(parcels: pa.Table) -> pa.Table:
     """Answer each parcel with the places of its passages that an earlier document has, and that document's id."""
-    (starts, doc_ids, counts, high, low), parts = bundles.open_all(parcels)
+    if parcels["bucket"][0].as_py() < 0:
+        return parcels
+    (starts, doc_ids, high, low), parts = bundles.open_all(parcels)
     distinct, which = np.unique(np.stack([high, low], axis=1).view("S16").ravel(), return_inverse=True)
-    which = np.repeat(which, counts)
     earliest = np.full(len(distinct), np.iinfo(np.int64).max)
     np.minimum.at(earliest, which, doc_ids)
     return _reply_where(parcels, parts, earliest[which] < doc_ids, starts, earliest[which])

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from keytrail.llm import substrings
+from keytrail.llm import bundles, substrings
 from keytrail.llm.substrings import remove_repeats
 from tests.llm.corpus import ODD_TEXTS, bag, documents, prose, words
 
@@ -65,3 +65,18 @@ def test_odd_rows_and_a_passage_in_most_documents(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_corpus_without_words(spark, rows):
     assert bag(remove_repeats(documents(spark, rows))) == bag((doc_id, 0, 0, "", []) for doc_id, _ in rows)
+
+
+def test_a_passage_of_many_documents_is_sent_to_be_matched_once(spark, monkeypatch):
+    match = substrings._match_extensions
+
+    def match_one_at_most(parcels):
+        if parcels["bucket"][0].as_py() >= 0 and len(bundles.open_all(parcels)[0][0]) > 1:
+            raise ValueError("A bucket got several occurrences of the passage.")
+        return match(parcels)
+
+    monkeypatch.setattr(substrings, "_match_extensions", match_one_at_most)
+    rows = [(n, " ".join(prose(1, 50))) for n in range(300, 0, -1)]
+    cleaned = remove_repeats(documents(spark, rows, partitions=1)).collect()
+    sources = {row.doc_id: [repeat.source_id for repeat in row.repeats] for row in cleaned}
+    assert sources == {n: [1] if n > 1 else [] for n, _ in rows}
