@@ -1,12 +1,13 @@
 """Finding passages of benchmark items in training documents.
 
-The items' windows become Wu-Manber tables, which every task holds, so the documents are searched where they lie
-and are never shuffled. A benchmark of any size is taken in parts of bounded size, with one pass over the documents
-for each part.
+The items' windows become Wu-Manber tables, which every task holds, so the documents are searched where they lie.
+A benchmark of any size is taken in parts of bounded size, with one pass over the documents for each part. With one
+part nothing is shuffled. Further parts store only what they find, and one join adds all of that to the documents.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from keytrail.llm import wu_manber
+from keytrail.llm.groups import join_groups, summarize_groups
 from keytrail.llm.rows import text_of, unwrap, wrap
 from keytrail.llm.words import Words, byte_class, covered, offsets_of, ranges, split_words, text_function
 from keytrail.session import materialize
@@ -24,6 +26,7 @@ PART_BYTES = 2 << 20
 
 _LETTERS = byte_class(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
 _FINDINGS = "n_words long, hit_words array<int>, item_ids array<string>"
+_LISTS = ("hit_words", "item_ids")
 
 
 def find_contamination(
@@ -39,14 +42,12 @@ def find_contamination(
     but is not listed. Each row of ``docs`` is judged alone, so its id plays no part.
     """
     rows = wrap(docs)
-    for number, items in enumerate(_parts(benchmark, part_bytes)):
-        found = _search_function(docs, _index(items, window))
-        if number == 0:
-            rows = rows.withColumn("found", found).select("row", "found.*")
-        else:
-            merged = {name: F.sort_array(F.array_union(name, f"found.{name}")) for name in ("hit_words", "item_ids")}
-            rows = materialize(rows, "searched").withColumn("found", found).withColumns(merged).drop("found")
-    return unwrap(rows, **{name: F.col(name) for name in ("n_words", "hit_words", "item_ids")})
+    first, *later = (
+        rows.withColumn("found", _search_function(docs, _index(items, window))).select("row", "found.*")
+        for items in _parts(benchmark, part_bytes)
+    )
+    searched = _add_findings(first, later) if later else first
+    return unwrap(searched, **{name: F.col(name) for name in ("n_words", *_LISTS)})
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -55,6 +56,21 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     return unwrap(searched.where("size(hit_words) = 0"))
 
 
+def _add_findings(searched: DataFrame, further: list[DataFrame]) -> DataFrame:
+    """Merge what ``further`` searches of the same rows find into ``searched``. Equal texts have equal findings."""
+    digest = F.unhex(F.sha2(text_of("row.text"), 256)).alias("digest")
+    hits = [materialize(some.select(digest, *_LISTS), "findings").where("size(hit_words) > 0") for some in further]
+
+    # Clean texts are counted too, so that a large group of copies is salted whether it is contaminated or not.
+    counted = reduce(DataFrame.union, hits).unionByName(searched.select(digest), allowMissingColumns=True)
+    gathered = (F.flatten(F.collect_set(name)).alias(f"more_{name}") for name in _LISTS)
+    texts = summarize_groups(counted, "digest", *gathered, having="n_rows > 1")
+
+    rows = searched.select("*", digest, F.spark_partition_id().alias("split"))
+    merged = {name: F.sort_array(F.array_union(name, F.coalesce(f"more_{name}", name))) for name in _LISTS}
+    return join_groups(rows, texts, "digest", ["split"], "left").withColumns(merged)
+
+
 def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[list[Row]]:
     """The items in at least one list, none with more than ``part_bytes`` of text unless a single item has."""
     items = benchmark.select(F.col("item_id").cast("string"), text_of("text").alias("text"))

@@ -2,12 +2,14 @@
 
 import random
 import re
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from keytrail.llm import wu_manber
 from keytrail.llm.decontamination import drop_contaminated, find_contamination
+from keytrail.session import write_table
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, bag, documents, keeps_other_columns, plan_of, prose
 
 
@@ -34,7 +36,8 @@ def findings(rows):
     return bag(rows.select("doc_id", "n_words", "hit_words", "item_ids"))
 
 
-def test_planted_and_odd_cases(spark):
+@pytest.mark.parametrize("part_bytes", [100, 1 << 20])
+def test_planted_and_odd_cases(spark, part_bytes):
     long, other = prose(1, 30), prose(2, 12)
     items = [(9, " ".join(long)), (10, " ".join(long[5:15])), (9, " ".join(other)), (None, "Nameless item")]
     items += [(3, "Naïve 東京"), (4, "ONE"), (5, None), (6, "?!")]
@@ -46,8 +49,9 @@ def test_planted_and_odd_cases(spark):
         (13, " ".join(prose(3, 20_000) + other)),
         (None, "a nameless ITEM, NAÏVE 東京"),
         (3, "one"),
+        *[(14, " ".join(other + long)), (15, "a clean copy")] * 40,
     ]
-    found = find_contamination(documents(spark, rows, partitions=1), benchmark(spark, items))
+    found = find_contamination(documents(spark, rows, partitions=1), benchmark(spark, items), part_bytes=part_bytes)
     assert findings(found) == bag(by_every_window(rows, items, 10))
     assert keeps_other_columns(found.collect())
 
@@ -68,6 +72,15 @@ def test_contaminated_rows_are_dropped_without_a_shuffle(spark):
     assert "hashpartitioning" not in plan_of(clean)
 
 
+def test_a_benchmark_in_parts_stores_no_copy_of_the_texts(spark):
+    rows = [(n, " ".join(prose(n, 50))) for n in range(20)]
+    items = [(n, " ".join(prose(n, 12))) for n in range(3)]
+    with patch("keytrail.session.write_table", wraps=write_table) as write:
+        found = find_contamination(documents(spark, rows), benchmark(spark, items), part_bytes=1)
+    assert bag(found.where("size(hit_words) > 0").select("doc_id")) == bag([(0,), (1,), (2,)])
+    assert write.called and not any("text" in call.args[0].schema.simpleString() for call in write.call_args_list)
+
+
 def test_empty_tables(spark):
     assert findings(find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, []))) == bag([(1, 2, [], [])])
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a b")])).collect() == []
