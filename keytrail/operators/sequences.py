@@ -57,6 +57,13 @@ class Sequences:
         """The same sequences and slices, for ``rows`` that were derived from the present ones."""
         return replace(self, rows=rows)
 
+    def split(self) -> list[Self]:
+        """The whole sequences and, if there are any, the cut ones. All windows over the former share one shuffle."""
+        if self.is_cut is None:
+            return [self]
+        whole = replace(self, rows=self.rows.where(~self.is_cut.eqNullSafe(True)), is_cut=None)
+        return [whole, self.with_rows(self.rows.where(self.is_cut))]
+
     def stitch(self, rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
         """Replace some ``columns`` in the rows of cut sequences. All others are spared the shuffle that it takes."""
         if self.is_cut is None:

@@ -1,14 +1,15 @@
 """The runs of pages that searchers commonly follow after landing."""
 
+from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytrail.functions.aggregates import count_as, sums
 from keytrail.operators.engines import SearchEngines
 from keytrail.operators.journeys import JOURNEY
-from keytrail.operators.sequences import SLICE, salted
+from keytrail.operators.sequences import SLICE, Sequences, salted
 from keytrail.operators.timeline import mark_hits, timeline
 from keytrail.session import materialize, shuffle_tasks
 from keytrail.sources.tables import Tables
@@ -17,40 +18,44 @@ from keytrail.sources.tables import Tables
 FEWEST_JOURNEYS = 5
 ONE_IN = 10_000
 
+# The hashes of up to this many common paths of one length are broadcast. More are joined by a shuffle.
+MOST_BROADCAST_PATHS = 500_000
+
 # Each pass looks at paths of up to this many times the length reached before.
 _GROWTH = 3
 
+# A trail is stored in rows of at most this many pages.
+_BLOCK_PAGES = 128
+
+_OUTCOME = (*JOURNEY, "converted", "revenue")
+
 
 def common_paths(hits: DataFrame, engines: SearchEngines) -> DataFrame:
     """Every common path of two or more ``pages``, with the journeys that take it and their orders and revenue.
 
-    A journey's trail is its pages from its first search on, without the purchase and without reloads. A path can
-    only be common if its beginning is. So each pass extends just the places in trails at which a common path of the
-    greatest length so far begins. No trail is ever gathered whole, and no length is too great.
+    A journey's trail is its pages from its first search on, without the purchase and without reloads. Trails are
+    stored once, in blocks of bounded size, and tasks count paths where they read them. A path can only be common if
+    its parts are. So each pass counts just those that begin and end with a common path of the greatest length so
+    far. No trail is too long for that, and no length is too great.
     """
-    steps, journeys = _trails(hits, engines)
-    fewest = max(FEWEST_JOURNEYS, -(-journeys.count() // ONE_IN))
-    place = (*JOURNEY, "converted", "revenue", "start")
-    beginnings = steps.withColumnRenamed("step", "start").select(*place, F.array("pagename").alias("pages"))
-    found, length = [], 1
+    visits = timeline(mark_hits(hits.where(F.isnotnull("ip")), engines), ties=("pagename",))
+    blocks = materialize(reduce(DataFrame.union, map(_trail_blocks, visits.split())), "trails")
+    fewest = max(FEWEST_JOURNEYS, -(-blocks.where("block = 0").count() // ONE_IN))
+    found, length, known, n_known = [], 1, None, 0
     while True:
-        further = F.sort_array(F.collect_list(F.struct("step", "pagename")))["pagename"]
-        extended = materialize(
-            beginnings.selectExpr("*", f"explode(sequence(start + {length}, start + {length * _GROWTH - 1})) AS step")
-            .join(steps.select(*JOURNEY, "step", "pagename"), [*JOURNEY, "step"])
-            .groupBy(*place, "pages")
-            .agg(further.alias("further"))
-            .select(*place, F.concat("pages", "further").alias("pages")),
-            "paths",
+        short = _paths(blocks.where("is_whole"), length, known, n_known)
+        long = _paths(_overlapping(blocks.where("NOT is_whole"), length * _GROWTH), length, known, n_known)
+        counted = (
+            short.union(long.distinct())
+            .groupBy("pages")
+            .agg(count_as("journeys"), F.count_if("converted").alias("orders"), *sums("revenue"))
         )
-        found.append(materialize(_count_paths(extended, length + 1).where(F.col("journeys") >= fewest), "paths"))
+        found.append(materialize(counted.where(F.col("journeys") >= fewest), "paths"))
         length *= _GROWTH
-        longest = found[-1].where(F.size("pages") == length)
-        if longest.isEmpty():
+        known = found[-1].where(F.size("pages") == length).select(F.xxhash64("pages").alias("digest"))
+        n_known = known.count()
+        if not n_known:
             return reduce(DataFrame.union, found)
-        spread = salted(extended.where(F.size("pages") == length), *place, slices=shuffle_tasks(hits.sparkSession))
-        common = spread.select("pages", SLICE).distinct().join(longest, "pages", "left_semi")
-        beginnings = spread.join(common, ["pages", SLICE], "left_semi").drop(SLICE)
 
 
 def frequent_page_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,29 +64,73 @@ def frequent_page_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return common_paths(tables.hits, tables.engines)
 
 
-def _trails(hits: DataFrame, engines: SearchEngines) -> tuple[DataFrame, DataFrame]:
-    """The numbered steps of all trails, each with its journey's outcome, and the journeys with a search."""
-    visits = timeline(mark_hits(hits.where(F.isnotnull("ip")), engines), ties=("pagename",))
-    numbered = materialize(visits.with_preceding(journey_num=(F.sum, F.expr("int(is_purchase)"))).fillna(0), "hits")
-    searched = visits.with_rows(numbered).with_preceding(searched_in=(F.max, F.expr("if(is_search, journey_num, -1)")))
-    landed = visits.with_rows(searched.where("is_search OR searched_in = journey_num")).with_totals(
-        JOURNEY, converted=(F.max, F.col("is_purchase")), revenue=(F.sum, F.col("order_value"))
+def _trail_blocks(visits: Sequences) -> DataFrame:
+    """The ``pages`` of each numbered ``block`` of a trail, with its journey's outcome. An empty trail has block 0."""
+    numbered = visits.with_preceding(journey_num=(F.sum, F.expr("int(is_purchase)")), place=(F.sum, F.lit(1)))
+    # From here on a hit's place stands for the long texts by which it was sorted.
+    numbered = numbered.select(*JOURNEY, SLICE, "place", "is_search", "is_purchase", "order_value", "pagename")
+    numbered = numbered.fillna(0) if visits.is_cut is None else materialize(numbered.fillna(0), "hits")
+    visits = replace(visits, rows=numbered, order=("place",))
+
+    is_page = "NOT is_purchase AND pagename IS NOT NULL"
+    searched = visits.with_preceding(searched_in=(F.max, F.expr("if(is_search, journey_num, -1)")))
+    landed = visits.with_rows(searched.where("is_search OR searched_in = journey_num"))
+    moves = landed.with_preceding(seen=(F.max, F.expr(f"if({is_page}, struct(place, journey_num, pagename), NULL)")))
+    is_reload = "seen.pagename <=> pagename AND seen.journey_num = journey_num"
+    page = f"if({is_page} AND NOT ({is_reload}), pagename, NULL) AS page"
+    moves = moves.selectExpr(*JOURNEY, SLICE, "place", "is_purchase", "order_value", page)
+    moves = moves if visits.is_cut is None else materialize(moves, "hits")
+
+    is_step = F.expr("int(page IS NOT NULL)")
+    steps = visits.with_rows(moves).with_preceding(step=(F.sum, is_step)).fillna(0, ["step"]).drop("place")
+    steps = visits.with_rows(steps).with_totals(
+        JOURNEY,
+        converted=(F.max, F.col("is_purchase")),
+        revenue=(F.sum, F.col("order_value")),
+        first_step=(F.min, F.col("step")),
+        n_steps=(F.sum, is_step),
     )
-    landed = materialize(landed, "hits")
-    pages = visits.with_rows(landed.where("NOT is_purchase AND pagename IS NOT NULL"))
-    is_reload = F.expr("pagename <=> previous_pagename AND journey_num = previous_journey_num")
-    moves = visits.with_rows(pages.with_neighbours(previous=("pagename", "journey_num")).where(~is_reload))
-    steps = moves.with_preceding(step=(F.sum, F.lit(1))).fillna(0, ["step"])
-    steps = materialize(steps.select(*JOURNEY, "converted", "revenue", "step", "pagename"), "trails")
-    return steps, landed.select(*JOURNEY).distinct()
+    block = F.expr(f"(step - first_step) DIV {_BLOCK_PAGES} AS block")
+    pages = F.sort_array(F.collect_list(F.when(F.isnotnull("page"), F.struct("step", "page"))))["page"]
+    return steps.groupBy(*_OUTCOME, F.expr(f"n_steps <= {_BLOCK_PAGES} AS is_whole"), block).agg(pages.alias("pages"))
 
 
-def _count_paths(extended: DataFrame, shortest: int) -> DataFrame:
-    """The journeys, each counted once, that take each beginning of the ``pages`` with at least ``shortest``."""
+def _overlapping(blocks: DataFrame, longest: int) -> DataFrame:
+    """Each block with the pages of as many later ones as a path of ``longest`` pages that begins in it can reach."""
+    reach = -(-(longest - 1) // _BLOCK_PAGES)
     return (
-        extended.withColumn("length", F.explode(F.sequence(F.lit(shortest), F.size("pages"))))
-        .select(*JOURNEY, "converted", "revenue", F.slice("pages", 1, "length").alias("pages"))
-        .distinct()
-        .groupBy("pages")
-        .agg(count_as("journeys"), F.count_if("converted").alias("orders"), *sums("revenue"))
+        blocks.selectExpr("*", f"explode(sequence(greatest(block - {reach}, 0), block)) AS head")
+        .groupBy(*_OUTCOME, "head")
+        .agg(F.flatten(F.sort_array(F.collect_list(F.struct("block", "pages")))["pages"]).alias("pages"))
     )
+
+
+def _paths(blocks: DataFrame, length: int, known: DataFrame | None, n_known: int) -> DataFrame:
+    """The distinct paths that begin in each block and that may be common, given the ``known`` ones of ``length``."""
+    starts = f"sequence(1, least(size(pages) - {length}, {_BLOCK_PAGES}))"
+    in_order = f"sort_array(transform({starts}, start -> slice(pages, start, {length * _GROWTH}))) AS runs"
+    runs = (
+        blocks.where(F.size("pages") > length)
+        .selectExpr(*_OUTCOME, in_order)
+        .selectExpr(*_OUTCOME, "inline(transform(runs, (run, rank) -> (run AS run, get(runs, rank - 1) AS previous)))")
+    )
+    # Sorted runs that begin alike are neighbours, so a path is new unless the previous run begins with it too.
+    paths = (
+        _where_known(runs, F.slice("run", 1, length), known, n_known)
+        .selectExpr("*", f"explode(sequence({length + 1}, size(run))) AS length")
+        .where("NOT slice(run, 1, length) <=> slice(previous, 1, length)")
+        .selectExpr(*_OUTCOME, "slice(run, 1, length) AS pages")
+    )
+    return _where_known(paths, F.slice("pages", -length, length), known, n_known)
+
+
+def _where_known(rows: DataFrame, path: Column, known: DataFrame | None, n_known: int) -> DataFrame:
+    """The rows whose ``path`` has a ``known`` digest. A chance match does no harm, as paths are counted by name."""
+    if known is None:
+        return rows
+    hashed = rows.withColumn("digest", F.xxhash64(path))
+    if n_known <= MOST_BROADCAST_PATHS:
+        return hashed.join(F.broadcast(known), "digest", "left_semi").select(*rows.columns)
+    spread = salted(hashed, *JOURNEY, slices=shuffle_tasks(rows.sparkSession))
+    common = spread.select("digest", SLICE).distinct().join(known, "digest", "left_semi")
+    return spread.join(common, ["digest", SLICE], "left_semi").select(*rows.columns)

@@ -12,6 +12,7 @@ from keytrail.operators.chains import first_arrivals
 from keytrail.operators.cooccurrence import repeated_pairs
 from keytrail.operators.graphs import connected_components
 from keytrail.reports import navigation, spelling, trails
+from keytrail.session import TASK_ROWS_SETTING, materialize
 from tests import samples
 from tests.samples import hit, purchase, search
 from tests.support import assert_same_rows, defined, frame
@@ -115,6 +116,36 @@ def test_every_part_of_a_long_common_path_is_found(spark, parser):
     assert_same_rows(trails.common_paths(frame(spark, hits), parser), expected)
 
 
+def test_paths_are_counted_without_storing_a_row_for_each_step(spark, parser, monkeypatch):
+    stored = []
+
+    def store(rows, purpose):
+        stored.append(materialize(rows, purpose))
+        return stored[-1]
+
+    monkeypatch.setattr(trails, "materialize", store)
+    hits = [search(0, "k", ip, pagename="home") for ip in "abcde"]
+    hits += [hit(1, ip, pagename="sale") for ip in "abcde"]
+    hits += [hit(second, ip, pagename=f"{ip}{second}") for ip in "abcde" for second in range(2, 100)]
+    assert_same_rows(trails.common_paths(frame(spark, hits), parser), [(["home", "sale"], 5, 0, 0)])
+    assert sum(table.count() for table in stored) < len(hits) / 10
+
+
+def test_paths_across_blocks_and_slices_count_once_for_a_journey(spark, tmp_path, setting, monkeypatch):
+    setting(TASK_ROWS_SETTING, "30")
+    monkeypatch.setattr(trails, "_BLOCK_PAGES", 4)
+    monkeypatch.setattr(trails, "MOST_BROADCAST_PATHS", 0)
+    rng, hits = random.Random(0), []
+    for number, ip in enumerate(["gateway"] * 8 + [*"abcdefgh"]):
+        start, pages = 2000 * number, [*"uvwxyz", str(number)] * rng.randrange(4) + rng.choices([None, "", "u"], k=3)
+        hits += [search(start, "k", ip), purchase(start + 1999, number, ip)]
+        hits += [hit(start + 40 * step, ip, pagename=page) for step, page in enumerate(pages, 1)]
+    folder = samples.write_tables(tmp_path, hits)
+    expected = defined("frequent_page_paths", folder)
+    assert [*"uvwxyz"] in expected["pages"].to_pylist()
+    assert_same_rows(trails.frequent_page_paths(spark, folder), expected)
+
+
 def test_click_depth(spark, tmp_path):
     rng = random.Random(0)
     links = [(f"p{rng.randrange(70)}", f"p{rng.randrange(60)}") for _ in range(110)]
