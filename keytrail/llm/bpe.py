@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from keytrail.llm import bundles
-from keytrail.llm.words import flatten, hash_values, offsets_of, ranges, slices, unflatten
+from keytrail.llm.words import flatten, hash_values, offsets_of, ranges, release_memory, slices, unflatten
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -86,16 +86,22 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         for batch in batches:
             for row in range(len(batch)):
                 yield from _word_parcels(batch[row : row + 1], n_buckets).to_batches()
+                release_memory()
 
     def encode_bucket(parcels: pa.Table) -> pa.Table:
         answers = _encode_distinct(parcels, tokenizer.value)
-        pa.default_memory_pool().release_unused()
+        release_memory()
         return answers
 
+    def place_ids(bundle: pa.Table, answers: pa.Table) -> pa.Table:
+        encoded = _place_ids(bundle, answers)
+        release_memory()
+        return encoded
+
     split = bundles.bundle(docs, F.regexp_extract_all("text", F.lit(_WORD), 0), _pack_words, _BUNDLE_BYTES)
     words = split.mapInArrow(list_words, bundles.PARCELS)
     word_ids = words.groupBy("bucket").applyInArrow(encode_bucket, bundles.PARCELS)
-    return bundles.join_answers(split, word_ids, _place_ids, "doc_id long, ids array<int>")
+    return bundles.join_answers(split, word_ids, place_ids, "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -181,6 +187,7 @@ def _place_ids(bundle: pa.Table, answers: pa.Table) -> pa.Table:
 def _place_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A broadcast join leaves rows in order, so a text's pieces have all come by its last row."""
     known_ids, known_pieces = pa.array([], pa.int32()), pa.array([], pa.large_binary())
+    release_memory()
     for batch in batches:
         new_ids = pc.unique(batch["id"].filter(pc.invert(pc.is_in(batch["id"], known_ids))))
         new_pieces = batch["piece"].take(pc.index_in(new_ids, batch["id"])).cast(pa.large_binary())

@@ -7,6 +7,7 @@ compressed row, a *parcel*. Parcels are grouped by bucket and answered, and the
 
 import struct
 from collections.abc import Callable, Iterable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +16,16 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keytrail.llm.words import limit_batches, offsets_of, slices
+from keytrail.llm.words import limit_batches, offsets_of, release_memory
 from keytrail.session import shuffle_tasks, source_bytes
 
 PARCELS = "bundle long, bucket long, content binary"
 
 _STORED_BYTES_PER_BUCKET = 4 << 20
 
+# A document's id counts towards its bundle's size, so that empty texts fill one too.
+_ID_BYTES = 8
+
 # Before each packed array stand the letter of its type and its length.
 _HEAD = "<cQ"
 _HEAD_BYTES = struct.calcsize(_HEAD)
@@ -33,12 +37,14 @@ def bundle(docs: DataFrame, content: Column, pack_content: Callable[[pa.Array],
     Documents are sorted first, so that a task that is run again makes the same bundles again.
     """
 
+    def pack_bundle(number: int, part: pa.RecordBatch) -> pa.RecordBatch:
+        doc_ids = pa.ListArray.from_arrays([0, len(part)], part["doc_id"])
+        return pa.record_batch({"bundle": [number], "doc_ids": doc_ids, "content": [pack_content(part["content"])]})
+
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch[rows] for batch in batches for rows in slices(offsets_of(batch["size"].to_numpy()), text_bytes))
-        for number, part in enumerate(parts, TaskContext.get().partitionId() << 32):
-            doc_ids = pa.ListArray.from_arrays([0, len(part)], part["doc_id"])
-            yield pa.record_batch({"bundle": [number], "doc_ids": doc_ids, "content": [pack_content(part["content"])]})
-        pa.default_memory_pool().release_unused()
+        for packed in map(pack_bundle, count(TaskContext.get().partitionId() << 32), _regroup(batches, text_bytes)):
+            release_memory()
+            yield packed
 
     limit_batches(docs.sparkSession)
     return (
@@ -115,3 +121,26 @@ def unpack(content: pa.Scalar) -> list[np.ndarray]:
         arrays.append(planes.reshape(dtype.itemsize, length).T.ravel().view(dtype))
         at += _HEAD_BYTES + len(planes)
     return arrays
+
+
+def _regroup(batches: Iterator[pa.RecordBatch], text_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in runs that end as soon as their ``size`` reaches ``text_bytes``, however they were batched."""
+    held, room = [], text_bytes
+
+    def take_held() -> pa.RecordBatch:
+        run = pa.concat_batches(held)
+        held.clear()
+        return run
+
+    for batch in batches:
+        first = 0
+        for end, size in enumerate(batch["size"].to_pylist(), 1):
+            room -= size + _ID_BYTES
+            if room <= 0:
+                held.append(batch[first:end])
+                yield take_held()
+                first, room = end, text_bytes
+        if first < len(batch):
+            held.append(batch[first:])
+    if held:
+        yield take_held()

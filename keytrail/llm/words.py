@@ -1,6 +1,8 @@
 """The words of a batch of texts as flat arrays, for use inside tasks."""
 
+import ctypes
 import re
+import sys
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -13,8 +15,8 @@ from pyspark.sql import functions as F
 # Working arrays are some thirty times the size of their texts, so tasks take texts in slices.
 SLICE_BYTES = 1 << 20
 
-# A batch is held several times over on its way to Python, so Spark's default of 64 MB is too much for small executors.
-BATCH_BYTES = 16 << 20
+# A batch is held several times over on its way to Python, outside the heap, so it is kept near the size of a slice.
+BATCH_BYTES = 2 * SLICE_BYTES
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _BASE = 0x9E3779B97F4A7C15
@@ -79,6 +81,16 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system: Arrow's, and that of the C heap, which numpy and tokenizers use.
+
+    Spark reuses its Python workers, so each would otherwise stay as large as the largest task it ever ran.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
     """A column function that gives ``compute`` whole texts, in slices of bounded size, with null as empty text."""
 
@@ -86,7 +98,7 @@ def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) ->
         data, offsets = flatten(texts)
         filled = unflatten(data, offsets).view(pa.large_string())
         results = [compute(filled[rows]) for rows in slices(offsets, SLICE_BYTES)]
-        pa.default_memory_pool().release_unused()
+        release_memory()
         return pa.concat_arrays(results)
 
     limit_batches(SparkSession.active())

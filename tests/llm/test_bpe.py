@@ -71,3 +71,8 @@ def test_truncation_in_the_file_is_not_used(spark, vocabulary, tmp_path):
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         bpe.Vocabulary.load(str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+
+
+def test_each_id_has_one_piece_so_decoding_multiplies_no_rows(spark, vocabulary, library):
+    ids = vocabulary.pieces(spark).toArrow()["id"].to_pylist()
+    assert sorted(ids) == sorted(set(library.get_vocab().values()))

@@ -1,14 +1,17 @@
 """Splitting words, packing arrays and spreading large groups."""
 
+import re
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from keytrail.llm.bundles import pack, unpack
+from keytrail.llm.bundles import bundle, pack, unpack
 from keytrail.llm.groups import join_groups, summarize_groups
-from keytrail.llm.words import offsets_of, slices, split_words
+from keytrail.llm.words import offsets_of, slices, split_words, text_function
 from tests.llm.corpus import words
 
 EXAMPLES = settings(deadline=None, database=None, derandomize=True)
@@ -41,6 +44,31 @@ def test_packed_arrays_come_back():
         assert found.dtype == given_array.dtype and np.array_equal(found, given_array)
 
 
+def test_bundles_are_full_however_small_the_batches(spark, setting):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    docs = spark.range(0, 25, 1, 1).selectExpr("id AS doc_id", "repeat('x', 1000) AS text")
+    bundled = bundle(docs, F.col("text"), lambda texts: "".join(texts.to_pylist()).encode(), 10_000)
+    assert [(row.doc_ids, len(row.content)) for row in sorted(bundled.collect())] == [
+        ([*range(10)], 10_000), ([*range(10, 20)], 10_000), ([*range(20, 25)], 5000)
+    ]
+
+
+def test_a_worker_gives_back_the_memory_that_a_batch_freed(spark):
+    kept = []
+
+    def resident_megabytes():
+        return int(re.search(r"RssAnon:\s+(\d+)", Path("/proc/self/status").read_text())[1]) >> 10
+
+    def compute(texts):
+        arrays = [np.ones(50_000, np.uint8) for _ in range(2000)]
+        # The few arrays that stay in use keep the heap from shrinking by itself.
+        kept.extend(arrays[99::100])
+        return pa.array([resident_megabytes()] * len(texts))
+
+    peak = text_function(compute, "long").func(pa.array(["one"]))[0].as_py()
+    assert resident_megabytes() < peak - 80
+
+
 def test_a_group_with_most_rows_is_spread_over_the_tasks(spark, setting):
     setting("spark.sql.shuffle.partitions", "16")
     setting("spark.sql.adaptive.enabled", "false")
